@@ -1,0 +1,43 @@
+"""Folders on whatever file system the cluster uses, through the session's Hadoop configuration."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A path that Spark can read, on HDFS, an object store or a shared mount."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._jvm = spark.sparkContext._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names of its entries; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        # Fetched as one text, "{path,path}", so that a long listing takes one call instead of one per entry.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = self._system.makeQualified(self._path).toString()
+        return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
+
+    def rename(self, target: Folder) -> None:
+        """Give it a name that is not taken yet."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")

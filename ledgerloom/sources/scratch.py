@@ -1,0 +1,89 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A staged table outlives any executor, cuts the lineage of an iterative job, and tells the planner
+its true size, so that Spark broadcasts it only if it really is small.
+"""
+
+from __future__ import annotations
+
+import atexit
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+from uuid import uuid4
+from weakref import WeakKeyDictionary
+
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.sources.files import Folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by spark.checkpoint.dir. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/ledgerloom/{purpose}-{uuid4().hex}"
+
+
+class _StagingFolder(Folder):
+    """A folder that this process names and fills itself: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, new_folder(spark, "staged"))
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+
+_until_exit: list[_StagingFolder] = []
+_scope: ContextVar[list[_StagingFolder]] = ContextVar("scratch_scope")
+_folder_of: WeakKeyDictionary[DataFrame, _StagingFolder] = WeakKeyDictionary()
+
+
+def stage(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Compute the rows now, write them to the shared folder and return a scan of them.
+
+    `replacing` is an earlier result of `stage` that is no longer needed once these rows are written.
+    """
+    spark = rows.sparkSession
+    folder = _StagingFolder(spark)
+    _scope.get(_until_exit).append(folder)
+    rows.write.parquet(folder.path)
+    staged = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[staged] = folder
+    if replacing is not None and replacing in _folder_of:
+        _folder_of.pop(replacing).remove()
+    return staged
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends. Others last until the process exits."""
+    folders: list[_StagingFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+@atexit.register
+def _remove_remaining() -> None:
+    # The JVM can be gone by now; what is left then falls to the checkpoint folder's retention.
+    with suppress(Py4JError, OSError):
+        for folder in _until_exit:
+            folder.remove()
