@@ -84,7 +84,9 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a keyed table in key order, and print the folders that reads no longer need."""
-    print(*KeyedTable(spark, args.folder, _TABLES[args.table]).compact(), sep="\n")
+    table = KeyedTable(spark, args.folder, _TABLES[args.table])
+    table.compact()
+    print(*table.superseded(), sep="\n")
 
 
 def _topics(spark: SparkSession, args: argparse.Namespace, home: str) -> Topics | None:

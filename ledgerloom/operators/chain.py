@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import present_in
+from ledgerloom.operators.keyed import distinct_among, present_in
 
 # The ingest stops at this height unless told otherwise, and plans its work this many heights at a time.
 DEFAULT_HEIGHT_LIMIT = 1_000_000
@@ -39,7 +39,7 @@ def pending_heights(block_index: DataFrame, last: int, limit: int | None = DEFAU
 
 def main_blocks(raw_blocks: DataFrame, block_index: DataFrame) -> DataFrame:
     """One document for each indexed hash that has any."""
-    return raw_blocks.dropDuplicates(["hash"]).join(block_index.select("hash").distinct(), "hash", "left_semi")
+    return distinct_among(raw_blocks, block_index, "hash")
 
 
 def stale_blocks(blocks: DataFrame, block_index: DataFrame) -> DataFrame:

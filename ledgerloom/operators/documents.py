@@ -11,13 +11,18 @@ from ledgerloom.functions.strict_json import objects, parse_object, strings, typ
 from ledgerloom.schemas import AMOUNT, RAW_BLOCKS, RAW_TRANSACTIONS, TableSpec, json_name
 
 
-def with_json(rows: DataFrame, text: Column, fields: Iterable[str]) -> DataFrame:
-    """Add `json`: the named fields of a text as variants, or null unless it is one JSON object.
+def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
 
-    Spark copies a projected expression into every filter that it pushes past it. It can't push a
-    filter past the generator used here, so each text is parsed once.
+    Spark copies a projected expression into every filter that it pushes past it, but it can't push
+    a filter past the generator used here.
     """
-    return rows.withColumn("json", F.explode(F.array(parse_object(text, fields))))
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_json(rows: DataFrame, text: Column, fields: Iterable[str]) -> DataFrame:
+    """Add `json`: the named fields of a text as variants, or null unless it is one JSON object."""
+    return with_fixed(rows, "json", parse_object(text, fields))
 
 
 def decode_blocks(rows: DataFrame, text: Column) -> DataFrame:

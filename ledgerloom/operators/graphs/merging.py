@@ -53,7 +53,8 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
         is_larger = F.expr("dst_volume > src_volume or (dst_volume = src_volume and dst > src)")
         choice = F.struct(gain.alias("gain"), is_larger.alias("is_larger"), "dst")
         choices = sized.groupBy("src").agg(F.max(choice).alias("choice"))
-        moves = stage(choices.selectExpr("src as node", "if(choice.gain > 0 and choice.is_larger, choice.dst, src) as label"))
+        label = F.expr("if(choice.gain > 0 and choice.is_larger, choice.dst, src)")
+        moves = stage(choices.select(F.col("src").alias("node"), label.alias("label")))
 
         arcs, before = stage(_add_weights(_relabel(arcs, moves)), replacing=arcs), modularity
         volumes, _, modularity = _measure(arcs)

@@ -83,7 +83,7 @@ def _edge_layers(nodes: DataFrame, senders: DataFrame, receivers: DataFrame, nar
         return members.groupBy("group").count().where(F.col("count") > narrow).select("group")
 
     def pairs(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
-        joined = left.selectExpr("group", f"{column} as src").join(right.selectExpr("group", f"{column} as dst"), "group")
+        joined = left.withColumnRenamed(column, "src").join(right.withColumnRenamed(column, "dst"), "group")
         return joined.select("src", "dst").distinct().withColumn("weight", F.lit(1))
 
     wide = stage(crowded(senders).join(crowded(receivers), "group"))

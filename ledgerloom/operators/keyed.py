@@ -41,9 +41,12 @@ def present_in(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFram
     return attach(rows, other.select(*on).distinct(), on, "left_semi")
 
 
-def absent_from(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key is null or does not occur in `other`. A key may be hot on either side."""
-    return attach(rows, other.select(*on).distinct(), on, "left_anti")
+def distinct_among(documents: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """One copy of each document whose key is wanted. Copies collapse before the shuffle, which the join then reuses.
+
+    If the wanted keys are few enough to broadcast, Spark filters by them first.
+    """
+    return documents.dropDuplicates([key]).join(wanted.select(key).distinct(), key, "left_semi")
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -58,7 +61,13 @@ def key_filter(keys: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], Data
     `keys` should be cheap to read, such as a staged table. Spark broadcasts it while its size
     allows, so that the stored table is filtered where it lies, and shuffles both beyond that.
     """
-    keys = keys.select(*on)
-    head = keys.select(on[0]).take(FEW_KEYS + 1)
-    listed = F.col(on[0]).isin([row[0] for row in head]) if len(head) <= FEW_KEYS else F.lit(True)
-    return lambda stored: stored.where(listed).join(keys, list(on), "left_semi")
+    keys, leading = keys.select(*on), F.col(on[0])
+    head = [row[0] for row in keys.select(leading).take(FEW_KEYS + 1)]
+    if len(head) <= FEW_KEYS:
+        skipping = leading.isin(head)
+    elif isinstance(head[0], int):
+        # Heights and times follow the order of the files, so their range helps where that of hashes wouldn't.
+        skipping = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
+    else:
+        skipping = F.lit(True)
+    return lambda stored: stored.where(skipping).join(keys, list(on), "left_semi")

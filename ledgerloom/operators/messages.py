@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.strict_json import is_missing, typed, utf8_text
-from ledgerloom.operators.documents import with_json
+from ledgerloom.operators.documents import with_fixed, with_json
 from ledgerloom.schemas import LEDGER_TABLES, TableSpec, json_name, ledger_table
 
 
@@ -42,32 +42,38 @@ def decode(messages: DataFrame, formats: Sequence[RecordFormat] = LEDGER_FORMATS
     object), 'missing_field' and 'wrong_type'. For the last two, `field` is the first such field.
     """
     types = {column: sql_type for fmt in formats for column, sql_type in fmt.spec.types.items()}
+    fields = {column: F.col(f"json.{json_name(column)}") for column in types}
     topic = F.col("topic")
 
     def value(column: str) -> Column:
         carriers = [fmt.topic for fmt in formats if column in fmt.spec.types]
-        return F.when(topic.isin(carriers), typed(_field(column), types[column]))
-
-    parsed = with_json(messages, utf8_text(F.col("value")), map(json_name, types))
-    decoded = parsed.withColumns({column: value(column) for column in types})
-    missing = _first_faulty(formats, {column: is_missing(_field(column)) for column in types})
-    unusable = _first_faulty(formats, {column: F.col(column).isNull() for column in types})
-    reason = (
-        F.when(~topic.isin([fmt.topic for fmt in formats]), "unknown_topic")
-        .when(F.col("json").isNull(), "unreadable")
-        .when(F.col("missing").isNotNull(), "missing_field")
-        .when(F.col("unusable").isNotNull(), "wrong_type")
+        return F.when(topic.isin(carriers), typed(fields[column], types[column]))
+
+    def by_topic(choose: Callable[[RecordFormat], Column]) -> Column:
+        return F.coalesce(*[F.when(topic == fmt.topic, choose(fmt)) for fmt in formats])
+
+    def first_required(is_faulty: Callable[[str], Column]) -> Column:
+        faulty = F.array(*[F.when(is_faulty(column), json_name(column)) for column in types])
+        return F.get(F.filter("required", lambda name: F.array_contains(faulty, name)), 0)
+
+    required = by_topic(lambda fmt: F.lit([json_name(column) for column in fmt.required]))
+    complete = by_topic(lambda fmt: F.expr(" and ".join(f"`{column}` is not null" for column in fmt.required)))
+    missing = first_required(lambda column: is_missing(fields[column]))
+    fault = (
+        F.when(complete, None)
+        .when(F.col("required").isNull(), _fault("unknown_topic"))
+        .when(F.col("json").isNull(), _fault("unreadable"))
+        .when(missing.isNotNull(), _fault("missing_field", missing))
+        .otherwise(_fault("wrong_type", first_required(lambda column: F.col(column).isNull())))
     )
-    field = F.when(F.col("json").isNotNull(), F.coalesce("missing", "unusable"))
-    checked = decoded.withColumns({"missing": missing, "unusable": unusable})
-    return checked.select(*messages.columns, *types, reason.alias("reason"), field.alias("field"))
+    parsed = with_json(messages, utf8_text(F.col("value")), map(json_name, types))
+    decoded = parsed.withColumns({"required": required, **{column: value(column) for column in types}})
+    return with_fixed(decoded, "fault", fault).select(*messages.columns, *types, "fault.reason", "fault.field")
 
 
 def valid_records(messages: DataFrame, formats: Sequence[RecordFormat] = LEDGER_FORMATS) -> DataFrame:
     """The decoded messages of the given topics that have every required column."""
-    decoded = decode(on_topics(messages, formats), formats)
-    complete = [F.when(F.col("topic") == fmt.topic, _all_filled(fmt.required)) for fmt in formats]
-    return decoded.where(F.coalesce(*complete)).drop("reason", "field")
+    return decode(on_topics(messages, formats), formats).where("reason is null").drop("reason", "field")
 
 
 def on_topics(messages: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame:
@@ -75,18 +81,5 @@ def on_topics(messages: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame
     return messages.where(F.col("topic").isin([fmt.topic for fmt in formats]))
 
 
-def _field(column: str) -> Column:
-    return F.col(f"json.{json_name(column)}")
-
-
-def _all_filled(columns: Sequence[str]) -> Column:
-    return F.expr(" and ".join(f"`{column}` is not null" for column in columns))
-
-
-def _first_faulty(formats: Sequence[RecordFormat], faulty: dict[str, Column]) -> Column:
-    """The JSON name of the first required column of the message's topic that is faulty."""
-
-    def first_of(fmt: RecordFormat) -> Column:
-        return F.coalesce(*[F.when(faulty[column], json_name(column)) for column in fmt.required])
-
-    return F.coalesce(*[F.when(F.col("topic") == fmt.topic, first_of(fmt)) for fmt in formats])
+def _fault(reason: str, field: Column | None = None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field"))

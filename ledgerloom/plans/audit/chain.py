@@ -18,7 +18,7 @@ def export_problems(block_index: DataFrame, raw_blocks: DataFrame, raw_transacti
     indexed = block_index.selectExpr("hash", "height as indexed_height").join(blocks, "hash", "left")
     linked = blocks.join(block_index.selectExpr("height + 1 as height", "hash as parent"), "height")
     listed = listed_transactions(blocks)
-    documents = raw_transactions.groupBy("txid").agg(F.first("blockhash").alias("blockhash"), F.count("*").alias("found"))
+    documents = raw_transactions.selectExpr("txid", "blockhash", "true as found").dropDuplicates(["txid"])
     entries = attach(listed, documents, ["txid"], "left")
 
     of_blocks = {

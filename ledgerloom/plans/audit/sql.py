@@ -8,7 +8,8 @@ from ledgerloom.schemas import BTC_BLOCK, TableSpec, json_name
 EXPORT_VALIDATION_SQL = f"""
 WITH main AS (FROM {MAIN_BLOCKS}), listed AS (SELECT hash, unnest(tx) AS txid FROM main)
 SELECT 'no_transaction' AS problem, hash, txid FROM listed ANTI JOIN raw_transactions USING (txid)
-UNION SELECT 'wrong_block', hash, txid FROM listed JOIN raw_transactions USING (txid) WHERE blockhash IS DISTINCT FROM hash
+UNION SELECT 'wrong_block', hash, txid FROM listed JOIN raw_transactions USING (txid)
+      WHERE blockhash IS DISTINCT FROM hash
 UNION SELECT 'unlisted', NULL, txid FROM raw_transactions ANTI JOIN listed USING (txid)
 UNION SELECT 'no_block', hash, NULL FROM block_index ANTI JOIN raw_blocks USING (hash)
 UNION SELECT 'height_mismatch', hash, NULL FROM main JOIN block_index i USING (hash) WHERE main.height <> i.height

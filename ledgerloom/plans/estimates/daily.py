@@ -26,7 +26,8 @@ def active_addresses(transactions: DataFrame, inputs: DataFrame, outputs: DataFr
     """Estimated distinct addresses that paid or were paid on each day, in the last 30 days and ever."""
     paid = addressed(outputs).select("txid", "vout_n", F.xxhash64("addr").alias("party"))
     parties = paid.select("txid", "party").union(resolve(inputs, paid).select("txid", "party"))
-    days = _dated(parties, transactions).groupBy("day").agg(F.hll_sketch_agg("party", _HYPERLOGLOG_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("party", _HYPERLOGLOG_BITS)
+    days = _dated(parties, transactions).groupBy("day").agg(sketch.alias("sketch"))
     carried = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(29))).alias("age"))
     months = carried.groupBy(F.date_add("day", "age").alias("day")).agg(
         F.max(F.when(F.col("age") == 0, F.col("sketch"))).alias("sketch"),
@@ -38,7 +39,9 @@ def active_addresses(transactions: DataFrame, inputs: DataFrame, outputs: DataFr
     )
 
 
-def output_quantiles(transactions: DataFrame, outputs: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def output_quantiles(
+    transactions: DataFrame, outputs: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Per day and percentile, an output value of about that rank. The sketch holds whole units, so no digit is lost."""
     days = _dated(outputs, transactions).groupBy("day").agg(
         F.count("*").alias("outputs"), F.kll_sketch_agg_bigint(units("val").cast("bigint"), _KLL_ITEMS).alias("sketch")

@@ -12,7 +12,7 @@ from ledgerloom.sources.scratch import stage
 
 
 def branches(raw_blocks: DataFrame, block_index: DataFrame) -> DataFrame:
-    """Every stale block with its branch's root, its depth there, the main block it forks from, and the branch's length."""
+    """Every stale block with its branch's root and length, its depth there, and the main block it forks from."""
     headers = raw_blocks.selectExpr("hash", "height", "previousblockhash as parent")
     stale = stage(stale_blocks(headers, block_index).distinct())
     links = stale.join(stale.selectExpr("hash as parent", "height as parent_height"), "parent")

@@ -53,7 +53,8 @@ ranks(step, addr, payees, score) AS (
     SELECT step + 1, r.addr, r.payees,
            0.15 / n + 0.85 * (coalesce(handed, 0) + sum(if(r.payees = 0, score, 0)) OVER () / n)
     FROM ranks r JOIN nodes USING (addr)
-    LEFT JOIN (SELECT dst, sum(score / payees) AS handed FROM ranks JOIN edges ON src = addr GROUP BY dst) ON dst = r.addr
+    LEFT JOIN (SELECT dst, sum(score / payees) AS handed FROM ranks JOIN edges ON src = addr GROUP BY dst)
+        ON dst = r.addr
     WHERE step < 20)
 SELECT addr, score, payers, nodes.payees FROM ranks JOIN nodes USING (addr) WHERE step = 20
 """
@@ -74,7 +75,8 @@ WITH RECURSIVE outputs(step, txid, vout_n, addr, val, is_source, taint) AS (
     SELECT step + 1, txid, vout_n, addr, val, is_source, if(is_source, 1, coalesce(mean, 0))
     FROM outputs LEFT JOIN (
         SELECT i.txid, sum(taint * val::DOUBLE) / sum(val::DOUBLE) AS mean
-        FROM btc_vin i JOIN outputs o ON o.txid = vin_txid AND vout_n = vin_n WHERE val > 0 GROUP BY i.txid) USING (txid)
+        FROM btc_vin i JOIN outputs o ON o.txid = vin_txid AND vout_n = vin_n
+        WHERE val > 0 GROUP BY i.txid) USING (txid)
     WHERE step < 10)
 SELECT txid, vout_n, addr, val, taint FROM outputs WHERE step = 10 AND taint > 0
 """
@@ -88,7 +90,7 @@ walked(hash, height, branch_root, root_height, parent, depth) AS (
     UNION ALL
     SELECT w.hash, w.height, s.hash, s.height, s.parent, depth + 1
     FROM walked w JOIN stale s ON s.hash = w.parent AND s.height < root_height)
-SELECT hash, height, branch_root, depth, CASE WHEN parent IN (SELECT hash FROM block_index) THEN parent END AS fork_hash,
+SELECT hash, height, branch_root, depth, if(parent IN (SELECT hash FROM block_index), parent, NULL) AS fork_hash,
        max(depth) OVER (PARTITION BY branch_root) AS branch_length
 FROM (FROM walked QUALIFY depth = max(depth) OVER (PARTITION BY hash))
 """
@@ -96,7 +98,8 @@ FROM (FROM walked QUALIFY depth = max(depth) OVER (PARTITION BY hash))
 IN_BLOCK_SPEND_DEPTH_SQL = """
 WITH RECURSIVE edges AS (
     SELECT DISTINCT vin_txid AS parent, i.txid
-    FROM btc_vin i JOIN btc_tx_meta a USING (txid) JOIN btc_tx_meta b ON b.txid = vin_txid AND b.blockhash = a.blockhash),
+    FROM btc_vin i JOIN btc_tx_meta a USING (txid)
+    JOIN btc_tx_meta b ON b.txid = vin_txid AND b.blockhash = a.blockhash),
 settled(txid, depth) USING KEY (txid) AS (
     SELECT txid, 0::BIGINT FROM btc_tx_meta ANTI JOIN edges USING (txid)
     UNION ALL

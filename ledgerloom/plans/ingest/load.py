@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.arithmetic import array_total, total
 from ledgerloom.functions.documents import first_address, is_coinbase, miner, rewards
 from ledgerloom.operators.flatten import accepted, ledger_rows, listed_transactions
-from ledgerloom.operators.keyed import absent_from, present_in, stack
+from ledgerloom.operators.keyed import distinct_among, stack
 from ledgerloom.schemas import BTC_BLOCK, TableSpec, table
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.ledger import Ledger, outgoing
@@ -50,19 +50,21 @@ class Delivery:
 def assemble(wanted: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFrame) -> Delivery:
     """Look up the documents for the wanted (height, hash) pairs.
 
-    Completeness is judged on txids alone, so the bulky documents are read and shuffled just once.
+    The bulky transaction documents are read and shuffled once. Completeness is then judged on
+    txids alone, and the few transactions that only incomplete blocks list are taken out again.
     """
-    found = present_in(raw_blocks.select("hash", "height", "time", "ntx", "tx"), wanted, ["hash"])
-    found = stage(found.dropDuplicates(["hash"]))
+    found = stage(distinct_among(raw_blocks.select("hash", "height", "time", "ntx", "tx"), wanted, "hash"))
     listed = listed_transactions(found)
-    lacking = absent_from(listed, present_in(raw_transactions, listed, ["txid"]), ["txid"])
+    documents = stage(distinct_among(raw_transactions.drop("vsize"), listed, "txid"))
+    lacking = listed.join(documents, "txid", "left_anti")
     faults = [
         lacking.selectExpr("hash", "'missing_transactions' as fault").distinct(),
         found.where("tx is null").selectExpr("hash", "'no_transaction_list' as fault"),
     ]
     incomplete = stage(stack(faults))
     blocks = found.join(incomplete, "hash", "left_anti")
-    transactions = present_in(raw_transactions.drop("vsize"), listed_transactions(blocks), ["txid"])
+    in_doubt = listed_transactions(found.join(incomplete, "hash", "left_semi")).select("txid").distinct()
+    withheld = stage(in_doubt.join(distinct_among(listed_transactions(blocks), in_doubt, "txid"), "txid", "left_anti"))
 
     status = (
         F.when(F.col("hash").isNull(), "no_hash")
@@ -76,7 +78,7 @@ def assemble(wanted: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFra
         .withColumn("status", status)
         .selectExpr("height", "hash", "status", "coalesce(fault, nullif(status, 'loaded')) as reason")
     )
-    return Delivery(heights, blocks, stage(transactions.dropDuplicates(["txid"])))
+    return Delivery(heights, blocks, documents.join(withheld, "txid", "left_anti"))
 
 
 def store(delivery: Delivery, ledger: Ledger, label: str, topics: Topics | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import chain
 from ledgerloom.operators.keyed import stack
-from ledgerloom.operators.messages import RecordFormat, decode, encode
+from ledgerloom.operators.messages import encode
 from ledgerloom.operators.records import record_key
 from ledgerloom.plans.ingest import exports, node_log
 from ledgerloom.plans.ingest.rollback import roll_back
@@ -85,7 +85,8 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
 
     def publish(spec: TableSpec) -> DataFrame:
         topics.publish(spec.name, encode(data.read(spec), spec.name), "stored")
-        received = decode(topics.read(spec.name), [RecordFormat(spec)])
-        return received.select("topic", record_key(spec), F.col("key").cast("string"), F.col("value").cast("string"))
+        received = topics.read(spec.name).selectExpr("topic", "string(key)", "string(value)")
+        keyed = received.select("*", F.json_tuple("value", *spec.key).alias(*spec.key))
+        return keyed.select("topic", record_key(spec), "key", "value")
 
     return stack(side_by_side(spark, [partial(publish, spec) for spec in LEDGER_TABLES]))

@@ -141,7 +141,8 @@ CALLS = f"""(
            CASE WHEN method = 'getblockhash' AND regexp_full_match(argument, '[0-9]+')
                 THEN try_cast(argument AS BIGINT) END AS asked,
            CASE WHEN NOT failed
-                THEN nullif(regexp_extract(stdout, '^[ \\t\\r\\n]*([0-9a-fA-F]{{64}})[ \\t\\r\\n]*$', 1), '') END AS found
+                THEN nullif(regexp_extract(stdout, '^[ \\t\\r\\n]*([0-9a-fA-F]{{64}})[ \\t\\r\\n]*$', 1), '')
+                END AS found
     FROM node_replies)"""
 
 _BLOCK_REPLIES = f"""(

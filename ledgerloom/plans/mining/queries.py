@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.calendar import HOUR, Windows
 from ledgerloom.operators import monitor as monitoring
 from ledgerloom.operators.owners import with_entity
-from ledgerloom.plans.mining import coinbases, daily, runs, series
+from ledgerloom.plans.mining import coinbases, daily, rolling, runs, series
 from ledgerloom.schemas import MONITOR_DATA, MONITOR_SERIES
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import KeyedTable
@@ -38,7 +38,7 @@ def seen_miner_gini(spark: SparkSession, folder: str, seconds: int = HOUR, slide
 
 def rolling_block_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """The concentration over the last 144 heights, at every height; the miners' clocks play no part."""
-    return series.rolling_by_height(Dataset(spark, folder).blocks)
+    return rolling.concentration_by_height(Dataset(spark, folder).blocks)
 
 
 def miner_lorenz_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The monitor's figures for stored history, over windows of time or of heights."""
+"""The monitor's figures for stored history."""
 
 from __future__ import annotations
 
@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.arithmetic import floor_to, units
 from ledgerloom.functions.calendar import DAY, HOUR, HOURLY, Windows
 from ledgerloom.operators.concentration import concentration, rounded_gini
-from ledgerloom.operators.monitor import WINDOW, add_totals, miner_totals, monitor, score_windows
+from ledgerloom.operators.monitor import WINDOW, add_totals, miner_totals, score_windows
 from ledgerloom.operators.ordered import running_sum, scan
 from ledgerloom.sources.keyed_table import KeyedTable, new_label
-from ledgerloom.sources.scratch import stage
 
 ZOOM_LEVELS = (HOUR, 6 * HOUR, DAY, 7 * DAY, 30 * DAY)
-BLOCKS_PER_DAY = 144
 
 
 def backfill_monitor(blocks: DataFrame, monitor_data: KeyedTable, windows: Windows = HOURLY) -> None:
@@ -52,36 +50,3 @@ def gini_with_idle_miners(blocks: DataFrame, windows: Windows) -> DataFrame:
         F.col("gini_index").alias("active_gini"),
         rounded_gini(ranked, F.col("seen_miners"), F.col("held")).alias("seen_gini"),
     )
-
-
-def rolling_by_height(blocks: DataFrame, length: int = BLOCKS_PER_DAY, task_blocks: int = 10_000) -> DataFrame:
-    """The concentration at every stored height, over the last `length` heights.
-
-    Heights are cut into stretches of that length. A block is shuffled to the two stretches whose
-    windows reach it, and copied into the single windows only there, where every later step can
-    stay. A stretch crowded with more than `task_blocks` rival blocks is spread by miner instead.
-    """
-    height, stretch = F.col("height"), F.col("stretch")
-    reached = F.array_distinct(F.array(floor_to(height, length), floor_to(height + (length - 1), length)))
-    placed = blocks.select(F.explode(reached).alias("stretch"), "height", "miner", "rewards", F.lit(1).alias("blocks"))
-
-    def score(rows: DataFrame) -> DataFrame:
-        ends = F.sequence(F.greatest(height, stretch), F.least(height, stretch) + (length - 1))
-        totals = (
-            rows.withColumn("last_height", F.explode(ends))
-            .groupBy("stretch", "last_height", "miner")
-            .agg(F.sum("rewards").alias("rewards"), F.sum("blocks").alias("blocks"), F.max(height).alias("height"))
-        )
-        scores = concentration(totals, ["stretch", "last_height"], "rewards", {"blocks": F.sum, "height": F.max})
-        stored_heights = scores.where("height = last_height")
-        return stored_heights.selectExpr("height", "blocks", "holders as miners", "gini_index", "max_hash_rate")
-
-    crowded = stage(placed.groupBy("stretch").count().where(F.col("count") > task_blocks))
-    # The rows multiply after this shuffle, so its partitions must not be merged for being small.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if crowded.isEmpty():
-        return score(placed.repartition(tasks, "stretch"))
-    ordinary = placed.join(crowded, "stretch", "left_anti").repartition(tasks, "stretch")
-    rivals = placed.join(crowded, "stretch", "left_semi").groupBy("stretch", "height", "miner")
-    rivals = rivals.agg(F.sum("rewards").alias("rewards"), F.sum("blocks").alias("blocks"))
-    return score(ordinary).unionByName(score(rivals.repartition(tasks, "stretch", "miner")))

@@ -15,14 +15,15 @@ from ledgerloom.plans.sql import (
 )
 
 _DAILY = f"""(
-    SELECT {day()} AS day, miner, count(*) AS blocks, {total('rewards')} AS total_rewards FROM btc_block GROUP BY ALL)"""
+    SELECT {day()} AS day, miner, count(*) AS blocks, {total('rewards')} AS total_rewards
+    FROM btc_block GROUP BY ALL)"""
 
 MONITOR_BACKFILL_SQL = f"SELECT * FROM {monitor(windowed('btc_block'))}"
 
 MONITOR_SQL = f"SELECT window_start, window_end, time, gini_index, max_hash_rate FROM ({MONITOR_BACKFILL_SQL})"
 
 MONITOR_MULTI_RESOLUTION_SQL = " UNION ALL ".join(
-    f"""SELECT window_end - window_start AS window_seconds, window_start, time, gini_index, max_hash_rate, blocks, miners
+    f"""SELECT {seconds}::BIGINT AS window_seconds, window_start, time, gini_index, max_hash_rate, blocks, miners
         FROM {monitor(windowed('btc_block', seconds))}"""
     for seconds in (3600, 21600, 86400, 604800, 2592000)
 )
@@ -116,7 +117,8 @@ GROUP BY miner, episode_start
 
 MINER_STREAKS_SQL = f"""
 WITH starts AS (
-    SELECT miner, height FROM btc_block b WHERE NOT EXISTS (FROM btc_block WHERE miner = b.miner AND height = b.height - 1))
+    SELECT miner, height FROM btc_block b
+    WHERE NOT EXISTS (FROM btc_block WHERE miner = b.miner AND height = b.height - 1))
 SELECT miner, first_height, max(height) AS last_height, count(DISTINCT height) AS heights,
        {total('rewards')} AS total_rewards, max(time) - min(time) AS seconds
 FROM (SELECT *, (SELECT max(height) FROM starts WHERE miner = b.miner AND height <= b.height) AS first_height

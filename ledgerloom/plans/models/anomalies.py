@@ -44,7 +44,8 @@ def score_hours(blocks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     for _ in range(_REFITS):
         scored = _score(hours, normal=scored.where(F.col("score") <= threshold))
     is_anomaly = F.col("score") > threshold
-    return scored.select(*hours.columns, "score", is_anomaly.alias("is_anomaly"), F.when(is_anomaly, F.col("cause")).alias("cause"))
+    cause = F.when(is_anomaly, F.col("cause"))
+    return scored.select(*hours.columns, "score", is_anomaly.alias("is_anomaly"), cause.alias("cause"))
 
 
 def _hourly_figures(blocks: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def _train(examples: DataFrame) -> DataFrame:
     """The `weight` that each `token` adds to a `pool`'s score, as a decimal so that sums are repeatable."""
     counts = examples.select("pool", _tokens()).groupBy("token", "pool").count()
     counts = stage(counts.where((F.col("count") >= _MIN_SIGHTINGS) | (F.col("token") == _ALWAYS)))
-    priors = counts.where(F.col("token") == _ALWAYS).select("pool", share("count", F.lit(examples.count())).alias("prior"))
+    prior = F.col("count") / examples.count()
+    priors = counts.where(F.col("token") == _ALWAYS).select("pool", prior.alias("prior"))
     evidence = F.log1p(F.col("count") / (F.col("prior") * _SMOOTHING))
     weight = F.when(F.col("token") == _ALWAYS, F.log("prior")).otherwise(evidence)
     return counts.join(priors, "pool").select("token", "pool", weight.cast("decimal(8,5)").alias("weight"))

@@ -46,7 +46,8 @@ def forecast_shares(blocks: DataFrame, known_addresses: DataFrame) -> DataFrame:
     sums = product_sums(examples.where(is_training), [*features, F.col("excess")])
     weights = np.linalg.solve(sums[:-1, :-1] + _RIDGE * np.eye(len(features)), sums[:-1, -1])
     predicted = F.least(F.greatest(F.col("level") + weighted_sum(weights, features), F.lit(0.0)), F.lit(1.0))
-    return examples.where(~is_training).select("window_start", "pool", "actual_share", predicted.alias("predicted_share"))
+    tested = examples.where(~is_training)
+    return tested.select("window_start", "pool", "actual_share", predicted.alias("predicted_share"))
 
 
 def _rewarded_hours(blocks: DataFrame, known_addresses: DataFrame) -> DataFrame:
@@ -71,6 +72,7 @@ def _with_history(shares: DataFrame) -> DataFrame:
     for span in SPANS:
         recent = history.rowsBetween(-span, -1)
         excess_blocks = F.sum(F.col("excess") * F.col("blocks")).over(recent)
-        features[f"excess_{span}"] = F.coalesce(excess_blocks / (F.sum("blocks").over(recent) + _PRIOR_BLOCKS), F.lit(0.0))
+        all_blocks = F.sum("blocks").over(recent) + _PRIOR_BLOCKS
+        features[f"excess_{span}"] = F.coalesce(excess_blocks / all_blocks, F.lit(0.0))
     stretches = shares.withColumn("stretch", F.explode(F.sequence(own, borrowing)))
     return stretches.withColumns(features).where(F.col("stretch") == own)

@@ -39,7 +39,8 @@ WHERE NOT {IS_SPENT} AND NOT EXISTS (FROM export_inputs WHERE item.txid = o.txid
 
 HOLDER_CONCENTRATION_SQL = f"""
 WITH holdings AS (
-    SELECT addr, sum(val) AS x FROM btc_vout o WHERE addr <> 'nonstandard' AND NOT {IS_SPENT} GROUP BY addr HAVING x > 0)
+    SELECT addr, sum(val) AS x FROM btc_vout o WHERE addr <> 'nonstandard' AND NOT {IS_SPENT}
+    GROUP BY addr HAVING x > 0)
 SELECT count(*) AS holders, {total('x')} AS held,
        sum((n + 1 - 2 * place) * x)::DOUBLE / sum(x) / count(*) AS gini_index, max(x)::DOUBLE / sum(x) AS top_share,
        (sum(x) FILTER (place <= ceil(n / 100)))::DOUBLE / sum(x) AS top_percent_share,
@@ -70,7 +71,8 @@ REWARD_SPENDING_SQL = f"""
 WITH dated AS (FROM {CONFIRMED} WHERE time IS NOT NULL),
 spends AS (SELECT txid, time, unnest(vin) AS item FROM dated),
 recipients AS (
-    SELECT txid, first(coalesce(item.scriptpubkey.addresses[1], 'nonstandard') ORDER BY item.value DESC, place) AS paid_to
+    SELECT txid,
+           first(coalesce(item.scriptpubkey.addresses[1], 'nonstandard') ORDER BY item.value DESC, place) AS paid_to
     FROM (SELECT txid, unnest(vout) AS item, generate_subscripts(vout, 1) AS place FROM dated)
     WHERE item.value IS NOT NULL GROUP BY txid)
 SELECT c.txid, c.time, miner, rewards, s.txid AS spent_by, s.time - c.time AS wait_seconds, paid_to

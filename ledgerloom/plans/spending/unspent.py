@@ -30,8 +30,8 @@ class UnspentOutputs:
     def __init__(self, folder: str, inputs: DataFrame, outputs: DataFrame) -> None:
         self.table = KeyedTable(inputs.sparkSession, folder, UNSPENT_OUTPUTS)
         self.spent = KeyedTable(inputs.sparkSession, folder, SPENT_OUTPUTS)
-        spent = self.spent.commit("stored", added=named_outputs(inputs)).added
-        self.table.commit("stored", added=outputs.join(spent, OUTPUT, "left_anti").withColumn("source", F.lit("stored")))
+        self.spent.seed(named_outputs(inputs))
+        self.table.seed(outputs.join(self.spent.read(), OUTPUT, "left_anti").withColumn("source", F.lit("stored")))
 
     def merge(self, raw_transactions: DataFrame, block_index: DataFrame) -> None:
         """Insert the outputs of an export's confirmed transactions and delete those that they spend."""

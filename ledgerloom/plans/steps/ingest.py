@@ -99,7 +99,8 @@ def tx_outputs(spark: SparkSession, folder: str) -> DataFrame:
 def output_address(spark: SparkSession, folder: str) -> DataFrame:
     """Every exported output's listed addresses, and the one that it is booked to."""
     outputs = _documents(spark, folder).select("txid", F.posexplode("vout").alias("position", "output"))
-    return outputs.select("txid", "position", "output.scriptpubkey.addresses", booked_address(F.col("output")).alias("addr"))
+    addr = booked_address(F.col("output"))
+    return outputs.select("txid", "position", "output.scriptpubkey.addresses", addr.alias("addr"))
 
 
 def table_rows(spark: SparkSession, folder: str) -> DataFrame:

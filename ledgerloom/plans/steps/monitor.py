@@ -50,7 +50,7 @@ def miner_mean_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def miner_shares(spark: SparkSession, folder: str) -> DataFrame:
-    """Each miner's share of its window's rewards, rounded as the monitor rounds."""
+    """Each miner's share of its window's rewards, rounded half-even to two places."""
     totals = with_group_totals(_totals(spark, folder), WINDOW, all_rewards=total("total_rewards"))
     return totals.select(*WINDOW, "miner", rounded_ratio(units("total_rewards"), units("all_rewards")).alias("share"))
 

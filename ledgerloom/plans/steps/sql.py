@@ -36,7 +36,8 @@ def _with_reason(spec: TableSpec, rows: str) -> str:
 
 CHAIN_TIP_SQL = """
 SELECT *, greatest(tip - last_height, 0) AS backlog FROM (
-    SELECT (SELECT max(height) FROM block_index) AS tip, (SELECT coalesce(max(height), -1) FROM btc_block) AS last_height)
+    SELECT (SELECT max(height) FROM block_index) AS tip,
+           (SELECT coalesce(max(height), -1) FROM btc_block) AS last_height)
 """
 HEIGHT_LIMIT_SQL = f"""
 SELECT round_no, min(height) AS first_height, max(height) AS last_height, count(hash) AS indexed

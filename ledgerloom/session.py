@@ -15,6 +15,8 @@ T = TypeVar("T")
 SQL_DEFAULTS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets a generated method longer than this instead of compiling it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON allows a field to be named twice; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -22,7 +24,7 @@ SQL_DEFAULTS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Micro-batches repeat a few hundred plans, which should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -27,6 +27,10 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of its entries; none if it doesn't exist."""
         if not self.exists():

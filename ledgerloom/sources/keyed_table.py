@@ -15,20 +15,26 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import key_filter
+from ledgerloom.operators.keyed import key_filter, stack
 from ledgerloom.schemas import TableSpec
 from ledgerloom.sources.files import Folder
 
 ADDED = "added"
 REMOVED = "removed"
 
+# Once a read would open this many commits, the small ones at the end are merged into one.
+MERGE_AFTER = 32
+_SMALL_BYTES = 16 * 2**20
+
 _COMMIT_NAME = re.compile(r"commit=(\d+)-([\w.-]+)")
-_SNAPSHOT = "snapshot-"
+# A commit with such a label stands in for all earlier ones from the given number on.
+_REPLACING_LABEL = re.compile(r"since(\d+)-")
 
 
 def new_label(purpose: str) -> str:
@@ -52,33 +58,40 @@ class Changes:
         return self.added.withColumn("sign", F.lit(1)).unionByName(self.removed.withColumn("sign", F.lit(-1)))
 
 
+class _Commit(NamedTuple):
+    number: int
+    label: str
+    path: str
+
+
 class KeyedTable:
     """The table described by `spec`, in a subfolder of `folder` that is named after it."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, merge_after: int | None = MERGE_AFTER):
         self.spark = spark
         self.spec = spec
         self.path = f"{folder}/{spec.name}"
+        self._merge_after = merge_after
         self._folder = Folder(spark, self.path)
-        self._contents: dict[str, list[str]] = {}
+        self._contents: dict[_Commit, list[str]] = {}
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first."""
         return list(self._commits())
 
     def is_blank(self) -> bool:
-        """Whether no row has been written. This takes a listing, not a Spark job."""
+        """Whether there is no file of rows to read. This takes a listing, not a Spark job."""
         return not self._paths(self._live_commits(), ADDED)
 
     def read(self) -> DataFrame:
         """The current rows. Later commits don't alter the result."""
-        return self._current(lambda rows: rows)
+        return self._surviving(self._live_commits())
 
     def lookup(self, keys: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The current rows that match one of the distinct `keys`, by the table's key or the given columns."""
         if self.is_blank():
             return self.read()
-        return self._current(key_filter(keys, on or self.spec.key))
+        return self._surviving(self._live_commits(), key_filter(keys, on or self.spec.key))
 
     def changes(self, label: str) -> Changes:
         """What the commit with this label did."""
@@ -86,47 +99,69 @@ class KeyedTable:
         added, removed = self._paths(commit, ADDED), self._paths(commit, REMOVED)
         return Changes(self._scan(added).drop("commit"), self._scan(removed).drop("commit"), bool(added or removed))
 
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its first rows. A table that has been written to is left as it is."""
+        if not self._commits():
+            self.commit("seed", added=rows)
+
     def commit(self, label: str, added: DataFrame | None = None, removed: DataFrame | None = None) -> Changes:
-        """Remove current rows and add rows whose keys are then free, both or neither."""
-        parts = [
-            rows.select(*self.spec.columns, F.lit(change).alias("change"))
-            for change, rows in ((ADDED, added), (REMOVED, removed))
-            if rows is not None
-        ]
-        return self.commit_marked(label, parts[0] if len(parts) == 1 else parts[0].union(parts[1]))
+        """Remove current rows and add rows whose keys are then free, in one atomic step."""
+        return self.commit_marked(label, self._marked(added, removed))
 
     def commit_marked(self, label: str, rows: DataFrame) -> Changes:
         """Commit rows whose column `change` says 'added' or 'removed'.
 
         If the label is committed already, nothing is computed and its changes are returned again.
         """
-        commits = self._commits()
-        if label not in commits:
-            last = max((int(_COMMIT_NAME.fullmatch(name)[1]) for name in commits.values()), default=0)
-            name = f"commit={last + 1:010d}-{label}"
-            if not _COMMIT_NAME.fullmatch(name):
-                raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
-            pending = Folder(self.spark, f"{self.path}/_pending-{uuid4().hex}")
-            declared = [f"cast(`{column}` as {sql_type}) as `{column}`" for column, sql_type in self.spec.types.items()]
-            rows = rows.selectExpr(*declared, "change").sortWithinPartitions("change", *self.spec.key)
-            rows.write.partitionBy("change").parquet(pending.path)
-            pending.rename(Folder(self.spark, f"{self.path}/{name}"))
+        if label not in self._commits():
+            self._merge_if_due()
+            self._write(label, rows)
         return self.changes(label)
 
     def replace(self, label: str, rows: DataFrame) -> None:
-        """Make these the table's only rows. Reads then start from this commit."""
-        self.commit(f"{_SNAPSHOT}{label}", added=rows)
+        """Make these the table's only rows."""
+        self.commit(f"since0-{label}", added=rows)
 
-    def compact(self) -> list[str]:
-        """Rewrite the current rows in key order, so that reads open few files and lookups skip most.
-
-        Returns the folders that reads no longer need. They are left for their owner to delete.
-        """
+    def compact(self) -> None:
+        """Rewrite the whole table in key order, so that reads open few files and lookups skip most."""
         self.replace(new_label("compact"), self.read().repartitionByRange(*self.spec.key))
-        return [f"{self.path}/{name}" for name in list(self._commits().values())[:-1]]
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        commits = self._live_commits()
+    def superseded(self) -> list[str]:
+        """The folders that reads no longer open. Their owner may delete them after the writer has stopped cleanly."""
+        return [commit.path for commit in sorted({*self._commits().values()} - {*self._live_commits()})]
+
+    def _merge_if_due(self) -> None:
+        """A large commit joins a merge only once the newer ones outweigh it, so each row is rewritten rarely."""
+        live = self._live_commits()
+        if self._merge_after is None or len(live) < self._merge_after:
+            return
+        sizes = [Folder(self.spark, commit.path).size() for commit in live]
+        first = len(live) - 2
+        while first > 0 and sizes[first - 1] <= max(sum(sizes[first:]), _SMALL_BYTES):
+            first -= 1
+        removed = self._scan(self._paths(live[first:], REMOVED)).dropDuplicates(self.spec.key) if first else None
+        rows = self._marked(self._surviving(live[first:]), removed).repartitionByRange(*self.spec.key)
+        self._write(new_label(f"since{live[first - 1].number + 1 if first else 0}"), rows)
+
+    def _marked(self, added: DataFrame | None, removed: DataFrame | None) -> DataFrame:
+        given = {change: rows for change, rows in ((ADDED, added), (REMOVED, removed)) if rows is not None}
+        return stack(rows.select(*self.spec.columns, F.lit(change).alias("change")) for change, rows in given.items())
+
+    def _write(self, label: str, rows: DataFrame) -> None:
+        number = 1 + max((commit.number for commit in self._commits().values()), default=0)
+        name = f"commit={number:010d}-{label}"
+        if not _COMMIT_NAME.fullmatch(name):
+            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
+        declared = [f"cast(`{column}` as {sql_type}) as `{column}`" for column, sql_type in self.spec.types.items()]
+        rows = rows.selectExpr(*declared, "change").sortWithinPartitions("change", *self.spec.key)
+        pending = Folder(self.spark, f"{self.path}/_pending-{uuid4().hex}")
+        rows.write.partitionBy("change").parquet(pending.path)
+        pending.rename(Folder(self.spark, f"{self.path}/{name}"))
+
+    def _surviving(
+        self, commits: list[_Commit], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows that these commits added and no later one of them removed. Without removals, a plain scan."""
         rows = narrow(self._scan(self._paths(commits, ADDED)))
         if removals := self._paths(commits, REMOVED):
             removed = narrow(self._scan(removals)).groupBy(*self.spec.key).agg(F.max("commit").alias("removed_in"))
@@ -135,21 +170,24 @@ class KeyedTable:
             rows = rows.alias("kept").join(removed.alias("gone"), [*same_key, earlier], "left_anti")
         return rows.select(*self.spec.columns)
 
-    def _commits(self) -> dict[str, str]:
-        matches = map(_COMMIT_NAME.fullmatch, self._folder.names())
-        return {match[2]: match[0] for match in matches if match}
-
-    def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        snapshots = [index for index, label in enumerate(commits) if label.startswith(_SNAPSHOT)]
-        return list(commits.values())[max(snapshots, default=0) :]
-
-    def _paths(self, commits: list[str], change: str) -> list[str]:
-        for name in commits:
-            if name not in self._contents:
-                self._contents[name] = Folder(self.spark, f"{self.path}/{name}").names()
+    def _commits(self) -> dict[str, _Commit]:
+        names = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
+        return {name[2]: _Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names}
+
+    def _live_commits(self) -> list[_Commit]:
+        live: list[_Commit] = []
+        for commit in self._commits().values():
+            if replacing := _REPLACING_LABEL.match(commit.label):
+                live = [earlier for earlier in live if earlier.number < int(replacing[1])]
+            live.append(commit)
+        return live
+
+    def _paths(self, commits: list[_Commit], change: str) -> list[str]:
+        for commit in commits:
+            if commit not in self._contents:
+                self._contents[commit] = Folder(self.spark, commit.path).names()
         part = f"change={change}"
-        return [f"{self.path}/{name}/{part}" for name in commits if part in self._contents[name]]
+        return [f"{commit.path}/{part}" for commit in commits if part in self._contents[commit]]
 
     def _scan(self, paths: list[str]) -> DataFrame:
         stored = self.spec.extended(self.spec.name, commit="string")

@@ -34,7 +34,7 @@ class Ledger:
     def copy_of(cls, data: Dataset, folder: str, tables: tuple[TableSpec, ...] = LEDGER_TABLES) -> Ledger:
         """A writable ledger that starts from stored tables. A table copied earlier is left as it is."""
         ledger = cls(data.spark, folder)
-        side_by_side(data.spark, [partial(ledger[spec].commit, "copy", data.read(spec)) for spec in tables])
+        side_by_side(data.spark, [partial(ledger[spec].seed, data.read(spec)) for spec in tables])
         return ledger
 
     def __getitem__(self, spec: TableSpec) -> KeyedTable:

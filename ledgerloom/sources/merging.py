@@ -76,5 +76,6 @@ def _with_stored(table: KeyedTable, rows: DataFrame) -> DataFrame:
 
 def _commit_pairs(table: KeyedTable, pairs: DataFrame, label: str) -> Changes:
     """Replace each `old` by its `new` where they differ. Either can be null."""
-    marked = pairs.where("not (old <=> new)").selectExpr(f"stack(2, '{REMOVED}', old, '{ADDED}', new) as (change, row)")
+    both = f"inline(array(struct('{REMOVED}' as change, old as row), struct('{ADDED}' as change, new as row)))"
+    marked = pairs.where("not (old <=> new)").selectExpr(both)
     return table.commit_marked(label, marked.where("row is not null").select("row.*", "change"))

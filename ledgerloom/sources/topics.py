@@ -62,7 +62,8 @@ class FolderTopics:
         return self._log(topic).read()
 
     def _log(self, topic: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder, TOPIC_MESSAGES.extended(topic))
+        # Never merged: a subscriber would take the merged files for new messages.
+        return KeyedTable(self.spark, self.folder, TOPIC_MESSAGES.extended(topic), merge_after=None)
 
     @staticmethod
     def _next_id(log: KeyedTable) -> int:

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.chain import height_between
-from ledgerloom.operators.keyed import least_per_key, present_in
+from ledgerloom.operators.keyed import least_per_key
 from ledgerloom.operators.messages import LEDGER_FORMATS, valid_records
 from ledgerloom.operators.records import mixed_rows
 from ledgerloom.plans.ingest.load import assemble, block_contents, store
-from ledgerloom.schemas import AMOUNT, LEDGER_TABLES, LEDGER_TYPES, table
+from ledgerloom.schemas import AMOUNT, LEDGER_TABLES, LEDGER_TYPES, RAW_BLOCKS, table
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.keyed_table import Changes, KeyedTable
+from ledgerloom.sources.keyed_table import Changes, KeyedTable, new_label
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import keep_first
 from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.topics import Topics
-from ledgerloom.streaming.runner import Records, TopicJob, for_each_batch, writer
+from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
 
 COMMITTED_BLOCKS = table(
     "committed_blocks",
@@ -36,15 +36,17 @@ COMMITTED_BLOCKS = table(
     outputs="bigint",
     nonstandard="bigint",
 )
+WAITING_BLOCKS = RAW_BLOCKS.extended("waiting_blocks")
 FEED = table(
     "feed", ["topic", "message_id"], message_id="bigint", topic="string", arrived_at="timestamp", **LEDGER_TYPES
 )
 
 
-class ChainFollower:
+class ChainFollower(StreamJob):
     """Loads each arriving main block above `after` and up to `limit` into the ledger and onto the topics.
 
     The export's index and transactions are read afresh for every micro-batch, so they may grow.
+    A block that is ahead of its index entry or its transactions waits, and later batches retry it.
     """
 
     def __init__(
@@ -55,22 +57,32 @@ class ChainFollower:
         self.topics = topics
         self.in_range = height_between(after, limit)
         self.committed = ledger[COMMITTED_BLOCKS]
+        self.waiting = ledger[WAITING_BLOCKS]
 
-    def start(self, raw_blocks: DataFrame, live: bool = True) -> StreamingQuery:
+    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         """Follow a stream of block documents from where the follower last stopped."""
-        return for_each_batch(writer(raw_blocks, f"{self.ledger.folder}/follower_checkpoint", live), self._process)
+        return for_each_batch(writer(stream, f"{self.ledger.folder}/follower_checkpoint", live), self._process)
 
-    def catch_up(self, raw_blocks: DataFrame) -> DataFrame:
-        """Load the documents that are there now, stop, and return one row per block committed so far."""
-        self.start(raw_blocks, live=False).awaitTermination()
+    def result(self) -> DataFrame:
+        """One row per block committed so far."""
         return self.committed.read()
 
     def _process(self, batch: DataFrame, label: str) -> None:
-        wanted = stage(present_in(self.export.block_index.where(self.in_range), batch, ["hash"]))
-        wanted = wanted.join(self.committed.lookup(wanted), "hash", "left_anti")
-        delivery = assemble(wanted, batch, self.export.raw_transactions)
+        # A repeated batch can find more documents than it did at first, so its earlier commits must
+        # not stand in for this attempt's. Every write here skips stored keys instead.
+        label = new_label(label)
+        was_waiting = self.waiting.read()
+        arrived = stage(batch.unionByName(was_waiting).dropDuplicates(["hash"]))
+        fresh = arrived.join(self.committed.lookup(arrived), "hash", "left_anti")
+        wanted = self.export.block_index.where(self.in_range).join(fresh, "hash", "left_semi")
+        delivery = assemble(wanted, arrived, self.export.raw_transactions)
         store(delivery, self.ledger, label, self.topics)
-        self.committed.commit(label, added=block_contents(delivery))
+        committed = self.committed.commit(label, added=block_contents(delivery)).added
+
+        waiting = fresh.where(self.in_range).join(committed, "hash", "left_anti")
+        self.waiting.commit(
+            label, waiting.join(was_waiting, "hash", "left_anti"), was_waiting.join(waiting, "hash", "left_anti")
+        )
 
 
 class LedgerWriter(TopicJob):
@@ -106,7 +118,7 @@ def append_records(target: KeyedTable, appended: KeyedTable, records: DataFrame,
     return changes
 
 
-class LiveFeed:
+class LiveFeed(StreamJob):
     """Passes every valid record on, typed and as it arrives, to a Parquet table that a display can follow."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -119,14 +131,12 @@ class LiveFeed:
         """The feed as a stream, for any other sink."""
         return valid_records(messages).withColumnRenamed("timestamp", "arrived_at").select(*FEED.columns)
 
-    def start(self, messages: DataFrame, live: bool = True) -> StreamingQuery:
+    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         """Run the feed from where it last stopped. When live, it doesn't wait between micro-batches."""
-        feed_writer = writer(self.records(messages), f"{self.folder}/checkpoint", live)
+        feed_writer = writer(self.records(stream), f"{self.folder}/checkpoint", live)
         if live:
             feed_writer = feed_writer.trigger(processingTime="0 seconds")
         return feed_writer.start(self.path, format="parquet")
 
-    def catch_up(self, messages: DataFrame) -> DataFrame:
-        """Pass on the messages that are there now, stop, and return the whole feed."""
-        self.start(messages, live=False).awaitTermination()
+    def result(self) -> DataFrame:
         return self.spark.read.schema(FEED.ddl).parquet(self.path)

@@ -23,7 +23,7 @@ from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import accumulate, keep_first, replace_groups
 from ledgerloom.sources.scratch import stage
 from ledgerloom.streaming.ledger import append_records
-from ledgerloom.streaming.runner import Records, TopicJob, for_each_batch, writer
+from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
 
 GRACE_SECONDS = 2 * HOUR
 
@@ -102,8 +102,8 @@ class LedgerMonitor(Monitor):
     def __init__(self, ledger: Ledger, windows: Windows = HOURLY, topic: str = "btc_block") -> None:
         super().__init__(ledger.spark, f"{ledger.folder}/monitor", windows, topic)
         self.stored_blocks = ledger[BTC_BLOCK]
-        history = self.totals.commit("stored", added=miner_totals(self.stored_blocks.read(), windows))
-        self.monitor_data.commit("stored", added=score_windows(history.added))
+        self.totals.seed(miner_totals(self.stored_blocks.read(), windows))
+        self.monitor_data.seed(score_windows(self.totals.read()))
 
     def deltas(self, blocks: DataFrame, label: str) -> DataFrame:
         changes = append_records(self.stored_blocks, self.blocks, blocks, label)
@@ -125,7 +125,12 @@ class ClosingMonitor(TopicJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, seconds: int = HOUR, grace: int = GRACE_SECONDS, topic: str = "btc_block"
+        self,
+        spark: SparkSession,
+        folder: str,
+        seconds: int = HOUR,
+        grace: int = GRACE_SECONDS,
+        topic: str = "btc_block",
     ) -> None:
         super().__init__(spark, folder, [RecordFormat(BTC_BLOCK, MinerTotals.required, topic)])
         self.windows = Windows(seconds)
@@ -157,8 +162,8 @@ class ClosingMonitor(TopicJob):
         start = F.col("window_start")
         closing = self._closed_by(now, start) & (before.isNull() | ~self._closed_by(before, start))
         self.monitor_data.commit(label, added=score_windows(self.totals.read().where(closing)))
-        # The clock moves last: a repeated batch must find the reading that it found the first time.
-        self.clock.commit(label, added=self.spark.range(1, numPartitions=1).select(now.alias("seconds")))
+        # The clock moves last, so a batch that is repeated half done finds the reading it found before.
+        self.clock.replace(label, self.spark.range(1, numPartitions=1).select(now.alias("seconds")))
 
     def result(self) -> DataFrame:
         return self.monitor_data.read()
@@ -167,11 +172,10 @@ class ClosingMonitor(TopicJob):
         return window_start <= clock - self.grace - self.windows.seconds
 
     def _clock_reading(self) -> Column:
-        labels = self.clock.labels()
-        return F.lit(self.clock.changes(labels[-1]).added.first()[0] if labels else None).cast("bigint")
+        return F.lit(None if self.clock.is_blank() else self.clock.read().first()[0]).cast("bigint")
 
 
-class WatermarkMonitor:
+class WatermarkMonitor(StreamJob):
     """The monitor by arrival time in Spark's own state store, for a feed that must run in bounded space.
 
     Each window is appended once, after the watermark has passed its end, and then forgotten.
@@ -187,11 +191,10 @@ class WatermarkMonitor:
         self.format = RecordFormat(BTC_BLOCK, REWARD_FIELDS, topic)
         self.monitor_data = KeyedTable(spark, folder, MONITOR_DATA)
 
-    def start(self, messages: DataFrame, live: bool = True) -> StreamingQuery:
-        """Consume a stream of topic messages from where the job last stopped."""
+    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         window = F.window("timestamp", f"{self.windows.seconds} seconds", f"{self.windows.slide} seconds")
         totals = (
-            valid_records(messages, [self.format])
+            valid_records(stream, [self.format])
             .withWatermark("timestamp", f"{self.grace} seconds")
             .groupBy(window, "miner")
             .agg(
@@ -203,9 +206,7 @@ class WatermarkMonitor:
         )
         return for_each_batch(writer(totals, f"{self.folder}/checkpoint", live), self._store)
 
-    def catch_up(self, messages: DataFrame) -> DataFrame:
-        """Consume the messages that are there now, stop, and return the closed windows."""
-        self.start(messages, live=False).awaitTermination()
+    def result(self) -> DataFrame:
         return self.monitor_data.read()
 
     def _store(self, totals: DataFrame, label: str) -> None:

@@ -46,7 +46,24 @@ def for_each_batch(stream_writer: DataStreamWriter, process: Callable[[DataFrame
     return stream_writer.foreachBatch(labelled).start()
 
 
-class TopicJob(ABC):
+class StreamJob(ABC):
+    """A job that consumes a stream and keeps an output current."""
+
+    @abstractmethod
+    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
+        """Consume the stream from where the job last stopped."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's current output."""
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Consume what is there now, stop, and return the output."""
+        self.start(stream, live=False).awaitTermination()
+        return self.result()
+
+
+class TopicJob(StreamJob):
     """A consumer of ledger topics that keeps its tables and its checkpoint in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, formats: Sequence[RecordFormat]) -> None:
@@ -63,21 +80,11 @@ class TopicJob(ABC):
     def finish(self, messages: DataFrame, label: str) -> None:
         """Called after `apply` with all the batch's messages, valid or not."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's current output."""
-
-    def start(self, messages: DataFrame, live: bool = True) -> StreamingQuery:
-        """Consume a stream of topic messages from where the job last stopped."""
-        decoded = decode(on_topics(messages, self.formats), self.formats)
+    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
+        decoded = decode(on_topics(stream, self.formats), self.formats)
         decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
         return for_each_batch(writer(decoded, f"{self.folder}/checkpoint", live), self._process)
 
-    def catch_up(self, messages: DataFrame) -> DataFrame:
-        """Consume the messages that are there now, stop, and return the output."""
-        self.start(messages, live=False).awaitTermination()
-        return self.result()
-
     def table(self, spec: TableSpec) -> KeyedTable:
         """One of the job's own tables."""
         if spec.name not in self._tables:

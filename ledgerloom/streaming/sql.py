@@ -27,7 +27,9 @@ TOPICS_TO_LEDGER_SQL = f"""
 SELECT table_name, {LEDGER_COLUMNS} FROM {each_table(lambda spec: unstored(first_records(spec), spec))}
 """
 
-LIVE_FEED_SQL = f"SELECT message_id, topic, timestamp::TIMESTAMP AS arrived_at, {LEDGER_COLUMNS} FROM {each_table(valid)}"
+LIVE_FEED_SQL = f"""
+SELECT message_id, topic, timestamp::TIMESTAMP AS arrived_at, {LEDGER_COLUMNS} FROM {each_table(valid)}
+"""
 
 STREAM_MONITOR_SQL = f"SELECT {_SERIES} FROM {monitor(windowed(_BLOCKS))}"
 

@@ -19,7 +19,7 @@ from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.merging import accumulate, keep_first, replace_groups
 from ledgerloom.sources.scratch import stage
-from ledgerloom.streaming.runner import Records, TopicJob, for_each_batch, writer
+from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
 
 TRANSACTION_VOLUMES = table(
     "transaction_volumes", ["txid"], txid="string", window_start="bigint", outputs="bigint", moved=TOTAL, largest=AMOUNT
@@ -136,7 +136,7 @@ class AddressTotals(TopicJob):
         self.new_outputs = self.first_records(BTC_VOUT)
         self.totals = self.table(ADDRESS_TOTALS)
         history = self._sums(stored_outputs.withColumn("sign", F.lit(1)))
-        self.totals.commit("stored", added=history.selectExpr("*", "0 as new_outputs", "0 as new_received"))
+        self.totals.seed(history.selectExpr("*", "0 as new_outputs", "0 as new_received"))
 
     def apply(self, records: Records, label: str) -> None:
         firsts = stage(least_per_key(records[BTC_VOUT], OUTPUT, ["message_id"]))
@@ -154,7 +154,7 @@ class AddressTotals(TopicJob):
         return by_address.agg(F.sum("sign").alias("outputs"), total(F.col("val") * F.col("sign")).alias("received"))
 
 
-class HeavyAddresses:
+class HeavyAddresses(StreamJob):
     """The most often paid addresses, from one frequent-items sketch of fixed size in Spark's state store.
 
     With N messages, a sketch of 10,000 items is off by less than 0.00035 N for any address. The
@@ -170,16 +170,13 @@ class HeavyAddresses:
         self.folder = folder
         self.table = KeyedTable(spark, folder, HEAVY_ADDRESSES)
 
-    def start(self, messages: DataFrame, live: bool = True) -> StreamingQuery:
-        """Consume a stream of topic messages from where the job last stopped."""
-        payments = addressed(valid_records(messages, [RecordFormat(BTC_VOUT, ["addr"])]))
+    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
+        payments = addressed(valid_records(stream, [RecordFormat(BTC_VOUT, ["addr"])]))
         frequent = F.expr(f"approx_top_k(addr, {self.CANDIDATES}, {self.SKETCH_ITEMS})")
         summary = payments.agg(frequent.alias("frequent"), F.count("*").alias("total"))
         return for_each_batch(writer(summary, f"{self.folder}/checkpoint", live).outputMode("complete"), self._store)
 
-    def catch_up(self, messages: DataFrame) -> DataFrame:
-        """Consume the messages that are there now, stop, and return the heavy addresses."""
-        self.start(messages, live=False).awaitTermination()
+    def result(self) -> DataFrame:
         return self.table.read()
 
     def _store(self, summary: DataFrame, label: str) -> None:

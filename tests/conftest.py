@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerloom.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import configured, write_tables
+from tests.tangled import tangled_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +33,17 @@ def spark() -> Iterator[SparkSession]:
 def samples() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tangled(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small tables full of collisions and damage."""
+    return write_tables(tmp_path_factory.mktemp("tangled"), **tangled_tables(seed=1))
+
+
+@pytest.fixture
+def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """Makes small data behave like large: every join shuffles, and groups are spread over partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings):
+        yield

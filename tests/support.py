@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DataType
 
 from ledgerloom import schemas
 from ledgerloom.schemas import TableSpec
+from ledgerloom.sources.keyed_table import Changes, KeyedTable
 
 INPUT_TABLES = (
     *schemas.LEDGER_TABLES,
@@ -29,12 +34,6 @@ INPUT_TABLES = (
     schemas.KNOWN_ADDRESSES,
 )
 
-# Makes small data behave as on a cluster: every join shuffles, and groups are spread over partitions.
-AS_ON_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -107,6 +106,34 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: Path | str) -> None:
     assert_rows(actual, expected)
 
 
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stopping_at(table_name: str, committed: bool = False) -> Iterator[None]:
+    """Expect the block to die just before its first commit to a table or, if `committed`, just after."""
+    commit = KeyedTable.commit_marked
+
+    def dying(table: KeyedTable, label: str, rows: DataFrame) -> Changes:
+        if not table.path.endswith(f"/{table_name}"):
+            return commit(table, label, rows)
+        if committed:
+            commit(table, label, rows)
+        raise Stopped(f"stopped at {table_name}")
+
+    with patch.object(KeyedTable, "commit_marked", dying):
+        with pytest.raises((Stopped, StreamingQueryException), match=f"stopped at {table_name}"):
+            yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; the final one, if the rows have been collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())

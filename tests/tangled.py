@@ -122,19 +122,25 @@ class _Tangle(random.Random):
         """A JSON text, deliberately corrupted now and then."""
         document = self.as_json({**fields, "further": {"tx": [1], "time": "x"}})
         text = json.dumps(document, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
-        return self.mostly(text, self.choice([*NOT_OBJECTS, text[:-1], text[:20], text + "}", text + text, f"[{text}]"]))
+        broken = [*NOT_OBJECTS, text[:-1], text[:20], text + "}", text + text, f"[{text}]"]
+        return self.mostly(text, self.choice(broken))
 
     def replies(self, blocks, transactions):
         calls = [("getblockchaininfo", None, self.text({"blocks": self.choice(HEIGHTS)})) for _ in range(30)]
         for height in self.choices(HEIGHTS, k=70):
-            reply = self.mostly(self.choice(HASHES) + self.choice(["\n", "\r\n", " \t"]), self.choice([None, "b0\n"]), 0.8)
+            line = self.choice(HASHES) + self.choice(["\n", "\r\n", " \t"])
+            reply = self.mostly(line, self.choice([None, "b0\n"]), 0.8)
             odd_argument = self.choice([None, "", "-1", "7\n", "007", "1e1", "9" * 30])
             calls.append(("getblockhash", self.mostly(str(height), odd_argument, 0.85), reply))
-        lookups = (("getblock", schemas.RAW_BLOCKS, blocks), ("getrawtransaction", schemas.RAW_TRANSACTIONS, transactions))
+        lookups = [
+            ("getblock", schemas.RAW_BLOCKS, blocks),
+            ("getrawtransaction", schemas.RAW_TRANSACTIONS, transactions),
+        ]
         for method, spec, documents in lookups:
             for document in self.with_repeats(documents):
                 answered = self.mostly(document, self.choice(documents))
-                calls.append((method, self.mostly(document[0], chance=0.98), self.text(dict(zip(spec.columns, answered)))))
+                argument = self.mostly(document[0], chance=0.98)
+                calls.append((method, argument, self.text(dict(zip(spec.columns, answered)))))
         self.shuffle(calls)
         logged = [
             (number * 3, self.randrange(3), EPOCH + timedelta(seconds=number * 1.000001), *call, self.stderr())

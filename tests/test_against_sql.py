@@ -8,8 +8,7 @@ from importlib import import_module
 import pytest
 
 from ledgerloom.catalog import JOBS
-from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, configured, write_tables
-from tests.tangled import tangled_tables
+from tests.support import assert_matches_sql, write_tables
 
 # These are checked by round trips, error bounds or held-out accuracy in their own test modules.
 WITHOUT_SQL = {
@@ -33,11 +32,6 @@ def sql_of(name: str) -> str:
     return getattr(import_module(f"{package}.sql"), f"{name.upper()}_SQL")
 
 
-@pytest.fixture(scope="module")
-def tangled(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("tangled"), **tangled_tables(seed=1))
-
-
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -50,9 +44,8 @@ def test_sample_tables(spark, samples, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_tangled_tables_spread_over_partitions(spark, tangled, name):
-    with configured(spark, AS_ON_A_CLUSTER):
-        assert_matches_sql(JOBS[name](spark, tangled), sql_of(name), tangled)
+def test_tangled_tables(spark, tangled, as_on_a_cluster, name):
+    assert_matches_sql(JOBS[name](spark, tangled), sql_of(name), tangled)
 
 
 @pytest.mark.parametrize("name", JOBS)
