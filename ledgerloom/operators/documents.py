@@ -73,10 +73,11 @@ def _input(item: Column) -> Column:
 
 
 def _output(item: Column) -> Column:
-    addresses = strings(F.try_variant_get(item[json_name("scriptpubkey")], "$.addresses", "variant"))
+    script = item[json_name("scriptpubkey")]
+    addresses = strings(F.try_variant_get(script, "$.addresses", "variant"))
     fields = F.struct(
         typed(item["value"], AMOUNT).alias("value"),
         typed(item["n"], "int").alias("n"),
-        F.struct(addresses.alias("addresses")).alias("scriptpubkey"),
+        F.when(~is_missing(script), F.struct(addresses.alias("addresses"))).alias("scriptpubkey"),
     )
     return F.when(item.isNotNull(), fields)

@@ -54,3 +54,9 @@ def in_block_spend_depth(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which each block's transactions depend on one another."""
     data = Dataset(spark, folder)
     return depth.spend_depths(data.transactions, data.inputs)
+
+
+def peel_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """The chains of three or more transactions that each split a little off a sum and pass the rest on."""
+    data = Dataset(spark, folder)
+    return tracing.peeling(data.inputs, data.outputs)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerloom.plans.sql import CONFIRMED, IS_COINBASE, MINER, RESOLVED, day, scored
+from ledgerloom.plans.sql import CONFIRMED, IS_COINBASE, MINER, RESOLVED, day, scored, total
 
 _IS_STOLEN = "addr IN (SELECT addr FROM known_addresses WHERE category = 'theft')"
 
@@ -109,3 +109,22 @@ settled(txid, depth) USING KEY (txid) AS (
 SELECT txid, blockhash, (SELECT count(*) FROM edges WHERE txid = m.txid) AS parents, depth
 FROM btc_tx_meta m LEFT JOIN settled USING (txid)
 """
+
+PEEL_CHAINS_SQL = f"""
+WITH RECURSIVE peels AS (
+    SELECT txid, vin_txid, vin_n, a.val AS smaller, b.val AS larger, b.vout_n AS larger_n,
+           (SELECT count(*) FROM btc_vin WHERE vin_txid = i.vin_txid AND vin_n = i.vin_n) AS spenders
+    FROM (FROM btc_vin QUALIFY count(*) OVER (PARTITION BY txid) = 1) i
+    JOIN (FROM btc_vout QUALIFY count(*) OVER (PARTITION BY txid) = 2) a USING (txid) JOIN btc_vout b USING (txid)
+    WHERE a.val < b.val),
+links AS (
+    SELECT p.txid, q.txid AS parent FROM peels p JOIN peels q ON q.txid = p.vin_txid AND q.larger_n = p.vin_n
+    WHERE p.spenders = 1),
+walked(first_txid, txid, place) AS (
+    SELECT txid, txid, 1 FROM peels ANTI JOIN links USING (txid)
+    UNION ALL
+    SELECT first_txid, l.txid, place + 1 FROM walked w JOIN links l ON parent = w.txid)
+SELECT first_txid, last(txid ORDER BY place) AS last_txid, count(*) AS peels, {total('smaller')} AS peeled,
+       last(larger ORDER BY place) AS remainder
+FROM walked JOIN peels USING (txid) GROUP BY first_txid HAVING count(*) >= 3
+"""

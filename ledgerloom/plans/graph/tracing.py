@@ -1,4 +1,4 @@
-"""Following coins forward from the addresses of one category, by default those listed for theft."""
+"""Following coins forward: from the addresses of a category, by default theft, and along peel chains."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import share, total
-from ledgerloom.operators.graphs.paths import fewest_hops
+from ledgerloom.operators.graphs.paths import climb, fewest_hops
 from ledgerloom.operators.keyed import attach, with_group_totals
 from ledgerloom.operators.owners import THEFT, owners
-from ledgerloom.operators.spends import resolve
+from ledgerloom.operators.spends import SPENT_OUTPUT, resolve
 from ledgerloom.sources.scratch import stage
 
 # The plan is cut after this many spends, however many are asked for.
@@ -53,3 +53,32 @@ def taint(
 
     shares = attach(marked, tainted, ["txid"], "left")
     return shares.selectExpr("txid", "vout_n", "addr", "val", "if(is_source, 1d, taint) as taint").where("taint > 0")
+
+
+def peeling(inputs: DataFrame, outputs: DataFrame, shortest: int = 3) -> DataFrame:
+    """The chains in which a sum is paid out bit by bit, a pattern of hot wallets and of laundering.
+
+    A peel has one input and two unequal outputs. It continues a chain if it alone spends the larger
+    output of another peel. `peeled` sums the smaller outputs, and `remainder` is the last larger one.
+    """
+    funded = inputs.groupBy("txid").agg(F.count("*").alias("inputs"), F.min(F.struct(*SPENT_OUTPUT)).alias("input"))
+    splits = outputs.groupBy("txid").agg(
+        F.count("*").alias("outputs"),
+        F.min("val").alias("smaller"),
+        F.max("val").alias("larger"),
+        F.max_by("vout_n", "val").alias("larger_n"),
+    )
+    peels = funded.where("inputs = 1").join(splits.where("outputs = 2 and smaller < larger"), "txid")
+    peels = stage(peels.select("txid", "input.*", "smaller", "larger", "larger_n"))
+
+    contested = inputs.groupBy(*SPENT_OUTPUT).count().where("count > 1")
+    remainders = peels.select("txid", "larger_n").toDF(*SPENT_OUTPUT).join(contested, SPENT_OUTPUT, "left_anti")
+    links = attach(peels, remainders, SPENT_OUTPUT, "left_semi").selectExpr("txid as node", "vin_txid as parent")
+    placed = peels.join(climb(links).withColumnRenamed("node", "txid"), "txid", "left").fillna({"distance": 0})
+    chains = placed.groupBy(F.coalesce("root", "txid").alias("first_txid")).agg(
+        F.max_by("txid", "distance").alias("last_txid"),
+        F.count("*").alias("peels"),
+        total("smaller").alias("peeled"),
+        F.max_by("larger", "distance").alias("remainder"),
+    )
+    return chains.where(F.col("peels") >= shortest)

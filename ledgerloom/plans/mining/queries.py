@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.calendar import HOUR, Windows
 from ledgerloom.operators import monitor as monitoring
 from ledgerloom.operators.owners import with_entity
-from ledgerloom.plans.mining import coinbases, daily, rolling, runs, series
+from ledgerloom.plans.mining import attacks, coinbases, daily, rolling, runs, series
 from ledgerloom.schemas import MONITOR_DATA, MONITOR_SERIES
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import KeyedTable
@@ -87,3 +87,15 @@ def miner_hash_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each miner's hashes per second and share of the work, per day."""
     data = Dataset(spark, folder)
     return coinbases.hash_rates(data.block_index, data.raw_blocks, data.raw_transactions)
+
+
+def reversal_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the chance that the strongest pool or address could undo a payment with six confirmations."""
+    data = Dataset(spark, folder)
+    return attacks.reversal_chance(data.blocks, data.known_addresses)
+
+
+def withholding_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, which pools and addresses won consecutive heights more often than their share explains."""
+    data = Dataset(spark, folder)
+    return attacks.repeat_wins(data.blocks, data.known_addresses)

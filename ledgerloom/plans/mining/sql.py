@@ -8,6 +8,7 @@ from ledgerloom.plans.sql import (
     MAIN_BLOCKS,
     MINER,
     day,
+    floor_to,
     monitor,
     scored,
     total,
@@ -148,3 +149,32 @@ FROM (SELECT {day('b.time')} AS day, coalesce({MINER}, 'unknown') AS miner, diff
       WHERE difficulty > 0 AND isfinite(difficulty))
 GROUP BY day, miner
 """
+
+# Being first to find six blocks is the same as finding at least six of the first eleven.
+REVERSAL_RISK_SQL = f"""
+SELECT *, least(1, 2 * list_sum([
+           factorial(11) / factorial(k::INT) / factorial(11 - k::INT) * share ** k * (1 - share) ** (11 - k)
+           FOR k IN range(6, 12)])) AS reversal_chance
+FROM (SELECT day, sum(found)::BIGINT AS blocks, first(entity ORDER BY found DESC, entity) AS top_entity,
+             max(found) / sum(found) AS share
+      FROM (SELECT day, entity, count(*) AS found
+            FROM (SELECT {day()} AS day, {ENTITY} AS entity FROM btc_block) GROUP BY ALL)
+      GROUP BY day)
+"""
+
+# The score of a two-by-two table is its correlation times the root of one less than its size.
+WITHHOLDING_SIGNAL_SQL = f"""
+WITH winners AS (
+    SELECT height, time, {ENTITY} AS entity FROM btc_block QUALIFY count(*) OVER (PARTITION BY height) = 1),
+steps AS (
+    SELECT {floor_to('b.time', 604800)} AS period_start, a.entity AS earlier, b.entity AS later
+    FROM winners a JOIN winners b ON b.height = a.height + 1),
+counted AS (
+    SELECT period_start, entity, count(*) AS pairs, count(*) FILTER (earlier = entity AND later = entity) AS repeats,
+           count(*) FILTER (earlier = entity) AS a, count(*) FILTER (later = entity) AS b
+    FROM steps JOIN (SELECT DISTINCT period_start, unnest([earlier, later]) AS entity FROM steps) USING (period_start)
+    GROUP BY ALL)
+SELECT period_start, entity, pairs, repeats, a * b / pairs AS expected_repeats,
+       sqrt(pairs - 1) * (pairs * repeats - a * b) / nullif(sqrt(a * b * (pairs - a) * (pairs - b)), 0) AS z_score
+FROM counted
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import array_total, share
 from ledgerloom.functions.documents import is_coinbase, miner
+from ledgerloom.operators.keyed import attach
 from ledgerloom.operators.owners import pools
 from ledgerloom.sources.scratch import stage
 
@@ -21,8 +22,9 @@ TEST_DIGITS = ("0", "1", "2")
 _RUN_BYTES = 4
 # Every coinbase has this token, so its weight is the pool's prior.
 _ALWAYS = "*"
-# A token that a pool has shown fewer times is taken for a nonce.
+# A token that a pool shows more rarely is taken for a nonce. The share keeps the model from growing with the chain.
 _MIN_SIGHTINGS = 2
+_MIN_SHARE = 0.001
 # Each token's mix of pools is smoothed with this many imagined coinbases in the overall mix.
 _SMOOTHING = 10.0
 
@@ -45,13 +47,13 @@ def attribute_pools(raw_transactions: DataFrame, known_addresses: DataFrame) ->
 
 def _train(examples: DataFrame) -> DataFrame:
     """The `weight` that each `token` adds to a `pool`'s score, as a decimal so that sums are repeatable."""
-    counts = examples.select("pool", _tokens()).groupBy("token", "pool").count()
-    counts = stage(counts.where((F.col("count") >= _MIN_SIGHTINGS) | (F.col("token") == _ALWAYS)))
-    prior = F.col("count") / examples.count()
-    priors = counts.where(F.col("token") == _ALWAYS).select("pool", prior.alias("prior"))
-    evidence = F.log1p(F.col("count") / (F.col("prior") * _SMOOTHING))
-    weight = F.when(F.col("token") == _ALWAYS, F.log("prior")).otherwise(evidence)
-    return counts.join(priors, "pool").select("token", "pool", weight.cast("decimal(8,5)").alias("weight"))
+    sizes = examples.groupBy("pool").agg(F.count("*").alias("examples"))
+    counts = attach(examples.select("pool", _tokens()).groupBy("token", "pool").count(), sizes, ["pool"])
+    is_prior, count = F.col("token") == _ALWAYS, F.col("count")
+    is_habit = (count >= _MIN_SIGHTINGS) & (count >= F.col("examples") * _MIN_SHARE)
+    prior = share("examples", F.lit(examples.count()))
+    weight = F.when(is_prior, F.log(prior)).otherwise(F.log1p(count / (prior * _SMOOTHING)))
+    return stage(counts.where(is_prior | is_habit).select("token", "pool", weight.cast("decimal(8,5)").alias("weight")))
 
 
 def _traits() -> list[Column]:

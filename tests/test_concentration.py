@@ -13,11 +13,12 @@ from hypothesis import strategies as st
 from ledgerloom.functions.calendar import Windows
 from ledgerloom.operators.concentration import concentration
 from ledgerloom.operators.monitor import monitor
+from ledgerloom.plans.mining.attacks import repeat_wins, reversal_chance
 from ledgerloom.plans.mining.daily import decentralization
 from ledgerloom.plans.mining.rolling import concentration_by_height
 from ledgerloom.plans.mining.runs import majority_spells
 from ledgerloom.plans.mining.series import backfill_monitor, gini_with_idle_miners
-from ledgerloom.schemas import BTC_BLOCK, MONITOR_DATA
+from ledgerloom.schemas import BTC_BLOCK, KNOWN_ADDRESSES, MONITOR_DATA
 from ledgerloom.sources.keyed_table import KeyedTable
 from tests.support import assert_rows, frame
 
@@ -33,6 +34,8 @@ WORKED = {
     "0 0": (None, None),
 }
 
+TIED_CLOSE_OR_HUGE = st.integers(0, 3) | st.integers(10**9, 10**9 + 99) | st.integers(0, 10**20)
+
 
 def ratios(amounts: list[int]) -> tuple[float | None, float | None]:
     """The Gini index by its definition as a mean difference, and the top share."""
@@ -96,6 +99,18 @@ def test_exactly_51_percent_is_no_majority(spark):
     assert [day.control_miners for day in decentralization(blocks).orderBy("day").collect()] == [2, 1]
 
 
+def test_a_tenth_of_the_power_rarely_undoes_six_confirmations(spark):
+    blocks = blocks_of(spark, *[(0, miner, "1") for miner in "ABCDEFGHIJ"], (86400, "A", "1"), (86400, "B", "1"))
+    days = reversal_chance(blocks, frame(spark, KNOWN_ADDRESSES, [])).orderBy("day").collect()
+    assert [day.reversal_chance for day in days] == [pytest.approx(0.00059, abs=5e-6), 1.0]
+
+
+def test_only_the_miner_that_releases_blocks_in_runs_stands_out(spark):
+    miners = "".join(random.Random(1).choices(["A", "A", "A", "B", "B", "C", "D", "E", "F", "SS"], k=900))
+    signals = repeat_wins(blocks_of(spark, *[(0, miner, "1") for miner in miners]), frame(spark, KNOWN_ADDRESSES, []))
+    assert_rows(signals.where("z_score > 4").select("entity"), [("addr:S",)])
+
+
 def test_a_long_slide_keeps_the_end_of_each_period(spark):
     blocks = blocks_of(spark, (10, "A", "1"), (40, "B", "1"), (59, "C", "3"), (60, "D", "1"))
     assert_rows(monitor(blocks, Windows(20, 60)), [(40, 60, 49, 0.25, 0.75, 2, 2, 4)])

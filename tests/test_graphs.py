@@ -13,7 +13,7 @@ from ledgerloom.operators.graphs import page_rank as ranking
 from ledgerloom.operators.graphs.merging import connected_components
 from ledgerloom.operators.graphs.paths import climb, fewest_hops, longest_paths
 from ledgerloom.plans.graph.payments import payment_communities
-from ledgerloom.plans.graph.tracing import taint
+from ledgerloom.plans.graph.tracing import peeling, taint
 from ledgerloom.schemas import BTC_VIN, BTC_VOUT, KNOWN_ADDRESSES
 from tests.support import assert_rows, frame
 
@@ -113,6 +113,14 @@ def test_taint_is_diluted_by_value_and_ends_after_the_last_spend(spark):
     assert_rows(shares.select("txid", "taint"), [("t0", 1.0), ("clean", 1.0), ("t1", 0.25), ("t2", 0.25), ("t3", 0.25)])
 
 
+def test_a_peel_chain_follows_the_larger_output_until_it_is_contested(spark):
+    outputs = [(f"p{n}", Decimal(val), "a", index) for n in range(7) for index, val in enumerate((1, 99 - n))]
+    outputs += [("side", Decimal(val), "a", index) for index, val in enumerate(("0.1", "0.9"))]
+    inputs = [(f"p{n - 1}", f"p{n}", 1) for n in range(7)] + [("p1", "side", 0), ("p3", "rival", 1)]
+    chains = peeling(frame(spark, BTC_VIN, inputs), frame(spark, BTC_VOUT, outputs))
+    assert_rows(chains, [("p0", "p3", 4, 4, 96), ("p4", "p6", 3, 3, 93)])
+
+
 def test_planted_communities_are_found_despite_a_hub_that_everyone_pays(spark):
     rng, clubs, size = random.Random(6), range(8), 25
 
