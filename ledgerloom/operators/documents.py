@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.strict_json import objects, parse_object, strings, typed
+from ledgerloom.functions.strict_json import is_missing, objects, parse_object, strings, typed
 from ledgerloom.schemas import AMOUNT, RAW_BLOCKS, RAW_TRANSACTIONS, TableSpec, json_name
 
 

@@ -8,7 +8,7 @@ pool has been above that mean lately, over spans from an hour to a week. All poo
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import floor_div, share, total
@@ -68,11 +68,19 @@ def _with_history(shares: DataFrame) -> DataFrame:
     own = floor_div("hour_no", _STRETCH_HOURS)
     borrowing = floor_div(F.col("hour_no") + max(SPANS), _STRETCH_HOURS)
     history = Window.partitionBy("pool", "stretch").orderBy("hour_no")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    # Running sums in whole millionths of a block, so that their differences don't depend on where a stretch begins.
+    won = F.rint(F.col("actual_share") * F.col("blocks") * 1e6).cast("bigint")
+    running = shares.withColumn("stretch", F.explode(F.sequence(own, borrowing))).withColumns(
+        {"won_before": F.sum(won).over(earlier), "blocks_before": F.sum("blocks").over(earlier)}
+    )
+
+    def recent(name: str, span: int) -> Column:
+        return F.col(name) - F.lag(name, span, 0).over(history)
+
     features = {"previous": F.lag("excess", default=0.0).over(history)}
     for span in SPANS:
-        recent = history.rowsBetween(-span, -1)
-        excess_blocks = F.sum(F.col("excess") * F.col("blocks")).over(recent)
-        all_blocks = F.sum("blocks").over(recent) + _PRIOR_BLOCKS
-        features[f"excess_{span}"] = F.coalesce(excess_blocks / all_blocks, F.lit(0.0))
-    stretches = shares.withColumn("stretch", F.explode(F.sequence(own, borrowing)))
-    return stretches.withColumns(features).where(F.col("stretch") == own)
+        blocks = recent("blocks_before", span)
+        excess_blocks = recent("won_before", span) / 1e6 - F.col("level") * blocks
+        features[f"excess_{span}"] = excess_blocks / (blocks + _PRIOR_BLOCKS)
+    return running.fillna(0, ["won_before", "blocks_before"]).withColumns(features).where(F.col("stretch") == own)

@@ -9,10 +9,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.schemas import WHOLE
+
+_SCALE = 1e10
+
 
 def repeatable_sum(value: Column) -> Column:
     """Aggregate: the sum of doubles taken to ten places, which unlike a floating sum is associative."""
-    return F.sum(value.cast("decimal(38,10)")).cast("double")
+    scaled = F.rint(value * _SCALE)
+    # A double becomes a decimal far faster by way of a bigint, where it fits one.
+    return F.sum(F.coalesce(scaled.try_cast("bigint"), scaled.cast(WHOLE))).cast("double") / _SCALE
 
 
 def product_sums(rows: DataFrame, values: Sequence[Column]) -> np.ndarray:

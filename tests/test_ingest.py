@@ -67,6 +67,15 @@ def test_a_backfill_gives_the_hand_worked_ledger_however_often_it_runs(export, l
         assert_holds_the_chain(ledger)
 
 
+def test_a_huge_transaction_is_loaded_whole(spark, tmp_path, ledger):
+    size = 100_000
+    vin, vout = [{"txid": "p", "vout": n} for n in range(size)], [{"n": -n, "value": 1e-08} for n in range(size)]
+    documents = [TRANSACTIONS[4], {**TRANSACTIONS[5], "vin": vin, "vout": vout}]
+    progress = exports.resume(Dataset(spark, write_export(tmp_path / "export", [B102], documents)), ledger, last=101)
+    assert_rows(progress.heights.select("inputs", "outputs", "moved"), [(size, size, Decimal("0.001"))])
+    assert ledger.rows().count() == 1 + 2 + 2 * size
+
+
 def test_rejected_rows_are_noted_once_with_their_reason(spark, tmp_path, ledger):
     # Deliberately damaged: an output without a value, and two with the same index.
     damaged = {**TRANSACTIONS[5], "vout": [{"n": 0}, {"n": 0, "value": 2}, {"n": 0, "value": 1}]}
