@@ -13,6 +13,7 @@ from ledgerloom.functions.calendar import HOUR, Windows
 from ledgerloom.operators.chain import DEFAULT_HEIGHT_LIMIT
 from ledgerloom.plans.history.extract import extract
 from ledgerloom.plans.ingest.exports import resume
+from ledgerloom.plans.ingest.rollback import roll_back
 from ledgerloom.schemas import LEDGER_TABLES, MONITOR_DATA, RAW_BLOCKS
 from ledgerloom.session import build_session
 from ledgerloom.sources.dataset import Dataset
@@ -21,11 +22,12 @@ from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.topics import FolderTopics, KafkaTopics, Topics
 from ledgerloom.streaming.ledger import ChainFollower, LedgerWriter, LiveFeed
-from ledgerloom.streaming.monitor import ArrivalMonitor, Monitor
+from ledgerloom.streaming.mirror import start_mirror
+from ledgerloom.streaming.monitor import ArrivalMonitor, ClosingMonitor, Monitor, WatermarkMonitor
 
 _TABLES = {spec.name: spec for spec in (*LEDGER_TABLES, MONITOR_DATA)}
 _LEDGER_TOPICS = [spec.name for spec in LEDGER_TABLES]
-_MONITORS = {"block": Monitor, "arrival": ArrivalMonitor}
+_MONITORS = {"block": Monitor, "closing": ClosingMonitor, "arrival": ArrivalMonitor, "watermark": WatermarkMonitor}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -48,6 +50,13 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     follower.start(export.stream(RAW_BLOCKS), args.live).awaitTermination()
 
 
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the blocks that an export shows to be stale out of a ledger."""
+    export = Dataset(spark, args.export)
+    changed = roll_back(Ledger(spark, args.ledger), export.block_index, export.raw_transactions)
+    changed.groupBy("table_name", "action").count().show()
+
+
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the four topics' records into a ledger."""
     messages = _topics(spark, args, args.ledger).subscribe(*_LEDGER_TOPICS)
@@ -62,7 +71,7 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep monitor_data current from the block topic."""
-    job = _MONITORS[args.clock](spark, args.output, Windows(args.window, args.slide), args.topic)
+    job = _MONITORS[args.kind](spark, args.output, Windows(args.window, args.slide), topic=args.topic)
     job.start(_topics(spark, args, args.output).subscribe(args.topic), args.live).awaitTermination()
 
 
@@ -77,9 +86,10 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Insert a table's rows into a SQL database, ignoring the keys that it has."""
+    """Keep inserting a keyed table's new rows into a SQL database, ignoring the keys that it has."""
     spec = _TABLES[args.table]
-    JdbcTable(args.url, spec).insert_absent(Dataset(spark, args.folder).read(spec))
+    source, target = KeyedTable(spark, args.folder, spec), JdbcTable(args.url, spec)
+    start_mirror(source, target, args.checkpoint, args.live).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     consume, feed, monitor = command(_consume, "ledger"), command(_feed, "output"), command(_monitor, "output")
     history, report = command(_history, "folder"), command(_report, "folder")
     mirror, compact = command(_mirror, "folder"), command(_compact, "folder")
+    command(_rollback, "export", "ledger")
 
     for sub in (ingest, follow):
         sub.add_argument("--after", type=int, help="the last height that is loaded already")
@@ -126,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         broker = sub.add_mutually_exclusive_group(required=sub not in (ingest, follow))
         broker.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
         broker.add_argument("--topics", metavar="FOLDER", help="a folder that stands for the broker")
-    for sub in (follow, consume, feed, monitor):
+    for sub in (follow, consume, feed, monitor, mirror):
         sub.add_argument("--once", dest="live", action="store_false", help="stop after catching up")
     for sub in (history, mirror, compact):
         sub.add_argument("table", choices=_TABLES)
@@ -136,11 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--topic", default="btc_block", help="the topic that carries the blocks (%(default)s)")
     monitor.add_argument("--window", type=int, default=HOUR, help="seconds (%(default)s)")
     monitor.add_argument("--slide", type=int, help="seconds; by default the window")
-    monitor.add_argument("--clock", choices=_MONITORS, default="block", help="the time that places a block")
+    monitor.add_argument("--kind", choices=_MONITORS, default="block", help="which monitor to run (%(default)s)")
     history.add_argument("start", type=int, help="Unix seconds, inclusive")
     history.add_argument("end", type=int, help="Unix seconds, exclusive")
     history.add_argument("--columns", nargs="+", help="by default all")
     history.add_argument("--where", help="a Spark SQL predicate")
     report.add_argument("name", choices=JOBS, metavar="name", help="one of: %(choices)s")
     mirror.add_argument("url", help="the database's JDBC URL")
+    mirror.add_argument("checkpoint", help="a folder for the mirror's progress")
     return parser

@@ -28,7 +28,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         hops = attach(best.withColumn("neighbour", F.col("best.node")), onward, ["neighbour"], "left")
         passes.append(stage(hops.selectExpr("src as node", "least(best, onward).node as label")))
         remaining = _relabel(edges, passes[-1]).where("src != dst")
-        edges = stage(remaining.selectExpr("least(src, dst) as src", "greatest(src, dst) as dst").distinct(), edges)
+        remaining = remaining.selectExpr("least(src, dst) as src", "greatest(src, dst) as dst").distinct()
+        edges = stage(remaining, replacing=edges)
     return _compose(passes)
 
 
@@ -38,7 +39,7 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     The edges have a `weight` and count in both directions. In each pass a community picks the
     neighbour whose joining would raise the modularity most, and joins it if that one is the larger.
     Modularity discounts links that size alone explains, so a hub doesn't swallow everything it
-    touches. The passes stop when one gains less than `min_gain`.
+    touches. The passes stop when one gains no more than `min_gain`.
     """
     arcs = stage(_add_weights(both_ways(edges)))
     volumes, all_weight, modularity = _measure(arcs)
@@ -60,7 +61,7 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
         volumes, _, modularity = _measure(arcs)
         if modularity > before:
             passes.append(moves)
-        if modularity - before < min_gain or modularity <= before:
+        if modularity - before <= min_gain:
             break
     return _compose(passes)
 

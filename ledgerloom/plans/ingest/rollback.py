@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.chain import confirmed, stale_blocks
-from ledgerloom.operators.keyed import stack
+from ledgerloom.operators.keyed import present_in, stack
 from ledgerloom.operators.records import record_key
+from ledgerloom.plans.ingest.load import HELD_BACK
 from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, BTC_VIN, BTC_VOUT, TableSpec
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import new_label
 from ledgerloom.sources.ledger import Ledger
+from ledgerloom.sources.merging import upsert
 from ledgerloom.sources.scratch import stage
 
 
@@ -21,8 +23,9 @@ def roll_back(ledger: Ledger, block_index: DataFrame, raw_transactions: DataFram
     """Delete the stale blocks and return one row per ledger row changed.
 
     A transaction of such a block moves to the main block that confirmed it, or else is deleted
-    with its inputs and outputs. Rows go before the rows that lead to them, so a stopped run is
-    finished by the next.
+    with its inputs and outputs. A height left without its main block is held back, so that the
+    next ingest loads it. Rows go before the rows that lead to them, so a stopped run is finished
+    by the next.
     """
     label = new_label("rollback")
     stale = stage(stale_blocks(ledger[BTC_BLOCK].read(), block_index))
@@ -37,7 +40,15 @@ def roll_back(ledger: Ledger, block_index: DataFrame, raw_transactions: DataFram
         table = ledger[spec]
         return table.commit(label, removed=table.lookup(orphans, ["txid"])).removed.join(orphans, "txid")
 
-    inputs, outputs = side_by_side(ledger.spark, [partial(delete_orphaned, spec) for spec in (BTC_VIN, BTC_VOUT)])
+    vacant = present_in(block_index, stale, ["height"]).join(ledger[BTC_BLOCK].read(), "hash", "left_anti")
+    inputs, outputs, _ = side_by_side(
+        ledger.spark,
+        [
+            partial(delete_orphaned, BTC_VIN),
+            partial(delete_orphaned, BTC_VOUT),
+            partial(upsert, ledger[HELD_BACK], vacant.withColumn("reason", F.lit("reorganised")), label),
+        ],
+    )
     rehomed = moved.selectExpr("txid", "new_blockhash as blockhash", "new_time as time")
     ledger[BTC_TX_META].commit(label, added=rehomed, removed=fates)
     ledger[BTC_BLOCK].commit(label, removed=stale)

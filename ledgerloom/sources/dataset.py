@@ -8,12 +8,9 @@ from ledgerloom import schemas
 from ledgerloom.operators.documents import exported_blocks, exported_transactions
 from ledgerloom.schemas import TableSpec
 from ledgerloom.session import with_defaults
-from ledgerloom.sources.files import Folder, literal_glob
+from ledgerloom.sources.files import BATCH_BYTES, Folder, literal_glob
 from ledgerloom.sources.keyed_table import KeyedTable
 
-# The most that one micro-batch takes from a folder of files.
-BATCH_BYTES = 64 * 2**30
-
 _JSON_DECODERS = {schemas.RAW_BLOCKS: exported_blocks, schemas.RAW_TRANSACTIONS: exported_transactions}
 
 

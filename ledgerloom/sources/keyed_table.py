@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import key_filter, stack
 from ledgerloom.schemas import TableSpec
-from ledgerloom.sources.files import Folder
+from ledgerloom.sources.files import BATCH_BYTES, Folder, literal_glob
 
 ADDED = "added"
 REMOVED = "removed"
@@ -49,6 +49,7 @@ class Changes:
     added: DataFrame
     removed: DataFrame
     any_rows: bool
+    is_first: bool
 
     def __bool__(self) -> bool:
         return self.any_rows
@@ -95,9 +96,15 @@ class KeyedTable:
 
     def changes(self, label: str) -> Changes:
         """What the commit with this label did."""
-        commit = [self._commits()[label]]
-        added, removed = self._paths(commit, ADDED), self._paths(commit, REMOVED)
-        return Changes(self._scan(added).drop("commit"), self._scan(removed).drop("commit"), bool(added or removed))
+        commit = self._commits()[label]
+        paths = [self._paths([commit], change) for change in (ADDED, REMOVED)]
+        added, removed = (self._scan(part).drop("commit") for part in paths)
+        return Changes(added, removed, any_rows=any(paths), is_first=commit.number == 1)
+
+    def additions(self) -> DataFrame:
+        """A stream of the rows that commits add. A row comes again when its commit is merged with others."""
+        reader = self.spark.readStream.schema(self.spec.ddl).option("maxBytesPerTrigger", BATCH_BYTES)
+        return reader.parquet(f"{literal_glob(self.path)}/commit=*/change={ADDED}")
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows. A table that has been written to is left as it is."""

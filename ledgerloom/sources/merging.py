@@ -55,6 +55,15 @@ def accumulate(table: KeyedTable, deltas: DataFrame, label: str, count: str) ->
     return _commit_pairs(table, _with_stored(table, deltas).withColumn("new", merged), label)
 
 
+def touched_groups(table: KeyedTable, changes: Changes, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The groups in which the table's latest commit changed a row, and all their rows, changed or not."""
+    groups = changes.signed().select(*by).distinct()
+    if changes.is_first:
+        return groups, changes.added
+    groups = stage(groups)
+    return groups, table.lookup(groups, by)
+
+
 def replace_groups(table: KeyedTable, groups: DataFrame, rows: DataFrame, label: str) -> Changes:
     """Make `rows` the only rows of the given distinct groups, and leave all other groups alone."""
     if table.is_blank():

@@ -8,10 +8,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.keyed import stack
 from ledgerloom.schemas import TOPIC_MESSAGES
-from ledgerloom.sources.dataset import BATCH_BYTES
-from ledgerloom.sources.files import Folder, literal_glob
-from ledgerloom.sources.keyed_table import ADDED, KeyedTable
+from ledgerloom.sources.files import Folder
+from ledgerloom.sources.keyed_table import KeyedTable
 
 # The most that one micro-batch takes from a Kafka cluster.
 BATCH_MESSAGES = 10_000_000
@@ -41,9 +41,7 @@ class FolderTopics:
         self.folder = folder
 
     def subscribe(self, *topics: str) -> DataFrame:
-        pattern = f"{literal_glob(self.folder)}/{{{','.join(topics)}}}/commit=*/change={ADDED}"
-        reader = self.spark.readStream.schema(TOPIC_MESSAGES.ddl).option("maxBytesPerTrigger", BATCH_BYTES)
-        return reader.parquet(pattern)
+        return stack(self._log(topic).additions() for topic in topics)
 
     def publish(self, topic: str, messages: DataFrame, label: str) -> None:
         log = self._log(topic)

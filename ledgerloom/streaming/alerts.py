@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import total
 from ledgerloom.operators.concentration import majority_holders
-from ledgerloom.operators.keyed import key_filter, stack
+from ledgerloom.operators.keyed import key_filter, stack, with_group_totals
 from ledgerloom.operators.messages import RecordFormat
 from ledgerloom.operators.owners import THEFT, owners, with_entity
 from ledgerloom.operators.spends import OUTPUT, SPENT_OUTPUT, as_spent, named_outputs
 from ledgerloom.schemas import AMOUNT, BTC_BLOCK, BTC_VIN, BTC_VOUT, table
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import Changes
-from ledgerloom.sources.merging import keep_first, replace_groups, upsert
+from ledgerloom.sources.merging import keep_first, replace_groups, touched_groups, upsert
 from ledgerloom.sources.scratch import stage
 from ledgerloom.streaming.monitor import MinerTotals
 from ledgerloom.streaming.runner import Records, TopicJob
@@ -72,7 +72,7 @@ class MajorityAlerts(MinerTotals):
         self.alerts = self.table(MAJORITY_ALERTS)
 
     def totals_changed(self, changes: Changes, label: str) -> None:
-        windows, totals = self.touched(changes)
+        windows, totals = touched_groups(self.totals, changes, ["window_start"])
         entities = with_entity(totals, self.known_addresses).groupBy("window_start", "entity")
         entities = entities.agg(total("total_rewards").alias("total_rewards"), F.sum("blocks").alias("blocks"))
         alerts = majority_holders(entities, ["window_start"]).withColumnRenamed("blocks", "entity_blocks")
@@ -94,18 +94,19 @@ class ForkAlerts(TopicJob):
         changes = keep_first(self.sightings, records[BTC_BLOCK], label, order=["timestamp"])
         if not changes:
             return
-        sightings = self.sightings.lookup(stage(changes.added.select("height").distinct()), ["height"])
-        rivals = sightings.groupBy("height", "hash").agg(
+        _, sightings = touched_groups(self.sightings, changes, ["height"])
+        forked = with_group_totals(sightings, ["height"], is_fork=F.min("hash") < F.max("hash")).where("is_fork")
+        rivals = forked.groupBy("height", "hash").agg(
             F.min("timestamp").alias("arrival"), F.collect_list("miner").alias("miners")
         )
         arrivals = F.sort_array(F.collect_list("arrival"))
-        heights = rivals.groupBy("height").agg(
+        alerts = rivals.groupBy("height").agg(
             F.sort_array(F.collect_list("hash")).alias("hashes"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("miners")))).alias("miners"),
-            F.get(arrivals, 0).alias("first_seen"),
-            F.get(arrivals, 1).alias("detected_at"),
+            arrivals[0].alias("first_seen"),
+            arrivals[1].alias("detected_at"),
         )
-        upsert(self.alerts, heights.where("detected_at is not null"), label)
+        upsert(self.alerts, alerts, label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

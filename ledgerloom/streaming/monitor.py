@@ -20,7 +20,7 @@ from ledgerloom.schemas import BTC_BLOCK, MONITOR_DATA, TOTAL, WHOLE, table
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import Changes, KeyedTable
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.sources.merging import accumulate, keep_first, replace_groups
+from ledgerloom.sources.merging import accumulate, keep_first, replace_groups, touched_groups
 from ledgerloom.sources.scratch import stage
 from ledgerloom.streaming.ledger import append_records
 from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
@@ -66,11 +66,6 @@ class MinerTotals(TopicJob):
     def totals_changed(self, changes: Changes, label: str) -> None:
         """Called after a batch has changed the totals, for jobs that derive more from them."""
 
-    def touched(self, changes: Changes) -> tuple[DataFrame, DataFrame]:
-        """The windows in which totals changed, and all their totals, changed or not."""
-        windows = stage(changes.signed().select("window_start").distinct())
-        return windows, self.totals.lookup(windows, ["window_start"])
-
 
 class Monitor(MinerTotals):
     """Keeps one current monitor_data row per window of block time, so that a replay gives the same series."""
@@ -80,7 +75,7 @@ class Monitor(MinerTotals):
         return self.table(MONITOR_DATA)
 
     def totals_changed(self, changes: Changes, label: str) -> None:
-        windows, totals = self.touched(changes)
+        windows, totals = touched_groups(self.totals, changes, ["window_start"])
         replace_groups(self.monitor_data, windows, score_windows(totals), label)
 
     def result(self) -> DataFrame:
@@ -128,12 +123,14 @@ class ClosingMonitor(TopicJob):
         self,
         spark: SparkSession,
         folder: str,
-        seconds: int = HOUR,
+        windows: Windows = HOURLY,
         grace: int = GRACE_SECONDS,
         topic: str = "btc_block",
     ) -> None:
+        if not windows.tumbling:
+            raise ValueError("a block must have one window to be late for, so the slide must equal the window")
         super().__init__(spark, folder, [RecordFormat(BTC_BLOCK, MinerTotals.required, topic)])
-        self.windows = Windows(seconds)
+        self.windows = windows
         self.grace = grace
         self.blocks = self.first_records(BTC_BLOCK)
         self.totals = self.table(MINER_TOTALS)

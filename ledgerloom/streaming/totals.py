@@ -16,8 +16,8 @@ from ledgerloom.operators.records import completeness
 from ledgerloom.operators.spends import OUTPUT, addressed
 from ledgerloom.schemas import AMOUNT, BTC_BLOCK, BTC_TX_META, BTC_VOUT, TOTAL, table
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.sources.merging import accumulate, keep_first, replace_groups
+from ledgerloom.sources.keyed_table import Changes, KeyedTable
+from ledgerloom.sources.merging import accumulate, keep_first, replace_groups, touched_groups
 from ledgerloom.sources.scratch import stage
 from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
 
@@ -68,14 +68,9 @@ class HourlyVolume(TopicJob):
         )
         if not (outputs or transactions):
             return
-        txids = stage(outputs.signed().select("txid").union(transactions.signed().select("txid")).distinct())
-        sizes = self.outputs.lookup(txids, ["txid"]).groupBy("txid")
-        sizes = sizes.agg(F.count("*").alias("outputs"), total("val").alias("moved"), F.max("val").alias("largest"))
-        dated = sizes.join(self.transactions.lookup(txids).select("txid", clock_hour()), "txid")
-        if changes := replace_groups(self.volumes, txids, dated, label):
-            hours = stage(changes.signed().select("window_start").distinct())
-            volumes = self.volumes.lookup(hours, ["window_start"]).groupBy("window_start")
-            figures = volumes.agg(
+        if changes := self._match(outputs, transactions, label):
+            hours, volumes = touched_groups(self.volumes, changes, ["window_start"])
+            figures = volumes.groupBy("window_start").agg(
                 F.count("*").alias("transactions"),
                 F.sum("outputs").alias("outputs"),
                 total("moved").alias("moved"),
@@ -86,6 +81,18 @@ class HourlyVolume(TopicJob):
     def result(self) -> DataFrame:
         return self.hours.read()
 
+    def _match(self, outputs: Changes, transactions: Changes, label: str) -> Changes:
+        """Total and date again every transaction of which either kind of record has changed."""
+        txids = outputs.signed().select("txid").union(transactions.signed().select("txid")).distinct()
+        paid, dated = outputs.added, transactions.added
+        if not (outputs.is_first and transactions.is_first):
+            txids = stage(txids)
+            paid, dated = self.outputs.lookup(txids, ["txid"]), self.transactions.lookup(txids)
+        sizes = paid.groupBy("txid").agg(
+            F.count("*").alias("outputs"), total("val").alias("moved"), F.max("val").alias("largest")
+        )
+        return replace_groups(self.volumes, txids, sizes.join(dated.select("txid", clock_hour()), "txid"), label)
+
 
 class BlockCompleteness(TopicJob):
     """Whether as many transactions have reached the topics as each block announced."""

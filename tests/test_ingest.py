@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.catalog import JOBS
+from ledgerloom.cli import main
 from ledgerloom.operators.chain import pending_heights
 from ledgerloom.plans.history.extract import extract
 from ledgerloom.plans.ingest import exports, node_log
@@ -156,6 +157,15 @@ def test_a_stopped_rollback_is_finished_and_then_changes_nothing(spark, tmp_path
     assert_holds_the_chain(ledger)
 
 
+def test_the_ingest_fills_a_height_that_a_rollback_vacated(spark, export, ledger):
+    ledger[BTC_BLOCK].seed(frame(spark, BTC_BLOCK, [("stale", 100, T, 1, "S", Decimal(1))]))
+    exports.resume(export, ledger)
+    main(["rollback", export.folder, ledger.folder], spark)
+    assert_rows(ledger[HELD_BACK].read(), [(100, "b100", "reorganised")])
+    exports.resume(export, ledger)
+    assert_holds_the_chain(ledger)
+
+
 def test_loading_a_log_again_adds_no_rows(spark, samples, ledger):
     replies = Dataset(spark, str(samples / "sf0.01")).node_replies
     node_log.load_log(replies, ledger)

@@ -18,6 +18,7 @@ from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.merging import accumulate, insert_absent, upsert
 from ledgerloom.sources.scratch import scratch_scope, shared_folder, stage
 from ledgerloom.sources.topics import KafkaTopics
+from ledgerloom.streaming.mirror import start_mirror
 from tests.support import assert_rows, configured, frame
 from tests.tangled import EPOCH
 
@@ -138,19 +139,32 @@ def test_kafka_records_get_ids_in_offset_order(spark, tmp_path, monkeypatch):
     assert [message.value for message in messages.orderBy("message_id").collect()] == list(places)
 
 
-@pytest.mark.parametrize("key", ["name", "count"])
-def test_a_database_gets_only_the_keys_that_it_lacks(spark, tmp_path, monkeypatch, rows, key):
-    # No database takes part: a Parquet folder answers in its place.
-    database = str(tmp_path / "database")
+@pytest.fixture
+def database(spark, tmp_path, monkeypatch):
+    """No database takes part: a Parquet folder answers in its place."""
+    folder = str(tmp_path / "database")
 
     def read(reader, url, name, predicates, properties):
-        return stack(spark.read.parquet(database).where(predicate) for predicate in predicates)
+        return stack(spark.read.parquet(folder).where(predicate) for predicate in predicates)
 
     monkeypatch.setattr(DataFrameReader, "jdbc", read)
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *_, mode, properties: writer.parquet(database, mode))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *_, mode, properties: writer.parquet(folder, mode))
+    return folder
+
+
+@pytest.mark.parametrize("key", ["name", "count"])
+def test_a_database_gets_only_the_keys_that_it_lacks(spark, database, rows, key):
     stored = {"": 0, "4000": 10, "zz": 40}
     rows(**stored).write.parquet(database)
     target = JdbcTable("jdbc:none", table("counts", [key], **COUNTS.types), connections=4)
     for _ in range(2):
         target.insert_absent(rows(**stored, c1=25).union(rows(c1=25)))
     assert_rows(spark.read.parquet(database), [*stored.items(), ("c1", 25)])
+
+
+def test_a_mirror_follows_a_table_across_restarts(spark, tmp_path, database, counts, rows):
+    rows(a=0).write.parquet(database)
+    for number, added in enumerate([rows(a=1, b=2), rows(c=3)]):
+        counts.commit(f"batch{number}", added=added)
+        start_mirror(counts, JdbcTable("jdbc:none", COUNTS), str(tmp_path / "progress"), live=False).awaitTermination()
+    assert_rows(spark.read.parquet(database), [("a", 0), ("b", 2), ("c", 3)])
