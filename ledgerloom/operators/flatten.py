@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.documents import booked_address, is_coinbase, miner, rewards
 from ledgerloom.operators.keyed import with_group_totals
 from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, BTC_VIN, BTC_VOUT, TableSpec
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 MISSING_FIELD = "missing_field"
 DUPLICATE_KEY = "duplicate_key"

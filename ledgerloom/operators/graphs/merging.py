@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import attach, with_group_totals
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:

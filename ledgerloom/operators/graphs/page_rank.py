@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import attach, stack, with_group_totals
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 # Joins of a walk that run as one Spark job and share one shuffle of the edges.
 _JOINS_PER_JOB = 5

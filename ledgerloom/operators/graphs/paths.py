@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import attach, least_per_key
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 # Steps of a search that run as one Spark job and share one shuffle of the edges.
 _STEPS_PER_JOB = 6

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import column
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 
 @dataclass(frozen=True)

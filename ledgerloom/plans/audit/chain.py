@@ -9,7 +9,7 @@ from ledgerloom.operators.chain import main_blocks
 from ledgerloom.operators.flatten import listed_transactions
 from ledgerloom.operators.keyed import attach, stack
 from ledgerloom.operators.ordered import earlier_max, running_sum, scan
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 
 def export_problems(block_index: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.messages import decode
 from ledgerloom.plans.audit import chain, topics
 from ledgerloom.schemas import LEDGER_TABLES, REJECTED_MESSAGES
+from ledgerloom.scratch import new_folder
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.sources.scratch import new_folder
 
 
 def export_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerloom.operators.messages import RecordFormat, valid_records
 from ledgerloom.operators.ordered import mark_middle, running_max, scan
 from ledgerloom.operators.records import mixed_rows
 from ledgerloom.schemas import BTC_BLOCK, LEDGER_TABLES, LEDGER_TYPES, TableSpec
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 
 def reconcile(messages: DataFrame, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:

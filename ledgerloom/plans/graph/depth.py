@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.chain import stale_blocks
 from ledgerloom.operators.graphs.paths import climb, longest_paths
 from ledgerloom.operators.keyed import attach, present_in
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 
 def branches(raw_blocks: DataFrame, block_index: DataFrame) -> DataFrame:

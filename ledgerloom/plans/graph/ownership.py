@@ -11,7 +11,7 @@ from ledgerloom.operators.graphs.merging import connected_components
 from ledgerloom.operators.keyed import with_group_totals
 from ledgerloom.operators.spends import addressed, document_inputs, document_outputs, resolve
 from ledgerloom.plans.mining.daily import daily_totals, entity_concentration
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 
 def clusters(inputs: DataFrame, outputs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerloom.operators.graphs.page_rank import page_rank
 from ledgerloom.operators.keyed import attach, stack
 from ledgerloom.operators.spends import addressed, resolve
 from ledgerloom.plans.graph.ownership import named_groups
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 
 def centrality(inputs: DataFrame, outputs: DataFrame, iterations: int = 20) -> DataFrame:

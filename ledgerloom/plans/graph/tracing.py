@@ -10,7 +10,7 @@ from ledgerloom.operators.graphs.paths import climb, fewest_hops
 from ledgerloom.operators.keyed import attach, with_group_totals
 from ledgerloom.operators.owners import THEFT, owners
 from ledgerloom.operators.spends import SPENT_OUTPUT, resolve
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 # The plan is cut after this many spends, however many are asked for.
 _SPENDS_PER_JOB = 10

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import total
 from ledgerloom.schemas import BTC_VIN, BTC_VOUT, MONITOR_DATA, WHOLE, ledger_table
+from ledgerloom.scratch import stage
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.scratch import stage
 
 
 def extract(

@@ -16,11 +16,11 @@ from ledgerloom.operators.flatten import MISSING_FIELD, accepted
 from ledgerloom.operators.keyed import stack
 from ledgerloom.plans.ingest.load import HELD_BACK, assemble, block_contents, store
 from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META
+from ledgerloom.scratch import scratch_scope, stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import KeyedTable, new_label
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.sources.scratch import scratch_scope, stage
 from ledgerloom.sources.topics import Topics
 
 log = logging.getLogger(__name__)

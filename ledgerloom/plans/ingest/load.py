@@ -17,10 +17,10 @@ from ledgerloom.functions.documents import first_address, is_coinbase, miner, re
 from ledgerloom.operators.flatten import accepted, ledger_rows, listed_transactions
 from ledgerloom.operators.keyed import distinct_among, stack
 from ledgerloom.schemas import BTC_BLOCK, TableSpec, table
+from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.ledger import Ledger, outgoing
 from ledgerloom.sources.merging import insert_absent, upsert
-from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.topics import Topics
 
 HELD_BACK = table("held_back", ["height"], height="bigint", hash="string", reason="string")

@@ -24,11 +24,11 @@ from ledgerloom.operators.replies import (
 )
 from ledgerloom.plans.ingest.load import assemble, block_contents, store
 from ledgerloom.schemas import AMOUNT, NODE_REPLIES, RAW_BLOCKS, RAW_TRANSACTIONS, TableSpec, table
+from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import KeyedTable, new_label
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import insert_absent
-from ledgerloom.sources.scratch import stage
 
 REJECTED_REPLIES = NODE_REPLIES.extended("rejected_replies", reason="string")
 BLOCK_DOCUMENTS = table("block_documents", ["call_id"], call_id="bigint", **RAW_BLOCKS.types)

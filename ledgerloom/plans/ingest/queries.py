@@ -14,10 +14,10 @@ from ledgerloom.operators.records import record_key
 from ledgerloom.plans.ingest import exports, node_log
 from ledgerloom.plans.ingest.rollback import roll_back
 from ledgerloom.schemas import LEDGER_TABLES, TableSpec
+from ledgerloom.scratch import new_folder
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.topics import FolderTopics
 
 

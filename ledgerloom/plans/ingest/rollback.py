@@ -12,11 +12,11 @@ from ledgerloom.operators.keyed import present_in, stack
 from ledgerloom.operators.records import record_key
 from ledgerloom.plans.ingest.load import HELD_BACK
 from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, BTC_VIN, BTC_VOUT, TableSpec
+from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import new_label
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import upsert
-from ledgerloom.sources.scratch import stage
 
 
 def roll_back(ledger: Ledger, block_index: DataFrame, raw_transactions: DataFrame) -> DataFrame:

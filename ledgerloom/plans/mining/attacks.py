@@ -11,7 +11,7 @@ from ledgerloom.functions.arithmetic import floor_to, share
 from ledgerloom.functions.calendar import DAY, utc_day
 from ledgerloom.operators.keyed import with_group_totals
 from ledgerloom.operators.owners import with_entity
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 
 def reversal_chance(blocks: DataFrame, known_addresses: DataFrame, confirmations: int = 6) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerloom.functions.documents import first_address, is_coinbase, miner
 from ledgerloom.operators.chain import confirmed, main_blocks
 from ledgerloom.operators.concentration import concentration
 from ledgerloom.operators.keyed import attach, with_group_totals
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 # A block takes this many hashes, on average, per unit of difficulty.
 HASHES_PER_DIFFICULTY = 2**32

@@ -9,7 +9,7 @@ from ledgerloom.functions.arithmetic import share, total
 from ledgerloom.functions.calendar import utc_day
 from ledgerloom.operators.concentration import concentration, dominance
 from ledgerloom.operators.ordered import group_sum, row_number, running_sum, scan
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 
 def daily_totals(blocks: DataFrame) -> DataFrame:

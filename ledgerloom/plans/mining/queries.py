@@ -9,9 +9,9 @@ from ledgerloom.operators import monitor as monitoring
 from ledgerloom.operators.owners import with_entity
 from ledgerloom.plans.mining import attacks, coinbases, daily, rolling, runs, series
 from ledgerloom.schemas import MONITOR_DATA, MONITOR_SERIES
+from ledgerloom.scratch import new_folder
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.sources.scratch import new_folder
 
 
 def monitor(spark: SparkSession, folder: str, seconds: int = HOUR, slide: int | None = None) -> DataFrame:

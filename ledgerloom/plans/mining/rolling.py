@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.arithmetic import coins, floor_to, rounded_ratio, units
 from ledgerloom.operators.concentration import concentration, rounded_gini
 from ledgerloom.schemas import WHOLE
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 BLOCKS_PER_DAY = 144
 

@@ -17,7 +17,7 @@ from ledgerloom.functions.calendar import clock_hour
 from ledgerloom.operators.concentration import concentration
 from ledgerloom.operators.keyed import with_group_totals
 from ledgerloom.plans.models.moments import product_sums, weighted_sum
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 # Each feature's expression, and a variance that is added to its own so that a single fork in a
 # quiet history raises no alarm. All are square roots of counts, which evens out their spread. The

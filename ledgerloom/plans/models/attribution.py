@@ -14,7 +14,7 @@ from ledgerloom.functions.arithmetic import array_total, share
 from ledgerloom.functions.documents import is_coinbase, miner
 from ledgerloom.operators.keyed import attach
 from ledgerloom.operators.owners import pools
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 # A labelled coinbase is held out for testing if its txid ends in one of these.
 TEST_DIGITS = ("0", "1", "2")

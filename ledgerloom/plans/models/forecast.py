@@ -17,7 +17,7 @@ from ledgerloom.operators.keyed import attach
 from ledgerloom.operators.ordered import row_number, scan
 from ledgerloom.operators.owners import pools
 from ledgerloom.plans.models.moments import product_sums, repeatable_sum, weighted_sum
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 SPANS = (1, 2, 4, 8, 24, 168)
 

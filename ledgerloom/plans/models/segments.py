@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.arithmetic import total
 from ledgerloom.operators.spends import addressed, mark_spent
 from ledgerloom.plans.models.moments import repeatable_sum
-from ledgerloom.sources.scratch import stage
+from ledgerloom.scratch import stage
 
 FEATURES = ("log_outputs", "log_received", "spent_fraction")
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans.spending import documents, inputs
 from ledgerloom.plans.spending.unspent import UnspentOutputs, holder_inequality
+from ledgerloom.scratch import new_folder
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.scratch import new_folder
 
 
 def resolved_inputs(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,9 @@ from ledgerloom.operators.chain import confirmed
 from ledgerloom.operators.concentration import dominance
 from ledgerloom.operators.spends import OUTPUT, addressed, document_inputs, document_outputs, named_outputs, unspent
 from ledgerloom.schemas import AMOUNT, NONSTANDARD, table
+from ledgerloom.scratch import scratch_scope, stage
 from ledgerloom.sources.keyed_table import KeyedTable, new_label
 from ledgerloom.sources.merging import insert_absent
-from ledgerloom.sources.scratch import scratch_scope, stage
 
 UNSPENT_OUTPUTS = table(
     "unspent_outputs", OUTPUT, txid="string", vout_n="int", addr="string", val=AMOUNT, source="string"

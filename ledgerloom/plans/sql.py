@@ -58,12 +58,13 @@ def half_even(numerator: str, denominator: str) -> str:
 def scored(holdings: str, keys: str) -> str:
     """The number `n` of each group's amounts `x` and their two ratios, with the Gini index from all differences."""
     return f"""(
+    WITH tied AS (SELECT {keys}, x, count(*) AS times FROM {holdings} GROUP BY ALL)
     SELECT {keys}, n, {half_even('differences', '2 * n * whole')} AS gini_index,
            {half_even('top', 'whole')} AS max_hash_rate
     FROM (SELECT {keys}, count(*) AS n, {units('sum(x)')} AS whole, {units('max(x)')} AS top
           FROM {holdings} GROUP BY ALL)
-    JOIN (SELECT {keys}, {units('sum(abs(a.x - b.x))')} AS differences
-          FROM {holdings} a JOIN {holdings} b USING ({keys}) GROUP BY ALL) USING ({keys}))"""
+    JOIN (SELECT {keys}, sum({units('abs(a.x - b.x)')} * a.times * b.times) AS differences
+          FROM tied a JOIN tied b USING ({keys}) GROUP BY ALL) USING ({keys}))"""
 
 
 def windowed(blocks: str, seconds: int = 3600, slide: int | None = None, clock: str = "time") -> str:

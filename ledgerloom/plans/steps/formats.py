@@ -12,8 +12,8 @@ from ledgerloom.operators.messages import decode, encode, valid_records
 from ledgerloom.operators.records import record_key
 from ledgerloom.operators.replies import hash_replies, tip_replies
 from ledgerloom.schemas import LEDGER_TABLES, LEDGER_TYPES, TOPIC_MESSAGES, ledger_table
+from ledgerloom.scratch import new_folder
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.topics import FolderTopics
 from ledgerloom.streaming.runner import writer
 

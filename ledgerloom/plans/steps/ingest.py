@@ -22,11 +22,11 @@ from ledgerloom.operators.records import mixed_rows
 from ledgerloom.plans.ingest.exports import backfill
 from ledgerloom.plans.ingest.load import assemble
 from ledgerloom.schemas import LEDGER_TABLES, LEDGER_TYPES
+from ledgerloom.scratch import new_folder
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import insert_absent
-from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.topics import FolderTopics
 
 

@@ -13,10 +13,10 @@ from ledgerloom.operators.messages import RecordFormat, valid_records
 from ledgerloom.operators.monitor import WINDOW
 from ledgerloom.operators.ordered import row_number, running_sum, scan
 from ledgerloom.schemas import BTC_BLOCK, MONITOR_DATA
+from ledgerloom.scratch import new_folder
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.merging import insert_absent
-from ledgerloom.sources.scratch import new_folder
 
 
 def miner_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from weakref import WeakKeyDictionary
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.files import Folder
+from ledgerloom.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:

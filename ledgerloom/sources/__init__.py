@@ -1 +1 @@
-"""Sources and sinks: input folders, keyed Parquet tables, topics, JDBC and shared scratch space."""
+"""Sources and sinks: input folders, keyed Parquet tables, topics and JDBC."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
+from ledgerloom.files import BATCH_BYTES, Folder, literal_glob
 from ledgerloom.operators.documents import exported_blocks, exported_transactions
 from ledgerloom.schemas import TableSpec
 from ledgerloom.session import with_defaults
-from ledgerloom.sources.files import BATCH_BYTES, Folder, literal_glob
 from ledgerloom.sources.keyed_table import KeyedTable
 
 _JSON_DECODERS = {schemas.RAW_BLOCKS: exported_blocks, schemas.RAW_TRANSACTIONS: exported_transactions}
@@ -39,7 +39,8 @@ class Dataset:
 
     def stream(self, spec: TableSpec, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
         """The table's files as they appear, `batch_bytes` (but at least one file) per micro-batch."""
-        reader = self.spark.readStream
+        # By default Spark ignores a new file that is a week older than the newest, as a copied backfill can be.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         path = f"{self.folder}/{spec.name}"

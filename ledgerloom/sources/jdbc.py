@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import key_filter, least_per_key
 from ledgerloom.schemas import TableSpec
-from ledgerloom.sources.scratch import scratch_scope, stage
+from ledgerloom.scratch import scratch_scope, stage
 
 
 class JdbcTable:

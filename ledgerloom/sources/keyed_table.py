@@ -21,9 +21,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.files import BATCH_BYTES, Folder, literal_glob
 from ledgerloom.operators.keyed import key_filter, stack
 from ledgerloom.schemas import TableSpec
-from ledgerloom.sources.files import BATCH_BYTES, Folder, literal_glob
 
 ADDED = "added"
 REMOVED = "removed"

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import least_per_key
+from ledgerloom.scratch import stage
 from ledgerloom.sources.keyed_table import ADDED, REMOVED, Changes, KeyedTable
-from ledgerloom.sources.scratch import stage
 
 
 def insert_absent(table: KeyedTable, rows: DataFrame, label: str) -> Changes:

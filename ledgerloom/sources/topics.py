@@ -8,9 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.files import Folder
 from ledgerloom.operators.keyed import stack
 from ledgerloom.schemas import TOPIC_MESSAGES
-from ledgerloom.sources.files import Folder
 from ledgerloom.sources.keyed_table import KeyedTable
 
 # The most that one micro-batch takes from a Kafka cluster.

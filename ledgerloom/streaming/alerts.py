@@ -14,10 +14,10 @@ from ledgerloom.operators.messages import RecordFormat
 from ledgerloom.operators.owners import THEFT, owners, with_entity
 from ledgerloom.operators.spends import OUTPUT, SPENT_OUTPUT, as_spent, named_outputs
 from ledgerloom.schemas import AMOUNT, BTC_BLOCK, BTC_VIN, BTC_VOUT, table
+from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import Changes
 from ledgerloom.sources.merging import keep_first, replace_groups, touched_groups, upsert
-from ledgerloom.sources.scratch import stage
 from ledgerloom.streaming.monitor import MinerTotals
 from ledgerloom.streaming.runner import Records, TopicJob
 

@@ -8,11 +8,11 @@ from ledgerloom.functions.calendar import HOURLY, Windows
 from ledgerloom.operators.flatten import accepted, block_rows
 from ledgerloom.plans.ingest.load import assemble
 from ledgerloom.schemas import BTC_BLOCK
+from ledgerloom.scratch import scratch_scope
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import new_label
 from ledgerloom.sources.ledger import Ledger, outgoing
 from ledgerloom.sources.merging import insert_absent
-from ledgerloom.sources.scratch import scratch_scope
 from ledgerloom.sources.topics import Topics
 from ledgerloom.streaming.monitor import Monitor
 

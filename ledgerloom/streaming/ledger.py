@@ -13,12 +13,12 @@ from ledgerloom.operators.messages import LEDGER_FORMATS, valid_records
 from ledgerloom.operators.records import mixed_rows
 from ledgerloom.plans.ingest.load import assemble, block_contents, store
 from ledgerloom.schemas import AMOUNT, LEDGER_TABLES, LEDGER_TYPES, RAW_BLOCKS, table
+from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import Changes, KeyedTable, new_label
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import keep_first
-from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.topics import Topics
 from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
 

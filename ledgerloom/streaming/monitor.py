@@ -17,11 +17,11 @@ from ledgerloom.functions.calendar import HOUR, HOURLY, Windows, arrival_seconds
 from ledgerloom.operators.messages import RecordFormat, valid_records
 from ledgerloom.operators.monitor import REWARD_FIELDS, WINDOW, miner_totals, score_windows
 from ledgerloom.schemas import BTC_BLOCK, MONITOR_DATA, TOTAL, WHOLE, table
+from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import Changes, KeyedTable
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import accumulate, keep_first, replace_groups, touched_groups
-from ledgerloom.sources.scratch import stage
 from ledgerloom.streaming.ledger import append_records
 from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.calendar import HOUR, Windows
 from ledgerloom.schemas import BTC_BLOCK, MONITOR_SERIES, RAW_BLOCKS, TOPIC_MESSAGES
+from ledgerloom.scratch import new_folder
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.topics import FolderTopics
 from ledgerloom.streaming import alerts, monitor, totals
 from ledgerloom.streaming.end_to_end import monitor_export

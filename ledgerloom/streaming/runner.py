@@ -18,9 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerloom.operators.messages import RecordFormat, decode, on_topics
 from ledgerloom.schemas import REJECTED_MESSAGES, TableSpec
+from ledgerloom.scratch import scratch_scope, stage
 from ledgerloom.session import side_by_side, with_defaults
 from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.sources.scratch import scratch_scope, stage
 
 BATCH_SECONDS = 20
 

@@ -15,10 +15,10 @@ from ledgerloom.operators.messages import RecordFormat, valid_records
 from ledgerloom.operators.records import completeness
 from ledgerloom.operators.spends import OUTPUT, addressed
 from ledgerloom.schemas import AMOUNT, BTC_BLOCK, BTC_TX_META, BTC_VOUT, TOTAL, table
+from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import Changes, KeyedTable
 from ledgerloom.sources.merging import accumulate, keep_first, replace_groups, touched_groups
-from ledgerloom.sources.scratch import stage
 from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
 
 TRANSACTION_VOLUMES = table(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 from collections import Counter
 from datetime import timedelta
@@ -167,6 +168,16 @@ def test_a_disproved_alert_is_withdrawn(spark, tmp_path):
     assert_rows(job.catch_up(data.stream(TOPIC_MESSAGES)), [])
 
 
+def test_a_file_counts_however_old_it_looks(spark, tmp_path):
+    job = monitor.MinerTotals(spark, str(tmp_path / "out"))
+    for number in range(2):
+        add_file(tmp_path, TOPIC_MESSAGES, [block_message(number, f"s{number}", 0, "A", 0)])
+        if number:
+            os.utime(max((tmp_path / "topic_messages.parquet").iterdir()), (1, 1))
+        found = job.catch_up(Dataset(spark, str(tmp_path)).stream(TOPIC_MESSAGES))
+    assert_rows(found.select("miner", "blocks"), [("A", 2)])
+
+
 def test_an_earlier_message_moves_a_block_out_of_its_window(spark, tmp_path):
     add_file(tmp_path, TOPIC_MESSAGES, [block_message(9, "s1", 0, "A", 0)])
     add_file(tmp_path, TOPIC_MESSAGES, [block_message(1, "s1", 3600, "B", 0)])
