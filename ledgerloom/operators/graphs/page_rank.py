@@ -65,9 +65,12 @@ def page_rank(
 
 def _spread(values: DataFrame, layers: Sequence[DataFrame]) -> DataFrame:
     """Send each node's value along its weighted edges, layer after layer, and add up what arrives."""
+    # `dst` is never null. Unless Spark knows, the next step pushes a null check into this one, which
+    # then differs from the copy that is written out and runs twice.
+    node = F.coalesce("dst", F.lit(0)).alias("node")
     for layer in layers:
-        sent = attach(layer.dropna(), values.withColumnRenamed("node", "src"), ["src"])
-        values = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
+        sent = attach(layer, values.withColumnRenamed("node", "src"), ["src"])
+        values = sent.groupBy(node).agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
     return values
 
 

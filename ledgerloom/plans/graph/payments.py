@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import share, total
 from ledgerloom.operators.graphs.merging import both_ways, communities
+from ledgerloom.operators.graphs.numbering import number_nodes
 from ledgerloom.operators.graphs.page_rank import page_rank
 from ledgerloom.operators.keyed import attach, stack
 from ledgerloom.operators.spends import addressed, resolve
@@ -17,8 +18,7 @@ from ledgerloom.scratch import stage
 def centrality(inputs: DataFrame, outputs: DataFrame, iterations: int = 20) -> DataFrame:
     """Each address's PageRank `score`, with the numbers of other addresses that pay it and that it pays."""
     paid = addressed(outputs)
-    # The iterations shuffle numbers instead of addresses. Staging fixes the numbering.
-    nodes = stage(paid.select("addr").distinct().withColumn("node", F.monotonically_increasing_id()))
+    nodes = number_nodes(paid, "addr")
     numbered = stage(paid.join(nodes, "addr").select("txid", "vout_n", "node"))
     payers = resolve(inputs, numbered).selectExpr("txid as group", "node", "true as pays")
     payees = numbered.selectExpr("txid as group", "node", "false as pays")

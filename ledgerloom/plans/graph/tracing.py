@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import share, total
+from ledgerloom.operators.graphs.numbering import number_nodes
 from ledgerloom.operators.graphs.paths import climb, fewest_hops
 from ledgerloom.operators.keyed import attach, with_group_totals
 from ledgerloom.operators.owners import THEFT, owners
@@ -18,10 +19,13 @@ _SPENDS_PER_JOB = 10
 
 def reach(inputs: DataFrame, outputs: DataFrame, known_addresses: DataFrame, category: str = THEFT) -> DataFrame:
     """Every transaction that the coins reach, in how few `hops`, and the least `source_addr` that near."""
-    sources = outputs.join(owners(known_addresses, category), "addr", "left_semi")
-    first_hop = resolve(inputs, sources).groupBy(F.col("txid").alias("node")).agg(F.min("addr").alias("origin"))
-    reached = fewest_hops(inputs.selectExpr("vin_txid as src", "txid as dst"), first_hop)
-    return reached.selectExpr("node as txid", "hops + 1 as hops", "origin as source_addr")
+    sources = stage(outputs.join(owners(known_addresses, category), "addr", "left_semi"))
+    first_hop = resolve(inputs, sources).groupBy("txid").agg(F.min("addr").alias("origin"))
+    # Only a transaction with inputs can be reached, so the joins rightly drop the edges from any other.
+    spenders = number_nodes(inputs, "txid")
+    edges = inputs.join(spenders.toDF("txid", "dst"), "txid").join(spenders.toDF("vin_txid", "src"), "vin_txid")
+    reached = fewest_hops(edges, first_hop.join(spenders, "txid"))
+    return reached.join(spenders, "node").selectExpr("txid", "hops + 1 as hops", "origin as source_addr")
 
 
 def taint(
