@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import or_zero, total
@@ -17,7 +17,11 @@ TARGET_INTERVAL_SECONDS = 600
 
 
 def transaction_records(blocks: DataFrame, transactions: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Each transaction as one nested record, with its block's height and its complete inputs and outputs."""
+    """Each transaction as one nested record, with its block's height and its complete inputs and outputs.
+
+    The lists are the result itself, so one transaction's entries meet in one task. They came from
+    one document, which had to fit a row as well.
+    """
 
     def listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
         return rows.groupBy("txid").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
@@ -86,7 +90,7 @@ def daily_activity(blocks: DataFrame, transactions: DataFrame, inputs: DataFrame
         }
     )
 
-    def counts(*names: str) -> list:
+    def counts(*names: str) -> list[Column]:
         return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 
     return stack([mined, spending, paid]).groupBy("day").agg(

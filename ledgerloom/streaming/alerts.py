@@ -157,14 +157,17 @@ class Watchlist(TopicJob):
         )
         if not (outputs or inputs):
             return
+        # A row is due for every new watched payment, and for every reported one that a new input names.
         spent_now = self.payments.lookup(stage(named_outputs(inputs.added))).drop("spent_by")
         standing = spent_now.join(outputs.removed, OUTPUT, "left_anti")
-        payments = stage(outputs.added.join(self.watched, "addr").select(*standing.columns).unionByName(standing))
-        spends = self.inputs.lookup(as_spent(payments), SPENT_OUTPUT).groupBy(*SPENT_OUTPUT)
-        spends = spends.agg(F.sort_array(F.collect_list("txid"))).toDF(*OUTPUT, "spent_by")
-        reported = payments.join(spends, OUTPUT, "left").withColumn("spent_by", F.coalesce("spent_by", F.array()))
-        touched = payments.select(*OUTPUT).union(outputs.removed.select(*OUTPUT)).distinct()
-        replace_groups(self.payments, touched, reported, label)
+        due = stage(outputs.added.join(self.watched, "addr").select(*standing.columns).unionByName(standing))
+        touched = due.select(*OUTPUT).union(outputs.removed.select(*OUTPUT)).distinct()
+        replace_groups(self.payments, touched, self._with_spenders(due), label)
 
     def result(self) -> DataFrame:
         return self.payments.read()
+
+    def _with_spenders(self, payments: DataFrame) -> DataFrame:
+        spends = self.inputs.lookup(as_spent(payments), SPENT_OUTPUT).groupBy(*SPENT_OUTPUT)
+        spenders = spends.agg(F.sort_array(F.collect_list("txid"))).toDF(*OUTPUT, "spent_by")
+        return payments.join(spenders, OUTPUT, "left").withColumn("spent_by", F.coalesce("spent_by", F.array()))

@@ -23,7 +23,7 @@ from ledgerloom.sources.keyed_table import Changes, KeyedTable
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import accumulate, keep_first, replace_groups, touched_groups
 from ledgerloom.streaming.ledger import append_records
-from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
+from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, pin_settings, writer
 
 GRACE_SECONDS = 2 * HOUR
 
@@ -48,6 +48,7 @@ class MinerTotals(TopicJob):
 
     def __init__(self, spark: SparkSession, folder: str, windows: Windows = HOURLY, topic: str = "btc_block") -> None:
         super().__init__(spark, folder, [RecordFormat(BTC_BLOCK, self.required, topic)])
+        pin_settings(spark, folder, job=type(self).__name__, seconds=windows.seconds, slide=windows.slide)
         self.windows = windows
         self.blocks = self.first_records(BTC_BLOCK)
         self.totals = self.table(MINER_TOTALS)
@@ -130,6 +131,7 @@ class ClosingMonitor(TopicJob):
         if not windows.tumbling:
             raise ValueError("a block must have one window to be late for, so the slide must equal the window")
         super().__init__(spark, folder, [RecordFormat(BTC_BLOCK, MinerTotals.required, topic)])
+        pin_settings(spark, folder, job=type(self).__name__, seconds=windows.seconds, grace=grace)
         self.windows = windows
         self.grace = grace
         self.blocks = self.first_records(BTC_BLOCK)
@@ -182,6 +184,7 @@ class WatermarkMonitor(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, windows: Windows = HOURLY, grace: int = 600, topic: str = "btc_block"
     ) -> None:
+        pin_settings(spark, folder, job=type(self).__name__, seconds=windows.seconds, slide=windows.slide)
         self.folder = folder
         self.windows = windows
         self.grace = grace

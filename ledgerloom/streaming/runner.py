@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerloom.files import Folder
 from ledgerloom.operators.messages import RecordFormat, decode, on_topics
 from ledgerloom.schemas import REJECTED_MESSAGES, TableSpec
 from ledgerloom.scratch import scratch_scope, stage
@@ -46,6 +47,15 @@ def for_each_batch(stream_writer: DataStreamWriter, process: Callable[[DataFrame
     return stream_writer.foreachBatch(labelled).start()
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Note the settings that a job's tables are built with, and refuse to continue them with others."""
+    wanted = ",".join(f"{name}={value}" for name, value in settings.items())
+    pinned = Folder(spark, f"{folder}/settings").names()
+    if pinned not in ([], [wanted]):
+        raise ValueError(f"{folder} was built with {pinned[0]}; use a new folder for {wanted}")
+    Folder(spark, f"{folder}/settings/{wanted}").create()
+
+
 class StreamJob(ABC):
     """A job that consumes a stream and keeps an output current."""
 

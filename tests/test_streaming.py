@@ -160,6 +160,13 @@ def test_a_window_closes_once_and_later_blocks_are_set_aside(spark, tmp_path):
     assert_rows(job.late_blocks.read().select("hash"), [("s4",)])
 
 
+def test_a_monitor_is_not_continued_with_other_settings(spark, tmp_path):
+    monitor.Monitor(spark, str(tmp_path))
+    for kind, windows in ((monitor.Monitor, Windows(600)), (monitor.ArrivalMonitor, Windows())):
+        with pytest.raises(ValueError, match="use a new folder"):
+            kind(spark, str(tmp_path), windows)
+
+
 def test_a_disproved_alert_is_withdrawn(spark, tmp_path):
     data = Dataset(spark, write_tables(tmp_path, topic_messages=[block_message(1, "s1", 0, "A", 0)]))
     job = alerts.MajorityAlerts(spark, str(tmp_path / "out"), data.known_addresses)
