@@ -6,8 +6,7 @@ over by pointer doubling, so only the junctions between them cost an iteration e
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +69,7 @@ def fewest_hops(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return reached.drop("fresh").unionByName(along_chains.selectExpr("node", "hops + distance as hops", "origin"))
 
 
-def longest_paths(edges: DataFrame, task_edges: int = 250_000) -> DataFrame:
+def longest_paths(edges: DataFrame, task_edges: int = 2_000_000) -> DataFrame:
     """The `depth`, or longest path from a source, of each `node` with an incoming edge; null on or below a cycle.
 
     The edges are distinct, and no path leaves an edge's `group`. A group of at most `task_edges`
@@ -121,20 +120,23 @@ def _depths_by_joins(edges: DataFrame) -> DataFrame:
 
 def _depths_within_tasks(edges: DataFrame) -> DataFrame:
     def topological_depths(group: pa.Table) -> pa.Table:
-        children, waiting_for, depth = defaultdict(list), Counter(), Counter()
-        for parent, child in zip(group["src"].to_pylist(), group["dst"].to_pylist()):
-            children[parent].append(child)
-            waiting_for[child] += 1
-        ready = [node for node in children if node not in waiting_for]
+        ends = pa.chunked_array(group["src"].chunks + group["dst"].chunks).combine_chunks().dictionary_encode()
+        src, dst = np.split(ends.indices.to_numpy(), 2)
+        parents = np.bincount(dst, minlength=len(ends.dictionary))
+        # A node's children are children[starts[node]:starts[node + 1]].
+        children = dst[np.argsort(src)].tolist()
+        starts = [0, *np.bincount(src, minlength=len(parents)).cumsum().tolist()]
+
+        waiting_for, depth, ready = parents.tolist(), [0] * len(parents), np.flatnonzero(parents == 0).tolist()
         while ready:
             parent = ready.pop()
-            for child in children[parent]:
+            for child in children[starts[parent] : starts[parent + 1]]:
                 depth[child] = max(depth[child], depth[parent] + 1)
                 waiting_for[child] -= 1
                 if not waiting_for[child]:
                     ready.append(child)
-        found = [None if unmet else depth[node] for node, unmet in waiting_for.items()]
-        return pa.table({"node": pa.array(waiting_for, group["dst"].type), "depth": pa.array(found, pa.int64())})
+        found = pa.array(np.array(depth, np.int64), mask=np.array(waiting_for) > 0)
+        return pa.table({"node": ends.dictionary, "depth": found}).filter(parents > 0)
 
     node_type = edges.schema["dst"].dataType.simpleString()
     return edges.groupBy("group").applyInArrow(topological_depths, f"node {node_type}, depth bigint")

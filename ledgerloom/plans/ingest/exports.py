@@ -97,7 +97,8 @@ def _merge(table: KeyedTable, offered: DataFrame, label: str) -> DataFrame:
         .select(*key)
         .distinct()
     )
-    sets = {"before": before, "inserted": inserted, "ignored": stored, "differing": differing, "after": table.read()}
+    ignored = stored.select(*key).distinct()
+    sets = {"before": before, "inserted": inserted, "ignored": ignored, "differing": differing, "after": table.read()}
     return stack(rows.select(F.lit(name).alias("set")) for name, rows in sets.items()).selectExpr(
         f"'{table.spec.name}' as table_name",
         "count_if(set = 'before') as stored_rows",

@@ -15,6 +15,9 @@ T = TypeVar("T")
 SQL_DEFAULTS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A partition counts as hot from twice the median, once it is large enough to be split at all.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # The JVM interprets a generated method longer than this instead of compiling it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON allows a field to be named twice; the last one counts.

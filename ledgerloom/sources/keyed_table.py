@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -197,8 +198,13 @@ class KeyedTable:
         return [f"{commit.path}/{part}" for commit in commits if part in self._contents[commit]]
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        stored = self.spec.extended(self.spec.name, commit="string")
+        """The rows in these folders, each with the name of its `commit`."""
         if not paths:
-            nulls = [f"cast(null as {sql_type}) as `{column}`" for column, sql_type in stored.types.items()]
-            return self.spark.range(0).selectExpr(*nulls).where("false")
-        return self.spark.read.schema(stored.ddl).option("basePath", self.path).parquet(*paths).drop("change")
+            return self._no_rows
+        reader = self.spark.read.schema(f"{self.spec.ddl}, commit string").option("basePath", self.path)
+        return reader.parquet(*paths).drop("change")
+
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        nulls = [f"cast(null as {sql_type}) as `{column}`" for column, sql_type in self.spec.types.items()]
+        return self.spark.sql(f"select {', '.join(nulls)}, '' as commit where false")

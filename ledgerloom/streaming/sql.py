@@ -88,7 +88,7 @@ FROM seen GROUP BY height HAVING count(DISTINCT hash) > 1
 STREAM_DOUBLE_SPEND_ALERTS_SQL = f"""
 WITH live AS (SELECT vin_txid, txid, vin_n FROM {valid(BTC_VIN)})
 SELECT vin_txid, vin_n, list(txid ORDER BY txid) AS spenders,
-       (SELECT count(*) FROM btc_vin WHERE vin_txid = s.vin_txid AND vin_n = s.vin_n) AS stored_spenders
+       (SELECT count(DISTINCT txid) FROM btc_vin WHERE vin_txid = s.vin_txid AND vin_n = s.vin_n) AS stored_spenders
 FROM (FROM live UNION FROM btc_vin) s SEMI JOIN live USING (vin_txid, vin_n)
 GROUP BY vin_txid, vin_n HAVING count(*) > 1
 """

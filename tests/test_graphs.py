@@ -8,6 +8,7 @@ from decimal import Decimal
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.graphs import page_rank as ranking
 from ledgerloom.operators.graphs.merging import connected_components
@@ -73,6 +74,11 @@ def test_longest_paths_agree_within_tasks_and_across_them(spark, task_edges):
     assert_rows(longest_paths(edges, task_edges), [(node, depth.get(node)) for node in parents])
 
 
+def test_a_deep_ladder_has_its_full_depth(spark):
+    rungs = spark.range(2, 200_000).selectExpr("0 as group", "explode(array(id - 1, id - 2)) as src", "id as dst")
+    assert_rows(longest_paths(rungs).groupBy(F.expr("node - depth")).count(), [(1, 199_998)])
+
+
 @pytest.mark.parametrize("narrow", [2, 100])
 def test_page_rank_equals_power_iteration_with_and_without_classes(spark, monkeypatch, narrow):
     monkeypatch.setattr(ranking, "_SIGNATURE_GROUPS", 2)
