@@ -42,14 +42,16 @@ def decode_transactions(rows: DataFrame, text: Column) -> DataFrame:
 
 def exported_blocks(lines: DataFrame) -> DataFrame:
     """The block documents among lines of text. The ingest holds back a height whose line is unreadable."""
-    documents = decode_blocks(lines, F.col("value"))
-    return documents.dropna(subset=["hash", "height", "time"]).select(*RAW_BLOCKS.columns)
+    return _having(decode_blocks(lines, F.col("value")), RAW_BLOCKS, ["hash", "height", "time"])
 
 
 def exported_transactions(lines: DataFrame) -> DataFrame:
     """The transaction documents among lines of text. The ingest holds back a block that lacks one."""
-    documents = decode_transactions(lines, F.col("value"))
-    return documents.dropna(subset=["txid", "vin", "vout"]).select(*RAW_TRANSACTIONS.columns)
+    return _having(decode_transactions(lines, F.col("value")), RAW_TRANSACTIONS, ["txid", "vin", "vout"])
+
+
+def _having(decoded: DataFrame, spec: TableSpec, required: list[str]) -> DataFrame:
+    return with_fixed(decoded, "document", F.struct(*spec.columns)).select("document.*").dropna(subset=required)
 
 
 def _decode(rows: DataFrame, text: Column, spec: TableSpec, **lists: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from ledgerloom.operators.messages import encode
 from ledgerloom.operators.records import record_key
 from ledgerloom.plans.ingest import exports, node_log
 from ledgerloom.plans.ingest.rollback import roll_back
-from ledgerloom.schemas import LEDGER_TABLES, TableSpec
+from ledgerloom.schemas import LEDGER_TABLES, TableSpec, ledger_table
 from ledgerloom.scratch import new_folder
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
@@ -78,8 +79,12 @@ def pending_heights(spark: SparkSession, folder: str, last: int | None = None, l
     return chain.pending_heights(data.block_index, chain.greatest_height(data.blocks) if last is None else last, limit)
 
 
-def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every stored row to its table's topic, and return the messages as a consumer finds them there."""
+def topic_publish(spark: SparkSession, folder: str, tables: Sequence[str] | None = None) -> DataFrame:
+    """Publish every stored row to its table's topic, and return the messages as a consumer finds them there.
+
+    `tables` picks some of the four ledger tables; any other name is refused.
+    """
+    specs = LEDGER_TABLES if tables is None else [ledger_table(name) for name in dict.fromkeys(tables)]
     data = Dataset(spark, folder)
     topics = FolderTopics(spark, new_folder(spark, "topics"))
 
@@ -89,4 +94,4 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
         keyed = received.select("*", F.json_tuple("value", *spec.key).alias(*spec.key))
         return keyed.select("topic", record_key(spec), "key", "value")
 
-    return stack(side_by_side(spark, [partial(publish, spec) for spec in LEDGER_TABLES]))
+    return stack(side_by_side(spark, [partial(publish, spec) for spec in specs]))

@@ -220,6 +220,11 @@ def test_adjoining_history_ranges_make_up_the_whole(spark, tmp_path, spec):
     assert_rows(early.union(late), LEDGER[spec.name])
 
 
+def test_only_ledger_tables_are_published(spark, tangled):
+    with pytest.raises(ValueError, match="not a ledger table"):
+        JOBS["topic_publish"](spark, tangled, ["btc_block", "block_index"])
+
+
 def test_history_refuses_unknown_names(spark, tangled):
     with pytest.raises(ValueError, match="not a ledger table"):
         extract(Dataset(spark, tangled), "known_addresses", 0, 1)
