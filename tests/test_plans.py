@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.catalog import JOBS
 from ledgerloom.operators.keyed import key_filter, present_in, with_group_totals
+from ledgerloom.session import configured
 from ledgerloom.sources.dataset import Dataset
-from tests.support import configured, frame, plan_of
+from tests.support import frame, plan_of
 
 
 @pytest.fixture

@@ -13,13 +13,14 @@ from pyspark.sql.streaming import DataStreamReader
 from ledgerloom.operators.keyed import FEW_KEYS, stack
 from ledgerloom.schemas import table
 from ledgerloom.scratch import scratch_scope, shared_folder, stage
+from ledgerloom.session import configured
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.jdbc import JdbcTable
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.merging import accumulate, insert_absent, upsert
 from ledgerloom.sources.topics import KafkaTopics
 from ledgerloom.streaming.mirror import start_mirror
-from tests.support import assert_rows, configured, frame
+from tests.support import assert_rows, frame
 from tests.tangled import EPOCH
 
 COUNTS = table("counts", ["name"], name="string", count="bigint")
