@@ -10,11 +10,16 @@ import pyarrow.compute as pc
 import xxhash
 
 
-def portions(texts: pa.Array, size: int) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive whole texts of about `size` bytes together, each portion with the index of its first."""
+def portion_bounds(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """The first index and the number of consecutive whole texts that hold about `size` bytes together."""
     lengths = pc.binary_length(texts).to_numpy()
     _, firsts, counts = np.unique(offsets(lengths)[:-1] // size, return_index=True, return_counts=True)
-    for first, count in zip(firsts.tolist(), counts.tolist()):
+    return zip(firsts.tolist(), counts.tolist())
+
+
+def portions(texts: pa.Array, size: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts in portions of about `size` bytes, each with the index of its first."""
+    for first, count in portion_bounds(texts, size):
         yield first, texts.slice(first, count).to_pylist()
 
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.documents import text_bytes
-from ledgerloom.llm.kernels import portions
+from ledgerloom.llm.kernels import offsets, portion_bounds, portions
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
@@ -21,9 +21,10 @@ ID = np.dtype("<u4")
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
+# The text whose distinct words are encoded together, and the text whose pieces go back to Spark together.
+_VOCABULARY_BYTES = 2**26
 _PORTION_BYTES = 2**20
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
 # A word that parts the others when several are encoded as one text.
 _SEPARATOR = b"\0"
 
@@ -36,8 +37,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, b
     and a repeated row gives its pieces again.
 
     `tokenizer_file` is a JSON file of the tokenizers library; only the submitting process reads it. Set
-    `by_word` if the tokenizer drops white space and no token spans it: a task then encodes each distinct
-    word once, which gives the same ids several times faster.
+    `by_word` if the tokenizer drops white space and no token spans it: each distinct word of a batch
+    is then encoded once, which gives the same ids several times faster.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     ending, piece_bytes = np.array([end_id], ID).tobytes(), window * ID.itemsize
@@ -46,12 +47,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, b
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _word_encoder(tokenizer) if by_word else lambda texts: [_encode(tokenizer, t).tobytes() for t in texts]
+        encode = _encode_by_word if by_word else _encode_whole
         for batch in batches:
-            for first, texts in portions(batch["text"], _PORTION_BYTES):
+            doc_ids = iter(batch["doc_id"].to_pylist())
+            for portion in encode(tokenizer, batch["text"]):
                 rows = []
-                for doc_id, encoded in zip(batch["doc_id"].slice(first, len(texts)).to_pylist(), encode(texts)):
-                    ids = encoded + ending
+                for encoded in portion:
+                    doc_id, ids = next(doc_ids), encoded + ending
                     for at in range(0, len(ids), piece_bytes):
                         piece = ids[at : at + piece_bytes]
                         rows.append((doc_id, *(size // ID.itemsize for size in (at, len(piece), len(ids))), piece))
@@ -67,26 +69,38 @@ def _encode(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     return np.array(encoding.ids, ID)
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], list[bytes]]:
-    known: dict[bytes, bytes] = {}
-    separator = _encode(tokenizer, _SEPARATOR)
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[bytes]]:
+    for _, portion in portions(texts, _PORTION_BYTES):
+        yield [_encode(tokenizer, text).tobytes() for text in portion]
 
-    def learn(words: list[bytes]) -> None:
-        ids = _encode(tokenizer, (b" %b " % _SEPARATOR).join(words))
-        cuts = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else None
-        if cuts is not None and len(cuts) == len(words) - 1:
-            data, ends = ids.tobytes(), (np.append(cuts, len(ids)) * ID.itemsize).tolist()
-            known.update(zip(words, (data[a + ID.itemsize : b] for a, b in zip([-ID.itemsize, *ends], ends))))
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[bytes]]:
+    for start, size in portion_bounds(texts, _VOCABULARY_BYTES):
+        together = texts.slice(start, size)
+        bounds, words = _split(together)
+        word_ids = _encode_each(tokenizer, words.dictionary.cast(pa.binary()))
+        for first, count in portion_bounds(together, _PORTION_BYTES):
+            ends = bounds[first : first + count + 1]
+            ids = word_ids.take(words.indices[ends[0] : ends[-1]])
+            yield pc.binary_join(pa.ListArray.from_arrays(ends - ends[0], ids), b"").to_pylist()
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The words of all texts, and the index of each text's first."""
+    words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+    return words.offsets.to_numpy(), words.values.dictionary_encode()
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of every word. Calls are costly, so words share one unless the separator's id turns up among theirs."""
+    separator, parts = _encode(tokenizer, _SEPARATOR), []
+    for at in range(0, len(words), _WORDS_PER_CALL):
+        some = words.slice(at, _WORDS_PER_CALL).to_pylist()
+        ids = _encode(tokenizer, (b" %b " % _SEPARATOR).join([*some, b""]))
+        if len(separator) == 1 and len(ends := np.flatnonzero(ids == separator[0])) == len(some):
+            parts.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
         else:
-            known.update((word, _encode(tokenizer, word).tobytes()) for word in words)
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        for at in range(0, len(new), _WORDS_PER_CALL):
-            learn(new[at : at + _WORDS_PER_CALL])
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    return encode
+            parts += [(ids, [len(ids)]) for ids in (_encode(tokenizer, word) for word in some)]
+    ids, lengths = map(np.concatenate, zip(*parts))
+    starts = (offsets(lengths) * ID.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(starts), pa.py_buffer(ids)])
