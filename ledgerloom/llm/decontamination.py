@@ -17,8 +17,9 @@ from ledgerloom.llm.documents import KEY, annotate, key_columns, step, whole_tex
 from ledgerloom.llm.expressions import below, bind, matches, phrase, span, union_of
 from ledgerloom.operators.keyed import attach
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of anything but the ASCII characters that are no letter or digit. Java looks single characters up in
+# a table, whereas it would try ranges one after the other.
+WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def find_contamination(
@@ -36,7 +37,7 @@ def find_contamination(
         union_of(F.collect_set(span(F.col("start"), F.col("start") + F.col("length")))).alias("hits"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD_IN_ANY_CASE)).cast("bigint"))
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint"))
     return annotate(counted, step(found)).withColumns({c: F.coalesce(c, F.array()) for c in ("hits", "item_ids")})
 
 
