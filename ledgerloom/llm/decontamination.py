@@ -4,6 +4,7 @@ Every window of a benchmark item is a set of word shingles. A document that cont
 of them, so the prefix that must match is a single shingle, and the rarest in the corpus brings the
 fewest candidates. Its offset says where the window would start. Candidates that fit the document's
 length from there are then compared with the window word for word, so hash collisions change nothing.
+A matching shingle takes the few words around it along, so that no text has to be fetched again for that.
 """
 
 from __future__ import annotations
@@ -23,16 +24,16 @@ WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).i
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle_words: int = 5, broadcast_shingles: int = 2**22
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle_words: int = 5, broadcast_rows: int = 2**21
 ) -> DataFrame:
     """Add `n_words`, `hits`, the maximal spans of words inside benchmark windows, and those windows' `item_ids`.
 
     A-Z are lower-cased, and words are runs of ASCII letters, digits and non-ASCII characters. A window is
     `window` consecutive words of an item's `text`, or all of a shorter item. Null texts have no words, on
     either side. An item with a null `item_id` hits but isn't listed; one that repeats is listed once.
-    Up to `broadcast_shingles` distinct benchmark shingles are broadcast, and more are joined by a shuffle.
+    Up to `broadcast_rows` distinct benchmark shingles are broadcast, and more are joined by a shuffle.
     """
-    found = _occurrences(docs, benchmark, window, shingle_words, broadcast_shingles).groupBy(*KEY)
+    found = _occurrences(docs, benchmark, window, shingle_words, broadcast_rows).groupBy(*KEY)
     found = found.agg(
         union_of(F.collect_set(span(F.col("start"), F.col("start") + F.col("length")))).alias("hits"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -42,18 +43,18 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle_words: int = 5, broadcast_shingles: int = 2**22
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle_words: int = 5, broadcast_rows: int = 2**21
 ) -> DataFrame:
-    """The documents in which `find_contamination` has no hit, unchanged."""
-    found = _occurrences(docs, benchmark, window, shingle_words, broadcast_shingles)
-    return annotate(docs, step(found.select(*KEY).distinct()), "left_anti")
+    """The documents in which `find_contamination` has no hit, unchanged. `broadcast_rows` bounds the others' keys too."""
+    found = _occurrences(docs, benchmark, window, shingle_words, broadcast_rows)
+    return annotate(docs, _shared(found.select(*KEY), broadcast_rows), "left_anti")
 
 
 def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, shingle_words: int, broadcast: int) -> DataFrame:
     """One row per occurrence of a window and item that has it: the document's key, `start`, `length`, `item_id`."""
     windows = step(_windows(benchmark, window))
     tokens = step(_window_shingles(windows, shingle_words))
-    postings = step(_postings(docs, tokens, broadcast))
+    postings = step(_postings(docs, tokens, window, broadcast))
 
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
     ranked = attach(tokens, frequencies, ["shingle"], "left").fillna(0, ["frequency"])
@@ -61,14 +62,9 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, shingle_wor
     prefixes = rarest.where("rarest.frequency > 0").select("rarest.shingle", "rarest.offset", "length").distinct()
 
     placed = postings.join(prefixes, "shingle").withColumn("start", F.col("position") - F.col("offset"))
-    fitting = placed.where("start >= 0 and start + length <= n_words")
-    candidates = step(fitting.groupBy(*KEY).agg(F.collect_set(F.struct("start", "length")).alias("candidates")))
-
-    def read_out(words: Column) -> Column:
-        return F.transform("candidates", lambda c: c.withField("phrase", phrase(words, c["start"], c["length"])))
-
-    texts = docs.select(*key_columns(), "text").join(candidates, KEY)
-    return texts.select(*KEY, F.inline(bind(_words(), read_out))).join(windows, ["phrase", "length"])
+    fits = F.expr("start >= 0 and start + length <= n_words")
+    read_out = F.when(fits, phrase(F.col("context"), F.col("start") - F.col("context_start"), F.col("length")))
+    return placed.select(*KEY, "start", "length", read_out.alias("phrase")).join(windows, ["phrase", "length"])
 
 
 def _words() -> Column:
@@ -95,18 +91,28 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return spread.withColumn("shingle", _shingle(F.split("phrase", " "), F.col("offset"), F.col("width")))
 
 
-def _postings(docs: DataFrame, tokens: DataFrame, broadcast: int) -> DataFrame:
-    """Where in the documents the benchmark's shingles occur."""
-    count, widths = tokens.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
-
-    def shingles(words: Column) -> Column:
-        def of_width(width: int) -> Column:
-            hashes = F.transform(below(F.size(words) - width + 1), lambda i: _shingle(words, i, width))
-            return F.struct(F.size(words).alias("n_words"), hashes.alias("shingles"))
+def _postings(docs: DataFrame, tokens: DataFrame, window: int, broadcast: int) -> DataFrame:
+    """Where in the documents the benchmark's shingles occur, with the `context` that a window there could reach."""
+    widths = tokens.agg(F.collect_set("width")).first()[0]
+    words, width, position = F.col("words"), F.col("width"), F.col("position")
+    context_start = F.greatest(position - (window - width), F.lit(0))
+    spread = (
+        docs.select(*key_columns(), _words().alias("words"))
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+        .withColumn("position", F.explode(below(F.size(words) - width + 1)))
+        .select(
+            *KEY,
+            "position",
+            F.size(words).alias("n_words"),
+            _shingle(words, position, width).alias("shingle"),
+            context_start.alias("context_start"),
+            F.slice(words, context_start + 1, position + window - context_start).alias("context"),
+        )
+    )
+    return spread.join(_shared(tokens.select("shingle"), broadcast), "shingle", "left_semi")
 
-        return F.array(*map(of_width, sorted(widths) or [1]))
 
-    by_width = docs.select(*key_columns(), "text").select(*KEY, F.inline(bind(_words(), shingles)))
-    spread = by_width.select(*KEY, "n_words", F.posexplode("shingles").alias("position", "shingle"))
-    wanted = tokens.select("shingle").distinct()
-    return attach(spread, F.broadcast(wanted) if count <= broadcast else wanted, ["shingle"], "left_semi")
+def _shared(keys: DataFrame, broadcast: int) -> DataFrame:
+    """The distinct keys, marked for broadcast if there are at most so many."""
+    distinct = step(keys.distinct())
+    return F.broadcast(distinct) if distinct.count() <= broadcast else distinct

@@ -34,7 +34,7 @@ def expected_report(rows, benchmark):
 def test_worked_example_without_a_broadcast(spark, as_on_a_cluster):
     benchmark = frame(spark, BENCHMARK, [(1, "a b c d e"), (2, "X-y"), (3, "Éa")])
     docs = documents(spark, [(1, "A, b; c d q b c d e"), (2, "b c a d e x"), (3, "x_y éa"), (4, "b c d")])
-    found = find_contamination(docs, benchmark, window=4, shingle_words=2, broadcast_shingles=0).drop("text")
+    found = find_contamination(docs, benchmark, window=4, shingle_words=2, broadcast_rows=0).drop("text")
     assert_rows(found, [(1, 9, [(0, 4), (5, 9)], [1]), (2, 6, [], []), (3, 3, [(0, 2)], [2]), (4, 3, [], [])])
     assert_rows(drop_contaminated(docs, benchmark, window=4).select("doc_id"), [(2,), (4,)])
 
