@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,13 @@ class Folder:
         """Give it a name that is not taken yet."""
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
+
+
+class OwnFolder(Folder):
+    """A folder that this process names and fills itself: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        super().__init__(spark, f"{prefix}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many keys are also handed to the scan as a list, so that it can skip files and pages.
-FEW_KEYS = 200
+# A sieve has this many words of 64 bits, however many keys it is made from.
+_SIEVE_WORDS = 2**21
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,11 +42,16 @@ def present_in(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def distinct_among(documents: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """One copy of each document whose key is wanted. Copies collapse before the shuffle, which the join then reuses.
+    """One copy of each document whose key is wanted. The others are dropped before any are compared."""
+    return present_in(documents, wanted, [key]).dropDuplicates([key])
 
-    If the wanted keys are few enough to broadcast, Spark filters by them first.
-    """
-    return documents.dropDuplicates([key]).join(wanted.select(key).distinct(), key, "left_semi")
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is wanted and few others, without a shuffle: a Bloom filter of fixed size and one hash."""
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -59,15 +64,9 @@ def key_filter(keys: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], Data
     """A function that narrows a large stored table to the rows matching one of the distinct `keys`.
 
     `keys` should be cheap to read, such as a staged table. Spark broadcasts it while its size
-    allows, so that the stored table is filtered where it lies, and shuffles both beyond that.
+    allows, so that the stored table is filtered where it lies, and shuffles both beyond that. The
+    range of the first column goes to the scan, which skips most files where that is a height or a time.
     """
     keys, leading = keys.select(*on), F.col(on[0])
-    head = [row[0] for row in keys.select(leading).take(FEW_KEYS + 1)]
-    if len(head) <= FEW_KEYS:
-        skipping = leading.isin(head)
-    elif isinstance(head[0], int):
-        # Heights and times follow the order of the files, so their range helps where that of hashes wouldn't.
-        skipping = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
-    else:
-        skipping = F.lit(True)
-    return lambda stored: stored.where(skipping).join(keys, list(on), "left_semi")
+    in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
+    return lambda stored: stored.where(in_range).join(keys, list(on), "left_semi")

@@ -81,6 +81,17 @@ RAW_TRANSACTIONS = table(
     vout=f"array<struct<value:{AMOUNT},n:int,scriptpubkey:struct<addresses:array<string>>>>",
     vsize="int",
 )
+INDEX_CHANGES = table(
+    "index_changes",
+    ["change_id"],
+    change_id="bigint",
+    changed_at="timestamp",
+    height="bigint",
+    hash="string",
+    connected="boolean",
+    time="bigint",
+    tx="array<string>",
+)
 NODE_REPLIES = table(
     "node_replies",
     ["call_id"],
@@ -122,6 +133,7 @@ MONITOR_DATA = table(
 MONITOR_SERIES = ["window_start", "window_end", "time", "gini_index", "max_hash_rate"]
 
 REJECTED_MESSAGES = TOPIC_MESSAGES.extended("rejected_messages", reason="string", field="string")
+REJECTED_ROWS = table("rejected_rows", ["record", "table_name"], table_name="string", record="string", reason="string")
 
 
 def ledger_table(name: str) -> TableSpec:

@@ -16,8 +16,9 @@ from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ledgerloom.files import Folder
+from ledgerloom.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,24 +33,36 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+_home: ContextVar[str | None] = ContextVar("tables_home", default=None)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """Where a job run by name keeps its tables: an unused path in the shared folder, unless `tables_in` chose one."""
+    if home := _home.get():
+        return f"{home}/{purpose}"
     return f"{shared_folder(spark)}/ledgerloom/{purpose}-{uuid4().hex}"
 
 
-class _StagingFolder(Folder):
-    """A folder that this process names and fills itself: the only kind that the library ever removes."""
+@contextmanager
+def tables_in(folder: str | None) -> Iterator[None]:
+    """Let a job run by name keep its tables and checkpoints in this folder, so that running it again resumes it."""
+    token = _home.set(folder)
+    try:
+        yield
+    finally:
+        _home.reset(token)
 
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, new_folder(spark, "staged"))
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+_until_exit: list[OwnFolder] = []
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
-_until_exit: list[_StagingFolder] = []
-_scope: ContextVar[list[_StagingFolder]] = ContextVar("scratch_scope")
-_folder_of: WeakKeyDictionary[DataFrame, _StagingFolder] = WeakKeyDictionary()
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """An unused path in the shared folder, which is removed when the current `scratch_scope` ends."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/ledgerloom/staged")
+    _scope.get(_until_exit).append(folder)
+    return folder
 
 
 def stage(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
@@ -58,8 +71,7 @@ def stage(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     `replacing` is an earlier result of `stage` that is no longer needed once these rows are written.
     """
     spark = rows.sparkSession
-    folder = _StagingFolder(spark)
-    _scope.get(_until_exit).append(folder)
+    folder = scratch_folder(spark)
     rows.write.parquet(folder.path)
     staged = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[staged] = folder
@@ -68,10 +80,29 @@ def stage(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     return staged
 
 
+class Pile:
+    """A staged table that an iteration adds to, without writing the earlier rows again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder, self._parts = spark, scratch_folder(spark), 0
+        self._folder.create()
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write the rows now and return a scan of just them."""
+        self._parts += 1
+        path = f"{self._folder.path}/{self._parts}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All rows added so far."""
+        return self._spark.read.schema(schema).parquet(self._folder.path, recursiveFileLookup=True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables staged inside the block when it ends. Others last until the process exits."""
-    folders: list[_StagingFolder] = []
+    folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:
         yield

@@ -7,14 +7,15 @@ Parquet files can't be updated, so every write adds a folder and none is ever ch
 
 A commit appears by one rename, and a label is committed only once, so a repeated micro-batch
 changes nothing twice. As with Spark's own stream checkpoints, this takes a file system with an
-atomic rename and one writer per table.
+atomic rename and one writer per table. A commit that changes nothing leaves no folder.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
@@ -22,20 +23,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.files import BATCH_BYTES, Folder, literal_glob
+from ledgerloom.files import BATCH_BYTES, Folder, OwnFolder, literal_glob
 from ledgerloom.operators.keyed import key_filter, stack
 from ledgerloom.schemas import TableSpec
 
 ADDED = "added"
 REMOVED = "removed"
 
-# Once a read would open this many commits, the small ones at the end are merged into one.
-MERGE_AFTER = 32
-_SMALL_BYTES = 16 * 2**20
-
 _COMMIT_NAME = re.compile(r"commit=(\d+)-([\w.-]+)")
-# A commit with such a label stands in for all earlier ones from the given number on.
-_REPLACING_LABEL = re.compile(r"since(\d+)-")
+# A commit whose label starts so stands in for all earlier ones. One that compacts them changes no row.
+_REPLACING = "since0-"
+_COMPACTING = f"{_REPLACING}compact"
 
 
 def new_label(purpose: str) -> str:
@@ -60,7 +58,9 @@ class Changes:
         return self.added.withColumn("sign", F.lit(1)).unionByName(self.removed.withColumn("sign", F.lit(-1)))
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
+    """One write to a table. Numbers rise from 1."""
+
     number: int
     label: str
     path: str
@@ -69,48 +69,72 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """The table described by `spec`, in a subfolder of `folder` that is named after it."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, merge_after: int | None = MERGE_AFTER):
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
+        self.folder = folder
         self.path = f"{folder}/{spec.name}"
-        self._merge_after = merge_after
         self._folder = Folder(spark, self.path)
-        self._contents: dict[_Commit, list[str]] = {}
+        self._contents: dict[Commit, list[str]] = {}
+        self._is_skipped: Callable[[Commit], bool] = lambda commit: False
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first."""
         return list(self._commits())
 
+    def version(self) -> int:
+        """The number of the latest commit; 0 before the first."""
+        return max((commit.number for commit in self._commits().values()), default=0)
+
+    def has_retractions(self) -> bool:
+        """Whether any commit has removed or replaced a row."""
+        return bool(self._paths(list(self._commits().values()), REMOVED))
+
+    def skipping(self, is_skipped: Callable[[Commit], bool]) -> KeyedTable:
+        """The same table, for looking up and merging keys that the skipped commits are known not to hold."""
+        narrowed = copy(self)
+        narrowed._is_skipped = is_skipped
+        return narrowed
+
     def is_blank(self) -> bool:
         """Whether there is no file of rows to read. This takes a listing, not a Spark job."""
         return not self._paths(self._live_commits(), ADDED)
 
     def read(self) -> DataFrame:
         """The current rows. Later commits don't alter the result."""
-        return self._surviving(self._live_commits())
+        live = self._live_commits()
+        return self._surviving(self._scan(self._paths(live, ADDED)), self._paths(live, REMOVED))
 
     def lookup(self, keys: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The current rows that match one of the distinct `keys`, by the table's key or the given columns."""
-        if self.is_blank():
-            return self.read()
-        return self._surviving(self._live_commits(), key_filter(keys, on or self.spec.key))
+        live, on = self._live_commits(), on or self.spec.key
+        if not (additions := self._paths(live, ADDED)):
+            return self._no_rows.drop("commit")
+        narrow = key_filter(keys, on)
+        # A removal counts by its key alone, whatever its other columns hold.
+        by_key = narrow if set(on) <= set(self.spec.key) else lambda removals: removals
+        return self._surviving(narrow(self._scan(additions)), self._paths(live, REMOVED), by_key)
 
     def changes(self, label: str) -> Changes:
         """What the commit with this label did."""
-        commit = self._commits()[label]
-        paths = [self._paths([commit], change) for change in (ADDED, REMOVED)]
-        added, removed = (self._scan(part).drop("commit") for part in paths)
-        return Changes(added, removed, any_rows=any(paths), is_first=commit.number == 1)
-
-    def additions(self) -> DataFrame:
-        """A stream of the rows that commits add. A row comes again when its commit is merged with others."""
-        reader = self.spark.readStream.schema(self.spec.ddl).option("maxBytesPerTrigger", BATCH_BYTES)
+        return self._changes([self._commits()[label]])
+
+    def changes_between(self, after: int, through: int) -> Changes:
+        """What the commits after one version and up to another did. A row can be added by one and removed by the next."""
+        commits = [commit for commit in self._commits().values() if after < commit.number <= through]
+        if after == 0:
+            return self._changes(self._since_replacement(commits))
+        return self._changes([commit for commit in commits if not commit.label.startswith(_COMPACTING)])
+
+    def additions(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A stream of the rows that commits add. All rows come again when the table is compacted."""
+        reader = self.spark.readStream.schema(self.spec.ddl).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(f"{literal_glob(self.path)}/commit=*/change={ADDED}")
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give a new table its first rows. A table that has been written to is left as it is."""
+    def seed(self, rows: DataFrame, label: str = "seed") -> None:
+        """Give a new table its first rows, even if there are none. A table that has been written to is left as it is."""
         if not self._commits():
-            self.commit("seed", added=rows)
+            self._write(1, label, self._marked(rows, None), even_if_empty=True)
 
     def commit(self, label: str, added: DataFrame | None = None, removed: DataFrame | None = None) -> Changes:
         """Remove current rows and add rows whose keys are then free, in one atomic step."""
@@ -121,76 +145,74 @@ class KeyedTable:
 
         If the label is committed already, nothing is computed and its changes are returned again.
         """
-        if label not in self._commits():
-            self._merge_if_due()
-            self._write(label, rows)
-        return self.changes(label)
+        commits = self._commits()
+        if label in commits:
+            return self._changes([commits[label]])
+        number = 1 + max((commit.number for commit in commits.values()), default=0)
+        written = self._write(number, label, rows, even_if_empty=label.startswith(_REPLACING))
+        return replace(self._changes(written), is_first=number == 1)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make these the table's only rows."""
-        self.commit(f"since0-{label}", added=rows)
+        self.commit(_REPLACING + label, added=rows)
 
     def compact(self) -> None:
-        """Rewrite the whole table in key order, so that reads open few files and lookups skip most."""
-        self.replace(new_label("compact"), self.read().repartitionByRange(*self.spec.key))
+        """Rewrite the whole table in key order, so that reads open few files."""
+        self.commit(new_label(_COMPACTING), added=self.read().repartitionByRange(*self.spec.key))
 
     def superseded(self) -> list[str]:
         """The folders that reads no longer open. Their owner may delete them after the writer has stopped cleanly."""
         return [commit.path for commit in sorted({*self._commits().values()} - {*self._live_commits()})]
 
-    def _merge_if_due(self) -> None:
-        """A large commit joins a merge only once the newer ones outweigh it, so each row is rewritten rarely."""
-        live = self._live_commits()
-        if self._merge_after is None or len(live) < self._merge_after:
-            return
-        sizes = [Folder(self.spark, commit.path).size() for commit in live]
-        first = len(live) - 2
-        while first > 0 and sizes[first - 1] <= max(sum(sizes[first:]), _SMALL_BYTES):
-            first -= 1
-        removed = self._scan(self._paths(live[first:], REMOVED)).dropDuplicates(self.spec.key) if first else None
-        rows = self._marked(self._surviving(live[first:]), removed).repartitionByRange(*self.spec.key)
-        self._write(new_label(f"since{live[first - 1].number + 1 if first else 0}"), rows)
+    def _changes(self, commits: list[Commit]) -> Changes:
+        paths = [self._paths(commits, change) for change in (ADDED, REMOVED)]
+        added, removed = (self._scan(part).drop("commit") for part in paths)
+        return Changes(added, removed, any_rows=any(paths), is_first=[commit.number for commit in commits] == [1])
 
     def _marked(self, added: DataFrame | None, removed: DataFrame | None) -> DataFrame:
         given = {change: rows for change, rows in ((ADDED, added), (REMOVED, removed)) if rows is not None}
         return stack(rows.select(*self.spec.columns, F.lit(change).alias("change")) for change, rows in given.items())
 
-    def _write(self, label: str, rows: DataFrame) -> None:
-        number = 1 + max((commit.number for commit in self._commits().values()), default=0)
+    def _write(self, number: int, label: str, rows: DataFrame, even_if_empty: bool) -> list[Commit]:
         name = f"commit={number:010d}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
         declared = [f"cast(`{column}` as {sql_type}) as `{column}`" for column, sql_type in self.spec.types.items()]
         rows = rows.selectExpr(*declared, "change").sortWithinPartitions("change", *self.spec.key)
-        pending = Folder(self.spark, f"{self.path}/_pending-{uuid4().hex}")
+        pending = OwnFolder(self.spark, f"{self.path}/_pending")
         rows.write.partitionBy("change").parquet(pending.path)
-        pending.rename(Folder(self.spark, f"{self.path}/{name}"))
+        commit, contents = Commit(number, label, f"{self.path}/{name}"), pending.names()
+        if not (even_if_empty or any(entry.startswith("change=") for entry in contents)):
+            pending.remove()
+            return []
+        pending.rename(Folder(self.spark, commit.path))
+        self._contents[commit] = contents
+        return [commit]
 
     def _surviving(
-        self, commits: list[_Commit], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, rows: DataFrame, removals: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """The rows that these commits added and no later one of them removed. Without removals, a plain scan."""
-        rows = narrow(self._scan(self._paths(commits, ADDED)))
-        if removals := self._paths(commits, REMOVED):
+        """The added rows whose key no later commit removed. Without removals, a plain scan."""
+        if removals:
             removed = narrow(self._scan(removals)).groupBy(*self.spec.key).agg(F.max("commit").alias("removed_in"))
             same_key = [F.col(f"kept.{column}") == F.col(f"gone.{column}") for column in self.spec.key]
             earlier = F.col("commit") < F.col("removed_in")
             rows = rows.alias("kept").join(removed.alias("gone"), [*same_key, earlier], "left_anti")
         return rows.select(*self.spec.columns)
 
-    def _commits(self) -> dict[str, _Commit]:
+    def _commits(self) -> dict[str, Commit]:
         names = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
-        return {name[2]: _Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names}
+        return {name[2]: Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names}
+
+    def _live_commits(self) -> list[Commit]:
+        live = self._since_replacement(list(self._commits().values()))
+        return [commit for commit in live if not self._is_skipped(commit)]
 
-    def _live_commits(self) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in self._commits().values():
-            if replacing := _REPLACING_LABEL.match(commit.label):
-                live = [earlier for earlier in live if earlier.number < int(replacing[1])]
-            live.append(commit)
-        return live
+    @staticmethod
+    def _since_replacement(commits: list[Commit]) -> list[Commit]:
+        return commits[max((at for at, commit in enumerate(commits) if commit.label.startswith(_REPLACING)), default=0) :]
 
-    def _paths(self, commits: list[_Commit], change: str) -> list[str]:
+    def _paths(self, commits: list[Commit], change: str) -> list[str]:
         for commit in commits:
             if commit not in self._contents:
                 self._contents[commit] = Folder(self.spark, commit.path).names()

@@ -40,6 +40,18 @@ def keep_first(table: KeyedTable, rows: DataFrame, label: str, order: Sequence[s
     return _commit_pairs(table, pairs, label)
 
 
+def keep_least(table: KeyedTable, own_keys: KeyedTable, rows: DataFrame, label: str) -> Changes:
+    """Keep per key the least row ever offered through `own_keys`. A row stored in any other way always wins.
+
+    `rows` has one row per key and is read more than once.
+    """
+    if not table.is_blank():
+        foreign = table.lookup(rows).join(own_keys.lookup(rows), table.spec.key, "left_anti")
+        rows = stage(rows.join(foreign, table.spec.key, "left_anti"))
+    insert_absent(own_keys, rows, label)
+    return keep_first(table, rows, label, order=[name for name in table.spec.columns if name not in table.spec.key])
+
+
 def accumulate(table: KeyedTable, deltas: DataFrame, label: str, count: str) -> Changes:
     """Add signed deltas, one per key, to the stored figures. A row whose `count` reaches 0 is removed."""
     if table.is_blank():

@@ -29,6 +29,7 @@ INPUT_TABLES = (
     schemas.BLOCK_INDEX,
     schemas.RAW_BLOCKS,
     schemas.RAW_TRANSACTIONS,
+    schemas.INDEX_CHANGES,
     schemas.NODE_REPLIES,
     schemas.TOPIC_MESSAGES,
     schemas.KNOWN_ADDRESSES,

@@ -27,7 +27,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def tangled_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all ten tables."""
+    """The rows of all eleven tables."""
     return _Tangle(seed).tables()
 
 
@@ -47,6 +47,7 @@ class _Tangle(random.Random):
             "node_replies": self.replies(blocks, transactions),
             "topic_messages": self.messages(ledger),
             "known_addresses": self.with_repeats([*known, ("G", "Thief", "theft"), ("A", "P", "pool")]),
+            "index_changes": self.with_repeats([self.index_change(n) for n in self.sample(range(-50, 900), 130)]),
         }
 
     def mostly(self, value, otherwise=None, chance=0.93):
@@ -88,6 +89,12 @@ class _Tangle(random.Random):
         ntx = self.mostly(len(listed), self.choice([None, 9]))
         return block_hash, height, self.choice(TIMES), ntx, self.mostly(listed), parent, difficulty
 
+    def index_change(self, change_id):
+        height = self.mostly(self.choice(HEIGHTS), 7, chance=0.8)
+        block_hash = self.mostly(HASHES[height % 90], self.choice(HASHES), chance=0.5)
+        changed_at, listed = EPOCH + timedelta(seconds=self.randrange(50)), self.mostly(self.choices(TXIDS, k=4))
+        return change_id, changed_at, height, block_hash, self.random() < 0.7, self.choice(TIMES), listed
+
     def transaction_document(self, txid, main_hashes):
         def spend():
             named = {"txid": self.mostly(self.choice(TXIDS)), "vout": self.mostly(self.choice([0, 0, 0, 1, 2, -1]))}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import JOBS
-from ledgerloom.operators.keyed import key_filter, present_in, with_group_totals
+from ledgerloom.operators.keyed import key_filter, present_in, sieve, with_group_totals
 from ledgerloom.session import configured
 from ledgerloom.sources.dataset import Dataset
 from tests.support import frame, plan_of
@@ -41,9 +41,15 @@ def test_nothing_is_gathered_in_one_task_or_in_python(plan, name):
         assert operator not in text
 
 
-def test_a_few_keys_are_handed_to_the_scan(spark, samples):
-    narrow = key_filter(frame(spark, "txid string", [("a",), ("b",)]), ["txid"])
-    assert "In(txid, [a,b])" in plan_of(narrow(Dataset(spark, str(samples / "sf0.001")).outputs))
+@pytest.mark.parametrize("keys", [2, 5000])
+def test_the_range_of_any_number_of_keys_is_handed_to_the_scan(spark, samples, keys):
+    narrow = key_filter(spark.range(keys).toDF("height"), ["height"])
+    assert f"LessThanOrEqual(height,{keys - 1})" in plan_of(narrow(Dataset(spark, str(samples / "sf0.001")).blocks))
+
+
+def test_a_sieve_keeps_the_wanted_rows_and_hardly_any_others(spark, as_on_a_cluster):
+    kept = {row.id for row in sieve(spark.range(100_000), spark.range(0, 100_000, 50), "id").collect()}
+    assert set(range(0, 100_000, 50)) <= kept and len(kept) < 2020
 
 
 @pytest.mark.parametrize(
