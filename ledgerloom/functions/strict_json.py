@@ -7,7 +7,7 @@ if their JSON type is the declared one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,19 +29,27 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """The named top-level fields, as a struct of variants; null unless the text is exactly one JSON object.
 
     The text is parsed as the first item of a list that closes with a marker. Anything cut off or
-    left over breaks the list or displaces the marker.
+    left over breaks the list or displaces the marker. A text can't forge it, since it holds the text's hash.
     """
     members = ", ".join(f"`{field}`: variant" for field in (*fields, _END))
-    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    parsed = F.from_json(listed, f"items array<struct<{members}>>, broken string", _STANDARD_JSON)
 
-    def only_item(result: Column) -> Column:
+    def parse(sealed: Column) -> Column:
+        marker = F.concat(F.lit(f',{{"{_END}":"'), sealed["digest"], F.lit('"}]}'))
+        listed = F.concat(F.lit('{"items":['), sealed["text"], marker)
+        parsed = F.from_json(listed, f"items array<struct<{members}>>, broken string", _STANDARD_JSON)
+        return once(parsed, lambda result: only_item(result, sealed["digest"]))
+
+    def only_item(result: Column, digest: Column) -> Column:
         items = result["items"]
-        intact = result["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        intact = result["broken"].isNull() & (F.size(items) == 2) & (F.get(items, 1)[_END].try_cast("string") == digest)
         return F.when(intact, F.get(items, 0))
 
-    # Passing the result through a lambda parses once, however often it is inspected.
-    return F.transform(F.array(parsed), only_item)[0]
+    return once(text, lambda whole: once(F.struct(whole.alias("text"), F.sha2(whole, 256).alias("digest")), parse))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass a costly value through a lambda, so that it is computed once however often it is inspected."""
+    return F.transform(F.array(value), use)[0]
 
 
 def is_missing(value: Column) -> Column:
@@ -61,6 +69,16 @@ def typed(value: Column, sql_type: str) -> Column:
     return F.when(right_kind, F.try_variant_get(value, "$", sql_type))
 
 
+def was_rounded(value: Column) -> Column:
+    """Whether a number of everyday size is held as a double, as a variant holds any that has an exponent."""
+    return (F.schema_of_variant(value) == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-30, 1e30)
+
+
+def decimal(value: Column, sql_type: str, reread: Column) -> Column:
+    """Like `typed`, but exact in every notation. `reread` parses the number as a decimal, and runs only if need be."""
+    return F.coalesce(F.when(was_rounded(value), reread), typed(value, sql_type))
+
+
 def strings(value: Column) -> Column:
     """A JSON array as strings, with null for items of another kind; null if it is no array."""
     return F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda item: typed(item, "string"))

@@ -7,7 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.strict_json import is_missing, objects, parse_object, strings, typed
+from ledgerloom.functions.strict_json import (
+    decimal,
+    is_missing,
+    objects,
+    once,
+    parse_object,
+    strings,
+    typed,
+    was_rounded,
+)
 from ledgerloom.schemas import AMOUNT, RAW_BLOCKS, RAW_TRANSACTIONS, TableSpec, json_name
 
 
@@ -36,22 +45,26 @@ def decode_blocks(rows: DataFrame, text: Column) -> DataFrame:
 def decode_transactions(rows: DataFrame, text: Column) -> DataFrame:
     """Add the columns of raw_transactions and `readable`, in the same way as `decode_blocks`."""
     vin = F.transform(objects(F.col("json.vin"), ["coinbase", "txid", "vout"]), _input)
-    vout = F.transform(objects(F.col("json.vout"), ["value", "n", json_name("scriptpubkey")]), _output)
+    items = objects(F.col("json.vout"), ["value", "n", json_name("scriptpubkey")])
+    vout = once(items, lambda parsed: _outputs(parsed, text))
     return _decode(rows, text, RAW_TRANSACTIONS, vin=vin, vout=vout)
 
 
 def exported_blocks(lines: DataFrame) -> DataFrame:
-    """The block documents among lines of text. The ingest holds back a height whose line is unreadable."""
-    return _having(decode_blocks(lines, F.col("value")), RAW_BLOCKS, ["hash", "height", "time"])
+    """Each line of text as a block document or else, with a `reason`, as the `record` that it is."""
+    return _checked(decode_blocks(lines, F.col("value")), RAW_BLOCKS, ["hash", "height", "time"])
 
 
 def exported_transactions(lines: DataFrame) -> DataFrame:
-    """The transaction documents among lines of text. The ingest holds back a block that lacks one."""
-    return _having(decode_transactions(lines, F.col("value")), RAW_TRANSACTIONS, ["txid", "vin", "vout"])
+    """Each line of text as a transaction document or else, with a `reason`, as the `record` that it is."""
+    return _checked(decode_transactions(lines, F.col("value")), RAW_TRANSACTIONS, ["txid", "vin", "vout"])
 
 
-def _having(decoded: DataFrame, spec: TableSpec, required: list[str]) -> DataFrame:
-    return with_fixed(decoded, "document", F.struct(*spec.columns)).select("document.*").dropna(subset=required)
+def _checked(decoded: DataFrame, spec: TableSpec, required: list[str]) -> DataFrame:
+    documents = with_fixed(decoded, "document", F.struct(*spec.columns)).select("document.*", "readable", "value")
+    is_incomplete = F.expr(" or ".join(f"{column} is null" for column in required))
+    reason = F.when(~F.col("readable"), "unreadable").when(is_incomplete, "missing_field")
+    return documents.select(*spec.columns, F.when(reason.isNotNull(), F.col("value")).alias("record"), reason.alias("reason"))
 
 
 def _decode(rows: DataFrame, text: Column, spec: TableSpec, **lists: Column) -> DataFrame:
@@ -74,11 +87,19 @@ def _input(item: Column) -> Column:
     return F.when(item.isNotNull(), fields)
 
 
-def _output(item: Column) -> Column:
+def _outputs(items: Column, text: Column) -> Column:
+    values = items["value"]
+    # Reading an absurd exponent as a decimal would take minutes, so every value must be a plain or a rounded number.
+    is_safe = F.forall(values, lambda v: v.isNull() | was_rounded(v) | ~F.schema_of_variant(v).isin("DOUBLE", "STRING"))
+    exact = F.when(F.exists(values, was_rounded) & is_safe, F.from_json(text, f"vout array<struct<value: {AMOUNT}>>"))
+    return once(exact["vout"]["value"], lambda reread: F.transform(items, lambda item, n: _output(item, F.get(reread, n))))
+
+
+def _output(item: Column, reread: Column) -> Column:
     script = item[json_name("scriptpubkey")]
     addresses = strings(F.try_variant_get(script, "$.addresses", "variant"))
     fields = F.struct(
-        typed(item["value"], AMOUNT).alias("value"),
+        decimal(item["value"], AMOUNT, reread).alias("value"),
         typed(item["n"], "int").alias("n"),
         F.when(~is_missing(script), F.struct(addresses.alias("addresses"))).alias("scriptpubkey"),
     )

@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.strict_json import is_missing, typed, utf8_text
+from ledgerloom.functions.strict_json import decimal, is_missing, typed, utf8_text
 from ledgerloom.operators.documents import with_fixed, with_json
-from ledgerloom.schemas import LEDGER_TABLES, TableSpec, json_name, ledger_table
+from ledgerloom.schemas import AMOUNT, LEDGER_TABLES, TableSpec, json_name, ledger_table
 
 
 class RecordFormat:
@@ -47,7 +47,10 @@ def decode(messages: DataFrame, formats: Sequence[RecordFormat] = LEDGER_FORMATS
 
     def value(column: str) -> Column:
         carriers = [fmt.topic for fmt in formats if column in fmt.spec.types]
-        return F.when(topic.isin(carriers), typed(fields[column], types[column]))
+        if types[column] != AMOUNT:
+            return F.when(topic.isin(carriers), typed(fields[column], types[column]))
+        reread = F.from_json(F.col("value").cast("string"), f"{column} {AMOUNT}")[column]
+        return F.when(topic.isin(carriers), decimal(fields[column], AMOUNT, reread))
 
     def by_topic(choose: Callable[[RecordFormat], Column]) -> Column:
         return F.coalesce(*[F.when(topic == fmt.topic, choose(fmt)) for fmt in formats])

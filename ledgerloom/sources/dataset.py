@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom import schemas
 from ledgerloom.files import BATCH_BYTES, Folder, literal_glob
 from ledgerloom.operators.documents import exported_blocks, exported_transactions
 from ledgerloom.schemas import TableSpec
-from ledgerloom.session import with_defaults
 from ledgerloom.sources.keyed_table import KeyedTable
 
 _JSON_DECODERS = {schemas.RAW_BLOCKS: exported_blocks, schemas.RAW_TRANSACTIONS: exported_transactions}
@@ -23,7 +24,7 @@ class Dataset:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -31,27 +32,26 @@ class Dataset:
         path = f"{self.folder}/{spec.name}"
         if self._exists(f"{path}.parquet"):
             return self.spark.read.schema(spec.ddl).parquet(f"{path}.parquet")
-        if spec in _JSON_DECODERS and self._exists(f"{path}.json"):
-            return _JSON_DECODERS[spec](self.spark.read.text(f"{path}.json"))
+        if self._is_json(spec):
+            return self._lines(spec).where("reason is null").select(*spec.columns)
         if self._exists(path):
             return KeyedTable(self.spark, self.folder, spec).read()
         raise FileNotFoundError(f"{self.folder} has no table {spec.name}")
 
-    def stream(self, spec: TableSpec, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    def stream(self, spec: TableSpec, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table's files as they appear, `batch_bytes` (but at least one file) per micro-batch."""
-        # By default Spark ignores a new file that is a week older than the newest, as a copied backfill can be.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        path = f"{self.folder}/{spec.name}"
-        # A stream takes a single file only as a glob, and the braces make one.
-        pattern = f"{literal_glob(self.folder)}/{{{spec.name}}}"
-        if self._exists(f"{path}.parquet"):
-            return reader.schema(spec.ddl).parquet(f"{pattern}.parquet")
-        if spec in _JSON_DECODERS and self._exists(f"{path}.json"):
-            return _JSON_DECODERS[spec](reader.text(f"{pattern}.json"))
+        if self._exists(f"{self.folder}/{spec.name}.parquet"):
+            return self._reader(batch_bytes).schema(spec.ddl).parquet(f"{self._pattern(spec)}.parquet")
+        if self._is_json(spec):
+            return self._lines(spec, self._reader(batch_bytes)).where("reason is null").select(*spec.columns)
         raise FileNotFoundError(f"{self.folder} has no files of {spec.name} to stream")
 
+    def bad_lines(self, streaming: bool = False) -> list[DataFrame]:
+        """For each table of JSON lines, the lines that `read` and `stream` leave out, as rejected rows."""
+        reader = self._reader(BATCH_BYTES) if streaming else None
+        tables = [self._lines(s, reader).withColumn("table_name", F.lit(s.name)) for s in _JSON_DECODERS if self._is_json(s)]
+        return [lines.where("reason is not null").select(*schemas.REJECTED_ROWS.columns) for lines in tables]
+
     @property
     def blocks(self) -> DataFrame:
         return self.read(schemas.BTC_BLOCK)
@@ -80,6 +80,10 @@ class Dataset:
     def raw_transactions(self) -> DataFrame:
         return self.read(schemas.RAW_TRANSACTIONS)
 
+    @property
+    def index_changes(self) -> DataFrame:
+        return self.read(schemas.INDEX_CHANGES)
+
     @property
     def node_replies(self) -> DataFrame:
         return self.read(schemas.NODE_REPLIES)
@@ -94,3 +98,18 @@ class Dataset:
 
     def _exists(self, path: str) -> bool:
         return Folder(self.spark, path).exists()
+
+    def _is_json(self, spec: TableSpec) -> bool:
+        path = f"{self.folder}/{spec.name}"
+        return spec in _JSON_DECODERS and not self._exists(f"{path}.parquet") and self._exists(f"{path}.json")
+
+    def _lines(self, spec: TableSpec, reader: DataStreamReader | None = None) -> DataFrame:
+        return _JSON_DECODERS[spec]((reader or self.spark.read).text(f"{self._pattern(spec)}.json"))
+
+    def _pattern(self, spec: TableSpec) -> str:
+        # A stream takes a single file only as a glob, and the braces make one.
+        return f"{literal_glob(self.folder)}/{{{spec.name}}}"
+
+    def _reader(self, batch_bytes: int) -> DataStreamReader:
+        # By default Spark ignores a new file that is a week older than the newest, as a copied backfill can be.
+        return self.spark.readStream.option("maxFileAge", "36500d").option("maxBytesPerTrigger", batch_bytes)

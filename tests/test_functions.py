@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import floor_div, magnitude_band, rounded_ratio
 from ledgerloom.functions.calendar import Windows, utc_day
+from ledgerloom.operators.documents import decode_transactions
 from ledgerloom.operators.messages import decode, encode
 from ledgerloom.schemas import BTC_VOUT
 from tests.support import assert_rows, frame, plan_of
@@ -72,6 +73,8 @@ MESSAGES = [
     (payment(val="1e-08"), None, None, "0.00000001"),
     (payment(val="99999999.99999999"), None, None, "99999999.99999999"),
     (payment(val="0.123456789"), None, None, "0.12345679"),
+    (payment(val="9.007199254740993e7"), None, None, "90071992.54740993"),
+    (payment(val="1e-99999999"), None, None, "0"),
     (payment(val="7"), None, None, "7"),
     (payment(note=json.dumps("x" * 21_000_000), nested='{"val": "no"}'), None, None, "1.5"),
     (payment(val="100000000"), "wrong_type", "val", None),
@@ -95,6 +98,7 @@ MESSAGES = [
             payment()[:-1],
             payment() + b"x",
             payment() + b"]}",
+            payment() + b',{"__end_of_text":1}]} garbage',
             payment() + b"," + payment(),
             payment()[:-1] + b",}",
             payment(val="NaN"),
@@ -116,7 +120,13 @@ def test_messages_are_decoded_strictly(spark):
 
 def test_a_filter_on_decoded_fields_does_not_parse_again(spark):
     messages = spark.range(1).selectExpr("string(id) as topic", "binary(string(id)) as value")
-    assert plan_of(decode(messages).where("reason is null and val > 1")).count("from_json(") == 1
+    assert plan_of(decode(messages).where("reason is null and val > 1")).count("from_json(StructField(items") == 1
+
+
+def test_amounts_in_documents_are_exact_in_any_notation(spark):
+    text = '{"vout": [{"value": 9.007199254740993e7}, null, {"value": 2}, {"value": true}, {"value": 1e9}]}'
+    decoded = decode_transactions(frame(spark, "text string", [(text,)]), F.col("text"))
+    assert decoded.select("vout.value").first()[0] == [Decimal("90071992.54740993"), None, 2, None, None]
 
 
 def test_only_ledger_tables_are_encoded(spark):
