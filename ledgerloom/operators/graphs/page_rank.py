@@ -1,32 +1,28 @@
 """PageRank on a graph given as groups, in which every sender points to every other receiver.
 
-Nodes are non-negative integers, and a pair that several groups share is still one edge.
+Nodes are non-negative integers, and a pair that several groups share is still one edge. Listing the
+pairs would be quadratic in a group's width. Instead each sender reaches the receivers of its widest group
+through that group's hub, a node with a negative number, and only its other receivers by edges of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import attach, stack, with_group_totals
+from ledgerloom.operators.graphs.numbering import number_nodes
+from ledgerloom.operators.keyed import attach, present_in, stack
 from ledgerloom.scratch import stage
 
-# Joins of a walk that run as one Spark job and share one shuffle of the edges.
-_JOINS_PER_JOB = 5
+# Steps of a walk that run as one Spark job and share one shuffle of the edges.
+_STEPS_PER_JOB = 5
 
-# A node in more wide groups than this forms a class of its own, so that no long list is collected.
-_SIGNATURE_GROUPS = 256
+# Where both sides of a join can repeat a key, a task pairs about this many left rows with the key's right ones.
+_ROWS_PER_SALT = 64
 
 
 def page_rank(
-    nodes: DataFrame,
-    senders: DataFrame,
-    receivers: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    narrow: int = 32,
+    nodes: DataFrame, senders: DataFrame, receivers: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Add `score`, `incoming` and `outgoing` to each `node`, given distinct (group, node) senders and receivers.
 
@@ -35,88 +31,79 @@ def page_rank(
     w1 = spread(w0), w2 = spread(w1) and so on, with weights that follow from the walks' totals.
     The walks need no global figure in between, so several run in one job.
     """
-    layers = _edge_layers(nodes, senders, receivers, narrow)
-    ones = nodes.selectExpr("node", "bigint(1) as value")
-    backwards = [layer.selectExpr("dst as src", "src as dst", "weight") for layer in reversed(layers)]
-    outgoing = stage(_spread(ones, backwards).where("value > 0").toDF("node", "outgoing"))
-    parts = layers[0].join(outgoing.withColumnRenamed("node", "src"), "src")
-    parts = stage(parts.select("src", "dst", (F.col("weight") * damping / F.col("outgoing")).alias("weight")))
-
-    walks = [nodes.selectExpr("node", "double(1) as value", "0 as steps")]
-    steps_per_job = max(_JOINS_PER_JOB // len(layers), 1)
-    for done in range(0, iterations, steps_per_job):
-        walk, longer = walks[-1].where(F.col("steps") == done), []
-        for steps in range(done + 1, min(done + steps_per_job, iterations) + 1):
-            walk = _spread(walk, [parts, *layers[1:]])
+    hubs, edges = route_through_hubs(senders, receivers)
+    fan_out = edges.groupBy("src").agg(F.sum("weight").alias("reach"))
+    channels = hubs.selectExpr("node", "explode(array(node, hub)) as src")
+    outgoing = attach(channels, fan_out, ["src"]).groupBy("node").agg(F.sum("reach").alias("outgoing"))
+    outgoing = stage(outgoing.where("outgoing > 0").join(hubs, "node").withColumn("share", damping / F.col("outgoing")))
+    transitions = stage(_transitions(edges, outgoing))
+
+    gathered = outgoing.groupBy(F.col("hub").alias("node")).agg(F.sum("share").alias("value"))
+    stretches = [stage(stack([nodes.selectExpr("node", "1D as value"), gathered]).withColumn("steps", F.lit(0)))]
+    for done in range(0, iterations, _STEPS_PER_JOB):
+        walk, longer = stretches[-1].where(F.col("steps") == done), []
+        for steps in range(done + 1, min(done + _STEPS_PER_JOB, iterations) + 1):
+            walk = _spread(walk, transitions)
             longer.append(walk.withColumn("steps", F.lit(steps)))
-        walks.append(stage(stack(longer)))
+        stretches.append(stage(stack(longer)))
+    walks = stack(stretches).where("node >= 0")
 
-    totals = dict(stack(walks).groupBy("steps").sum("value").collect())
+    totals = dict(walks.groupBy("steps").sum("value").collect())
     weights: list[float] = []
     for _ in range(iterations + 1):
         handed_on = sum(weight * totals.get(steps, 0) for steps, weight in enumerate(weights, start=1))
         weights.insert(0, (1 - handed_on) / totals.get(0, 1))
 
-    scores = stack(walks).groupBy("node").agg(F.sum(F.col("value") * F.get(F.lit(weights), "steps")).alias("score"))
-    incoming = _spread(ones, layers).toDF("node", "incoming")
+    scores = walks.groupBy("node").agg(F.sum(F.col("value") * F.get(F.lit(weights), "steps")).alias("score"))
+    incoming = _spread(channels.groupBy("src").count().toDF("node", "value"), edges).toDF("node", "incoming")
     ranked = nodes.join(scores, "node").join(incoming, "node", "left").join(outgoing, "node", "left")
-    return ranked.fillna(0, ["incoming", "outgoing"])
+    return ranked.drop("hub", "share").fillna(0, ["incoming", "outgoing"])
+
+
+def route_through_hubs(senders: DataFrame, receivers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each sending `node` with its `hub`, and edges from both whose `weight` adds up to 1 for just the linked pairs."""
+    groups = number_nodes(receivers, "group").selectExpr("group", "~node as hub")
+    members = stage(receivers.join(groups, "group").selectExpr("hub", "node as dst"))
+    widths = members.groupBy("hub").agg(F.count("*").alias("width"))
+    sending = stage(attach(senders.join(groups, "group"), widths, ["hub"]).select("node", "hub", "width"))
+    hubs = stage(sending.groupBy("node").agg(F.max(F.struct("width", "hub"))["hub"].alias("hub")))
+
+    # Whom another group adds to a hub's receivers is worked out once, for all senders that have both.
+    others = stage(sending.selectExpr("node", "hub as other").join(hubs, "node").where("other != hub"))
+    offered = _salted_join(others.select("hub", "other").distinct(), members.toDF("other", "dst"), ["other"])
+    added = stage(offered.join(members, ["hub", "dst"], "left_anti"))
+    direct = _salted_join(others, added, ["hub", "other"]).where("node != dst").select("node", "dst").distinct()
+    # A hub also leads back to a sender that is among its receivers, which an edge of weight -1 cancels.
+    returning = hubs.join(members.withColumnRenamed("dst", "node"), ["hub", "node"], "left_semi")
+    edges = [
+        present_in(members, hubs, ["hub"]).selectExpr("hub as src", "dst", "1 as weight"),
+        direct.selectExpr("node as src", "dst", "1 as weight"),
+        returning.selectExpr("node as src", "node as dst", "-1 as weight"),
+    ]
+    return hubs, stage(stack(edges))
+
 
+def _transitions(edges: DataFrame, outgoing: DataFrame) -> DataFrame:
+    """What one step moves. A node's hub gets its `share` along with the node, so that a step is a single join."""
+    leaving = edges.join(outgoing.selectExpr("node as src", "share"), "src", "left").where("src < 0 or share > 0")
+    leaving = leaving.selectExpr("src", "dst", "weight * nvl(share, 1) as weight")
+    arriving = leaving.join(outgoing.selectExpr("node as dst", "hub", "share"), "dst", "left")
+    both = arriving.selectExpr("src", "stack(2, dst, weight, hub, weight * share) as (dst, weight)")
+    return both.where("dst is not null").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
-def _spread(values: DataFrame, layers: Sequence[DataFrame]) -> DataFrame:
-    """Send each node's value along its weighted edges, layer after layer, and add up what arrives."""
+
+def _spread(values: DataFrame, edges: DataFrame) -> DataFrame:
+    """Send each node's value along its weighted edges, and add up what arrives."""
     # `dst` is never null. Unless Spark knows, the next step pushes a null check into this one, which
     # then differs from the copy that is written out and runs twice.
     node = F.coalesce("dst", F.lit(0)).alias("node")
-    for layer in layers:
-        sent = attach(layer, values.withColumnRenamed("node", "src"), ["src"])
-        values = sent.groupBy(node).agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
-    return values
-
-
-def _edge_layers(nodes: DataFrame, senders: DataFrame, receivers: DataFrame, narrow: int) -> list[DataFrame]:
-    """Weighted edge tables whose product is the graph's adjacency matrix.
-
-    A group with at most `narrow` nodes on one side has no more than that many edges per member,
-    and they are listed. The pairs of a wider group never are. Nodes in the same wide groups form a
-    class, and values pass from sender to class to class to receiver.
-    """
-
-    def crowded(members: DataFrame) -> DataFrame:
-        return members.groupBy("group").count().where(F.col("count") > narrow).select("group")
-
-    def pairs(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
-        joined = left.withColumnRenamed(column, "src").join(right.withColumnRenamed(column, "dst"), "group")
-        return joined.select("src", "dst").distinct().withColumn("weight", F.lit(1))
-
-    wide = stage(crowded(senders).join(crowded(receivers), "group"))
-    direct = pairs(senders.join(wide, "group", "left_anti"), receivers, "node").where("src != dst")
-    if wide.isEmpty():
-        return [stage(direct)]
-
-    sending, receiving = (_with_class(side.join(wide, "group", "left_semi")) for side in (senders, receivers))
-    # A class is named after its least member, whose rows stand for all of it.
-    links = stage(pairs(sending.where("class = ~node"), receiving.where("class = ~node"), "class"))
-    entries = stage(sending.selectExpr("node as src", "class as src_class").distinct())
-    exits = stage(receiving.selectExpr("node as dst", "class as dst_class").distinct())
-
-    stay = nodes.selectExpr("node as src", "node as dst", "1 as weight")
-    linked = links.selectExpr("src as src_class", "dst as dst_class")
-    # Classes also link a node to itself and repeat listed edges. An edge of weight -1 cancels each of those.
-    surplus = stack([direct, stay]).join(entries, "src").join(exits, "dst").join(linked, linked.columns, "left_semi")
-    first = [
-        direct,
-        surplus.selectExpr("src", "dst", "-1 as weight"),
-        entries.selectExpr("src", "src_class as dst", "1 as weight"),
-    ]
-    last = exits.selectExpr("dst_class as src", "dst", "1 as weight")
-    return [stage(stack(first)), stack([stay, links]), stack([stay, last])]
+    sent = attach(edges, values.withColumnRenamed("node", "src"), ["src"])
+    return sent.groupBy(node).agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
 
 
-def _with_class(members: DataFrame) -> DataFrame:
-    """Add `class`, a negative number shared by the nodes that belong to exactly the same groups."""
-    counted = stage(with_group_totals(members, ["node"], groups=F.count("*")))
-    few = counted.where(F.col("groups") <= _SIGNATURE_GROUPS).groupBy("node")
-    signatures = stage(few.agg(F.sort_array(F.collect_list("group")).alias("signature")))
-    classes = with_group_totals(signatures, ["signature"], least=F.min("node")).select("node", "least")
-    return stage(counted.join(classes, "node", "left").selectExpr("group", "node", "~coalesce(least, node) as class"))
+def _salted_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Join two sides that both repeat keys. Adaptive execution can't split that, as it sees only the small inputs."""
+    salts = stage(left.groupBy(*on).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts")))
+    dealt = left.join(salts, on).withColumn("salt", F.pmod(F.xxhash64(*left.columns), F.col("salts")))
+    copied = right.join(salts, on).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return dealt.drop("salts").join(copied.drop("salts").hint("merge"), [*on, "salt"]).drop("salt")

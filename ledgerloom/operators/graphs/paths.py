@@ -1,21 +1,19 @@
 """Shortest and longest paths of any length.
 
-Spend graphs are full of long chains, as each payment's change funds the next. These are jumped
-over by pointer doubling, so only the junctions between them cost an iteration each.
+Spend graphs are full of long chains, as each payment's change funds the next. Nothing here walks along
+one: chains are jumped over by pointer doubling, or shrink as their nodes are bypassed.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import attach, least_per_key
-from ledgerloom.scratch import stage
+from ledgerloom.operators.keyed import attach, least_per_key, stack
+from ledgerloom.scratch import Pile, stage
 
-# Steps of a search that run as one Spark job and share one shuffle of the edges.
-_STEPS_PER_JOB = 6
+# A search stores its rows sorted into this many buckets of nodes, and reads those that its frontier is in.
+_BUCKETS = 4096
 
 
 def climb(links: DataFrame) -> DataFrame:
@@ -43,43 +41,60 @@ def climb(links: DataFrame) -> DataFrame:
 def fewest_hops(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every `node` that the seeds reach, with the least number of `hops` and the least `origin` at that distance.
 
-    `seeds` has distinct nodes, each with its origin; they are 0 hops away.
+    `seeds` has distinct nodes, each with its origin; they are 0 hops away. The edges are laid out once.
+    A step joins just the frontier to them, and appends the rows that are better than any known.
     """
     seeds = stage(seeds)
     chains, jumps = _skip_chains(edges.join(seeds.selectExpr("node as dst"), "dst", "left_anti"))
-    # An edge of length 0 from each node to itself carries its row through a step's inner join.
-    nodes = jumps.select("dst").union(seeds.select("node")).selectExpr("dst as src", "dst", "0 as length")
-    jumps = stage(jumps.unionByName(nodes).groupBy("src", "dst").agg(F.min("length").alias("length")))
-
-    def best(found: DataFrame) -> DataFrame:
-        # Of two equal rows the one already passed on (fresh = false) is the lesser, and wins.
-        return least_per_key(found, ["node"], ["hops", "origin", "fresh"])
-
-    def step(found: DataFrame) -> DataFrame:
-        moves = attach(jumps, found.withColumnRenamed("node", "src"), ["src"]).where("fresh or length = 0")
-        return best(moves.selectExpr("dst as node", "hops + length as hops", "origin", "length > 0 as fresh"))
-
-    reached = seeds.selectExpr("node", "bigint(0) as hops", "origin", "true as fresh")
-    while not (frontier := reached.where("fresh")).isEmpty():
-        for _ in range(_STEPS_PER_JOB):
-            frontier = step(frontier)
-        reached = stage(best(frontier.unionByName(reached.where("not fresh"))), replacing=reached)
-
+    jumps = stage(jumps).withColumn("bucket", _bucket("src"))
+    jumps = stage(jumps.repartitionByRange("bucket", "dst").sortWithinPartitions("bucket"))
+
+    found = Pile(edges.sparkSession)
+    offers = seeds.select("node", F.lit(0).cast("bigint").alias("hops"), "origin", _bucket("node"))
+    while buckets := offers.agg(F.collect_set("bucket")).first()[0]:
+        is_near = f"bucket in ({', '.join(map(str, buckets))})"
+        known = found.read(offers.schema).where(is_near).join(offers.select("node"), "node", "left_semi")
+        known = known.selectExpr("node as known_node", "struct(hops, origin) as known")
+        better = offers.join(known, F.expr("node = known_node and known <= struct(hops, origin)"), "left_anti")
+        frontier = found.add(better.sortWithinPartitions("bucket")).selectExpr("node as src", "hops", "origin")
+        moves = jumps.where(is_near).join(frontier, "src").selectExpr("dst as node", "hops + length as hops", "origin")
+        offers = stage(least_per_key(moves, ["node"]).select("*", _bucket("node")), replacing=offers)
+
+    reached = stage(least_per_key(found.read(offers.schema).drop("bucket"), ["node"]))
     along_chains = chains.join(reached.withColumnRenamed("node", "root"), "root")
-    return reached.drop("fresh").unionByName(along_chains.selectExpr("node", "hops + distance as hops", "origin"))
+    return reached.unionByName(along_chains.selectExpr("node", "hops + distance as hops", "origin"))
 
 
-def longest_paths(edges: DataFrame, task_edges: int = 2_000_000) -> DataFrame:
+def longest_paths(edges: DataFrame) -> DataFrame:
     """The `depth`, or longest path from a source, of each `node` with an incoming edge; null on or below a cycle.
 
-    The edges are distinct, and no path leaves an edge's `group`. A group of at most `task_edges`
-    edges is sorted topologically inside one task, and larger ones by joins across the cluster.
+    Each round bypasses nodes that aren't neighbours, linking their parents straight to their children.
+    Chains, ladders and other narrow stretches lose a fixed share of their nodes in every round, however
+    deep they are. The depths are then filled in from the last round back to the first.
     """
-    large = stage(edges.groupBy("group").count().where(F.col("count") > task_edges))
-    depths = _depths_within_tasks(edges.join(large, "group", "left_anti"))
-    if large.isEmpty():
-        return depths
-    return depths.unionByName(_depths_by_joins(edges.join(large, "group", "left_semi")))
+    # An arc without a `src` offers its length as a depth. An infinite one marks a cycle.
+    sources = edges.selectExpr("src as dst").distinct().join(edges.select("dst").distinct(), "dst", "left_anti")
+    arcs = stage(stack([edges.selectExpr("src", "dst", "1D as length"), sources.selectExpr("dst", "0D as length")]))
+    rounds: list[DataFrame] = []
+    while not (into := stage(attach(arcs, _bypassable(arcs, len(rounds)), ["dst"], "left_semi"))).isEmpty():
+        rounds.append(into)
+        others = attach(arcs, into.select("dst").distinct(), ["dst"], "left_anti")
+        through = others.join(into.selectExpr("dst as src", "src as parent", "length as before"), "src", "left")
+        joined = through.selectExpr("nvl2(before, parent, src) as src", "dst", "length + nvl(before, 0) as length")
+        joined = joined.selectExpr("nullif(src, dst) as src", "dst", "if(src = dst, double('inf'), length) as length")
+        arcs = stage(joined.groupBy("src", "dst").agg(F.max("length").alias("length")), replacing=arcs)
+
+    # A source can always be bypassed, so whatever is left has a cycle above it.
+    depths = Pile(edges.sparkSession)
+    schema = depths.add(arcs.selectExpr("dst as src", "double('inf') as depth").distinct()).schema
+    for into in reversed(rounds):
+        offered = into.join(depths.read(schema), "src", "left").groupBy(F.col("dst").alias("src"))
+        depths.add(offered.agg(F.expr("max(length + nvl(depth, 0)) as depth")))
+    return depths.read(schema).where("depth > 0").selectExpr("src as node", "try_cast(depth as bigint) as depth")
+
+
+def _bucket(node: str) -> Column:
+    return F.pmod(F.hash(node), F.lit(_BUCKETS)).alias("bucket")
 
 
 def _skip_chains(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,51 +107,12 @@ def _skip_chains(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return chains, jumps.selectExpr("coalesce(root, src) as src", "dst", "coalesce(distance, 0) + 1 as length")
 
 
-def _depths_by_joins(edges: DataFrame) -> DataFrame:
-    """An edge is settled, and loses its `src`, once all edges into that are. What never settles is behind a cycle."""
-    chains, jumps = _skip_chains(edges)
-
-    def depths(rows: DataFrame, name: str) -> DataFrame:
-        depth = F.when(F.count("src") == 0, F.max("length"))
-        return rows.groupBy(F.col("dst").alias(name)).agg(depth.alias("depth"), F.count("*").alias("incoming"))
-
-    known_depth = F.expr("if(incoming is null, 0, depth)")
-    unsettled = None
-    while True:
-        waiting = attach(jumps.where("src is not null"), depths(jumps, "src"), ["src"], "left")
-        advanced = waiting.withColumn("depth", known_depth).selectExpr(
-            "if(depth is null, src, null) as src", "dst", "length + coalesce(depth, 0) as length"
-        )
-        merged = advanced.unionByName(jumps.where("src is null")).groupBy("src", "dst")
-        jumps = stage(merged.agg(F.max("length").alias("length")), replacing=jumps)
-        unsettled_before, unsettled = unsettled, jumps.where("src is not null").count()
-        if unsettled in (0, unsettled_before):
-            break
-
-    along_chains = attach(chains, depths(jumps, "root"), ["root"], "left")
-    along_chains = along_chains.select("node", (known_depth + F.col("distance")).alias("depth"))
-    return depths(jumps, "node").drop("incoming").unionByName(along_chains)
-
-
-def _depths_within_tasks(edges: DataFrame) -> DataFrame:
-    def topological_depths(group: pa.Table) -> pa.Table:
-        ends = pa.chunked_array(group["src"].chunks + group["dst"].chunks).combine_chunks().dictionary_encode()
-        src, dst = np.split(ends.indices.to_numpy(), 2)
-        parents = np.bincount(dst, minlength=len(ends.dictionary))
-        # A node's children are children[starts[node]:starts[node + 1]].
-        children = dst[np.argsort(src)].tolist()
-        starts = [0, *np.bincount(src, minlength=len(parents)).cumsum().tolist()]
-
-        waiting_for, depth, ready = parents.tolist(), [0] * len(parents), np.flatnonzero(parents == 0).tolist()
-        while ready:
-            parent = ready.pop()
-            for child in children[starts[parent] : starts[parent + 1]]:
-                depth[child] = max(depth[child], depth[parent] + 1)
-                waiting_for[child] -= 1
-                if not waiting_for[child]:
-                    ready.append(child)
-        found = pa.array(np.array(depth, np.int64), mask=np.array(waiting_for) > 0)
-        return pa.table({"node": ends.dictionary, "depth": found}).filter(parents > 0)
-
-    node_type = edges.schema["dst"].dataType.simpleString()
-    return edges.groupBy("group").applyInArrow(topological_depths, f"node {node_type}, depth bigint")
+def _bypassable(arcs: DataFrame, seed: int) -> DataFrame:
+    """The nodes, as `dst`, whose bypass at most doubles their arcs and takes fewer than that of any neighbour."""
+    ends = arcs.selectExpr("stack(2, src, 0, 1, dst, int(src is not null), 0) as (node, parents, children)")
+    degrees = ends.where("node is not null").groupBy("node").sum("parents", "children").toDF("node", "up", "down")
+    cheap = degrees.where("double(up) * down <= 2 * (up + down)")
+    cheap = cheap.selectExpr("node", f"struct(up * down as arcs, xxhash64(node, {seed}) as draw) as cost")
+    rivals = attach(attach(arcs, cheap.toDF("src", "src_cost"), ["src"]), cheap.toDF("dst", "dst_cost"), ["dst"])
+    beaten = rivals.selectExpr("if(src_cost > dst_cost, src, dst) as node").distinct()
+    return cheap.join(beaten, "node", "left_anti").selectExpr("node as dst")

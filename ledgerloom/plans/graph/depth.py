@@ -30,7 +30,7 @@ def spend_depths(transactions: DataFrame, inputs: DataFrame) -> DataFrame:
     """Every transaction's number of `parents` in its own block, and its `depth` below them; null behind a cycle."""
     homes = transactions.select("txid", "blockhash")
     spends = inputs.join(homes, "txid").join(homes.withColumnRenamed("txid", "vin_txid"), ["vin_txid", "blockhash"])
-    edges = stage(spends.selectExpr("blockhash as group", "vin_txid as src", "txid as dst").distinct())
+    edges = stage(spends.selectExpr("vin_txid as src", "txid as dst").distinct())
     parents = edges.groupBy(F.col("dst").alias("txid")).agg(F.count("*").alias("parents"))
     dependent = parents.join(longest_paths(edges).withColumnRenamed("node", "txid"), "txid")
     return homes.join(dependent, "txid", "left").selectExpr(

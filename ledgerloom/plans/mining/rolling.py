@@ -7,39 +7,23 @@ stretches whose windows reach it.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.arithmetic import coins, floor_to, rounded_ratio, units
-from ledgerloom.operators.concentration import concentration, rounded_gini
-from ledgerloom.schemas import WHOLE
-from ledgerloom.scratch import stage
+from ledgerloom.functions.arithmetic import floor_to
+from ledgerloom.operators.concentration import concentration
 
 BLOCKS_PER_DAY = 144
 
 
-def concentration_by_height(blocks: DataFrame, length: int = BLOCKS_PER_DAY, task_blocks: int = 5_000) -> DataFrame:
+def concentration_by_height(blocks: DataFrame, length: int = BLOCKS_PER_DAY) -> DataFrame:
     """The monitor's ratios at every stored height, over the last `length` heights.
 
-    An ordinary stretch is scored within one task, in 64-bit integers. One with more than
-    `task_blocks` rival blocks, or with rewards too large for that, is spread over the cluster.
+    The shuffle is by stretch and miner, so a height with very many rival blocks is spread over the cluster.
     """
     height = F.col("height")
     reached = F.array_distinct(F.array(floor_to(height, length), floor_to(height + (length - 1), length)))
     placed = blocks.select(F.explode(reached).alias("stretch"), "height", "miner", "rewards")
-
-    could_overflow = units(F.sum(F.abs("rewards"))) * F.count("*") >= 2**62
-    sizes = placed.groupBy("stretch").agg(((F.count("*") > task_blocks) | could_overflow).alias("oversized"))
-    oversized = stage(sizes.where("oversized"))
-    if oversized.isEmpty():
-        return _score_within_tasks(placed, length)
-    ordinary = _score_within_tasks(placed.join(oversized, "stretch", "left_anti"), length)
-    return ordinary.unionByName(_score_by_shuffles(placed.join(oversized, "stretch", "left_semi"), length))
-
-
-def _score_by_shuffles(placed: DataFrame, length: int) -> DataFrame:
     held = placed.groupBy("stretch", "height", "miner")
     held = held.agg(F.sum("rewards").alias("rewards"), F.count("*").alias("blocks"))
     # The rows multiply after this shuffle, so its partitions must not be merged for being small.
@@ -53,45 +37,3 @@ def _score_by_shuffles(placed: DataFrame, length: int) -> DataFrame:
     scores = concentration(totals, ["last_height"], "rewards", {"blocks": F.sum, "height": F.max})
     stored_heights = scores.where("height = last_height")
     return stored_heights.selectExpr("height", "blocks", "holders as miners", "gini_index", "max_hash_rate")
-
-
-def _score_within_tasks(placed: DataFrame, length: int) -> DataFrame:
-    def window_figures(stretch: pa.Table) -> pa.Table:
-        # Row 0 is the height before the stretch's first window, so a window is the difference of two running sums.
-        base = stretch["stretch"][0].as_py() - length
-        rows = stretch["height"].to_numpy() - base
-        miners = stretch["miner"].combine_chunks().dictionary_encode().indices.to_numpy()
-        ends = np.unique(rows[rows >= length])
-
-        def per_window_and_miner(values: np.ndarray | int) -> np.ndarray:
-            running = np.zeros((2 * length, miners.max() + 1), np.int64)
-            np.add.at(running, (rows, miners), values)
-            running = running.cumsum(axis=0)
-            return running[ends] - running[ends - length]
-
-        blocks, totals = per_window_and_miner(1), per_window_and_miner(stretch["units"].to_numpy())
-        active = np.count_nonzero(blocks, axis=1)
-        ascending = np.sort(np.where(blocks > 0, totals, np.iinfo(np.int64).max), axis=1)
-        ranks = np.arange(1, ascending.shape[1] + 1)
-        ascending[ranks > active[:, None]] = 0
-        return pa.table(
-            {
-                "height": ends + base,
-                "blocks": blocks.sum(axis=1),
-                "miners": active,
-                "held": totals.sum(axis=1),
-                "largest": ascending[np.arange(len(ends)), active - 1],
-                "ranked": ascending @ (2 * ranks - 1),
-            }
-        )
-
-    schema = "height bigint, blocks bigint, miners bigint, held bigint, largest bigint, ranked bigint"
-    whole_units = placed.select("stretch", "height", "miner", units("rewards").cast("bigint").alias("units"))
-    figures = whole_units.groupBy("stretch").applyInArrow(window_figures, schema)
-    return figures.select(
-        "height",
-        "blocks",
-        "miners",
-        rounded_gini(F.col("ranked"), F.col("miners"), coins("held")).alias("gini_index"),
-        rounded_ratio(F.col("largest").cast(WHOLE), F.col("held").cast(WHOLE)).alias("max_hash_rate"),
-    )

@@ -74,18 +74,19 @@ def test_ranks_stay_exact_for_a_group_of_many_holders(spark):
     assert concentration(rows, ["name"], "x").first().ranked == ranked
 
 
-@pytest.mark.parametrize("task_blocks", [0, 25, 1000])
-def test_rolling_windows_agree_within_tasks_and_across_them(spark, task_blocks):
-    rng = random.Random(task_blocks)
+@pytest.mark.parametrize("rivals", [0, 6000])
+def test_rolling_windows_equal_brute_force_also_with_a_hot_height(spark, rivals):
+    rng = random.Random(rivals)
     heights = [*range(-5, 40), 7, 7, 7, 90]
     mined = [(rng.choice(heights), rng.choice("ABCDEa"), rng.choice([0, 5, 5, 9, -2])) for _ in range(90)]
+    mined += [(20, f"rival{rng.randrange(300)}", rng.randrange(99_999_999)) for _ in range(rivals)]
     blocks = frame(spark, "height bigint, miner string, rewards decimal(16,8)", mined)
     expected = []
     for end in {height for height, _, _ in mined}:
         window = [(miner, paid) for height, miner, paid in mined if end - 6 < height <= end]
         totals = [sum(paid for miner, paid in window if miner == name) for name in dict(window)]
         expected.append((end, len(window), len(totals), *ratios(totals)))
-    assert_rows(concentration_by_height(blocks, length=6, task_blocks=task_blocks), expected)
+    assert_rows(concentration_by_height(blocks, length=6), expected)
 
 
 def test_idle_miners_count_as_zero(spark):

@@ -58,10 +58,10 @@ def test_fewest_hops_equal_a_breadth_first_search(spark):
     assert_rows(found, reached)
 
 
-@pytest.mark.parametrize("task_edges", [0, 1_000_000])
-def test_longest_paths_agree_within_tasks_and_across_them(spark, task_edges):
+def test_longest_paths_equal_a_topological_sort(spark):
     acyclic = {(100 + min(edge), 100 + max(edge)) for edge in random_edges(2, 30, 50) if edge[0] != edge[1]}
     groups = [random_edges(3, 60, 70) | {(5, 5)}, acyclic, {*pairwise(range(1000, 1100)), (1000, 1099)}]
+    groups.append({(a, b) for a in range(2000, 2007) for b in range(2000, 2009) if a != b} | {(1050, 2000)})
     parents = defaultdict(set)
     for src, dst in set().union(*groups):
         parents[dst].add(src)
@@ -69,20 +69,17 @@ def test_longest_paths_agree_within_tasks_and_across_them(spark, task_edges):
     while ready := [node for node in parents if node not in depth and parents[node] <= depth.keys()]:
         depth |= {node: 1 + max(depth[parent] for parent in parents[node]) for node in ready}
 
-    grouped = [(number, *edge) for number, group in enumerate(groups) for edge in group]
-    edges = frame(spark, "group int, src int, dst int", grouped)
-    assert_rows(longest_paths(edges, task_edges), [(node, depth.get(node)) for node in parents])
+    edges = frame(spark, "src int, dst int", set().union(*groups))
+    assert_rows(longest_paths(edges), [(node, depth.get(node)) for node in parents])
 
 
 def test_a_deep_ladder_has_its_full_depth(spark):
-    rungs = spark.range(2, 200_000).selectExpr("0 as group", "explode(array(id - 1, id - 2)) as src", "id as dst")
+    rungs = spark.range(2, 200_000).selectExpr("explode(array(id - 1, id - 2)) as src", "id as dst")
     assert_rows(longest_paths(rungs).groupBy(F.expr("node - depth")).count(), [(1, 199_998)])
 
 
-@pytest.mark.parametrize("narrow", [2, 100])
-def test_page_rank_equals_power_iteration_with_and_without_classes(spark, monkeypatch, narrow):
-    monkeypatch.setattr(ranking, "_SIGNATURE_GROUPS", 2)
-    rng, nodes, iterations = random.Random(4), range(50), 4
+def test_page_rank_equals_power_iteration(spark):
+    rng, nodes, iterations = random.Random(4), range(50), 7
     senders, receivers = (
         [(group, node) for group in range(16) for node in rng.sample(range(45), rng.choice([1, 2, 12]))]
         for _ in range(2)
@@ -97,7 +94,7 @@ def test_page_rank_equals_power_iteration_with_and_without_classes(spark, monkey
         scores = [0.15 / len(nodes) + 0.85 * value for value in handed]
 
     sides = [frame(spark, "group int, node bigint", side) for side in (senders, receivers)]
-    ranked = ranking.page_rank(frame(spark, "node bigint", zip(nodes)), *sides, iterations, narrow=narrow)
+    ranked = ranking.page_rank(frame(spark, "node bigint", zip(nodes)), *sides, iterations)
     assert_rows(ranked, [(node, scores[node], incoming[node], outgoing[node]) for node in nodes])
 
 
@@ -110,6 +107,12 @@ def test_page_rank_does_not_list_the_pairs_of_a_wide_group(spark):
     assert_rows(figures, [(1 / size, size - 1, size - 1)])
 
 
+def test_overlapping_wide_groups_give_few_links(spark):
+    members = [(bit, node) for node in range(1024) for bit in range(11) if bit == 10 or node >> bit & 1]
+    both_sides = frame(spark, "group int, node bigint", members)
+    assert ranking.route_through_hubs(both_sides, both_sides)[1].count() == 2 * 1024
+
+
 def test_taint_is_diluted_by_value_and_ends_after_the_last_spend(spark):
     outputs = [("t0", Decimal(1), "thief", 0), ("clean", Decimal(3), "shop", 0), ("clean", Decimal(0), "thief", 1)]
     outputs += [(f"t{hop}", Decimal(4), "mule", 0) for hop in range(1, 5)]
