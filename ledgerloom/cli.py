@@ -14,20 +14,36 @@ from ledgerloom.operators.chain import DEFAULT_HEIGHT_LIMIT
 from ledgerloom.plans.history.extract import extract
 from ledgerloom.plans.ingest.exports import resume
 from ledgerloom.plans.ingest.rollback import roll_back
-from ledgerloom.schemas import LEDGER_TABLES, MONITOR_DATA, RAW_BLOCKS
+from ledgerloom.schemas import INDEX_CHANGES, LEDGER_TABLES, MONITOR_DATA
+from ledgerloom.scratch import tables_in
 from ledgerloom.session import build_session
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.jdbc import JdbcTable
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.topics import FolderTopics, KafkaTopics, Topics
-from ledgerloom.streaming.ledger import ChainFollower, LedgerWriter, LiveFeed
+from ledgerloom.streaming import alerts, totals
+from ledgerloom.streaming.follower import ChainFollower, arrivals
+from ledgerloom.streaming.ledger import LedgerWriter, LiveFeed
 from ledgerloom.streaming.mirror import start_mirror
-from ledgerloom.streaming.monitor import ArrivalMonitor, ClosingMonitor, Monitor, WatermarkMonitor
+from ledgerloom.streaming.monitor import ArrivalMonitor, ClosingMonitor, MinerTotals, Monitor, WatermarkMonitor
+from ledgerloom.streaming.reorgs import ReorgFollower
 
 _TABLES = {spec.name: spec for spec in (*LEDGER_TABLES, MONITOR_DATA)}
 _LEDGER_TOPICS = [spec.name for spec in LEDGER_TABLES]
 _MONITORS = {"block": Monitor, "closing": ClosingMonitor, "arrival": ArrivalMonitor, "watermark": WatermarkMonitor}
+# Each job's class, and the stored table that it also needs, if any.
+_WATCHES = {
+    "majority": (alerts.MajorityAlerts, "known_addresses"),
+    "forks": (alerts.ForkAlerts, None),
+    "double-spends": (alerts.DoubleSpendAlerts, "inputs"),
+    "watchlist": (alerts.Watchlist, "known_addresses"),
+    "miner-totals": (MinerTotals, None),
+    "hourly-volume": (totals.HourlyVolume, None),
+    "block-completeness": (totals.BlockCompleteness, None),
+    "address-totals": (totals.AddressTotals, "outputs"),
+    "heavy-addresses": (totals.HeavyAddresses, None),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -41,13 +57,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     topics = _topics(spark, args, args.ledger)
     progress = resume(Dataset(spark, args.export), Ledger(spark, args.ledger), topics, args.after, args.limit)
     print(f"last height {progress.last_height}, {progress.transactions} transactions, {progress.seconds:.1f} s")
+    if progress.beyond_limit:
+        print(f"stopped short of the tip: {progress.beyond_limit} heights lie above --limit {args.limit}")
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep loading the block documents that arrive in an export."""
-    export, ledger = Dataset(spark, args.export), Ledger(spark, args.ledger)
-    follower = ChainFollower(export, ledger, _topics(spark, args, args.ledger), args.after, args.limit)
-    follower.start(export.stream(RAW_BLOCKS), args.live).awaitTermination()
+    """Keep loading the index entries, blocks and transactions that arrive in an export."""
+    follower = ChainFollower(Ledger(spark, args.ledger), _topics(spark, args, args.ledger), args.after, args.limit)
+    follower.start(arrivals(Dataset(spark, args.export)), args.live).awaitTermination()
+
+
+def _reorgs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a copy of a folder's ledger free of stale blocks as its index_changes arrive."""
+    data = Dataset(spark, args.folder)
+    ReorgFollower(data, args.output).start(data.stream(INDEX_CHANGES), args.live).awaitTermination()
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,6 +98,15 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(_topics(spark, args, args.output).subscribe(args.topic), args.live).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one kind of alerts or totals current from the topics."""
+    kind, needed = _WATCHES[args.kind]
+    if needed and not args.tables:
+        raise SystemExit(f"watching {args.kind} needs --tables, a folder with the stored {needed}")
+    job = kind(spark, args.output, *([getattr(Dataset(spark, args.tables), needed)] if needed else []))
+    job.start(_topics(spark, args, args.output).subscribe(*_LEDGER_TOPICS), args.live).awaitTermination()
+
+
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract a time range of a stored table."""
     _deliver(extract(Dataset(spark, args.folder), args.table, args.start, args.end, args.columns, args.where), args)
@@ -82,7 +114,8 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job by name over a folder of tables."""
-    _deliver(JOBS[args.name](spark, args.folder), args)
+    with tables_in(args.state and f"{args.state}/{args.name}"):
+        _deliver(JOBS[args.name](spark, args.folder), args)
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,16 +161,18 @@ def _parser() -> argparse.ArgumentParser:
     consume, feed, monitor = command(_consume, "ledger"), command(_feed, "output"), command(_monitor, "output")
     history, report = command(_history, "folder"), command(_report, "folder")
     mirror, compact = command(_mirror, "folder"), command(_compact, "folder")
+    watch, reorgs = command(_watch, "output"), command(_reorgs, "folder", "output")
     command(_rollback, "export", "ledger")
 
     for sub in (ingest, follow):
         sub.add_argument("--after", type=int, help="the last height that is loaded already")
-        sub.add_argument("--limit", type=int, default=DEFAULT_HEIGHT_LIMIT, help="the last to load (%(default)s)")
-    for sub in (ingest, follow, consume, feed, monitor):
+    ingest.add_argument("--limit", type=int, default=DEFAULT_HEIGHT_LIMIT, help="the last to load (%(default)s)")
+    follow.add_argument("--limit", type=int, help="the last to load for now; higher blocks wait for a later run")
+    for sub in (ingest, follow, consume, feed, monitor, watch):
         broker = sub.add_mutually_exclusive_group(required=sub not in (ingest, follow))
         broker.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
         broker.add_argument("--topics", metavar="FOLDER", help="a folder that stands for the broker")
-    for sub in (follow, consume, feed, monitor, mirror):
+    for sub in (follow, consume, feed, monitor, mirror, watch, reorgs):
         sub.add_argument("--once", dest="live", action="store_false", help="stop after catching up")
     for sub in (history, mirror, compact):
         sub.add_argument("table", choices=_TABLES)
@@ -153,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--columns", nargs="+", help="by default all")
     history.add_argument("--where", help="a Spark SQL predicate")
     report.add_argument("name", choices=JOBS, metavar="name", help="one of: %(choices)s")
+    report.add_argument("--state", metavar="FOLDER", help="where the job keeps its tables, so that it can resume")
+    watch.add_argument("kind", choices=_WATCHES)
+    watch.add_argument("--tables", metavar="FOLDER", help="the stored ledger and known_addresses, where needed")
     mirror.add_argument("url", help="the database's JDBC URL")
     mirror.add_argument("checkpoint", help="a folder for the mirror's progress")
     return parser

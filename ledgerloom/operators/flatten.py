@@ -20,10 +20,10 @@ MISSING_FIELD = "missing_field"
 DUPLICATE_KEY = "duplicate_key"
 
 
-def listed_transactions(blocks: DataFrame) -> DataFrame:
+def listed_transactions(blocks: DataFrame, *carried: str) -> DataFrame:
     """One row per block and distinct entry of its `tx`: the block's fields, `position` and `txid`."""
     entries = F.posexplode(F.array_distinct("tx")).alias("position", "txid")
-    return blocks.select("hash", "height", "time", "ntx", entries)
+    return blocks.select("hash", "height", "time", "ntx", *carried, entries)
 
 
 def block_rows(blocks: DataFrame, transactions: DataFrame) -> DataFrame:

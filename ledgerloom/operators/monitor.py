@@ -17,6 +17,9 @@ WINDOW = MONITOR_DATA.key
 # All that the monitor reads of a block.
 REWARD_FIELDS = ["miner", "rewards", "time"]
 
+# Why a block is rejected whose windows would start or end beyond the range of a bigint.
+TIME_OUT_OF_RANGE = "time_out_of_range"
+
 
 def miner_totals(
     blocks: DataFrame, windows: Windows = HOURLY, clock: Column | str = "time", sign: Column | None = None
@@ -25,7 +28,8 @@ def miner_totals(
 
     `clock` is the time, in Unix seconds, that places a block. With `sign`, blocks marked -1 are
     taken off. Overlapping windows are built from the totals of the panes they share, so it is
-    totals that are copied into several windows, not blocks.
+    totals that are copied into several windows, not blocks. A time that no window can hold has no
+    total; the jobs that store a series put such blocks among their rejects.
     """
     sign = F.lit(1) if sign is None else sign
     totals = blocks.where(windows.can_hold(clock)).select(

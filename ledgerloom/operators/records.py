@@ -33,3 +33,9 @@ def completeness(transactions: str) -> Column:
     """'complete', 'short' or 'over', as a count of transactions compares with the block's `ntx`."""
     found, announced = F.col(transactions), F.col("ntx")
     return F.when(found == announced, "complete").when(found < announced, "short").otherwise("over")
+
+
+def as_rejected(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """A table's rows, each with a `reason`, in the columns of rejected_rows."""
+    record = F.to_json(F.struct(*spec.columns), {"ignoreNullFields": "false"})
+    return rows.select(F.lit(spec.name).alias("table_name"), record.alias("record"), "reason")

@@ -1,4 +1,8 @@
-"""Batch loads of a node's export: from scratch, from where the ledger ends, or over what is stored."""
+"""Batch loads of a node's export: from scratch, from where the ledger ends, or over what is stored.
+
+A load reads the export once and then commits its heights in ascending rounds, so that a late failure
+costs the writes of one round.
+"""
 
 from __future__ import annotations
 
@@ -7,42 +11,93 @@ import time
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.arithmetic import or_zero
-from ledgerloom.operators.chain import DEFAULT_HEIGHT_LIMIT, greatest_height, height_between
+from ledgerloom.functions.arithmetic import floor_div, or_zero
+from ledgerloom.operators.chain import DEFAULT_HEIGHT_LIMIT, HEIGHTS_PER_FETCH, greatest_height, height_between
 from ledgerloom.operators.flatten import MISSING_FIELD, accepted
 from ledgerloom.operators.keyed import stack
 from ledgerloom.plans.ingest.load import HELD_BACK, assemble, block_contents, store
-from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META
+from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, LEDGER_TABLES, REJECTED_ROWS, table
 from ledgerloom.scratch import scratch_scope, stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import KeyedTable, new_label
 from ledgerloom.sources.ledger import Ledger
+from ledgerloom.sources.merging import upsert
 from ledgerloom.sources.topics import Topics
 
 log = logging.getLogger(__name__)
 
+LOAD_ROUNDS = table(
+    "load_rounds",
+    ["first_height"],
+    round_no="bigint",
+    first_height="bigint",
+    last_height="bigint",
+    loaded_blocks="bigint",
+    held_blocks="bigint",
+    block_rows="bigint",
+    meta_rows="bigint",
+    vin_rows="bigint",
+    vout_rows="bigint",
+)
+
 
 @dataclass(frozen=True)
 class Progress:
-    """What a run achieved: a row per height it tried, the last height committed, and the transactions loaded."""
+    """What a run achieved: a row per height it tried, the last height committed, and the transactions loaded.
+
+    `beyond_limit` counts the indexed heights that it left alone because they lie above its limit.
+    """
 
     heights: DataFrame
     last_height: int
     transactions: int
+    beyond_limit: int
     seconds: float
 
 
 def backfill(
-    export: Dataset, ledger: Ledger, after: int | None = None, limit: int | None = None, topics: Topics | None = None
+    export: Dataset,
+    ledger: Ledger,
+    after: int | None = None,
+    limit: int | None = None,
+    topics: Topics | None = None,
+    heights_per_round: int = HEIGHTS_PER_FETCH,
+    least_block_wins: bool = True,
 ) -> None:
-    """Load the main chain's blocks above `after` and up to `limit`. Loading them again adds nothing."""
-    wanted = export.block_index.where(height_between(after, limit))
+    """Load the main chain's blocks above `after` and up to `limit`, and record each round in `load_rounds`.
+
+    Loading them again adds nothing: of a recorded round only the held-back heights are tried again.
+    """
+    index, progress = export.block_index.where(height_between(after, limit)), ledger[LOAD_ROUNDS]
+    note_bad_lines(export, ledger)
+    lowest, tip = index.agg(F.min("height"), F.max("height")).first()
+    if tip is None:
+        return
+    after = lowest - 1 if after is None else after
+    index = index.withColumn("round_no", _round_no(after, heights_per_round))
+
+    def bounds(round_no: int) -> tuple[int, int]:
+        return after + (round_no - 1) * heights_per_round + 1, min(after + round_no * heights_per_round, tip)
+
+    # These hold one entry per round.
+    sizes = dict(index.groupBy("round_no").count().collect())
+    recorded = {(r.first_height, r.last_height): r.loaded_blocks + r.held_blocks for r in progress.read().collect()}
+    done = [round_no for round_no, size in sizes.items() if recorded.get(bounds(round_no)) == size]
     with scratch_scope():
-        store(assemble(wanted, export.raw_blocks, export.raw_transactions), ledger, new_label("backfill"), topics)
+        wanted = _unless_loaded(index, F.col("round_no").isin(done), ledger)
+        delivery = assemble(wanted, export.raw_blocks, export.raw_transactions)
+        for round_no, loaded, held in _outcomes(delivery.heights):
+            if round_no in done and not loaded:
+                continue
+            name = f"round-from-{bounds(round_no)[0]}"
+            store(delivery.of_round(round_no), ledger, new_label(name), topics, least_block_wins)
+            figures = (round_no, *bounds(round_no), sizes[round_no] - held, held)
+            record = _rows_added(ledger, name).select(*[F.lit(figure).cast("bigint") for figure in figures], "*")
+            upsert(progress, record.toDF(*LOAD_ROUNDS.columns), new_label(name))
 
 
 def resume(
@@ -51,39 +106,80 @@ def resume(
     topics: Topics | None = None,
     last: int | None = None,
     limit: int | None = DEFAULT_HEIGHT_LIMIT,
+    heights_per_round: int = HEIGHTS_PER_FETCH,
 ) -> Progress:
     """Load the heights after `last`, by default the ledger's greatest, and retry those held back earlier."""
     started = time.monotonic()
     if last is None:
         last = greatest_height(ledger[BTC_BLOCK].read())
     in_reach = export.block_index.where(height_between(None, limit))
-    retried = in_reach.where(F.col("height") <= last).join(ledger[HELD_BACK].read(), "height", "left_semi")
-    wanted = in_reach.where(F.col("height") > last).unionByName(retried)
+    in_reach = in_reach.withColumn("round_no", _round_no(last, heights_per_round))
+    wanted = _unless_loaded(in_reach, F.col("height") <= last, ledger)
 
+    note_bad_lines(export, ledger)
     delivery = assemble(wanted, export.raw_blocks, export.raw_transactions)
     counts = ["transactions", "new_transactions", "inputs", "outputs"]
     contents = block_contents(delivery, ledger[BTC_TX_META].lookup(delivery.transactions))
-    report = delivery.heights.join(contents.select("hash", *counts, "moved"), "hash", "left").fillna(0, counts)
-    report = report.select("height", "hash", "status", *counts, or_zero("moved").alias("moved"))
-    report, _ = side_by_side(
-        ledger.spark, [partial(stage, report), partial(store, delivery, ledger, new_label("resume"), topics)]
-    )
+    report = delivery.heights.join(contents.select("hash", "round_no", *counts, "moved"), ["hash", "round_no"], "left")
+    report = stage(report.fillna(0, counts).select("height", "hash", "status", *counts, or_zero("moved").alias("moved")))
+    for round_no, _, _ in _outcomes(delivery.heights):
+        store(delivery.of_round(round_no), ledger, new_label("resume"), topics, least_block_wins=True)
+    if topics is not None:
+        ledger.publish(topics)
 
     loaded = report.where("status = 'loaded'")
     reached, transactions = loaded.agg(F.greatest(F.max("height"), F.lit(last)), F.sum("transactions")).first()
-    progress = Progress(report, reached, transactions or 0, time.monotonic() - started)
+    beyond_limit = export.block_index.where(~height_between(None, limit) & (F.col("height") > last)).count()
+    progress = Progress(report, reached, transactions or 0, beyond_limit, time.monotonic() - started)
     log.info("committed up to height %d: %d transactions in %.1f s", reached, progress.transactions, progress.seconds)
+    if beyond_limit:
+        log.warning("stopped short of the tip: %d indexed heights lie above the limit of %d", beyond_limit, limit)
     return progress
 
 
+def note_bad_lines(export: Dataset, ledger: Ledger) -> None:
+    """Put the lines of a JSON export that are no documents into the ledger's `rejected_rows`."""
+    if bad_lines := export.bad_lines():
+        upsert(ledger[REJECTED_ROWS], stack(bad_lines).distinct(), new_label("lines"))
+
+
 def replay(export: Dataset, ledger: Ledger) -> DataFrame:
     """Offer the whole export to the ledger and report per table what was inserted, ignored or different."""
     delivery = assemble(export.block_index, export.raw_blocks, export.raw_transactions)
+    note_bad_lines(export, ledger)
     label = new_label("replay")
     merges = [partial(_merge, ledger[spec], rows, label) for spec, rows in delivery.rows().items()]
     return stack(side_by_side(ledger.spark, merges))
 
 
+def _round_no(after: int, heights_per_round: int) -> Column:
+    """Rounds count from 1 above `after`. Lower heights, which can only be retries, make up round 0."""
+    if heights_per_round < 1:
+        raise ValueError(f"a round needs at least one height, got {heights_per_round}")
+    return F.greatest(floor_div(F.col("height") - after - 1, heights_per_round) + 1, F.lit(0))
+
+
+def _unless_loaded(index: DataFrame, was_tried: Column, ledger: Ledger) -> DataFrame:
+    retried = index.where(was_tried).join(ledger[HELD_BACK].read(), "height", "left_semi")
+    return index.where(~was_tried).unionByName(retried)
+
+
+def _outcomes(heights: DataFrame) -> list[tuple[int, int, int]]:
+    """Each round's number and its loaded and held heights, in order."""
+    is_loaded = F.col("status") == "loaded"
+    return sorted(heights.groupBy("round_no").agg(F.count_if(is_loaded), F.count_if(~is_loaded)).collect())
+
+
+def _rows_added(ledger: Ledger, name: str) -> DataFrame:
+    """One row with the keys that all attempts at a round added to each ledger table."""
+    parts = [ledger.spark.range(0).selectExpr("'' as table_name", "0 as sign")]
+    for spec in LEDGER_TABLES:
+        attempts = [ledger[spec].changes(label) for label in ledger[spec].labels() if f"{name}-" in label]
+        parts += [changes.signed().select(F.lit(spec.name).alias("table_name"), "sign") for changes in attempts]
+    sums = [f"coalesce(sum(sign) filter (where table_name = '{s.name}'), 0) as {s.name}" for s in LEDGER_TABLES]
+    return stack(parts).selectExpr(*sums)
+
+
 def _merge(table: KeyedTable, offered: DataFrame, label: str) -> DataFrame:
     """Insert the absent keys into one table and return its report row."""
     key, row = table.spec.key, F.struct(*table.spec.columns)

@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.arithmetic import array_total, total
 from ledgerloom.functions.documents import first_address, is_coinbase, miner, rewards
 from ledgerloom.operators.flatten import accepted, ledger_rows, listed_transactions
-from ledgerloom.operators.keyed import distinct_among, stack
-from ledgerloom.schemas import BTC_BLOCK, TableSpec, table
+from ledgerloom.operators.keyed import attach, distinct_among, present_in, sieve, stack
+from ledgerloom.operators.records import as_rejected
+from ledgerloom.schemas import BTC_BLOCK, REJECTED_ROWS, TableSpec, table
 from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.ledger import Ledger, outgoing
-from ledgerloom.sources.merging import insert_absent, upsert
+from ledgerloom.sources.merging import insert_absent, keep_least, upsert
 from ledgerloom.sources.topics import Topics
 
 HELD_BACK = table("held_back", ["height"], height="bigint", hash="string", reason="string")
-REJECTED_ROWS = table(
-    "rejected_rows", ["record", "table_name"], table_name="string", record="string", reason="string"
-)
+# The hashes whose btc_block row came from documents. Among such rows the least wins, in whatever order they come.
+LOADED_HASHES = table("loaded_hashes", ["hash"], hash="string")
+
+_IN_ROUND = ["txid", "round_no"]
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Delivery:
 
     `heights` has each one's `hash`, its `status` ('no_hash', 'no_block', 'incomplete' or 'loaded')
     and, unless loaded, a `reason`. `blocks` has the documents of the loaded ones, and
-    `transactions` those that they list, each once.
+    `transactions` those that they list, each once per round. All three have the `round_no`.
     """
 
     heights: DataFrame
@@ -43,28 +45,38 @@ class Delivery:
     transactions: DataFrame
 
     def rows(self) -> dict[TableSpec, DataFrame]:
-        """The rows on offer for each ledger table."""
+        """The rows that a delivery of one round offers to each ledger table."""
         return ledger_rows(self.blocks, self.transactions)
 
+    def of_round(self, round_no: int) -> Delivery:
+        """The part that belongs to one round."""
+        return Delivery(*(rows.where(F.col("round_no") == round_no) for rows in vars(self).values()))
+
 
 def assemble(wanted: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFrame) -> Delivery:
-    """Look up the documents for the wanted (height, hash) pairs.
+    """Look up the documents for the wanted (height, hash) pairs, which are one round unless they have a `round_no`.
 
-    The bulky transaction documents are read and shuffled once. Completeness is then judged on
-    txids alone, and the few transactions that only incomplete blocks list are taken out again.
+    The bulky transaction documents are read once and sieved where they lie, so that about only the
+    listed ones are shuffled. Completeness is then judged on txids alone, and the few transactions
+    that only incomplete blocks list are taken out again.
     """
-    found = stage(distinct_among(raw_blocks.select("hash", "height", "time", "ntx", "tx"), wanted, "hash"))
-    listed = listed_transactions(found)
-    documents = stage(distinct_among(raw_transactions.drop("vsize"), listed, "txid"))
+    if "round_no" not in wanted.columns:
+        wanted = wanted.withColumn("round_no", F.lit(1))
+    found = distinct_among(raw_blocks.select("hash", "height", "time", "ntx", "tx"), wanted, "hash")
+    found = stage(found.join(wanted.select("hash", "round_no").distinct(), "hash"))
+    listed = listed_transactions(found, "round_no")
+    documents = attach(sieve(raw_transactions.drop("vsize"), listed, "txid"), listed.select(*_IN_ROUND).distinct(), ["txid"])
+    documents = stage(documents.dropDuplicates(_IN_ROUND).sortWithinPartitions("round_no"))
     lacking = listed.join(documents, "txid", "left_anti")
     faults = [
-        lacking.selectExpr("hash", "'missing_transactions' as fault").distinct(),
+        lacking.selectExpr("hash", "'missing_transactions' as fault"),
         found.where("tx is null").selectExpr("hash", "'no_transaction_list' as fault"),
     ]
-    incomplete = stage(stack(faults))
+    incomplete = stage(stack(faults).distinct())
     blocks = found.join(incomplete, "hash", "left_anti")
-    in_doubt = listed_transactions(found.join(incomplete, "hash", "left_semi")).select("txid").distinct()
-    withheld = stage(in_doubt.join(distinct_among(listed_transactions(blocks), in_doubt, "txid"), "txid", "left_anti"))
+    in_doubt = listed_transactions(found.join(incomplete, "hash", "left_semi"), "round_no").select(*_IN_ROUND).distinct()
+    cleared = present_in(listed_transactions(blocks, "round_no"), in_doubt, _IN_ROUND).select(*_IN_ROUND).distinct()
+    withheld = stage(in_doubt.join(cleared, _IN_ROUND, "left_anti"))
 
     status = (
         F.when(F.col("hash").isNull(), "no_hash")
@@ -73,16 +85,21 @@ def assemble(wanted: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFra
         .otherwise("loaded")
     )
     heights = (
-        wanted.join(found.selectExpr("hash", "true as found"), "hash", "left")
+        wanted.join(found.selectExpr("hash", "round_no", "true as found"), ["hash", "round_no"], "left")
         .join(incomplete, "hash", "left")
         .withColumn("status", status)
-        .selectExpr("height", "hash", "status", "coalesce(fault, nullif(status, 'loaded')) as reason")
+        .selectExpr("height", "hash", "round_no", "status", "coalesce(fault, nullif(status, 'loaded')) as reason")
     )
-    return Delivery(heights, blocks, documents.join(withheld, "txid", "left_anti"))
+    return Delivery(heights, blocks, documents.join(withheld, _IN_ROUND, "left_anti"))
 
 
-def store(delivery: Delivery, ledger: Ledger, label: str, topics: Topics | None = None) -> None:
-    """Add a delivery's rows to the ledger, keeping stored keys as they are, and publish the new ones.
+def store(
+    delivery: Delivery, ledger: Ledger, label: str, topics: Topics | None = None, least_block_wins: bool = False
+) -> None:
+    """Add one round's rows to the ledger, keeping stored keys as they are, and publish what is written.
+
+    Damaged documents can offer different btc_block rows for one hash. With `least_block_wins` a lesser
+    one replaces that of an earlier delivery, so that the ledger doesn't depend on how the load was cut up.
 
     btc_block tells a restarted ingest where to go on, so it is written after the other tables, and
     a height leaves `held_back` only after that. A stop at any point therefore loses nothing.
@@ -104,7 +121,10 @@ def store(delivery: Delivery, ledger: Ledger, label: str, topics: Topics | None
             partial(upsert, held_back, delivery.heights.where("status != 'loaded'"), label),
         ],
     )
-    insert(BTC_BLOCK)
+    if least_block_wins:
+        keep_least(ledger[BTC_BLOCK], ledger[LOADED_HASHES], accepted(offered[BTC_BLOCK]), label)
+    else:
+        insert(BTC_BLOCK)
     if retrying:
         loaded = delivery.heights.where("status = 'loaded'")
         held_back.commit(f"{label}.released", removed=held_back.read().join(loaded, "height", "left_semi"))
@@ -121,7 +141,7 @@ def block_contents(delivery: Delivery, stored_transactions: DataFrame | None = N
     values = F.array_compact(F.col("vout.value"))
     unaddressed = F.filter("vout", lambda output: first_address(output).isNull())
     facts = delivery.transactions.select(
-        "txid",
+        *_IN_ROUND,
         is_coinbase().alias("is_coinbase"),
         miner(),
         rewards(),
@@ -135,8 +155,8 @@ def block_contents(delivery: Delivery, stored_transactions: DataFrame | None = N
     else:
         facts = facts.join(stored_transactions.selectExpr("txid", "true as is_stored"), "txid", "left")
 
-    header = ["hash", "height", "time", "ntx"]
-    entries = listed_transactions(delivery.blocks).join(facts, "txid")
+    header = ["hash", "height", "time", "ntx", "round_no"]
+    entries = listed_transactions(delivery.blocks, "round_no").join(facts, _IN_ROUND)
     empty_blocks = delivery.blocks.where(F.size("tx") == 0).select(*header)
     transfer = ~F.col("is_coinbase")
     counted = ["inputs", "outputs", "nonstandard"]
@@ -152,11 +172,5 @@ def block_contents(delivery: Delivery, stored_transactions: DataFrame | None = N
 
 
 def _note_rejects(ledger: Ledger, offered: dict[TableSpec, DataFrame], label: str) -> None:
-    def rejected(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        record = F.to_json(F.struct(*spec.columns), {"ignoreNullFields": "false"})
-        return rows.where("reason is not null").select(
-            F.lit(spec.name).alias("table_name"), record.alias("record"), "reason"
-        )
-
-    rejects = stack(rejected(spec, rows) for spec, rows in offered.items()).distinct()
-    upsert(ledger[REJECTED_ROWS], rejects, label)
+    rejects = stack(as_rejected(rows.where("reason is not null"), spec) for spec, rows in offered.items())
+    upsert(ledger[REJECTED_ROWS], rejects.distinct(), label)

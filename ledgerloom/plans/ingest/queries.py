@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import chain
 from ledgerloom.operators.keyed import stack
 from ledgerloom.operators.messages import encode
+from ledgerloom.operators.ordered import running_sum, scan
 from ledgerloom.operators.records import record_key
 from ledgerloom.plans.ingest import exports, node_log
 from ledgerloom.plans.ingest.rollback import roll_back
@@ -29,6 +30,19 @@ def ledger_backfill(spark: SparkSession, folder: str, after: int | None = None,
     return ledger.rows()
 
 
+def ledger_load_rounds(
+    spark: SparkSession,
+    folder: str,
+    last: int | None = None,
+    limit: int | None = None,
+    heights_per_round: int = chain.HEIGHTS_PER_FETCH,
+) -> DataFrame:
+    """Load an export round by round, never changing what an earlier round stored, and report on each round."""
+    ledger = Ledger(spark, new_folder(spark, "ledger"))
+    exports.backfill(Dataset(spark, folder), ledger, last, limit, None, heights_per_round, least_block_wins=False)
+    return scan(ledger[exports.LOAD_ROUNDS].read(), [], ["first_height"], transactions_so_far=running_sum("meta_rows"))
+
+
 def ledger_resume(spark: SparkSession, folder: str, last: int | None = None, limit: int | None = None) -> DataFrame:
     """Catch a copy of the stored ledger up with the export, publish the new rows, and report on each height."""
     data = Dataset(spark, folder)

@@ -230,3 +230,34 @@ SELECT *, transactions / nullif(elapsed_seconds, 0) AS transactions_per_second F
            (epoch_us(max(called_at)) - epoch_us(min(called_at))) / 1e6 AS elapsed_seconds
     FROM {CALLS} GROUP BY run_id)
 """
+
+
+def _added_in_round(spec: TableSpec) -> str:
+    """How many keys the round `r` offers that no earlier one does."""
+
+    def keys(comparison: str) -> str:
+        blocks = f"(FROM loaded WHERE hash IN (SELECT hash FROM rounds WHERE round_no {comparison} r.round_no))"
+        rows = flattened(spec, f"(FROM {listed(blocks)} JOIN {DOCUMENTS} USING (txid))")
+        return f"(SELECT count(DISTINCT ({', '.join(spec.key)})) FROM {rows} WHERE {filled(spec.columns)})"
+
+    return f"{keys('<=')} - {keys('<')}"
+
+
+def load_rounds(size: int) -> str:
+    """The report on a load in rounds of so many heights."""
+    return f"""
+    WITH loaded AS (FROM {_LOADED}),
+    rounds AS (SELECT *, min(height) OVER () AS low, max(height) OVER () AS tip,
+                      (height - min(height) OVER ()) // {size} + 1 AS round_no FROM block_index),
+    counted AS (
+        SELECT round_no, low + (round_no - 1) * {size} AS first_height,
+               least(low + round_no * {size} - 1, tip) AS last_height,
+               count(loaded.hash) AS loaded_blocks, count(*) - count(loaded.hash) AS held_blocks
+        FROM rounds LEFT JOIN loaded USING (hash) GROUP BY ALL)
+    SELECT *, (sum(meta_rows) OVER (ORDER BY round_no))::BIGINT AS transactions_so_far FROM (
+        SELECT *, {_added_in_round(BTC_BLOCK)} AS block_rows, {_added_in_round(BTC_TX_META)} AS meta_rows,
+               {_added_in_round(BTC_VIN)} AS vin_rows, {_added_in_round(BTC_VOUT)} AS vout_rows
+        FROM counted r)"""
+
+
+LEDGER_LOAD_ROUNDS_SQL = load_rounds(10_000)

@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.arithmetic import floor_to, units
 from ledgerloom.functions.calendar import DAY, HOUR, HOURLY, Windows
 from ledgerloom.operators.concentration import concentration, rounded_gini
-from ledgerloom.operators.monitor import WINDOW, add_totals, miner_totals, score_windows
+from ledgerloom.operators.monitor import TIME_OUT_OF_RANGE, WINDOW, add_totals, miner_totals, score_windows
 from ledgerloom.operators.ordered import running_sum, scan
+from ledgerloom.operators.records import as_rejected
+from ledgerloom.schemas import BTC_BLOCK, REJECTED_ROWS
 from ledgerloom.sources.keyed_table import KeyedTable, new_label
+from ledgerloom.sources.merging import upsert
 
 ZOOM_LEVELS = (HOUR, 6 * HOUR, DAY, 7 * DAY, 30 * DAY)
 
 
 def backfill_monitor(blocks: DataFrame, monitor_data: KeyedTable, windows: Windows = HOURLY) -> None:
-    """Score and store the windows that monitor_data lacks. Stored windows are not scored again."""
+    """Score and store the windows that monitor_data lacks. Stored windows are not scored again.
+
+    A block whose time no window can hold goes to `rejected_rows` in the same folder.
+    """
+    unplaced = blocks.where(~windows.can_hold("time")).withColumn("reason", F.lit(TIME_OUT_OF_RANGE))
+    rejects = KeyedTable(monitor_data.spark, monitor_data.folder, REJECTED_ROWS)
+    upsert(rejects, as_rejected(unplaced, BTC_BLOCK), new_label("backfill"))
     totals = miner_totals(blocks, windows).join(monitor_data.read(), WINDOW, "left_anti")
     monitor_data.commit(new_label("backfill"), added=score_windows(totals))
 

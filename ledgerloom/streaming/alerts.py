@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import total
@@ -19,6 +19,7 @@ from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import Changes
 from ledgerloom.sources.merging import keep_first, replace_groups, touched_groups, upsert
 from ledgerloom.streaming.monitor import MinerTotals
+from ledgerloom.streaming.recall import RecallingJob
 from ledgerloom.streaming.runner import Records, TopicJob
 
 MAJORITY_ALERTS = table(
@@ -99,12 +100,13 @@ class ForkAlerts(TopicJob):
         rivals = forked.groupBy("height", "hash").agg(
             F.min("timestamp").alias("arrival"), F.collect_list("miner").alias("miners")
         )
-        arrivals = F.sort_array(F.collect_list("arrival"))
-        alerts = rivals.groupBy("height").agg(
+        place = F.struct("arrival", "hash")
+        alerts = with_group_totals(stage(rivals), ["height"], first=F.min(place)).groupBy("height")
+        alerts = alerts.agg(
             F.sort_array(F.collect_list("hash")).alias("hashes"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("miners")))).alias("miners"),
-            arrivals[0].alias("first_seen"),
-            arrivals[1].alias("detected_at"),
+            F.min("arrival").alias("first_seen"),
+            F.min(F.when(place > F.col("first"), F.col("arrival"))).alias("detected_at"),
         )
         upsert(self.alerts, alerts, label)
 
@@ -112,7 +114,7 @@ class ForkAlerts(TopicJob):
         return self.alerts.read()
 
 
-class DoubleSpendAlerts(TopicJob):
+class DoubleSpendAlerts(RecallingJob):
     """Alerts when an arriving input names an output that another transaction, live or stored, also spends."""
 
     def __init__(self, spark: SparkSession, folder: str, stored_inputs: DataFrame) -> None:
@@ -120,24 +122,30 @@ class DoubleSpendAlerts(TopicJob):
         self.stored_inputs = stored_inputs
         self.live_inputs = self.table(LIVE_INPUTS)
         self.alerts = self.table(DOUBLE_SPEND_ALERTS)
+        self.note_stored(stored_inputs.select(self.subject().alias("output")))
+
+    def subject(self) -> Column:
+        return F.struct(*SPENT_OUTPUT)
 
     def apply(self, records: Records, label: str) -> None:
-        changes = upsert(self.live_inputs, records[BTC_VIN].select(*BTC_VIN.columns).distinct(), label)
+        live_inputs = self.recalled(self.live_inputs)
+        changes = upsert(live_inputs, records[BTC_VIN].select(*BTC_VIN.columns).distinct(), label)
         if not changes:
             return
-        named = key_filter(stage(changes.added.select(*SPENT_OUTPUT).distinct()), SPENT_OUTPUT)
-        inputs = stack([named(self.live_inputs.read()), named(self.stored_inputs).withColumn("stored", F.lit(True))])
+        named = stage(changes.added.select(*SPENT_OUTPUT).distinct())
+        stored = key_filter(named, SPENT_OUTPUT)(self.stored_inputs.where(F.lit(self.touches_stored)))
+        inputs = stack([live_inputs.lookup(named, SPENT_OUTPUT), stored.withColumn("stored", F.lit(True))])
         spenders = inputs.groupBy(*BTC_VIN.key).agg(F.max("stored").alias("stored"))
         outputs = spenders.groupBy(*SPENT_OUTPUT).agg(
             F.sort_array(F.collect_list("txid")).alias("spenders"), F.count("stored").alias("stored_spenders")
         )
-        upsert(self.alerts, outputs.where(F.size("spenders") > 1), label)
+        upsert(self.recalled(self.alerts), outputs.where(F.size("spenders") > 1), label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-class Watchlist(TopicJob):
+class Watchlist(RecallingJob):
     """Reports every payment to a listed address and who spends it, whichever of the two arrives first."""
 
     def __init__(self, spark: SparkSession, folder: str, known_addresses: DataFrame, category: str = THEFT) -> None:
@@ -147,27 +155,31 @@ class Watchlist(TopicJob):
         self.inputs = self.table(LIVE_INPUTS)
         self.payments = self.table(WATCHED_PAYMENTS)
 
+    def subject(self) -> Column:
+        return F.struct(*[F.coalesce(spent, own) for spent, own in zip(SPENT_OUTPUT, OUTPUT)])
+
     def apply(self, records: Records, label: str) -> None:
+        spends = records[BTC_VIN].select(*BTC_VIN.columns).distinct()
         outputs, inputs = side_by_side(
             self.spark,
             [
-                partial(keep_first, self.outputs, records[BTC_VOUT], label),
-                partial(upsert, self.inputs, records[BTC_VIN].select(*BTC_VIN.columns).distinct(), label),
+                partial(keep_first, self.recalled(self.outputs), records[BTC_VOUT], label),
+                partial(upsert, self.recalled(self.inputs), spends, label),
             ],
         )
         if not (outputs or inputs):
             return
         # A row is due for every new watched payment, and for every reported one that a new input names.
-        spent_now = self.payments.lookup(stage(named_outputs(inputs.added))).drop("spent_by")
+        spent_now = self.recalled(self.payments).lookup(stage(named_outputs(inputs.added))).drop("spent_by")
         standing = spent_now.join(outputs.removed, OUTPUT, "left_anti")
         due = stage(outputs.added.join(self.watched, "addr").select(*standing.columns).unionByName(standing))
         touched = due.select(*OUTPUT).union(outputs.removed.select(*OUTPUT)).distinct()
-        replace_groups(self.payments, touched, self._with_spenders(due), label)
+        replace_groups(self.recalled(self.payments), touched, self._with_spenders(due), label)
 
     def result(self) -> DataFrame:
         return self.payments.read()
 
     def _with_spenders(self, payments: DataFrame) -> DataFrame:
-        spends = self.inputs.lookup(as_spent(payments), SPENT_OUTPUT).groupBy(*SPENT_OUTPUT)
+        spends = self.recalled(self.inputs).lookup(as_spent(payments), SPENT_OUTPUT).groupBy(*SPENT_OUTPUT)
         spenders = spends.agg(F.sort_array(F.collect_list("txid"))).toDF(*OUTPUT, "spent_by")
         return payments.join(spenders, OUTPUT, "left").withColumn("spent_by", F.coalesce("spent_by", F.array()))

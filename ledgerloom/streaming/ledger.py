@@ -1,121 +1,64 @@
-"""Streams into the ledger: from arriving block documents, and from the four topics."""
+"""Streams from the four topics: into the ledger, and on to a live display."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.chain import height_between
 from ledgerloom.operators.keyed import least_per_key
 from ledgerloom.operators.messages import LEDGER_FORMATS, valid_records
 from ledgerloom.operators.records import mixed_rows
-from ledgerloom.plans.ingest.load import assemble, block_contents, store
-from ledgerloom.schemas import AMOUNT, LEDGER_TABLES, LEDGER_TYPES, RAW_BLOCKS, table
+from ledgerloom.schemas import LEDGER_TABLES, LEDGER_TYPES, TableSpec, table
 from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.keyed_table import Changes, KeyedTable, new_label
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import keep_first
-from ledgerloom.sources.topics import Topics
-from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
-
-COMMITTED_BLOCKS = table(
-    "committed_blocks",
-    ["hash"],
-    hash="string",
-    height="bigint",
-    time="bigint",
-    ntx="int",
-    transactions="bigint",
-    miner="string",
-    rewards=AMOUNT,
-    inputs="bigint",
-    outputs="bigint",
-    nonstandard="bigint",
-)
-WAITING_BLOCKS = RAW_BLOCKS.extended("waiting_blocks")
+from ledgerloom.streaming.recall import STORED_SUBJECTS, RecallingJob
+from ledgerloom.streaming.runner import Records, StreamJob, writer
+
 FEED = table(
     "feed", ["topic", "message_id"], message_id="bigint", topic="string", arrived_at="timestamp", **LEDGER_TYPES
 )
 
 
-class ChainFollower(StreamJob):
-    """Loads each arriving main block above `after` and up to `limit` into the ledger and onto the topics.
+class LedgerWriter(RecallingJob):
+    """Saves the records of the four topics into a ledger. Rows that the ledger had from elsewhere stay.
 
-    The export's index and transactions are read afresh for every micro-batch, so they may grow.
-    A block that is ahead of its index entry or its transactions waits, and later batches retry it.
+    `appended` remembers the message behind each appended row, so that an earlier message that is read
+    later can still take its place.
     """
 
-    def __init__(
-        self, export: Dataset, ledger: Ledger, topics: Topics | None, after: int | None = None, limit: int | None = None
-    ) -> None:
-        self.export = export
-        self.ledger = ledger
-        self.topics = topics
-        self.in_range = height_between(after, limit)
-        self.committed = ledger[COMMITTED_BLOCKS]
-        self.waiting = ledger[WAITING_BLOCKS]
-
-    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
-        """Follow a stream of block documents from where the follower last stopped."""
-        return for_each_batch(writer(stream, f"{self.ledger.folder}/follower_checkpoint", live), self._process)
-
-    def result(self) -> DataFrame:
-        """One row per block committed so far."""
-        return self.committed.read()
-
-    def _process(self, batch: DataFrame, label: str) -> None:
-        # A repeated batch can find more documents than it did at first, so its earlier commits must
-        # not stand in for this attempt's. Every write here skips stored keys instead.
-        label = new_label(label)
-        was_waiting = self.waiting.read()
-        arrived = stage(batch.unionByName(was_waiting).dropDuplicates(["hash"]))
-        fresh = arrived.join(self.committed.lookup(arrived), "hash", "left_anti")
-        wanted = self.export.block_index.where(self.in_range).join(fresh, "hash", "left_semi")
-        delivery = assemble(wanted, arrived, self.export.raw_transactions)
-        store(delivery, self.ledger, label, self.topics)
-        committed = self.committed.commit(label, added=block_contents(delivery)).added
-
-        waiting = fresh.where(self.in_range).join(committed, "hash", "left_anti")
-        self.waiting.commit(
-            label, waiting.join(was_waiting, "hash", "left_anti"), was_waiting.join(waiting, "hash", "left_anti")
-        )
-
-
-class LedgerWriter(TopicJob):
-    """Saves the records of the four topics into a ledger. Rows that the ledger had from elsewhere stay."""
-
     def __init__(self, ledger: Ledger) -> None:
         super().__init__(ledger.spark, f"{ledger.folder}/consumer", LEDGER_FORMATS)
         self.ledger = ledger
         self.appended = {spec: self.first_records(spec) for spec in LEDGER_TABLES}
+        # The label keeps the versions of the ledger's tables when the job was first made.
+        versions = "-".join(str(ledger[spec].version()) for spec in LEDGER_TABLES)
+        self.note_stored(ledger.rows().select(self.subject().alias("id")), versions)
+        self._stored_version = dict(zip(LEDGER_TABLES, map(int, self.table(STORED_SUBJECTS).labels()[0].split("-"))))
+
+    def subject(self) -> Column:
+        return F.coalesce("txid", "hash")
 
     def apply(self, records: Records, label: str) -> None:
-        side_by_side(
-            self.spark,
-            [partial(append_records, self.ledger[spec], self.appended[spec], records[spec], label) for spec in records],
-        )
+        side_by_side(self.spark, [partial(self._append, spec, records[spec], label) for spec in records])
 
     def result(self) -> DataFrame:
         """The records appended so far, told apart by `table_name`."""
         return mixed_rows({spec: appended.read() for spec, appended in self.appended.items()})
 
-
-def append_records(target: KeyedTable, appended: KeyedTable, records: DataFrame, label: str) -> Changes:
-    """Append the first record per key to a ledger table, unless it has that key from another source.
-
-    `appended` remembers the message behind each appended row, so that an earlier message that is
-    read later can still take its place.
-    """
-    firsts = stage(least_per_key(records, target.spec.key, ["message_id"]))
-    foreign = target.lookup(firsts).join(appended.lookup(firsts), target.spec.key, "left_anti")
-    changes = keep_first(appended, firsts.join(foreign, target.spec.key, "left_anti"), label)
-    if changes:
-        target.commit(label, changes.added, changes.removed)
-    return changes
+    def _append(self, spec: TableSpec, records: DataFrame, label: str) -> None:
+        target = self.recalled(self.ledger[spec], self._stored_version[spec])
+        appended = self.recalled(self.appended[spec])
+        if not target.is_blank():
+            firsts = stage(least_per_key(records, spec.key, ["message_id"]))
+            foreign = target.lookup(firsts).join(appended.lookup(firsts), spec.key, "left_anti")
+            records = firsts.join(foreign, spec.key, "left_anti")
+        if changes := keep_first(appended, records, label):
+            target.commit(label, changes.added, changes.removed)
 
 
 class LiveFeed(StreamJob):

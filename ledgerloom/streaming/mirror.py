@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.jdbc import JdbcTable
 from ledgerloom.sources.keyed_table import KeyedTable
-from ledgerloom.streaming.runner import for_each_batch, writer
+from ledgerloom.streaming.monitor import ClosingMonitor, WatermarkMonitor
+from ledgerloom.streaming.runner import for_each_batch, pinned_settings
+
+_FINAL_JOBS = (None, ClosingMonitor.__name__, WatermarkMonitor.__name__)
 
 
 def start_mirror(source: KeyedTable, target: JdbcTable, checkpoint: str, live: bool = True) -> StreamingQuery:
     """Insert every row that the table gains into the database, unless the database has its key.
 
-    The database keeps the first row it gets for a key, so mirror a monitor whose rows are final.
+    The database keeps the first row it gets for a key. A monitor that corrects its rows is therefore
+    refused, and the mirror stops with an error once a row of the table is removed, as by a rollback.
     """
-    return for_each_batch(writer(source.additions(), checkpoint, live), lambda rows, _: target.insert_absent(rows))
+
+    def require_final_rows() -> None:
+        if (job := pinned_settings(source.spark, source.folder).get("job")) not in _FINAL_JOBS:
+            raise ValueError(f"the rows of a {job} are provisional; mirror a closing or a watermark monitor")
+        if source.has_retractions():
+            raise ValueError(f"rows of {source.path} were changed or removed, which a mirror can't pass on")
+
+    def insert(rows: DataFrame, label: str) -> None:
+        require_final_rows()
+        target.insert_absent(rows)
+
+    require_final_rows()
+    return for_each_batch(source.additions(), checkpoint, live, insert)

@@ -14,16 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.arithmetic import total
 from ledgerloom.functions.calendar import HOUR, HOURLY, Windows, arrival_seconds
-from ledgerloom.operators.messages import RecordFormat, valid_records
-from ledgerloom.operators.monitor import REWARD_FIELDS, WINDOW, miner_totals, score_windows
-from ledgerloom.schemas import BTC_BLOCK, MONITOR_DATA, TOTAL, WHOLE, table
-from ledgerloom.scratch import stage
+from ledgerloom.operators.keyed import least_per_key, stack
+from ledgerloom.operators.messages import RecordFormat, decode, on_topics
+from ledgerloom.operators.monitor import REWARD_FIELDS, TIME_OUT_OF_RANGE, WINDOW, miner_totals, score_windows
+from ledgerloom.schemas import BTC_BLOCK, MONITOR_DATA, REJECTED_MESSAGES, TOTAL, WHOLE, table
+from ledgerloom.scratch import scratch_scope, stage
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.keyed_table import Changes, KeyedTable
+from ledgerloom.sources.keyed_table import Changes, KeyedTable, new_label
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import accumulate, keep_first, replace_groups, touched_groups
-from ledgerloom.streaming.ledger import append_records
-from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, pin_settings, writer
+from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, pin_settings
 
 GRACE_SECONDS = 2 * HOUR
 
@@ -37,6 +37,7 @@ MINER_TOTALS = table(
     time_sum=WHOLE,
     blocks="bigint",
 )
+PARTIAL_BLOCKS = BTC_BLOCK.extended("partial_blocks")
 LATE_BLOCKS = BTC_BLOCK.extended("late_blocks", message_id="bigint", timestamp="timestamp")
 TOPIC_CLOCK = table("topic_clock", ["seconds"], seconds="bigint")
 
@@ -53,6 +54,9 @@ class MinerTotals(TopicJob):
         self.blocks = self.first_records(BTC_BLOCK)
         self.totals = self.table(MINER_TOTALS)
 
+    def objection(self) -> Column:
+        return F.when(~self.windows.can_hold("time"), TIME_OUT_OF_RANGE)
+
     def apply(self, records: Records, label: str) -> None:
         if changes := accumulate(self.totals, self.deltas(records[BTC_BLOCK], label), label, count="blocks"):
             self.totals_changed(changes, label)
@@ -88,29 +92,66 @@ class ArrivalMonitor(Monitor):
 
     required = REWARD_FIELDS
 
+    def objection(self) -> Column:
+        return F.lit(None)
+
     def deltas(self, blocks: DataFrame, label: str) -> DataFrame:
         return miner_totals(blocks, self.windows, clock=arrival_seconds())
 
 
 class LedgerMonitor(Monitor):
-    """Continues the series of a ledger's blocks from the topic, adding new blocks to that ledger."""
+    """Continues the series of a ledger's blocks from the topic, adding new blocks to that ledger.
+
+    The totals follow the commits of btc_block, so blocks that an ingest stores or a rollback removes
+    count as well. A new block without a height or a transaction count goes to `partial_blocks` instead.
+    """
+
+    _IS_WHOLE = "height is not null and ntx is not null"
 
     def __init__(self, ledger: Ledger, windows: Windows = HOURLY, topic: str = "btc_block") -> None:
         super().__init__(ledger.spark, f"{ledger.folder}/monitor", windows, topic)
         self.stored_blocks = ledger[BTC_BLOCK]
-        self.totals.seed(miner_totals(self.stored_blocks.read(), windows))
-        self.monitor_data.seed(score_windows(self.totals.read()))
+        self.partial_blocks = self.table(PARTIAL_BLOCKS)
 
-    def deltas(self, blocks: DataFrame, label: str) -> DataFrame:
-        changes = append_records(self.stored_blocks, self.blocks, blocks, label)
-        return miner_totals(changes.signed(), self.windows, sign=F.col("sign"))
+    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
+        with scratch_scope():
+            # A stop may have come between the last totals and their scores.
+            for label in self.totals.labels()[-1:]:
+                self.totals_changed(self.totals.changes(label), label)
+            self._follow_tables()
+        return super().start(stream, live)
+
+    def apply(self, records: Records, label: str) -> None:
+        firsts = stage(least_per_key(records[BTC_BLOCK], ["hash"], ["message_id"]))
+        appended = self.blocks.lookup(firsts).where(self._IS_WHOLE)
+        foreign = self.stored_blocks.lookup(firsts).join(appended, "hash", "left_anti")
+        if changes := keep_first(self.blocks, firsts.join(foreign, "hash", "left_anti"), label):
+            for target, belongs in ((self.stored_blocks, self._IS_WHOLE), (self.partial_blocks, f"not ({self._IS_WHOLE})")):
+                target.commit(label, changes.added.where(belongs), target.lookup(changes.removed.where(belongs)))
+        self._follow_tables()
 
     def result(self) -> DataFrame:
         """The windows that hold new blocks, with their number and whether the row was 'updated' or 'inserted'."""
-        new = miner_totals(self.blocks.read(), self.windows).groupBy(*WINDOW).agg(F.sum("blocks").alias("new_blocks"))
+        blocks = stack([self.blocks.read().where(self._IS_WHOLE), self.partial_blocks.read()])
+        new = miner_totals(blocks, self.windows).groupBy(*WINDOW).agg(F.sum("blocks").alias("new_blocks"))
         action = F.when(F.col("blocks") > F.col("new_blocks"), "updated").otherwise("inserted")
         return self.monitor_data.read().join(new, WINDOW).withColumn("action", action)
 
+    def _follow_tables(self) -> None:
+        """Add to the totals what the two tables of blocks have changed since the versions in the totals' last label."""
+        if not self.partial_blocks.is_blank():
+            partial_rows = self.partial_blocks.read()
+            now_stored = partial_rows.join(self.stored_blocks.lookup(partial_rows), "hash", "left_semi")
+            self.partial_blocks.commit(new_label("stored"), removed=now_stored)
+        tables = (self.stored_blocks, self.partial_blocks)
+        seen = [int(version) for version in ["0-0", *self.totals.labels()][-1].split("-")]
+        versions = [source.version() for source in tables]
+        if versions != seen:
+            signed = stack(source.changes_between(*span).signed() for source, *span in zip(tables, seen, versions))
+            label, deltas = "-".join(map(str, versions)), miner_totals(signed, self.windows, sign=F.col("sign"))
+            if changes := accumulate(self.totals, deltas, label, count="blocks"):
+                self.totals_changed(changes, label)
+
 
 class ClosingMonitor(TopicJob):
     """Appends each window's row once and for good, when the topic's clock passes its end and a grace period.
@@ -118,6 +159,7 @@ class ClosingMonitor(TopicJob):
     The clock is the latest arrival on the topic. A block that arrives after its window has closed
     goes to `late_blocks`. Spark's watermark lags a batch behind, which would make lateness depend
     on batch boundaries; comparing each message's own arrival with its window's close does not.
+    Messages must come in order of arrival, as on a broker; feed a table through `replay_in_order`.
     """
 
     def __init__(
@@ -190,11 +232,15 @@ class WatermarkMonitor(StreamJob):
         self.grace = grace
         self.format = RecordFormat(BTC_BLOCK, REWARD_FIELDS, topic)
         self.monitor_data = KeyedTable(spark, folder, MONITOR_DATA)
+        self.rejects = KeyedTable(spark, folder, REJECTED_MESSAGES)
 
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
-        window = F.window("timestamp", f"{self.windows.seconds} seconds", f"{self.windows.slide} seconds")
+        seconds, slide = self.windows.seconds, self.windows.slide
+        # Spark's windows leave no gaps. With a longer slide they span it, and arrivals in the gaps are left out.
+        window = F.window("timestamp", f"{max(seconds, slide)} seconds", f"{slide} seconds")
+        decoded = decode(on_topics(stream, [self.format]), [self.format])
         totals = (
-            valid_records(stream, [self.format])
+            decoded.where(F.col("reason").isNull() & (F.pmod(arrival_seconds(), F.lit(slide)) >= self.windows.offset))
             .withWatermark("timestamp", f"{self.grace} seconds")
             .groupBy(window, "miner")
             .agg(
@@ -202,14 +248,18 @@ class WatermarkMonitor(StreamJob):
                 F.sum(F.col("time").cast(WHOLE)).alias("time_sum"),
                 F.count("*").alias("blocks"),
             )
-            .withColumns({"window_start": F.unix_seconds("window.start"), "window_end": F.unix_seconds("window.end")})
+            .withColumn("window_end", F.unix_seconds("window.end"))
+            .withColumn("window_start", F.col("window_end") - seconds)
         )
-        return for_each_batch(writer(totals, f"{self.folder}/checkpoint", live), self._store)
+        rejects = decoded.where("reason is not null").select(*REJECTED_MESSAGES.columns)
+        return for_each_batch(stack([totals.drop("window"), rejects]), f"{self.folder}/checkpoint", live, self._store)
 
     def result(self) -> DataFrame:
         return self.monitor_data.read()
 
-    def _store(self, totals: DataFrame, label: str) -> None:
+    def _store(self, batch: DataFrame, label: str) -> None:
         # All totals of a window leave the state in the same batch. Staging them advances the
         # state store even when a repeated batch has nothing left to commit.
-        self.monitor_data.commit(label, added=score_windows(stage(totals)))
+        batch = stage(batch)
+        self.rejects.commit(label, added=batch.where("reason is not null"))
+        self.monitor_data.commit(label, added=score_windows(batch.where("reason is null")))

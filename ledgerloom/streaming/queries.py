@@ -9,21 +9,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.calendar import HOUR, Windows
-from ledgerloom.schemas import BTC_BLOCK, MONITOR_SERIES, RAW_BLOCKS, TOPIC_MESSAGES
+from ledgerloom.schemas import BTC_BLOCK, INDEX_CHANGES, MONITOR_SERIES, TOPIC_MESSAGES
 from ledgerloom.scratch import new_folder
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.topics import FolderTopics
 from ledgerloom.streaming import alerts, monitor, totals
 from ledgerloom.streaming.end_to_end import monitor_export
-from ledgerloom.streaming.ledger import ChainFollower, LedgerWriter, LiveFeed
+from ledgerloom.streaming.follower import ChainFollower, arrivals
+from ledgerloom.streaming.ledger import LedgerWriter, LiveFeed
+from ledgerloom.streaming.reorgs import ReorgFollower
 
 
 def follow_chain(spark: SparkSession, folder: str, after: int | None = None, limit: int | None = None) -> DataFrame:
     """Send each arriving main block to four new ledger tables and their topics; one row per block committed."""
-    export = Dataset(spark, folder)
     ledger, topics = Ledger(spark, new_folder(spark, "ledger")), FolderTopics(spark, new_folder(spark, "topics"))
-    return ChainFollower(export, ledger, topics, after, limit).catch_up(export.stream(RAW_BLOCKS))
+    return ChainFollower(ledger, topics, after, limit).catch_up(arrivals(Dataset(spark, folder)))
+
+
+def stream_ledger_assembly(spark: SparkSession, folder: str) -> DataFrame:
+    """Assemble a new ledger from the export's three streams; one row per hash, with what it still waits for."""
+    follower = ChainFollower(Ledger(spark, new_folder(spark, "ledger")), topics=None)
+    follower.catch_up(arrivals(Dataset(spark, folder)))
+    return follower.progress()
+
+
+def stream_reorg_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a copy of the stored ledger free of stale blocks as the index changes; one row per hour that lost one."""
+    data = Dataset(spark, folder)
+    return ReorgFollower(data, new_folder(spark, "ledger")).catch_up(data.stream(INDEX_CHANGES))
 
 
 def topics_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,13 +75,13 @@ def stream_monitor_arrival(
 def stream_monitor_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The hours that the monitor has stored for good, each after two hours' grace for late blocks."""
     job = monitor.ClosingMonitor(spark, new_folder(spark, "monitor"))
-    return job.catch_up(_backlog(spark, folder)).select(*MONITOR_SERIES)
+    return job.replay_in_order(_block_messages(spark, folder)).select(*MONITOR_SERIES)
 
 
 def stream_monitor_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor by arrival time in bounded state: each hour is stored ten minutes after it ends."""
     job = monitor.WatermarkMonitor(spark, new_folder(spark, "monitor"))
-    return job.catch_up(_backlog(spark, folder)).select(*MONITOR_SERIES)
+    return job.replay_in_order(_block_messages(spark, folder)).select(*MONITOR_SERIES)
 
 
 def monitor_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +151,5 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).stream(TOPIC_MESSAGES)
 
 
-def _backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """All messages in one micro-batch, for jobs that close windows: the files need not be in order of arrival."""
-    return Dataset(spark, folder).stream(TOPIC_MESSAGES, batch_bytes=None)
+def _block_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return Dataset(spark, folder).messages.where(f"topic = '{BTC_BLOCK.name}'")

@@ -1,9 +1,8 @@
 """What all streaming jobs share: the trigger, the checkpoint, decoding and rejects.
 
 Messages can be days late and must still count, so no watermark may expire anything. The jobs
-therefore keep what they know in keyed tables rather than in executor state. A micro-batch looks
-up the keys it touches and commits the rows that change under its own label, which makes
-repeating it after a stop harmless.
+therefore keep what they know in keyed tables. A micro-batch looks up the keys it touches and
+commits the rows that change under its own label, which makes repeating it after a stop harmless.
 """
 
 from __future__ import annotations
@@ -12,19 +11,27 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerloom.files import Folder
+from ledgerloom.files import BATCH_BYTES, Folder
 from ledgerloom.operators.messages import RecordFormat, decode, on_topics
-from ledgerloom.schemas import REJECTED_MESSAGES, TableSpec
-from ledgerloom.scratch import scratch_scope, stage
-from ledgerloom.session import side_by_side, with_defaults
+from ledgerloom.schemas import REJECTED_MESSAGES, TOPIC_MESSAGES, TableSpec
+from ledgerloom.scratch import scratch_folder, scratch_scope, stage
+from ledgerloom.session import configured, side_by_side
 from ledgerloom.sources.keyed_table import KeyedTable
 
 BATCH_SECONDS = 20
 
+# State lives on the executors' disks rather than in their heaps, and a checkpoint holds only what changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # A micro-batch's valid records by ledger table, each with its `message_id` and `timestamp`.
 Records = Mapping[TableSpec, DataFrame]
 
@@ -35,7 +42,9 @@ def writer(stream: DataFrame, checkpoint: str, live: bool) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def for_each_batch(stream_writer: DataStreamWriter, process: Callable[[DataFrame, str], None]) -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, checkpoint: str, live: bool, process: Callable[[DataFrame, str], None], mode: str = "append"
+) -> StreamingQuery:
     """Start a query that calls `process(batch, label)`. A batch repeated after a stop has the same label."""
 
     def labelled(batch: DataFrame, number: int) -> None:
@@ -44,7 +53,14 @@ def for_each_batch(stream_writer: DataStreamWriter, process: Callable[[DataFrame
         with scratch_scope():
             process(batch, f"{query_id}.{number}")
 
-    return stream_writer.foreachBatch(labelled).start()
+    spark = stream.sparkSession
+    with configured(spark, {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}):
+        return writer(stream, checkpoint, live).outputMode(mode).foreachBatch(labelled).start()
+
+
+def pinned_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The settings that a folder's tables were built with, if its job has noted any."""
+    return dict(pair.split("=") for name in Folder(spark, f"{folder}/settings").names() for pair in name.split(","))
 
 
 def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
@@ -59,6 +75,8 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
 class StreamJob(ABC):
     """A job that consumes a stream and keeps an output current."""
 
+    folder: str
+
     @abstractmethod
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         """Consume the stream from where the job last stopped."""
@@ -72,12 +90,32 @@ class StreamJob(ABC):
         self.start(stream, live=False).awaitTermination()
         return self.result()
 
+    def replay_in_order(self, messages: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Consume a table of messages by arrival and id, about `batch_bytes` at a time, and return the output.
+
+        Jobs that close windows need this order, which a table's files don't have. The messages that the
+        job's inbox lacks are cut into ranges, and those are handed over one micro-batch after the other.
+        """
+        spark = messages.sparkSession
+        inbox, backlog = Folder(spark, f"{self.folder}/inbox"), scratch_folder(spark)
+        inbox.create()
+        if inbox.names():
+            messages = messages.join(spark.read.parquet(inbox.path), TOPIC_MESSAGES.key, "left_anti")
+        messages.repartitionByRange("timestamp", "message_id").write.parquet(backlog.path)
+        ranges = sorted((n for n in backlog.names() if n.startswith("part-")), key=lambda n: int(n.split("-")[1]))
+        per_batch = max(len(ranges) * batch_bytes // backlog.size(), 1)
+        for first in range(0, len(ranges), per_batch):
+            for name in ranges[first : first + per_batch]:
+                Folder(spark, f"{backlog.path}/{name}").rename(Folder(spark, f"{inbox.path}/{name}"))
+            self.start(spark.readStream.schema(TOPIC_MESSAGES.ddl).parquet(inbox.path), live=False).awaitTermination()
+        return self.result()
+
 
 class TopicJob(StreamJob):
     """A consumer of ledger topics that keeps its tables and its checkpoint in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, formats: Sequence[RecordFormat]) -> None:
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self.folder = folder
         self.formats = formats
         self._tables: dict[str, KeyedTable] = {}
@@ -90,10 +128,15 @@ class TopicJob(StreamJob):
     def finish(self, messages: DataFrame, label: str) -> None:
         """Called after `apply` with all the batch's messages, valid or not."""
 
+    def objection(self) -> Column:
+        """Why the job can't use a well-formed record; null if it can."""
+        return F.lit(None)
+
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
-        decoded = decode(on_topics(stream, self.formats), self.formats)
-        decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-        return for_each_batch(writer(decoded, f"{self.folder}/checkpoint", live), self._process)
+        def process(batch: DataFrame, label: str) -> None:
+            self._process(stage(batch), label)
+
+        return for_each_batch(self._decode(stream), f"{self.folder}/checkpoint", live, process)
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """One of the job's own tables."""
@@ -105,8 +148,12 @@ class TopicJob(StreamJob):
         """The job's table for the first message per key of a ledger table."""
         return self.table(spec.extended(f"first_{spec.name}", message_id="bigint", timestamp="timestamp"))
 
+    def _decode(self, stream: DataFrame) -> DataFrame:
+        decoded = decode(on_topics(stream, self.formats), self.formats)
+        decoded = decoded.withColumn("reason", F.coalesce("reason", self.objection()))
+        return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
     def _process(self, batch: DataFrame, label: str) -> None:
-        batch = stage(batch)
         valid = batch.where("reason is null")
         records = {
             fmt.spec: valid.where(F.col("topic") == fmt.topic).select(*fmt.spec.columns, "message_id", "timestamp")

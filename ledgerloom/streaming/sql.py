@@ -121,3 +121,45 @@ SELECT addr, count(*) AS outputs, {total('val')} AS received,
 FROM (FROM btc_vout UNION ALL BY NAME FROM {unstored(first_records(BTC_VOUT), BTC_VOUT)})
 WHERE addr <> 'nonstandard' GROUP BY addr
 """
+
+STREAM_LEDGER_ASSEMBLY_SQL = """
+WITH entries AS (
+    SELECT DISTINCT hash, txid, coalesce(txid IN (SELECT txid FROM raw_transactions), false) AS is_there
+    FROM (SELECT hash, unnest(tx) AS txid FROM raw_blocks)),
+tallies AS (
+    SELECT hash, count(*) FILTER (is_there) AS received, bool_and(is_there) AS is_whole,
+           list(txid ORDER BY txid) FILTER (NOT is_there AND txid IS NOT NULL) AS missing
+    FROM entries GROUP BY hash)
+SELECT hash, coalesce(i.height, b.height) AS height,
+       CASE WHEN b.height IS NULL THEN 'no_block' WHEN i.height IS NULL THEN 'not_indexed'
+            WHEN tx IS NULL THEN 'no_list' WHEN NOT is_whole THEN 'waiting' ELSE 'committed' END AS status,
+       coalesce(received, 0) AS received, coalesce(missing, []) AS missing
+FROM block_index i FULL JOIN (SELECT DISTINCT hash, height, tx FROM raw_blocks) b USING (hash)
+LEFT JOIN tallies USING (hash)
+"""
+
+# The stale blocks, and each of their transactions with the main block that it moves to, if any.
+REORG_FATES = f"""
+WITH latest AS (SELECT DISTINCT ON (height) * FROM index_changes ORDER BY height, change_id DESC),
+main AS (FROM latest WHERE connected),
+stale AS (
+    SELECT hash AS blockhash, {floor_to('time', 3600)} AS window_start FROM btc_block
+    WHERE height IN (SELECT height FROM latest) AND hash NOT IN (SELECT hash FROM main)),
+homes AS (
+    SELECT DISTINCT ON (txid) txid, hash AS new_hash, time AS new_time
+    FROM (SELECT *, unnest(tx) AS txid FROM main) ORDER BY txid, height),
+fates AS (FROM btc_tx_meta JOIN stale USING (blockhash) LEFT JOIN homes USING (txid)),
+orphans AS (FROM fates WHERE new_hash IS NULL),
+remaining AS (FROM btc_block WHERE hash NOT IN (SELECT blockhash FROM stale))
+"""
+
+STREAM_REORG_ROLLBACK_SQL = f"""{REORG_FATES}
+SELECT window_start, stale_blocks,
+       (SELECT count(new_hash) FROM fates WHERE window_start = s.window_start) AS moved_transactions,
+       (SELECT count(*) FROM orphans WHERE window_start = s.window_start) AS deleted_transactions,
+       (SELECT count(*) FROM orphans JOIN btc_vin USING (txid) WHERE window_start = s.window_start) AS deleted_inputs,
+       (SELECT count(*) FROM orphans JOIN btc_vout USING (txid) WHERE window_start = s.window_start) AS deleted_outputs,
+       time, gini_index, max_hash_rate
+FROM (SELECT window_start, count(*) AS stale_blocks FROM stale GROUP BY ALL) s
+LEFT JOIN {monitor(windowed('remaining'))} USING (window_start)
+"""

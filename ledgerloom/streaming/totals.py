@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,8 @@ from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import Changes, KeyedTable
 from ledgerloom.sources.merging import accumulate, keep_first, replace_groups, touched_groups
-from ledgerloom.streaming.runner import Records, StreamJob, TopicJob, for_each_batch, writer
+from ledgerloom.streaming.recall import RecallingJob
+from ledgerloom.streaming.runner import Records, StreamJob, for_each_batch
 
 TRANSACTION_VOLUMES = table(
     "transaction_volumes", ["txid"], txid="string", window_start="bigint", outputs="bigint", moved=TOTAL, largest=AMOUNT
@@ -48,7 +49,7 @@ ADDRESS_TOTALS = table(
 HEAVY_ADDRESSES = table("heavy_addresses", ["addr"], addr="string", estimate="bigint", total="bigint")
 
 
-class HourlyVolume(TopicJob):
+class HourlyVolume(RecallingJob):
     """The value moved per clock hour. Outputs wait, for any length of time, for the record that dates them."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -58,12 +59,15 @@ class HourlyVolume(TopicJob):
         self.volumes = self.table(TRANSACTION_VOLUMES)
         self.hours = self.table(HOURLY_VOLUME)
 
+    def subject(self) -> Column:
+        return F.col("txid")
+
     def apply(self, records: Records, label: str) -> None:
         outputs, transactions = side_by_side(
             self.spark,
             [
-                partial(keep_first, self.outputs, records[BTC_VOUT], label),
-                partial(keep_first, self.transactions, records[BTC_TX_META], label),
+                partial(keep_first, self.recalled(self.outputs), records[BTC_VOUT], label),
+                partial(keep_first, self.recalled(self.transactions), records[BTC_TX_META], label),
             ],
         )
         if not (outputs or transactions):
@@ -87,14 +91,16 @@ class HourlyVolume(TopicJob):
         paid, dated = outputs.added, transactions.added
         if not (outputs.is_first and transactions.is_first):
             txids = stage(txids)
-            paid, dated = self.outputs.lookup(txids, ["txid"]), self.transactions.lookup(txids)
+            paid = self.recalled(self.outputs).lookup(txids, ["txid"])
+            dated = self.recalled(self.transactions).lookup(txids)
         sizes = paid.groupBy("txid").agg(
             F.count("*").alias("outputs"), total("val").alias("moved"), F.max("val").alias("largest")
         )
-        return replace_groups(self.volumes, txids, sizes.join(dated.select("txid", clock_hour()), "txid"), label)
+        volumes = sizes.join(dated.select("txid", clock_hour()), "txid")
+        return replace_groups(self.recalled(self.volumes), txids, volumes, label)
 
 
-class BlockCompleteness(TopicJob):
+class BlockCompleteness(RecallingJob):
     """Whether as many transactions have reached the topics as each block announced."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -103,12 +109,15 @@ class BlockCompleteness(TopicJob):
         self.transactions = self.first_records(BTC_TX_META)
         self.statuses = self.table(BLOCK_COMPLETENESS)
 
+    def subject(self) -> Column:
+        return F.coalesce("txid", "hash")
+
     def apply(self, records: Records, label: str) -> None:
         blocks, transactions = side_by_side(
             self.spark,
             [
-                partial(keep_first, self.blocks, records[BTC_BLOCK], label),
-                partial(keep_first, self.transactions, records[BTC_TX_META], label),
+                partial(keep_first, self.recalled(self.blocks), records[BTC_BLOCK], label),
+                partial(keep_first, self.recalled(self.transactions), records[BTC_TX_META], label),
             ],
         )
         if not (blocks or transactions):
@@ -134,7 +143,7 @@ class BlockCompleteness(TopicJob):
         return self.statuses.read()
 
 
-class AddressTotals(TopicJob):
+class AddressTotals(RecallingJob):
     """What each address has received: the stored outputs, plus the live ones that the ledger lacks."""
 
     def __init__(self, spark: SparkSession, folder: str, stored_outputs: DataFrame) -> None:
@@ -144,11 +153,17 @@ class AddressTotals(TopicJob):
         self.totals = self.table(ADDRESS_TOTALS)
         history = self._sums(stored_outputs.withColumn("sign", F.lit(1)))
         self.totals.seed(history.selectExpr("*", "0 as new_outputs", "0 as new_received"))
+        self.note_stored(stored_outputs.select(self.subject()))
+
+    def subject(self) -> Column:
+        return F.col("txid")
 
     def apply(self, records: Records, label: str) -> None:
-        firsts = stage(least_per_key(records[BTC_VOUT], OUTPUT, ["message_id"]))
-        unstored = firsts.join(key_filter(firsts, OUTPUT)(self.stored_outputs), OUTPUT, "left_anti")
-        if changes := keep_first(self.new_outputs, unstored, label):
+        outputs = records[BTC_VOUT]
+        if self.touches_stored:
+            firsts = stage(least_per_key(outputs, OUTPUT, ["message_id"]))
+            outputs = firsts.join(key_filter(firsts, OUTPUT)(self.stored_outputs), OUTPUT, "left_anti")
+        if changes := keep_first(self.recalled(self.new_outputs), outputs, label):
             deltas = self._sums(changes.signed()).selectExpr("*", "outputs as new_outputs", "received as new_received")
             accumulate(self.totals, deltas, label, count="outputs")
 
@@ -181,7 +196,7 @@ class HeavyAddresses(StreamJob):
         payments = addressed(valid_records(stream, [RecordFormat(BTC_VOUT, ["addr"])]))
         frequent = F.expr(f"approx_top_k(addr, {self.CANDIDATES}, {self.SKETCH_ITEMS})")
         summary = payments.agg(frequent.alias("frequent"), F.count("*").alias("total"))
-        return for_each_batch(writer(summary, f"{self.folder}/checkpoint", live).outputMode("complete"), self._store)
+        return for_each_batch(summary, f"{self.folder}/checkpoint", live, self._store, mode="complete")
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from ledgerloom.cli import main
-from ledgerloom.schemas import LEDGER_TABLES, MONITOR_SERIES
+from ledgerloom.schemas import LEDGER_TABLES, MONITOR_DATA, MONITOR_SERIES
 from ledgerloom.sources.dataset import Dataset
-from tests.support import assert_rows
+from ledgerloom.sources.keyed_table import KeyedTable
+from ledgerloom.streaming.alerts import MAJORITY_ALERTS
+from tests.support import assert_rows, write_tables
 from tests.worked_chain import LEDGER, SERIES, T, write_export
 
 
@@ -36,6 +38,24 @@ def test_from_an_export_through_the_topics_to_reports(spark, tmp_path, capsys):
         assert_rows(spark.read.parquet(str(tmp_path / output)).select(*MONITOR_SERIES), SERIES)
 
 
+def test_an_alert_job_resumes_in_a_chosen_folder(spark, tmp_path):
+    export, broker = write_export(tmp_path / "export"), ["--topics", str(tmp_path / "topics")]
+    alerts = KeyedTable(spark, str(tmp_path / "alerts"), MAJORITY_ALERTS)
+    for limit, share in (("100", 1.0), ("102", 0.625)):
+        main(["ingest", export, str(tmp_path / "ledger"), *broker, "--limit", limit], spark)
+        main(["watch", alerts.folder, "majority", *broker, "--tables", write_tables(tmp_path / "lists"), "--once"], spark)
+        assert_rows(alerts.read().select("entity", "share"), [("addr:A", share)])
+    assert alerts.version() == 2
+
+
+def test_a_report_with_a_state_folder_does_not_redo_its_work(spark, tmp_path):
+    for _ in range(2):
+        main(["report", write_tables(tmp_path / "in", **LEDGER), "monitor_backfill", "--state", str(tmp_path)], spark)
+    stored = KeyedTable(spark, str(tmp_path / "monitor_backfill/monitor"), MONITOR_DATA)
+    assert stored.version() == 1
+    assert_rows(stored.read().select(*MONITOR_SERIES), SERIES)
+
+
 @pytest.mark.parametrize("arguments", [["monitor", "out"], ["report", "in", "no_such_job"], []])
 def test_bad_arguments_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):

@@ -13,16 +13,18 @@ from ledgerloom.cli import main
 from ledgerloom.operators.chain import pending_heights
 from ledgerloom.plans.history.extract import extract
 from ledgerloom.plans.ingest import exports, node_log
-from ledgerloom.plans.ingest.load import HELD_BACK, REJECTED_ROWS
+from ledgerloom.plans.ingest.load import HELD_BACK
 from ledgerloom.plans.ingest.rollback import roll_back
+from ledgerloom.plans.ingest.sql import LEDGER_BACKFILL_SQL, load_rounds
 from ledgerloom.plans.spending.unspent import UnspentOutputs
-from ledgerloom.schemas import BLOCK_INDEX, BTC_BLOCK, BTC_VOUT, LEDGER_TABLES, MONITOR_SERIES, RAW_BLOCKS, json_name
+from ledgerloom.schemas import BLOCK_INDEX, BTC_BLOCK, BTC_VOUT, LEDGER_TABLES, MONITOR_SERIES, REJECTED_ROWS, json_name
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.topics import FolderTopics
 from ledgerloom.streaming.end_to_end import monitor_export
-from ledgerloom.streaming.ledger import ChainFollower
-from tests.support import assert_rows, frame, rows_of, stopping_at, write_tables
+from ledgerloom.streaming.follower import ChainFollower, arrivals
+from ledgerloom.streaming.monitor import LedgerMonitor
+from tests.support import add_file, assert_matches_sql, assert_rows, frame, rows_of, stopping_at, write_tables
 from tests.worked_chain import B100, B101, B102, LEDGER, SERIES, TRANSACTIONS, T, deliver, write_export
 
 WITHOUT_T2 = [document for document in TRANSACTIONS if document["txid"] != "t2"]
@@ -84,7 +86,7 @@ def test_rejected_rows_are_noted_once_with_their_reason(spark, tmp_path, ledger)
     for _ in range(2):
         exports.backfill(export, ledger)
     assert_rows(ledger[BTC_VOUT].read(), [("t3", 1, "nonstandard", 0)])
-    noted = ledger[REJECTED_ROWS].read().collect()
+    noted = ledger[REJECTED_ROWS].read().where("reason != 'unreadable'").collect()
     rejects = [(row.table_name, json.loads(row.record)["val"], row.reason) for row in noted]
     assert_rows(rejects, [("btc_vout", None, "missing_field"), ("btc_vout", 2.0, "duplicate_key")])
     assert_rows(ledger[HELD_BACK].read(), [(100, "b100", "no_block"), (101, "b101", "no_block")])
@@ -117,7 +119,7 @@ def test_the_follower_survives_repeats_late_documents_and_a_stop(spark, tmp_path
     export = Dataset(spark, write_export(tmp_path / "export", [B102, B100, B102], WITHOUT_T2))
 
     def follow():
-        return ChainFollower(export, Ledger(spark, ledger.folder), topics).catch_up(export.stream(RAW_BLOCKS))
+        return ChainFollower(Ledger(spark, ledger.folder), topics).catch_up(arrivals(export))
 
     with stopping_at("committed_blocks") if stop else nullcontext():
         follow()
@@ -128,6 +130,77 @@ def test_the_follower_survives_repeats_late_documents_and_a_stop(spark, tmp_path
     assert_holds_the_chain(ledger, topics)
 
 
+def test_a_block_is_loaded_by_whichever_piece_comes_last(spark, tmp_path, ledger, topics):
+    def follow(entries=(), blocks=(), transactions=()):
+        add_file(tmp_path / "export", BLOCK_INDEX, entries)
+        deliver(tmp_path / "export", blocks, transactions)
+        follower.catch_up(arrivals(Dataset(spark, str(tmp_path / "export"))))
+        return follower.progress().drop("hash")
+
+    follower = ChainFollower(ledger, topics)
+    waiting = [(100, "waiting", 2, ["t2"]), (101, "no_block", 0, []), (102, "not_indexed", 2, [])]
+    assert_rows(follow([(100, "b100"), (101, "b101")], [B100, B102], WITHOUT_T2), waiting)
+    assert_rows(follow(transactions=[TRANSACTIONS[2]]), [(100, "committed", 3, []), *waiting[1:]])
+    assert_rows(follow([(102, "b102")], [B101]).select("status", "received"), [("committed", n) for n in (3, 1, 2)])
+    assert follower.pending.read().isEmpty()
+    assert_holds_the_chain(ledger, topics)
+
+
+def test_following_has_no_limit_unless_given_and_a_higher_one_loads_the_rest(spark, tmp_path):
+    blocks = [{**block, "height": block["height"] + 999_900} for block in (B100, B102)]
+    add_file(tmp_path / "export", BLOCK_INDEX, [(block["height"], block["hash"]) for block in blocks])
+    deliver(tmp_path / "export", blocks, TRANSACTIONS)
+    for options, heights in ((["--limit", "1000000"], [1_000_000]), ([], [1_000_000, 1_000_002])):
+        main(["follow", str(tmp_path / "export"), str(tmp_path / "ledger"), "--once", *options], spark)
+        assert_rows(Dataset(spark, str(tmp_path / "ledger")).blocks.select("height"), zip(heights))
+
+
+@pytest.mark.parametrize("blocks", [(B100, B102), (B102, B100)], ids=["least first", "least last"])
+def test_of_two_rows_for_one_hash_the_least_stays(spark, tmp_path, ledger, topics, blocks):
+    # Deliberately damaged: both coinbases name the same block.
+    documents = [{**document, "blockhash": "b100"} for document in TRANSACTIONS]
+    export = Dataset(spark, write_export(tmp_path / "export", [], documents))
+    for block in blocks:
+        deliver(tmp_path / "export", [block])
+        ChainFollower(ledger, topics).catch_up(arrivals(export))
+    assert_rows(ledger[BTC_BLOCK].read(), LEDGER["btc_block"][:1])
+    assert as_row(BTC_BLOCK, max(topics.read("btc_block").collect()).value) == LEDGER["btc_block"][0]
+
+
+@pytest.mark.parametrize("load", [exports.backfill, lambda export, to: ChainFollower(to, None).catch_up(arrivals(export))])
+def test_lines_that_are_no_documents_are_rejected_with_their_text(spark, tmp_path, ledger, load):
+    load(Dataset(spark, write_export(tmp_path / "export", [B100, {"hash": "timeless"}])), ledger)
+    cut_off = [(name, '{"hash": "b1', "unreadable") for name in ("raw_blocks", "raw_transactions")]
+    assert_rows(ledger[REJECTED_ROWS].read(), [*cut_off, ("raw_blocks", '{"hash": "timeless"}', "missing_field")])
+
+
+def test_a_stop_repeats_one_round_and_counts_its_rows_once(export, ledger):
+    exports.backfill(export, ledger, limit=101, heights_per_round=2)
+    with stopping_at("btc_block"):
+        exports.backfill(export, ledger, heights_per_round=2)
+    for _ in range(2):
+        exports.backfill(export, ledger, heights_per_round=2)
+    rounds = [(1, 100, 101, 2, 0, 1, 4, 3, 4), (2, 102, 102, 1, 0, 1, 2, 1, 1)]
+    assert_rows(ledger[exports.LOAD_ROUNDS].read(), rounds)
+    assert [ledger[spec].version() for spec in LEDGER_TABLES] == [2] * 4
+    assert_holds_the_chain(ledger)
+
+
+def test_rounds_over_colliding_documents(spark, tangled, ledger):
+    assert_matches_sql(JOBS["ledger_load_rounds"](spark, tangled, heights_per_round=160), load_rounds(160), tangled)
+    exports.resume(Dataset(spark, tangled), ledger, heights_per_round=160)
+    assert_matches_sql(ledger.rows(), LEDGER_BACKFILL_SQL, tangled)
+
+
+def test_the_ledger_monitor_counts_blocks_that_the_ingest_stores_later(export, ledger, topics):
+    for limit, ratios in ((100, (0.0, 1.0)), (102, (0.12, 0.62))):
+        assert exports.resume(export, ledger, topics, limit=limit).beyond_limit == 102 - limit
+        ledger[BTC_BLOCK].compact()
+        job = LedgerMonitor(ledger)
+        job.catch_up(topics.subscribe("btc_block"))
+        assert_rows(job.monitor_data.read().select("gini_index", "max_hash_rate"), [ratios])
+
+
 def test_a_replay_keeps_the_stored_row_and_reports_the_difference(spark, export, ledger):
     stored = ("b100", 100, T, 3, "someone else", Decimal("12.5"))
     ledger[BTC_BLOCK].commit("earlier", added=frame(spark, BTC_BLOCK, [stored]))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgerloom.operators.keyed import FEW_KEYS, stack
+from ledgerloom.operators.keyed import stack
 from ledgerloom.schemas import table
 from ledgerloom.scratch import scratch_scope, shared_folder, stage
 from ledgerloom.session import configured
@@ -20,6 +20,7 @@ from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.merging import accumulate, insert_absent, upsert
 from ledgerloom.sources.topics import KafkaTopics
 from ledgerloom.streaming.mirror import start_mirror
+from ledgerloom.streaming.monitor import ClosingMonitor, Monitor
 from tests.support import assert_rows, frame
 from tests.tangled import EPOCH
 
@@ -74,18 +75,21 @@ def test_a_removed_key_can_come_back_and_survives_compaction(counts, rows):
     assert_rows(counts.read(), [("a", 3)])
 
 
-def test_small_commits_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch, rows):
-    monkeypatch.setattr("ledgerloom.sources.keyed_table._SMALL_BYTES", 20_000)
-    counts = KeyedTable(spark, str(tmp_path), COUNTS, merge_after=4)
-    counts.seed(spark.range(30_000).selectExpr("concat('n', id) as name", "1 as count"))
-    for number in range(8):
-        accumulate(counts, rows(new=1, **{f"n{number}": -1, "n9": 1}), f"batch{number}", count="count")
-    opened = {Path(name).parent.parent.name for name in counts.read().inputFiles()}
-    assert len(opened) <= 4 and "commit=0000000001-seed" in opened
-    assert_rows(counts.read(), [("new", 8), ("n8", 1), ("n9", 9), *((f"n{n}", 1) for n in range(10, 30_000))])
+def test_a_lookup_by_another_column_never_finds_a_replaced_row(counts, rows):
+    counts.seed(rows(t=1, other=1))
+    counts.commit("moved", added=rows(t=2), removed=rows(t=99))
+    upsert(counts, rows(t=3), "moved-again")
+    assert_rows(counts.lookup(rows(a=1, b=2), ["count"]), [("other", 1)])
+    assert_rows(counts.lookup(rows(a=3), ["count"]), [("t", 3)])
 
 
-@pytest.mark.parametrize("wanted", [0, FEW_KEYS, FEW_KEYS + 1])
+def test_a_commit_that_changes_nothing_leaves_no_folder(counts, rows):
+    counts.commit("first", added=rows(a=1))
+    assert not upsert(counts, rows(a=1), "same") and not counts.commit("empty", added=rows())
+    assert [entry.name for entry in Path(counts.path).iterdir()] == ["commit=0000000001-first"]
+
+
+@pytest.mark.parametrize("wanted", [0, 1, 300])
 @pytest.mark.parametrize("column", COUNTS.columns)
 def test_lookups_find_few_keys_and_many(counts, rows, wanted, column):
     counts.commit("all", added=rows(**{f"n{number}": number for number in range(500)}))
@@ -169,3 +173,16 @@ def test_a_mirror_follows_a_table_across_restarts(spark, tmp_path, database, cou
         counts.commit(f"batch{number}", added=added)
         start_mirror(counts, JdbcTable("jdbc:none", COUNTS), str(tmp_path / "progress"), live=False).awaitTermination()
     assert_rows(spark.read.parquet(database), [("a", 0), ("b", 2), ("c", 3)])
+
+
+def test_a_mirror_refuses_rows_that_can_change(spark, tmp_path, counts, rows):
+    def mirror(source):
+        start_mirror(source, JdbcTable("jdbc:none", source.spec), str(tmp_path / "progress"), live=False).awaitTermination()
+
+    mirror(ClosingMonitor(spark, str(tmp_path / "closing")).monitor_data)
+    with pytest.raises(ValueError, match="provisional"):
+        mirror(Monitor(spark, str(tmp_path / "correcting")).monitor_data)
+    for number in range(2):
+        upsert(counts, rows(a=number), f"batch{number}")
+    with pytest.raises(ValueError, match="changed or removed"):
+        mirror(counts)

@@ -11,14 +11,18 @@ from datetime import timedelta
 import pytest
 
 from ledgerloom.functions.calendar import Windows
+from ledgerloom.operators.monitor import monitor as batch_monitor
 from ledgerloom.plans.audit.sql import MESSAGE_REJECTS_SQL
 from ledgerloom.plans.steps.sql import TABLE_ROWS_SQL
-from ledgerloom.schemas import BTC_BLOCK, TOPIC_MESSAGES
+from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, BTC_VIN, BTC_VOUT, INDEX_CHANGES, MONITOR_DATA, TOPIC_MESSAGES
+from ledgerloom.session import configured
 from ledgerloom.sources.dataset import Dataset
+from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.streaming import alerts, monitor, sql, totals
 from ledgerloom.streaming.ledger import LedgerWriter, LiveFeed
-from tests.support import add_file, assert_rows, run_sql, stopping_at, write_tables
+from ledgerloom.streaming.reorgs import ReorgFollower
+from tests.support import add_file, assert_rows, frame, run_sql, stopping_at, write_tables
 from tests.tangled import EPOCH, tangled_tables
 
 # How to make each job, the SQL for what it must end up with, and a table whose commit it is stopped after.
@@ -146,6 +150,118 @@ def test_open_windows_survive_a_stop(spark, tmp_path, kind, expected_sql, stop_a
     assert_result(job, expected_sql, folder)
 
 
+@pytest.mark.parametrize(
+    ("kind", "expected_sql"),
+    [
+        (monitor.ClosingMonitor, sql.STREAM_MONITOR_CLOSED_WINDOWS_SQL),
+        (monitor.WatermarkMonitor, sql.STREAM_MONITOR_WATERMARKED_SQL),
+    ],
+    ids=["grace period", "watermark"],
+)
+def test_a_shuffled_table_is_replayed_in_order_in_small_batches(spark, tmp_path, tangled, as_on_a_cluster, kind, expected_sql):
+    job = kind(spark, str(tmp_path))
+    for _ in range(2):
+        job.replay_in_order(Dataset(spark, tangled).messages, batch_bytes=1)
+        assert_result(job, expected_sql, tangled)
+    assert len(job.rejects.labels()) > 2
+
+
+def test_the_watermark_monitor_takes_a_slide_longer_than_its_window(spark, tmp_path):
+    add_file(tmp_path, TOPIC_MESSAGES, [block_message(n, "h", 0, "A", at) for n, at in enumerate([2999, 3000, 3599, 7000])])
+    job = monitor.WatermarkMonitor(spark, str(tmp_path / "out"), Windows(600, 3600))
+    series = job.catch_up(Dataset(spark, str(tmp_path)).stream(TOPIC_MESSAGES))
+    assert_rows(series.select("window_start", "window_end", "blocks"), [(3000, 3600, 2)])
+
+
+def record(message_id, topic, **fields):
+    return message_id, None, json.dumps(fields).encode(), topic, EPOCH
+
+
+def payment(message_id, txid, time, vout_n=0):
+    output = record(message_id, "btc_vout", txid=txid, val=1, addr="a", vout_n=vout_n)
+    return [output, record(message_id, "btc_tx_meta", txid=txid, blockhash="b", time=time)]
+
+
+def test_forty_batches_in_which_a_transaction_changes_its_hour_and_gains_an_output(spark, tmp_path):
+    batches = [payment(1000, "t", 0) + payment(1001, "u", 0), payment(900, "t", 3600), payment(800, "t", 7200)]
+    batches += [payment(2000 + n, f"other{n}", 10_800) for n in range(36)] + [payment(3000, "t", 0, 1) + payment(3001, "v", 0)]
+    for number, batch in enumerate(batches):
+        add_file(tmp_path, TOPIC_MESSAGES, batch)
+        os.utime(max((tmp_path / "topic_messages.parquet").iterdir()), (number + 1, number + 1))
+    job = totals.HourlyVolume(spark, str(tmp_path / "out"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        hours = job.catch_up(Dataset(spark, str(tmp_path)).stream(TOPIC_MESSAGES, batch_bytes=1))
+    assert_rows(hours, [(0, 2, 2, 2, 1), (7200, 1, 2, 2, 1), (10_800, 36, 36, 36, 1)])
+    assert (len(job.outputs.labels()), job.rejects.labels()) == (40, [])
+
+
+def test_a_batch_reads_only_the_commits_that_hold_its_transactions(spark, tmp_path, monkeypatch):
+    data = Dataset(spark, write_tables(tmp_path / "in", btc_tx_meta=[("stored", "b", 5)]))
+    ledger, scan, opened = Ledger.copy_of(data, str(tmp_path / "out")), KeyedTable._scan, set()
+
+    def noting(table, paths):
+        opened.update(int(path.split("commit=")[1][:10]) for path in paths if table.spec is BTC_TX_META)
+        return scan(table, paths)
+
+    def commits_read_for(*txids):
+        add_file(data.folder, TOPIC_MESSAGES, [payment(1, txid, 0)[1] for txid in txids])
+        opened.clear()
+        earlier = ledger[BTC_TX_META].version()
+        LedgerWriter(ledger).start(data.stream(TOPIC_MESSAGES), live=False).awaitTermination()
+        return {number for number in opened if number <= earlier}
+
+    commits_read_for("first")
+    monkeypatch.setattr(Ledger, "rows", lambda _, rows=ledger.rows(): rows)
+    monkeypatch.setattr(KeyedTable, "_scan", noting)
+    assert commits_read_for(*map(str, range(5000))) == set()
+    assert commits_read_for("first", "new") == {2}
+    assert commits_read_for("stored", "7") == {1, 3}
+    assert ledger[BTC_TX_META].read().count() == 5003
+
+
+def test_a_time_that_no_window_can_hold_is_rejected(spark, tmp_path):
+    add_file(tmp_path, TOPIC_MESSAGES, [block_message(1, "s1", 2**63 - 1, "A", 0), block_message(2, "s2", 0, "A", 0)])
+    job = monitor.Monitor(spark, str(tmp_path / "out"))
+    assert job.catch_up(Dataset(spark, str(tmp_path)).stream(TOPIC_MESSAGES)).count() == 1
+    assert_rows(job.rejects.read().select("message_id", "reason"), [(1, "time_out_of_range")])
+
+
+def test_a_block_without_a_height_counts_but_stays_out_of_the_ledger(spark, tmp_path):
+    def blocks_counted():
+        job.catch_up(Dataset(spark, str(tmp_path)).stream(TOPIC_MESSAGES))
+        return job.monitor_data.read().select("window_start", "blocks")
+
+    add_file(tmp_path, TOPIC_MESSAGES, [block_message(1, "s1", 0, "A", 0)])
+    job = monitor.LedgerMonitor(Ledger(spark, str(tmp_path / "out")))
+    assert_rows(blocks_counted(), [(0, 1)])
+    assert (job.stored_blocks.read().count(), job.partial_blocks.read().count()) == (0, 1)
+    job.stored_blocks.commit("ingested", added=frame(spark, BTC_BLOCK, [("s1", 7, 3600, 1, "A", 1)]))
+    assert_rows(blocks_counted(), [(3600, 1)])
+
+
+def test_reorganisations_are_applied_and_undone_in_any_order(spark, tmp_path):
+    tables = tangled_tables(seed=2)
+    data = Dataset(spark, write_tables(tmp_path / "in", **{**tables, "index_changes": []}))
+    job = ReorgFollower(data, str(tmp_path / "out"))
+    for part in range(3):
+        add_file(data.folder, INDEX_CHANGES, tables["index_changes"][part::3])
+        if part:
+            with stopping_at(["stale_blocks", "deleted_btc_vout"][part - 1], committed=True):
+                job.catch_up(data.stream(INDEX_CHANGES))
+        job.catch_up(data.stream(INDEX_CHANGES))
+    assert_result(job, sql.STREAM_REORG_ROLLBACK_SQL, data.folder)
+    expected = {
+        BTC_BLOCK: "FROM remaining",
+        BTC_TX_META: """FROM btc_tx_meta ANTI JOIN fates USING (txid)
+                        UNION ALL SELECT txid, new_hash, new_time FROM fates WHERE new_hash IS NOT NULL""",
+        BTC_VIN: "FROM btc_vin ANTI JOIN orphans USING (txid)",
+        BTC_VOUT: "FROM btc_vout ANTI JOIN orphans USING (txid)",
+    }
+    for spec, rows in expected.items():
+        assert_rows(job.ledger[spec].read(), run_sql(sql.REORG_FATES + rows, data.folder))
+    assert_rows(job.ledger[MONITOR_DATA].read(), batch_monitor(job.ledger[BTC_BLOCK].read()))
+
+
 def test_a_window_closes_once_and_later_blocks_are_set_aside(spark, tmp_path):
     def deliver(*messages):
         add_file(tmp_path, TOPIC_MESSAGES, messages)
