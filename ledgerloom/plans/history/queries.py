@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans.history import addresses, chain
+from ledgerloom.plans.history import addresses, chain, reorgs
 from ledgerloom.plans.history.extract import chart_points, extract
 from ledgerloom.sources.dataset import Dataset
 
@@ -75,3 +75,8 @@ def owner_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The value that moves each day between known pools, exchanges and other owners."""
     data = Dataset(spark, folder)
     return addresses.flows_between_owners(data.transactions, data.inputs, data.outputs, data.known_addresses)
+
+
+def main_chain_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which block each height held when, and how many confirmations each reorganisation undid."""
+    return reorgs.spells(Dataset(spark, folder).index_changes)

@@ -101,3 +101,17 @@ FROM (SELECT {day()} AS day, txid, val,
       FROM btc_vout o JOIN btc_tx_meta USING (txid))
 GROUP BY ALL
 """
+
+MAIN_CHAIN_HISTORY_SQL = """
+WITH changes AS (SELECT DISTINCT change_id, changed_at, height, if(connected, hash, NULL) AS hash FROM index_changes),
+turns AS (FROM changes QUALIFY hash IS DISTINCT FROM lag(hash) OVER (PARTITION BY height ORDER BY change_id)),
+spells AS (
+    SELECT *, lead(change_id) OVER onward AS end_id, lead(changed_at) OVER onward AS ended_at,
+           lead(hash IGNORE NULLS) OVER onward AS replaced_by
+    FROM turns WINDOW onward AS (PARTITION BY height ORDER BY change_id))
+SELECT change_id, height, hash, changed_at::TIMESTAMP AS valid_from, ended_at::TIMESTAMP AS valid_to,
+       (SELECT max(c.height) FROM changes c
+        WHERE c.hash IS NOT NULL AND c.change_id >= s.change_id AND c.change_id < s.end_id) - height + 1 AS confirmations,
+       replaced_by
+FROM spells s WHERE hash IS NOT NULL
+"""

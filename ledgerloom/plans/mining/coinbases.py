@@ -10,7 +10,8 @@ from ledgerloom.functions.calendar import DAY, utc_day
 from ledgerloom.functions.documents import first_address, is_coinbase, miner
 from ledgerloom.operators.chain import confirmed, main_blocks
 from ledgerloom.operators.concentration import concentration
-from ledgerloom.operators.keyed import attach, with_group_totals
+from ledgerloom.operators.keyed import attach, present_in, with_group_totals
+from ledgerloom.operators.owners import with_entity
 from ledgerloom.scratch import stage
 
 # A block takes this many hashes, on average, per unit of difficulty.
@@ -56,3 +57,25 @@ def hash_rates(block_index: DataFrame, raw_blocks: DataFrame, raw_transactions:
         (F.col("work") * HASHES_PER_DIFFICULTY / DAY).alias("hashes_per_second"),
         share("work", "day_work").alias("work_share"),
     )
+
+
+def lost_races(
+    block_index: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFrame, known_addresses: DataFrame
+) -> DataFrame:
+    """Per pool or address: its blocks at indexed heights, the stale ones, and who won instead, most often first."""
+    blocks = present_in(raw_blocks.select("hash", "height").distinct(), block_index, ["height"])
+    coinbases = raw_transactions.where(is_coinbase()).select("txid", miner()).distinct()
+    # The winner's document can claim a height that isn't indexed, so every document gets its entity.
+    documents = raw_blocks.select("hash", F.get("tx", 0).alias("txid")).distinct()
+    entities = with_entity(attach(documents, coinbases, ["txid"], "left"), known_addresses)
+    entities = stage(entities.select("hash", F.coalesce("entity", F.lit("unknown")).alias("entity")))
+    taken = stage(blocks.join(entities, "hash"))
+
+    winners = block_index.join(entities, "hash", "left").selectExpr("height", "nvl(entity, 'unknown') as winner")
+    losses = taken.join(block_index, "hash", "left_anti").join(winners, "height").groupBy("entity", "winner").count()
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("order"), "winner")))
+    lost_to = F.transform(ranked, lambda loss: F.struct(loss["winner"].alias("winner"), (-loss["order"]).alias("losses")))
+    stale = losses.groupBy("entity").agg(F.sum("count").alias("stale_blocks"), lost_to.alias("lost_to"))
+    counted = taken.groupBy("entity").agg(F.count("*").alias("blocks")).join(stale, "entity", "left").fillna(0)
+    rate, lost_to = share("stale_blocks", "blocks").alias("stale_rate"), F.coalesce("lost_to", F.array())
+    return counted.select("entity", "blocks", "stale_blocks", rate, lost_to.alias("lost_to"))

@@ -99,3 +99,9 @@ def withholding_signal(spark: SparkSession, folder: str) -> DataFrame:
     """Per week, which pools and addresses won consecutive heights more often than their share explains."""
     data = Dataset(spark, folder)
     return attacks.repeat_wins(data.blocks, data.known_addresses)
+
+
+def stale_rate_by_pool(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each pool's or address's blocks lose a race, and to whom."""
+    data = Dataset(spark, folder)
+    return coinbases.lost_races(data.block_index, data.raw_blocks, data.raw_transactions, data.known_addresses)

@@ -178,3 +178,19 @@ SELECT period_start, entity, pairs, repeats, a * b / pairs AS expected_repeats,
        sqrt(pairs - 1) * (pairs * repeats - a * b) / nullif(sqrt(a * b * (pairs - a) * (pairs - b)), 0) AS z_score
 FROM counted
 """
+
+STALE_RATE_BY_POOL_SQL = f"""
+WITH coinbases AS (SELECT txid, {MINER} AS miner FROM {DOCUMENTS} WHERE {IS_COINBASE}),
+blocks AS (
+    SELECT DISTINCT hash, height, coalesce({ENTITY}, 'unknown') AS entity
+    FROM raw_blocks LEFT JOIN coinbases ON txid = tx[1]),
+races AS (
+    SELECT b.entity, count(*) AS blocks,
+           CASE WHEN b.hash NOT IN (SELECT hash FROM block_index) THEN coalesce(w.entity, 'unknown') END AS winner
+    FROM blocks b JOIN block_index i USING (height) LEFT JOIN blocks w ON w.hash = i.hash GROUP BY 1, 3)
+SELECT entity, sum(blocks)::BIGINT AS blocks, sum(if(winner IS NULL, 0, blocks))::BIGINT AS stale_blocks,
+       sum(if(winner IS NULL, 0, blocks)) / sum(blocks) AS stale_rate,
+       coalesce(list(struct_pack(winner, losses := blocks) ORDER BY blocks DESC, winner) FILTER (winner IS NOT NULL), [])
+           AS lost_to
+FROM races GROUP BY entity
+"""

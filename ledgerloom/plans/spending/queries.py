@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans.spending import documents, inputs
+from ledgerloom.plans.spending import ages, documents, inputs
 from ledgerloom.plans.spending.unspent import UnspentOutputs, holder_inequality
 from ledgerloom.scratch import new_folder
 from ledgerloom.sources.dataset import Dataset
@@ -46,3 +46,9 @@ def reward_spending(spark: SparkSession, folder: str) -> DataFrame:
     """Whether, how soon and to whom each mining reward was moved."""
     data = Dataset(spark, folder)
     return documents.reward_moves(data.raw_transactions, data.block_index)
+
+
+def coin_age_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day, how much value lay unspent, by how long it had not moved."""
+    data = Dataset(spark, folder)
+    return ages.held_by_age(data.transactions, data.inputs, data.outputs)

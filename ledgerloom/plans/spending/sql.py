@@ -1,6 +1,6 @@
 """The spending reports in DuckDB SQL."""
 
-from ledgerloom.plans.sql import CONFIRMED, DOCUMENTS, IS_COINBASE, IS_SPENT, MINER, total
+from ledgerloom.plans.sql import CONFIRMED, DOCUMENTS, IS_COINBASE, IS_SPENT, MINER, day, total
 
 RESOLVED_INPUTS_SQL = """
 SELECT i.txid, vin_txid, vin_n,
@@ -82,3 +82,14 @@ LEFT JOIN recipients r ON r.txid = s.txid
 WHERE miner IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY c.txid ORDER BY s.time, s.txid) = 1
 """
+
+COIN_AGE_BANDS_SQL = f"""
+WITH days AS (SELECT txid, {day()} AS day FROM btc_tx_meta),
+lives AS (
+    SELECT val, day AS created,
+           (SELECT min(day) FROM btc_vin JOIN days USING (txid) WHERE vin_txid = o.txid AND vin_n = o.vout_n) AS spent
+    FROM btc_vout o JOIN days USING (txid))
+SELECT day, list_max([start FOR start IN [0, 1, 7, 30, 90, 180, 365] IF start <= day - created]) AS min_age,
+       count(*) AS outputs, {total('val')} AS held
+FROM lives JOIN (SELECT DISTINCT day FROM days) ON day >= created AND (spent IS NULL OR day < spent) GROUP BY 1, 2
+"""
