@@ -45,7 +45,10 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle_words: int = 5, broadcast_rows: int = 2**21
 ) -> DataFrame:
-    """The documents in which `find_contamination` has no hit, unchanged. `broadcast_rows` bounds the others' keys too."""
+    """The documents in which `find_contamination` has no hit, unchanged.
+
+    The keys of up to `broadcast_rows` contaminated documents are broadcast, which spares the texts a shuffle.
+    """
     found = _occurrences(docs, benchmark, window, shingle_words, broadcast_rows)
     return annotate(docs, _shared(found.select(*KEY), broadcast_rows), "left_anti")
 
@@ -85,7 +88,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct window's shingles with their `offset`. A window shorter than a shingle is one of its own `width`."""
+    """Each distinct window's shingles with their `offset`. A shorter window is one shingle of its own `width`."""
     sized = windows.select("phrase", "length", F.least("length", F.lit(shingle_words)).alias("width")).distinct()
     spread = sized.withColumn("offset", F.explode(below(F.col("length") - F.col("width") + 1)))
     return spread.withColumn("shingle", _shingle(F.split("phrase", " "), F.col("offset"), F.col("width")))

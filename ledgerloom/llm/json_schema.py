@@ -65,7 +65,8 @@ def _own_violations(value: Column, text: Column, schema: Schema, path: str) -> C
 
 def _field_violations(fields: Column, schema: Schema, path: str) -> Column:
     properties = schema.get("properties", {})
-    found = [F.when(~F.map_contains_key(fields, n), F.lit([f"{path}.{n}: required"])) for n in schema.get("required", ())]
+    required = schema.get("required", ())
+    found = [F.when(~F.map_contains_key(fields, name), F.lit([f"{path}.{name}: required"])) for name in required]
     for name, inner in properties.items():
         found.append(F.when(F.map_contains_key(fields, name), violations(fields[name], inner, f"{path}.{name}")))
     if not schema.get("additionalProperties", True):

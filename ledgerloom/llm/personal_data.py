@@ -91,7 +91,8 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 1.0
     words = exposed.select(*KEY, F.explode(_locate(F.col("text"), TERM)).alias("word"))
     words = words.withColumn("term", F.lower("word.value")).join(revealing, [*KEY, "term"])
     replacement = F.when(F.col("disclosure") >= remove_at, "").otherwise(_generalised(F.col("word.value")))
-    terms = words.groupBy(*KEY).agg(F.collect_list(_mark(F.col("word"), len(KINDS), "term", replacement)).alias("terms"))
+    mark = _mark(F.col("word"), len(KINDS), "term", replacement)
+    terms = words.groupBy(*KEY).agg(F.collect_list(mark).alias("terms"))
 
     marks = _outermost(F.concat("entities", F.coalesce("terms", F.array())))
     results = marked.join(terms, KEY, "left").select(*KEY, "text", marks.alias("marks"))

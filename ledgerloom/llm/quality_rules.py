@@ -122,7 +122,8 @@ def _repeat_words(words: Column) -> Column:
 
     def positions(ordered: Column) -> Column:
         twins = F.filter(below(F.size(ordered) - 1), lambda i: ordered[i]["run"] == ordered[i + 1]["run"])
-        covered = F.transform(twins, lambda i: F.array(*[ordered[i + j]["start"] + k for j in (0, 1) for k in range(3)]))
+        starts = F.flatten(F.transform(twins, lambda i: F.array(ordered[i]["start"], ordered[i + 1]["start"])))
+        covered = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
         return F.size(F.array_distinct(F.flatten(covered)))
 
     return bind(F.sort_array(F.transform(below(F.size(words) - 2), run_at)), positions)

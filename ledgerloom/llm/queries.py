@@ -31,7 +31,7 @@ def trained_ranker(docs: DataFrame, labels: DataFrame) -> QualityRanker:
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' token ids in pieces that fit a sequence, with `ids_crc32`. The folder defaults to TOKENIZER_DIR."""
+    """The token ids in pieces that fit a sequence, with `ids_crc32`. The folder defaults to TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
@@ -93,7 +93,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of `benchmark`, and of which items."""
-    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    found = find_contamination(docs, benchmark, window=10)
     return found.select(
         "doc_id",
         "n_words",

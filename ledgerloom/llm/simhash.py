@@ -95,7 +95,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, shard_size: int) ->
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
     """Each distinct document's key, fingerprint and `group`."""
-    printed = step(docs.select(*key_columns(), fingerprint(text_bytes(), shingle_words).alias("fingerprint")).distinct())
+    printed = docs.select(*key_columns(), fingerprint(text_bytes(), shingle_words).alias("fingerprint"))
+    printed = step(printed.distinct())
     links = close_links(step(printed.select("fingerprint").distinct()), max_distance, shard_size)
     labels = connected_components(links.distinct()).withColumnRenamed("node", "fingerprint")
     labelled = printed.join(labels, "fingerprint", "left")

@@ -50,7 +50,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def write_corpus(folder: Path, texts: Iterable[tuple], labels: Sequence = (), benchmark: Sequence = ()) -> str:
     """A folder of corpus tables. A text's row is its id, the text and optionally its language."""
     rows = [(doc_id, text, *(lang or [None]), None, len(text or "")) for doc_id, text, *lang in texts]
-    for name, ddl, table in (("documents", DOCUMENTS, rows), ("labels", LABELS, labels), ("benchmark", BENCHMARK, benchmark)):
+    tables = {"documents": (DOCUMENTS, rows), "labels": (LABELS, labels), "benchmark": (BENCHMARK, benchmark)}
+    for name, (ddl, table) in tables.items():
         pq.write_table(arrow_table(ddl, table), folder / f"{name}.parquet")
     return str(folder)
 
@@ -61,7 +62,8 @@ def read_rows(folder: Path | str, table: str, *columns: str) -> list[tuple]:
 
 def spans_of(positions: Iterable[int]) -> list[tuple[int, int]]:
     """The maximal runs among distinct positions."""
-    runs = [[position for _, position in run] for _, run in groupby(enumerate(sorted(positions)), lambda p: p[1] - p[0])]
+    by_shift = groupby(enumerate(sorted(positions)), lambda pair: pair[1] - pair[0])
+    runs = [[position for _, position in run] for _, run in by_shift]
     return [(run[0], run[-1] + 1) for run in runs]
 
 

@@ -54,7 +54,8 @@ def test_an_empty_benchmark_hits_nothing(spark, tmp_path):
 
 def test_report_on_the_sample(spark, samples):
     folder = samples / "sf0.01"
-    rows, benchmark = read_rows(folder, "documents", "doc_id", "text"), read_rows(folder, "benchmark", "item_id", "text")
+    rows = read_rows(folder, "documents", "doc_id", "text")
+    benchmark = read_rows(folder, "benchmark", "item_id", "text")
     expected = list(expected_report(rows, benchmark))
     assert any(row[-1] for row in expected)
     assert_rows(benchmark_overlap(spark, folder), expected)

@@ -73,7 +73,8 @@ def test_least_squares_beats_greedy_packing():
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_round_trip_through_sequences(spark, as_on_a_cluster, name, by_word):
     tricky = "it's <|endoftext|>x ́a ΟΔΟΣ a b \u0085 !.. 12"
-    rows = [*enumerate([*ODD_TEXTS, tricky, prose(1, 9000), *(prose(n, n) for n in range(60))]), (None, "a"), (3, "one")]
+    texts = [*ODD_TEXTS, tricky, prose(1, 9000), *(prose(n, n) for n in range(60))]
+    rows = [*enumerate(texts), (None, "a"), (3, "one")]
     placed = pack(cut_pieces(documents(spark, rows), tokenizer_path(name), 96, 1, by_word), 96)
     pieces = placed.collect()
     assert_rows([piece[:5] for piece in pieces], expected_pieces(rows, 96, name))

@@ -48,7 +48,8 @@ def assert_entities(report, rows):
 
 
 def test_entities_in_random_fragments(spark, tmp_path):
-    fragments = ["a@b.co", "@", ".", "-", "+", " ", "_x", "😀", "é", "1.2", "0255.3", "256", "4111 1111 1111 1111", "+1 (555) 01"]
+    fragments = ["a@b.co", "@", ".", "-", "+", " ", "_x", "😀", "é", "1.2", "0255.3", "256"]
+    fragments += ["4111 1111 1111 1111", "+1 (555) 01"]
     rng = random.Random(1)
     texts = ["".join(rng.choices(fragments, k=rng.randrange(30))) for _ in range(1500)]
     rows = [*enumerate([*texts, *ODD_TEXTS, "9" * 30 + ".1.1.1", "000000000000"]), (None, "a@b.co"), (3, texts[3])]
@@ -57,7 +58,7 @@ def test_entities_in_random_fragments(spark, tmp_path):
 
 def test_long_runs_and_long_lists(spark):
     listing = " ".join(f"ü user{number}@example.com" for number in range(20_000))
-    rows = [(1, "x" * 500_000 + "@"), (2, "1 " * 200_000), (3, "7" * 500_000), (4, "a@b" + ".c" * 100_000), (5, listing)]
+    rows = list(enumerate(["x" * 500_000 + "@", "1 " * 200_000, "7" * 500_000, "a@b" + ".c" * 100_000, listing], 1))
     expected = [*rows[:3], (4, "[EMAIL]"), (5, " ".join(["ü [EMAIL]"] * 20_000))]
     assert_rows(sanitise(documents(spark, rows)).select("doc_id", "sanitised"), expected)
 

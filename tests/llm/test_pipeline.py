@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     texts = dict([*clean, nameless, (203, f"{prose(502, 200)} [EMAIL]")])
     assert {row.doc_id: (row.text, row.n_chars) for row in results[3]} == {n: (t, len(t)) for n, t in texts.items()}
 
-    tokenizer, pieces = Tokenizer.from_file(tokenizer_path()), sorted(run(spark, folder).collect(), key=lambda p: p.start)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    pieces = sorted(run(spark, folder).collect(), key=lambda piece: piece.start)
     for doc_id, text in texts.items():
         packed = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4")
         assert packed.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]

@@ -24,7 +24,8 @@ def test_weights_are_recovered_from_noisy_preferences():
     rng, weights = np.random.default_rng(1), np.array([2.0, -1.0, 0.0])
     differences = rng.normal(size=(40_000, 3))
     first_wins = rng.random(40_000) < 1 / (1 + np.exp(-differences @ weights))
-    assert fit_preferences(np.where(first_wins[:, None], differences, -differences), 1e-6) == pytest.approx(weights, abs=0.06)
+    winner_minus_loser = np.where(first_wins[:, None], differences, -differences)
+    assert fit_preferences(winner_minus_loser, 1e-6) == pytest.approx(weights, abs=0.06)
 
 
 def test_held_out_accuracy(spark, samples):

@@ -64,7 +64,7 @@ def test_odd_rows_and_near_copies(spark, tmp_path):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "Same text"), (2, "same  text"), (2, "same  text"), (None, "same text"), (5, None), (6, ""), (7, "other")]
+    rows = [(3, "Same text"), *[(2, "same  text")] * 2, (None, "same text"), (5, None), (6, ""), (7, "other")]
     assert_rows(drop_near_duplicates(documents(spark, rows)), [(2, "same  text"), (5, None), (7, "other")])
 
 

@@ -32,7 +32,7 @@ def assert_like_brute_force(spark, rows, window=20, **options):
 def test_worked_example(spark):
     rows = [(2, "x a  b\nc d y"), (1, "a b c d"), (3, "A b c d"), (4, "o o o o o o"), (5, "a b c")]
     result = remove_repeated_words(documents(spark, rows), 4, DifferenceCover(3, (0, 1)))
-    assert_rows(result.select("doc_id", "kept_text"), [(1, "a b c d"), (2, "x y"), (3, "A b c d"), (4, "o"), (5, "a b c")])
+    assert_rows(result.select("doc_id", "kept_text"), enumerate(["a b c d", "x y", "A b c d", "o", "a b c"], 1))
 
 
 def test_twenty_words_are_found_at_every_alignment_and_nineteen_at_none(spark):
@@ -54,7 +54,8 @@ def test_shared_stretches_of_every_length(spark, as_on_a_cluster, block_anchors)
 def test_long_texts_and_a_home_of_many_blocks(spark):
     long, common = prose(1, 60_000), words(2, 250)
     edited = [" ".join([*words(n, n % 7), *common[: n // 2], "#", *common[n // 2 :]]) for n in range(500)]
-    assert_like_brute_force(spark, list(enumerate([long, long[999:], "a " * 50_000, *edited, *[" ".join(common)] * 500])))
+    texts = [long, long[999:], "a " * 50_000, *edited, *[" ".join(common)] * 500]
+    assert_like_brute_force(spark, list(enumerate(texts)))
 
 
 def test_a_set_that_misses_a_difference_is_refused():

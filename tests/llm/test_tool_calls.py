@@ -96,7 +96,8 @@ def test_odd_rows(spark):
     long = "x" * 500_000
     rows = [(None, 1, "tool", result("a", long)), (None, None, "assistant", call("a")), *[(1, 0, None, None)] * 2]
     messages = frame(spark, MESSAGES, rows).withColumns({name: F.lit(0) for name in ("kind", "place", "json", "link")})
-    lines = link_tool_calls(messages, TOOLS).select("conv_id", "position", "kind", F.get_json_object("json", "$.content"))
+    content = F.get_json_object("json", "$.content")
+    lines = link_tool_calls(messages, TOOLS).select("conv_id", "position", "kind", content)
     assert_rows(lines, [(None, 0, "call", None), (None, 1, "result", long), (1, 0, "message", "")])
     assert link_tool_calls(messages.limit(0), {}).count() == 0
 
