@@ -64,7 +64,8 @@ def _checked(decoded: DataFrame, spec: TableSpec, required: list[str]) -> DataFr
     documents = with_fixed(decoded, "document", F.struct(*spec.columns)).select("document.*", "readable", "value")
     is_incomplete = F.expr(" or ".join(f"{column} is null" for column in required))
     reason = F.when(~F.col("readable"), "unreadable").when(is_incomplete, "missing_field")
-    return documents.select(*spec.columns, F.when(reason.isNotNull(), F.col("value")).alias("record"), reason.alias("reason"))
+    record = F.when(reason.isNotNull(), F.col("value"))
+    return documents.select(*spec.columns, record.alias("record"), reason.alias("reason"))
 
 
 def _decode(rows: DataFrame, text: Column, spec: TableSpec, **lists: Column) -> DataFrame:
@@ -92,7 +93,8 @@ def _outputs(items: Column, text: Column) -> Column:
     # Reading an absurd exponent as a decimal would take minutes, so every value must be a plain or a rounded number.
     is_safe = F.forall(values, lambda v: v.isNull() | was_rounded(v) | ~F.schema_of_variant(v).isin("DOUBLE", "STRING"))
     exact = F.when(F.exists(values, was_rounded) & is_safe, F.from_json(text, f"vout array<struct<value: {AMOUNT}>>"))
-    return once(exact["vout"]["value"], lambda reread: F.transform(items, lambda item, n: _output(item, F.get(reread, n))))
+    amounts = exact["vout"]["value"]
+    return once(amounts, lambda reread: F.transform(items, lambda item, n: _output(item, F.get(reread, n))))
 
 
 def _output(item: Column, reread: Column) -> Column:

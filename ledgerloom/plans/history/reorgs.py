@@ -42,6 +42,7 @@ def _greatest_heights(changes: DataFrame, ranges: DataFrame) -> DataFrame:
     levels = F.explode(F.sequence(F.lit(0), F.lit(changes.count().bit_length()))).alias("level")
     connected = changes.where("hash is not null").select("position", "height", levels)
     tips = connected.groupBy("level", F.expr("position >> level").alias("stretch")).agg(F.max("height").alias("tip"))
-    inside = ranges.select("*", levels).selectExpr("*", "((position - 1) >> level) + 1 as low", "(end >> level) - 1 as high")
+    inside = ranges.select("*", levels)
+    inside = inside.selectExpr("*", "((position - 1) >> level) + 1 as low", "(end >> level) - 1 as high")
     covering = inside.where("low <= high").selectExpr("position", "level", "explode(array(low, high)) as stretch")
     return attach(covering, tips, ["level", "stretch"]).groupBy("position").agg(F.max("tip").alias("tip"))

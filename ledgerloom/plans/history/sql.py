@@ -111,7 +111,8 @@ spells AS (
     FROM turns WINDOW onward AS (PARTITION BY height ORDER BY change_id))
 SELECT change_id, height, hash, changed_at::TIMESTAMP AS valid_from, ended_at::TIMESTAMP AS valid_to,
        (SELECT max(c.height) FROM changes c
-        WHERE c.hash IS NOT NULL AND c.change_id >= s.change_id AND c.change_id < s.end_id) - height + 1 AS confirmations,
+        WHERE c.hash IS NOT NULL AND c.change_id >= s.change_id AND c.change_id < s.end_id)
+           - height + 1 AS confirmations,
        replaced_by
 FROM spells s WHERE hash IS NOT NULL
 """

@@ -121,7 +121,8 @@ def resume(
     counts = ["transactions", "new_transactions", "inputs", "outputs"]
     contents = block_contents(delivery, ledger[BTC_TX_META].lookup(delivery.transactions))
     report = delivery.heights.join(contents.select("hash", "round_no", *counts, "moved"), ["hash", "round_no"], "left")
-    report = stage(report.fillna(0, counts).select("height", "hash", "status", *counts, or_zero("moved").alias("moved")))
+    report = report.fillna(0, counts).withColumn("moved", or_zero("moved"))
+    report = stage(report.select("height", "hash", "status", *counts, "moved"))
     for round_no, _, _ in _outcomes(delivery.heights):
         store(delivery.of_round(round_no), ledger, new_label("resume"), topics, least_block_wins=True)
     if topics is not None:

@@ -65,7 +65,8 @@ def assemble(wanted: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFra
     found = distinct_among(raw_blocks.select("hash", "height", "time", "ntx", "tx"), wanted, "hash")
     found = stage(found.join(wanted.select("hash", "round_no").distinct(), "hash"))
     listed = listed_transactions(found, "round_no")
-    documents = attach(sieve(raw_transactions.drop("vsize"), listed, "txid"), listed.select(*_IN_ROUND).distinct(), ["txid"])
+    likely = sieve(raw_transactions.drop("vsize"), listed, "txid")
+    documents = attach(likely, listed.select(*_IN_ROUND).distinct(), ["txid"])
     documents = stage(documents.dropDuplicates(_IN_ROUND).sortWithinPartitions("round_no"))
     lacking = listed.join(documents, "txid", "left_anti")
     faults = [
@@ -74,7 +75,8 @@ def assemble(wanted: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFra
     ]
     incomplete = stage(stack(faults).distinct())
     blocks = found.join(incomplete, "hash", "left_anti")
-    in_doubt = listed_transactions(found.join(incomplete, "hash", "left_semi"), "round_no").select(*_IN_ROUND).distinct()
+    held = found.join(incomplete, "hash", "left_semi")
+    in_doubt = listed_transactions(held, "round_no").select(*_IN_ROUND).distinct()
     cleared = present_in(listed_transactions(blocks, "round_no"), in_doubt, _IN_ROUND).select(*_IN_ROUND).distinct()
     withheld = stage(in_doubt.join(cleared, _IN_ROUND, "left_anti"))
 

@@ -74,7 +74,7 @@ def lost_races(
     winners = block_index.join(entities, "hash", "left").selectExpr("height", "nvl(entity, 'unknown') as winner")
     losses = taken.join(block_index, "hash", "left_anti").join(winners, "height").groupBy("entity", "winner").count()
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("order"), "winner")))
-    lost_to = F.transform(ranked, lambda loss: F.struct(loss["winner"].alias("winner"), (-loss["order"]).alias("losses")))
+    lost_to = F.transform(ranked, lambda to: F.struct(to["winner"].alias("winner"), (-to["order"]).alias("losses")))
     stale = losses.groupBy("entity").agg(F.sum("count").alias("stale_blocks"), lost_to.alias("lost_to"))
     counted = taken.groupBy("entity").agg(F.count("*").alias("blocks")).join(stale, "entity", "left").fillna(0)
     rate, lost_to = share("stale_blocks", "blocks").alias("stale_rate"), F.coalesce("lost_to", F.array())

@@ -190,7 +190,8 @@ races AS (
     FROM blocks b JOIN block_index i USING (height) LEFT JOIN blocks w ON w.hash = i.hash GROUP BY 1, 3)
 SELECT entity, sum(blocks)::BIGINT AS blocks, sum(if(winner IS NULL, 0, blocks))::BIGINT AS stale_blocks,
        sum(if(winner IS NULL, 0, blocks)) / sum(blocks) AS stale_rate,
-       coalesce(list(struct_pack(winner, losses := blocks) ORDER BY blocks DESC, winner) FILTER (winner IS NOT NULL), [])
+       coalesce(list(struct_pack(winner, losses := blocks) ORDER BY blocks DESC, winner)
+                FILTER (winner IS NOT NULL), [])
            AS lost_to
 FROM races GROUP BY entity
 """

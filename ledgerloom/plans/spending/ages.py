@@ -31,15 +31,16 @@ def held_by_age(
     cohorts = cohorts.agg(F.count("*").alias("outputs"), total("val").alias("held"))
 
     ages = F.lit(sorted(bands))
-    stays = cohorts.select("*", F.posexplode(ages).alias("band", "min_age")).withColumns(
-        {"enters": F.expr("created + min_age"), "leaves": F.least("spent", F.col("created") + F.get(ages, F.col("band") + 1))}
-    )
+    too_old = F.col("created") + F.get(ages, F.col("band") + 1)
+    stays = cohorts.select("*", F.posexplode(ages).alias("band", "min_age"))
+    stays = stays.withColumns({"enters": F.expr("created + min_age"), "leaves": F.least("spent", too_old)})
     moves = stays.where("leaves is null or enters < leaves").selectExpr(
         "min_age", "stack(2, enters, outputs, held, leaves, -outputs, -held) as (day, outputs, held)"
     )
     reported = days.select("day").distinct().select("day", F.explode(ages).alias("min_age"), F.lit(True).alias("shown"))
     daily = stack([moves.where("day is not null"), reported]).groupBy("min_age", "day")
-    daily = stage(daily.agg(F.sum("outputs").alias("count"), total("held").alias("value"), F.max("shown").alias("shown")))
+    daily = daily.agg(F.sum("outputs").alias("count"), total("held").alias("value"), F.max("shown").alias("shown"))
+    daily = stage(daily)
     levels = scan(daily, ["min_age"], ["day"], outputs=running_sum("count"), held=running_sum("value"))
     return levels.where("shown and outputs > 0").select(
         F.date_from_unix_date("day").alias("day"), "min_age", "outputs", or_zero("held").alias("held")

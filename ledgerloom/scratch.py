@@ -58,7 +58,7 @@ _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 _folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
-def scratch_folder(spark: SparkSession) -> OwnFolder:
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
     """An unused path in the shared folder, which is removed when the current `scratch_scope` ends."""
     folder = OwnFolder(spark, f"{shared_folder(spark)}/ledgerloom/staged")
     _scope.get(_until_exit).append(folder)
@@ -71,7 +71,7 @@ def stage(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     `replacing` is an earlier result of `stage` that is no longer needed once these rows are written.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = _scratch_folder(spark)
     rows.write.parquet(folder.path)
     staged = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[staged] = folder
@@ -84,7 +84,7 @@ class Pile:
     """A staged table that an iteration adds to, without writing the earlier rows again."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark, self._folder, self._parts = spark, scratch_folder(spark), 0
+        self._spark, self._folder, self._parts = spark, _scratch_folder(spark), 0
         self._folder.create()
 
     def add(self, rows: DataFrame) -> DataFrame:

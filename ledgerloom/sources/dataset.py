@@ -49,7 +49,8 @@ class Dataset:
     def bad_lines(self, streaming: bool = False) -> list[DataFrame]:
         """For each table of JSON lines, the lines that `read` and `stream` leave out, as rejected rows."""
         reader = self._reader(BATCH_BYTES) if streaming else None
-        tables = [self._lines(s, reader).withColumn("table_name", F.lit(s.name)) for s in _JSON_DECODERS if self._is_json(s)]
+        specs = filter(self._is_json, _JSON_DECODERS)
+        tables = [self._lines(spec, reader).withColumn("table_name", F.lit(spec.name)) for spec in specs]
         return [lines.where("reason is not null").select(*schemas.REJECTED_ROWS.columns) for lines in tables]
 
     @property

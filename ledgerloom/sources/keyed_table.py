@@ -120,7 +120,7 @@ class KeyedTable:
         return self._changes([self._commits()[label]])
 
     def changes_between(self, after: int, through: int) -> Changes:
-        """What the commits after one version and up to another did. A row can be added by one and removed by the next."""
+        """What the commits after one version and up to another did. One can add a row and the next remove it."""
         commits = [commit for commit in self._commits().values() if after < commit.number <= through]
         if after == 0:
             return self._changes(self._since_replacement(commits))
@@ -132,7 +132,7 @@ class KeyedTable:
         return reader.parquet(f"{literal_glob(self.path)}/commit=*/change={ADDED}")
 
     def seed(self, rows: DataFrame, label: str = "seed") -> None:
-        """Give a new table its first rows, even if there are none. A table that has been written to is left as it is."""
+        """Give a new table its first rows, even none. A table that has been written to is left as it is."""
         if not self._commits():
             self._write(1, label, self._marked(rows, None), even_if_empty=True)
 
@@ -210,7 +210,8 @@ class KeyedTable:
 
     @staticmethod
     def _since_replacement(commits: list[Commit]) -> list[Commit]:
-        return commits[max((at for at, commit in enumerate(commits) if commit.label.startswith(_REPLACING)), default=0) :]
+        replacements = [at for at, commit in enumerate(commits) if commit.label.startswith(_REPLACING)]
+        return commits[max(replacements, default=0) :]
 
     def _paths(self, commits: list[Commit], change: str) -> list[str]:
         for commit in commits:

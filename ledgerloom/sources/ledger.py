@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from ledgerloom.operators.records import mixed_rows
 from ledgerloom.schemas import LEDGER_TABLES, TableSpec
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.keyed_table import KeyedTable
+from ledgerloom.sources.keyed_table import Commit, KeyedTable
 from ledgerloom.sources.topics import Topics
 
 _OUTGOING = "outgoing-"
@@ -22,6 +23,11 @@ def outgoing(label: str) -> str:
     return _OUTGOING + label
 
 
+def versions_in(label: str) -> dict[TableSpec, int]:
+    """The version of each ledger table in a result of `Ledger.versions`."""
+    return dict(zip(LEDGER_TABLES, map(int, label.split("-"))))
+
+
 class Ledger:
     """A folder of keyed tables: the four ledger tables and the ingest's notes beside them."""
 
@@ -42,6 +48,16 @@ class Ledger:
             self._tables[spec] = KeyedTable(self.spark, self.folder, spec)
         return self._tables[spec]
 
+    def versions(self) -> str:
+        """The present versions of the four tables, as a label that `versions_in` can read."""
+        return "-".join(str(self[spec].version()) for spec in LEDGER_TABLES)
+
+    def skipping(self, is_skipped: Callable[[TableSpec, Commit], bool]) -> Ledger:
+        """The same ledger, for merging keys that the skipped commits of the four tables are known not to hold."""
+        narrowed = Ledger(self.spark, self.folder)
+        narrowed._tables = self._tables | {s: self[s].skipping(partial(is_skipped, s)) for s in LEDGER_TABLES}
+        return narrowed
+
     def rows(self) -> DataFrame:
         """The current rows of all four tables, told apart by `table_name`."""
         return mixed_rows({spec: self[spec].read() for spec in LEDGER_TABLES})

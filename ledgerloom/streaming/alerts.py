@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import total
 from ledgerloom.operators.concentration import majority_holders
-from ledgerloom.operators.keyed import key_filter, stack, with_group_totals
+from ledgerloom.operators.keyed import stack, with_group_totals
 from ledgerloom.operators.messages import RecordFormat
 from ledgerloom.operators.owners import THEFT, owners, with_entity
 from ledgerloom.operators.spends import OUTPUT, SPENT_OUTPUT, as_spent, named_outputs
@@ -44,6 +44,7 @@ FORK_ALERTS = table(
     detected_at="timestamp",
 )
 LIVE_INPUTS = BTC_VIN.extended("live_inputs")
+STORED_INPUTS = BTC_VIN.extended("stored_inputs")
 DOUBLE_SPEND_ALERTS = table(
     "double_spend_alerts",
     SPENT_OUTPUT,
@@ -115,14 +116,18 @@ class ForkAlerts(TopicJob):
 
 
 class DoubleSpendAlerts(RecallingJob):
-    """Alerts when an arriving input names an output that another transaction, live or stored, also spends."""
+    """Alerts when an arriving input names an output that another transaction, live or stored, also spends.
+
+    The stored inputs are those of the time when the job was first made.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, stored_inputs: DataFrame) -> None:
         super().__init__(spark, folder, [RecordFormat(BTC_VIN)])
-        self.stored_inputs = stored_inputs
+        self.stored_inputs = self.table(STORED_INPUTS)
         self.live_inputs = self.table(LIVE_INPUTS)
         self.alerts = self.table(DOUBLE_SPEND_ALERTS)
-        self.note_stored(stored_inputs.select(self.subject().alias("output")))
+        self.stored_inputs.seed(stored_inputs)
+        self.note_stored(self.stored_inputs.read().select(self.subject().alias("output")))
 
     def subject(self) -> Column:
         return F.struct(*SPENT_OUTPUT)
@@ -133,7 +138,7 @@ class DoubleSpendAlerts(RecallingJob):
         if not changes:
             return
         named = stage(changes.added.select(*SPENT_OUTPUT).distinct())
-        stored = key_filter(named, SPENT_OUTPUT)(self.stored_inputs.where(F.lit(self.touches_stored)))
+        stored = self.recalled(self.stored_inputs, stored_version=1).lookup(named, SPENT_OUTPUT)
         inputs = stack([live_inputs.lookup(named, SPENT_OUTPUT), stored.withColumn("stored", F.lit(True))])
         spenders = inputs.groupBy(*BTC_VIN.key).agg(F.max("stored").alias("stored"))
         outputs = spenders.groupBy(*SPENT_OUTPUT).agg(

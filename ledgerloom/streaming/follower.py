@@ -3,10 +3,15 @@
 Every file of the export is read once. Spark's state store keeps the transaction documents by txid and
 hands one out when it arrives and whenever a block lists it. A micro-batch then works only on the blocks
 that got a piece, so a stale block, which never gets its index entry, lies still.
+
+The state also knows whether a transaction was stored before or is listed by two blocks. Unless one is,
+the ledger's history can't hold it and isn't searched.
 """
 
 from __future__ import annotations
 
+import re
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,20 +23,29 @@ from ledgerloom.operators.chain import height_between
 from ledgerloom.operators.flatten import listed_transactions
 from ledgerloom.operators.keyed import attach, least_per_key, stack
 from ledgerloom.plans.ingest.load import Delivery, block_contents, store
-from ledgerloom.schemas import AMOUNT, BLOCK_INDEX, RAW_BLOCKS, RAW_TRANSACTIONS, REJECTED_ROWS, table
+from ledgerloom.schemas import (
+    AMOUNT,
+    BLOCK_INDEX,
+    BTC_BLOCK,
+    BTC_TX_META,
+    RAW_BLOCKS,
+    RAW_TRANSACTIONS,
+    REJECTED_ROWS,
+    TableSpec,
+    table,
+)
 from ledgerloom.scratch import scratch_scope, stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.keyed_table import new_label
-from ledgerloom.sources.ledger import Ledger
+from ledgerloom.sources.keyed_table import Commit, new_label
+from ledgerloom.sources.ledger import Ledger, versions_in
 from ledgerloom.sources.merging import insert_absent, upsert
 from ledgerloom.sources.topics import Topics
 from ledgerloom.streaming.runner import StreamJob, for_each_batch
 
 _BLOCK = "struct<hash: string, height: bigint, time: bigint, ntx: int, tx: array<string>>"
 _DOCUMENT = f"struct<{RAW_TRANSACTIONS.ddl}>"
-# One row of `arrivals` fills one of these.
-_PIECES = f"entry struct<{BLOCK_INDEX.ddl}>, block {_BLOCK}, document {_DOCUMENT}, bad_line struct<{REJECTED_ROWS.ddl}>"
+_PIECES = f"entry struct<{BLOCK_INDEX.ddl}>, block {_BLOCK}, document {_DOCUMENT}, is_shared boolean"
 
 COMMITTED_BLOCKS = table(
     "committed_blocks",
@@ -60,9 +74,18 @@ BLOCK_STATUS = table(
     block=_BLOCK,
 )
 # The transactions at hand for blocks that aren't committed yet. `height` is that of the block's document.
+# The ledger can't have got one before the micro-batch `since`; if that is null, it can.
 PENDING_DOCUMENTS = table(
-    "pending_documents", ["height", "hash", "txid"], height="bigint", hash="string", txid="string", document=_DOCUMENT
+    "pending_documents",
+    ["height", "hash", "txid"],
+    height="bigint",
+    hash="string",
+    txid="string",
+    document=_DOCUMENT,
+    since="string",
 )
+# What the ledger held when it was first followed. The label has its tables' versions then.
+STORED_TXIDS = table("stored_txids", ["txid"], txid="string")
 
 _HELD_BACK_AS = {"no_list": "no_transaction_list", "waiting": "missing_transactions"}
 
@@ -84,7 +107,9 @@ class ChainFollower(StreamJob):
     Nothing is too late. A complete block above `limit` waits for a run with a higher one.
     """
 
-    def __init__(self, ledger: Ledger, topics: Topics | None, after: int | None = None, limit: int | None = None) -> None:
+    def __init__(
+        self, ledger: Ledger, topics: Topics | None, after: int | None = None, limit: int | None = None
+    ) -> None:
         self.folder = ledger.folder
         self.ledger = ledger
         self.topics = topics
@@ -92,16 +117,23 @@ class ChainFollower(StreamJob):
         self.committed = ledger[COMMITTED_BLOCKS]
         self.statuses = ledger[BLOCK_STATUS]
         self.pending = ledger[PENDING_DOCUMENTS]
+        ledger[STORED_TXIDS].seed(ledger.rows().select("txid").dropna().distinct(), ledger.versions())
+        self._stored_version = versions_in(ledger[STORED_TXIDS].labels()[0])
 
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         """Load what a higher limit has released, then follow a stream of `arrivals` from where it last stopped."""
         if not self._released().isEmpty():
             with scratch_scope():
                 self._process(self.ledger.spark.createDataFrame([], _PIECES), "released")
-        asked = listed_transactions(stream.select("block.*")).select("txid")
-        documents = stack([asked, stream.select("document.txid", "document")]).where("txid is not null")
-        documents = documents.groupBy("txid").agg(F.first("document", ignorenulls=True).alias("document"))
-        pieces = stack([stream.where("document is null"), documents.where("document is not null").select("document")])
+        mentions = [
+            stream.select("document.txid", "document"),
+            listed_transactions(stream.select("block.*")).selectExpr("txid", "hash as claimed_by"),
+            self.ledger[STORED_TXIDS].additions(sys.maxsize).selectExpr("txid", "'the ledger' as claimed_by"),
+        ]
+        by_txid = stack(mentions).where("txid is not null").groupBy("txid")
+        is_shared = F.min("claimed_by") != F.max("claimed_by")
+        documents = by_txid.agg(F.first("document", ignorenulls=True).alias("document"), is_shared.alias("is_shared"))
+        pieces = stack([stream.where("document is null"), documents.where("document is not null").drop("txid")])
         return for_each_batch(pieces, f"{self.folder}/follower_checkpoint", live, self._process, mode="update")
 
     def result(self) -> DataFrame:
@@ -119,19 +151,22 @@ class ChainFollower(StreamJob):
         if "bad_line" in pieces.columns:
             bad_lines = pieces.where("bad_line is not null").select("bad_line.*").distinct()
             upsert(self.ledger[REJECTED_ROWS], bad_lines, label)
-        documents = pieces.where("document is not null").select("document.txid", "document")
+        since = F.when(~F.col("is_shared"), label)
+        documents = pieces.where("document is not null").select("document.txid", "document", since.alias("since"))
         touched = stage(self._touched(pieces, documents))
         blocks = touched.where("block is not null").select("block.*")
         kept = self.pending.lookup(blocks, ["height", "hash"])
-        at_hand = documents.unionByName(kept.select("txid", "document")).dropDuplicates(["txid"])
+        at_hand = stack([documents.withColumn("is_new", F.lit(True)), kept.select(*documents.columns)])
+        at_hand = least_per_key(at_hand, ["txid"], ["is_new", "since"]).drop("is_new")
         listed = stage(attach(listed_transactions(blocks).select("height", "hash", "txid"), at_hand, ["txid"], "left"))
         current = stage(self._judged(touched, listed))
 
         complete = current.where("status = 'committed'")
-        delivery = self._delivery(current, listed.join(complete, "hash", "left_semi"))
+        loadable = listed.join(complete, "hash", "left_semi")
+        delivery = self._delivery(current, loadable)
         unloaded = listed.where("document is not null").join(complete, "hash", "left_anti")
         writes = [
-            partial(store, delivery, self.ledger, label, self.topics, least_block_wins=True),
+            partial(store, delivery, self._recalled(loadable, label), label, self.topics, least_block_wins=True),
             partial(upsert, self.committed, block_contents(delivery).select(*COMMITTED_BLOCKS.columns), label),
             partial(insert_absent, self.pending, unloaded, label),
         ]
@@ -139,6 +174,20 @@ class ChainFollower(StreamJob):
         upsert(self.statuses, current.withColumn("block", F.expr("if(status = 'committed', null, block)")), label)
         self.pending.commit(f"{label}.loaded", removed=kept.join(complete, "hash", "left_semi"))
 
+    def _recalled(self, loadable: DataFrame, label: str) -> Ledger:
+        """The ledger without the commits that can't hold any of these transactions."""
+        own_batch = rf"{label.partition('.')[0]}\.([0-9]+)-"
+        numbers = F.coalesce(F.regexp_extract("since", own_batch, 1).try_cast("bigint"), F.lit(-1))
+        (earliest,) = loadable.agg(F.coalesce(F.min(numbers), F.lit(sys.maxsize))).first()
+
+        def is_skipped(spec: TableSpec, commit: Commit) -> bool:
+            if spec is BTC_BLOCK or earliest < 0:
+                return False
+            batch = re.search(own_batch, commit.label)
+            return int(batch[1]) < earliest if batch else commit.number <= self._stored_version[spec]
+
+        return self.ledger.skipping(is_skipped)
+
     def _released(self) -> DataFrame:
         return self.statuses.read().where("status = 'above_limit'").where(height_between(None, self.limit))
 
@@ -172,7 +221,8 @@ class ChainFollower(StreamJob):
             .when(~height_between(None, self.limit), "above_limit")
             .otherwise("committed")
         )
-        placed = touched.join(tallies, "hash", "left").withColumn("height", F.coalesce("indexed_height", "block.height"))
+        height = F.coalesce("indexed_height", "block.height")
+        placed = touched.join(tallies, "hash", "left").withColumn("height", height)
         filled = {"received": F.coalesce("received", F.lit(0)), "missing": F.coalesce("missing", F.array())}
         return placed.withColumns({"status": status, **filled}).select(*BLOCK_STATUS.columns)
 

@@ -14,7 +14,7 @@ from ledgerloom.operators.records import mixed_rows
 from ledgerloom.schemas import LEDGER_TABLES, LEDGER_TYPES, TableSpec, table
 from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.ledger import Ledger
+from ledgerloom.sources.ledger import Ledger, versions_in
 from ledgerloom.sources.merging import keep_first
 from ledgerloom.streaming.recall import STORED_SUBJECTS, RecallingJob
 from ledgerloom.streaming.runner import Records, StreamJob, writer
@@ -36,9 +36,8 @@ class LedgerWriter(RecallingJob):
         self.ledger = ledger
         self.appended = {spec: self.first_records(spec) for spec in LEDGER_TABLES}
         # The label keeps the versions of the ledger's tables when the job was first made.
-        versions = "-".join(str(ledger[spec].version()) for spec in LEDGER_TABLES)
-        self.note_stored(ledger.rows().select(self.subject().alias("id")), versions)
-        self._stored_version = dict(zip(LEDGER_TABLES, map(int, self.table(STORED_SUBJECTS).labels()[0].split("-"))))
+        self.note_stored(ledger.rows().select(self.subject().alias("id")), ledger.versions())
+        self._stored_version = versions_in(self.table(STORED_SUBJECTS).labels()[0])
 
     def subject(self) -> Column:
         return F.coalesce("txid", "hash")

@@ -126,7 +126,8 @@ class LedgerMonitor(Monitor):
         appended = self.blocks.lookup(firsts).where(self._IS_WHOLE)
         foreign = self.stored_blocks.lookup(firsts).join(appended, "hash", "left_anti")
         if changes := keep_first(self.blocks, firsts.join(foreign, "hash", "left_anti"), label):
-            for target, belongs in ((self.stored_blocks, self._IS_WHOLE), (self.partial_blocks, f"not ({self._IS_WHOLE})")):
+            is_whole = F.expr(self._IS_WHOLE)
+            for target, belongs in ((self.stored_blocks, is_whole), (self.partial_blocks, ~is_whole)):
                 target.commit(label, changes.added.where(belongs), target.lookup(changes.removed.where(belongs)))
         self._follow_tables()
 
@@ -183,6 +184,9 @@ class ClosingMonitor(TopicJob):
         self.clock = self.table(TOPIC_CLOCK)
 
     def apply(self, records: Records, label: str) -> None:
+        if any(reading.endswith(label) for reading in self.clock.labels()):
+            # The batch was finished before a stop. Judged again by the clock that it set, its blocks would be late.
+            return
         changes = keep_first(self.blocks, records[BTC_BLOCK], label, order=["timestamp", "message_id"])
         now = F.greatest(arrival_seconds(), self._clock_reading())
         window_start = F.when(self.windows.can_hold("time"), self.windows.pane("time"))

@@ -47,7 +47,7 @@ class RecallingJob(TopicJob):
         return _STORED in self._seen_in
 
     def recalled(self, rows: KeyedTable, stored_version: int = 0) -> KeyedTable:
-        """A table as far as the current micro-batch's subjects go. Commits up to `stored_version` are stored history."""
+        """A table as far as this micro-batch's subjects go. Commits up to `stored_version` are stored history."""
 
         def is_skipped(commit: Commit) -> bool:
             if commit.label.startswith(self._query_id):

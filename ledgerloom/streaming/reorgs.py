@@ -64,7 +64,8 @@ class ReorgFollower(StreamJob):
         return counts.join(remaining, "window_start", "left")
 
     def _process(self, batch: DataFrame, label: str) -> None:
-        index = keep_first(self.ledger[CURRENT_INDEX], batch.withColumn("age", F.bitwise_not("change_id")), label, ["age"])
+        aged = batch.withColumn("age", F.bitwise_not("change_id"))
+        index = keep_first(self.ledger[CURRENT_INDEX], aged, label, order=["age"])
         if not index:
             return
         if stale := self._judge_blocks(index, label):
@@ -107,7 +108,8 @@ class ReorgFollower(StreamJob):
 
         def follow(spec: TableSpec) -> None:
             orphaned = key_filter(stranded.added.where("new_blockhash is null"), ["txid"])(self.stored.read(spec))
-            deleted = replace_groups(self.ledger[DELETED[spec]], stranded.signed().select("txid").distinct(), orphaned, label)
+            txids = stranded.signed().select("txid").distinct()
+            deleted = replace_groups(self.ledger[DELETED[spec]], txids, orphaned, label)
             self.ledger[spec].commit(label, added=deleted.removed, removed=deleted.added)
 
         now, before = stranded.added, stranded.removed

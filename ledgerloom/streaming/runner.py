@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerloom.files import BATCH_BYTES, Folder
+from ledgerloom.files import BATCH_BYTES, Folder, OwnFolder
 from ledgerloom.operators.messages import RecordFormat, decode, on_topics
 from ledgerloom.schemas import REJECTED_MESSAGES, TOPIC_MESSAGES, TableSpec
-from ledgerloom.scratch import scratch_folder, scratch_scope, stage
+from ledgerloom.scratch import scratch_scope, stage
 from ledgerloom.session import configured, side_by_side
 from ledgerloom.sources.keyed_table import KeyedTable
 
@@ -97,7 +97,7 @@ class StreamJob(ABC):
         job's inbox lacks are cut into ranges, and those are handed over one micro-batch after the other.
         """
         spark = messages.sparkSession
-        inbox, backlog = Folder(spark, f"{self.folder}/inbox"), scratch_folder(spark)
+        inbox, backlog = Folder(spark, f"{self.folder}/inbox"), OwnFolder(spark, f"{self.folder}/_backlog")
         inbox.create()
         if inbox.names():
             messages = messages.join(spark.read.parquet(inbox.path), TOPIC_MESSAGES.key, "left_anti")
@@ -108,6 +108,7 @@ class StreamJob(ABC):
             for name in ranges[first : first + per_batch]:
                 Folder(spark, f"{backlog.path}/{name}").rename(Folder(spark, f"{inbox.path}/{name}"))
             self.start(spark.readStream.schema(TOPIC_MESSAGES.ddl).parquet(inbox.path), live=False).awaitTermination()
+        backlog.remove()
         return self.result()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.arithmetic import total
 from ledgerloom.functions.calendar import clock_hour
-from ledgerloom.operators.keyed import key_filter, least_per_key
+from ledgerloom.operators.keyed import least_per_key
 from ledgerloom.operators.messages import RecordFormat, valid_records
 from ledgerloom.operators.records import completeness
 from ledgerloom.operators.spends import OUTPUT, addressed
@@ -46,6 +46,7 @@ ADDRESS_TOTALS = table(
     new_outputs="bigint",
     new_received=TOTAL,
 )
+STORED_OUTPUTS = table("stored_outputs", OUTPUT, txid="string", vout_n="int")
 HEAVY_ADDRESSES = table("heavy_addresses", ["addr"], addr="string", estimate="bigint", total="bigint")
 
 
@@ -144,16 +145,17 @@ class BlockCompleteness(RecallingJob):
 
 
 class AddressTotals(RecallingJob):
-    """What each address has received: the stored outputs, plus the live ones that the ledger lacks."""
+    """What each address has received: the outputs stored when the job was first made, plus the other live ones."""
 
     def __init__(self, spark: SparkSession, folder: str, stored_outputs: DataFrame) -> None:
         super().__init__(spark, folder, [RecordFormat(BTC_VOUT)])
-        self.stored_outputs = stored_outputs
+        self.stored_outputs = self.table(STORED_OUTPUTS)
         self.new_outputs = self.first_records(BTC_VOUT)
         self.totals = self.table(ADDRESS_TOTALS)
         history = self._sums(stored_outputs.withColumn("sign", F.lit(1)))
         self.totals.seed(history.selectExpr("*", "0 as new_outputs", "0 as new_received"))
-        self.note_stored(stored_outputs.select(self.subject()))
+        self.stored_outputs.seed(stored_outputs)
+        self.note_stored(self.stored_outputs.read().select(self.subject()))
 
     def subject(self) -> Column:
         return F.col("txid")
@@ -162,7 +164,7 @@ class AddressTotals(RecallingJob):
         outputs = records[BTC_VOUT]
         if self.touches_stored:
             firsts = stage(least_per_key(outputs, OUTPUT, ["message_id"]))
-            outputs = firsts.join(key_filter(firsts, OUTPUT)(self.stored_outputs), OUTPUT, "left_anti")
+            outputs = firsts.join(self.stored_outputs.lookup(firsts), OUTPUT, "left_anti")
         if changes := keep_first(self.recalled(self.new_outputs), outputs, label):
             deltas = self._sums(changes.signed()).selectExpr("*", "outputs as new_outputs", "received as new_received")
             accumulate(self.totals, deltas, label, count="outputs")

@@ -43,7 +43,8 @@ def test_an_alert_job_resumes_in_a_chosen_folder(spark, tmp_path):
     alerts = KeyedTable(spark, str(tmp_path / "alerts"), MAJORITY_ALERTS)
     for limit, share in (("100", 1.0), ("102", 0.625)):
         main(["ingest", export, str(tmp_path / "ledger"), *broker, "--limit", limit], spark)
-        main(["watch", alerts.folder, "majority", *broker, "--tables", write_tables(tmp_path / "lists"), "--once"], spark)
+        lists = write_tables(tmp_path / "lists")
+        main(["watch", alerts.folder, "majority", *broker, "--tables", lists, "--once"], spark)
         assert_rows(alerts.read().select("entity", "share"), [("addr:A", share)])
     assert alerts.version() == 2
 

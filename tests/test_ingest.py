@@ -17,14 +17,26 @@ from ledgerloom.plans.ingest.load import HELD_BACK
 from ledgerloom.plans.ingest.rollback import roll_back
 from ledgerloom.plans.ingest.sql import LEDGER_BACKFILL_SQL, load_rounds
 from ledgerloom.plans.spending.unspent import UnspentOutputs
-from ledgerloom.schemas import BLOCK_INDEX, BTC_BLOCK, BTC_VOUT, LEDGER_TABLES, MONITOR_SERIES, REJECTED_ROWS, json_name
+from ledgerloom.schemas import (
+    BLOCK_INDEX,
+    BTC_BLOCK,
+    BTC_VOUT,
+    LEDGER_TABLES,
+    MONITOR_SERIES,
+    RAW_BLOCKS,
+    RAW_TRANSACTIONS,
+    REJECTED_ROWS,
+    json_name,
+)
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.topics import FolderTopics
 from ledgerloom.streaming.end_to_end import monitor_export
 from ledgerloom.streaming.follower import ChainFollower, arrivals
 from ledgerloom.streaming.monitor import LedgerMonitor
+from ledgerloom.streaming.sql import STREAM_LEDGER_ASSEMBLY_SQL
 from tests.support import add_file, assert_matches_sql, assert_rows, frame, rows_of, stopping_at, write_tables
+from tests.tangled import tangled_tables
 from tests.worked_chain import B100, B101, B102, LEDGER, SERIES, TRANSACTIONS, T, deliver, write_export
 
 WITHOUT_T2 = [document for document in TRANSACTIONS if document["txid"] != "t2"]
@@ -146,6 +158,27 @@ def test_a_block_is_loaded_by_whichever_piece_comes_last(spark, tmp_path, ledger
     assert_holds_the_chain(ledger, topics)
 
 
+def test_colliding_pieces_in_any_order_give_the_backfill_on_top_of_stored_rows(spark, tmp_path, ledger):
+    tables = tangled_tables(seed=3)
+    whole = write_tables(tmp_path / "whole", **tables)
+    exports.backfill(Dataset(spark, whole), ledger, limit=5)
+    follower = ChainFollower(ledger, None)
+    for part in range(3):
+        for spec in (BLOCK_INDEX, RAW_BLOCKS, RAW_TRANSACTIONS):
+            add_file(tmp_path / "export", spec, tables[spec.name][part::3])
+        follower.catch_up(arrivals(Dataset(spark, str(tmp_path / "export"))))
+    assert_matches_sql(ledger.rows(), LEDGER_BACKFILL_SQL, whole)
+    assert_matches_sql(follower.progress(), STREAM_LEDGER_ASSEMBLY_SQL, whole)
+
+
+def test_a_transaction_that_another_block_loaded_meanwhile_is_stored_once(spark, tmp_path, ledger):
+    export = Dataset(spark, write_export(tmp_path / "export", [B100], WITHOUT_T2))
+    for blocks, transactions in (([], []), ([{**B101, "tx": ["c101", "t1"]}], []), ([B102], TRANSACTIONS[2:3])):
+        deliver(tmp_path / "export", blocks, transactions)
+        ChainFollower(ledger, None).catch_up(arrivals(export))
+    assert_holds_the_chain(ledger)
+
+
 def test_following_has_no_limit_unless_given_and_a_higher_one_loads_the_rest(spark, tmp_path):
     blocks = [{**block, "height": block["height"] + 999_900} for block in (B100, B102)]
     add_file(tmp_path / "export", BLOCK_INDEX, [(block["height"], block["hash"]) for block in blocks])
@@ -167,7 +200,9 @@ def test_of_two_rows_for_one_hash_the_least_stays(spark, tmp_path, ledger, topic
     assert as_row(BTC_BLOCK, max(topics.read("btc_block").collect()).value) == LEDGER["btc_block"][0]
 
 
-@pytest.mark.parametrize("load", [exports.backfill, lambda export, to: ChainFollower(to, None).catch_up(arrivals(export))])
+@pytest.mark.parametrize(
+    "load", [exports.backfill, lambda export, to: ChainFollower(to, None).catch_up(arrivals(export))]
+)
 def test_lines_that_are_no_documents_are_rejected_with_their_text(spark, tmp_path, ledger, load):
     load(Dataset(spark, write_export(tmp_path / "export", [B100, {"hash": "timeless"}])), ledger)
     cut_off = [(name, '{"hash": "b1', "unreadable") for name in ("raw_blocks", "raw_transactions")]

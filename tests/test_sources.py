@@ -177,7 +177,8 @@ def test_a_mirror_follows_a_table_across_restarts(spark, tmp_path, database, cou
 
 def test_a_mirror_refuses_rows_that_can_change(spark, tmp_path, counts, rows):
     def mirror(source):
-        start_mirror(source, JdbcTable("jdbc:none", source.spec), str(tmp_path / "progress"), live=False).awaitTermination()
+        target = JdbcTable("jdbc:none", source.spec)
+        start_mirror(source, target, str(tmp_path / "progress"), live=False).awaitTermination()
 
     mirror(ClosingMonitor(spark, str(tmp_path / "closing")).monitor_data)
     with pytest.raises(ValueError, match="provisional"):

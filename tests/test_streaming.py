@@ -158,7 +158,7 @@ def test_open_windows_survive_a_stop(spark, tmp_path, kind, expected_sql, stop_a
     ],
     ids=["grace period", "watermark"],
 )
-def test_a_shuffled_table_is_replayed_in_order_in_small_batches(spark, tmp_path, tangled, as_on_a_cluster, kind, expected_sql):
+def test_a_shuffled_table_is_replayed_in_order(spark, tmp_path, tangled, as_on_a_cluster, kind, expected_sql):
     job = kind(spark, str(tmp_path))
     for _ in range(2):
         job.replay_in_order(Dataset(spark, tangled).messages, batch_bytes=1)
@@ -167,7 +167,7 @@ def test_a_shuffled_table_is_replayed_in_order_in_small_batches(spark, tmp_path,
 
 
 def test_the_watermark_monitor_takes_a_slide_longer_than_its_window(spark, tmp_path):
-    add_file(tmp_path, TOPIC_MESSAGES, [block_message(n, "h", 0, "A", at) for n, at in enumerate([2999, 3000, 3599, 7000])])
+    add_file(tmp_path, TOPIC_MESSAGES, [block_message(at, "h", 0, "A", at) for at in (2999, 3000, 3599, 7000)])
     job = monitor.WatermarkMonitor(spark, str(tmp_path / "out"), Windows(600, 3600))
     series = job.catch_up(Dataset(spark, str(tmp_path)).stream(TOPIC_MESSAGES))
     assert_rows(series.select("window_start", "window_end", "blocks"), [(3000, 3600, 2)])
@@ -184,7 +184,8 @@ def payment(message_id, txid, time, vout_n=0):
 
 def test_forty_batches_in_which_a_transaction_changes_its_hour_and_gains_an_output(spark, tmp_path):
     batches = [payment(1000, "t", 0) + payment(1001, "u", 0), payment(900, "t", 3600), payment(800, "t", 7200)]
-    batches += [payment(2000 + n, f"other{n}", 10_800) for n in range(36)] + [payment(3000, "t", 0, 1) + payment(3001, "v", 0)]
+    batches += [payment(2000 + n, f"other{n}", 10_800) for n in range(36)]
+    batches.append(payment(3000, "t", 0, 1) + payment(3001, "v", 0))
     for number, batch in enumerate(batches):
         add_file(tmp_path, TOPIC_MESSAGES, batch)
         os.utime(max((tmp_path / "topic_messages.parquet").iterdir()), (number + 1, number + 1))
@@ -270,7 +271,9 @@ def test_a_window_closes_once_and_later_blocks_are_set_aside(spark, tmp_path):
     job = monitor.ClosingMonitor(spark, str(tmp_path / "out"))
     assert_rows(deliver(block_message(1, "s1", 0, "A", 5), block_message(2, "s2", 4000, "B", 4005)), [])
     just_in_time, just_late = block_message(4, "s3", 1200, "B", 10799.9), block_message(5, "s4", 1800, "D", 10800)
-    assert_rows(deliver(block_message(3, "s1", 0, "A", 5000), just_in_time, just_late), [(0, 2)])
+    with stopping_at("topic_clock", committed=True):
+        deliver(block_message(3, "s1", 0, "A", 5000), just_in_time, block_message(7, "s5", 10800, "A", 10800))
+    assert_rows(deliver(just_late), [(0, 2)])
     # Even an unreadable message moves the clock.
     assert_rows(deliver((6, None, None, "btc_block", EPOCH + timedelta(hours=4))), [(0, 2), (3600, 1)])
     assert_rows(job.late_blocks.read().select("hash"), [("s4",)])
