@@ -27,7 +27,6 @@ from ledgerloom.schemas import (
     AMOUNT,
     BLOCK_INDEX,
     BTC_BLOCK,
-    BTC_TX_META,
     RAW_BLOCKS,
     RAW_TRANSACTIONS,
     REJECTED_ROWS,

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import pairwise
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graphs import page_rank as ranking

@@ -9,7 +9,7 @@ from ledgerloom.catalog import JOBS
 from ledgerloom.operators.keyed import key_filter, present_in, sieve, with_group_totals
 from ledgerloom.session import configured
 from ledgerloom.sources.dataset import Dataset
-from tests.support import frame, plan_of
+from tests.support import plan_of
 
 
 @pytest.fixture
