@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.documents import KEY, annotate, key_columns, step
 from ledgerloom.llm.expressions import bind, runs, span, union_of
 from ledgerloom.llm.kernels import changes, offsets, ranges, window_hashes
-from ledgerloom.operators.keyed import attach, with_group_totals
+from ledgerloom.operators.keyed import with_group_totals
 
 # A longer copy travels as several passages, which overlap so that no window is lost.
 PASSAGE_WINDOWS = 2**14
@@ -33,6 +33,8 @@ PASSAGE_WINDOWS = 2**14
 SMALL_BLOCK = 2**18
 # The blocks of a salted home are cut at this many bytes, however unevenly the salt fell.
 LARGE_BLOCK = 2**20
+# A passage that many documents share is spread over blocks of about this many occurrences, however short it is.
+BLOCK_OCCURRENCES = 128
 
 _FINDINGS = "_id bigint, _content bigint, start int, end int, print_high bigint, print_low bigint"
 FINGERPRINT = ["print_high", "print_low"]
@@ -87,11 +89,12 @@ def route(anchors: DataFrame, start: Column, end: Column, block_anchors: int) ->
     """Per document with a shared anchor, the `stretches` of windows to send, each with its home.
 
     `anchors` has the document's key, the `anchor` and its number of `hits` there; `start` and `end`
-    bound the windows that it stands for. A home gets one block per `block_anchors` hits.
+    bound the windows that it stands for. A home gets at least one block per `block_anchors` hits.
     """
     shared = anchors.groupBy("anchor").agg(F.min("_id").alias("home"), F.sum("hits").alias("all_hits"))
     shared = step(shared.where("all_hits > 1"))
-    homes = with_group_totals(shared, ["home"], blocks=F.ceil(F.sum("all_hits") / block_anchors).cast("int"))
+    blocks = F.greatest(F.sum("all_hits") / block_anchors, F.max("all_hits") / BLOCK_OCCURRENCES)
+    homes = with_group_totals(shared, ["home"], blocks=F.ceil(blocks).cast("int"))
     wanted = F.struct("home", "blocks", start.alias("start"), end.alias("end"))
     by_document = anchors.join(homes, "anchor").groupBy(*KEY).agg(F.sort_array(F.collect_set(wanted)).alias("wanted"))
 
