@@ -66,7 +66,7 @@ KINDS = (
 )
 
 
-def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 1.0, min_support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 1.0, min_support: int = 2) -> DataFrame:
     """Add `spans`, the personal data and the revealing terms of each text, and the `sanitised` text.
 
     A span has a `kind` from `KINDS` or `term`, and `start` and `end` in code points; they are ordered by start

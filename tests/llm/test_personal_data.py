@@ -82,7 +82,7 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark, as_on_a_c
         (2, "Q@example.com is the baker quillfeather of Orsk"),
         (3, "Orsk 😀 baker q@example.com Quillfeather, seldom"),
     ]
-    others = [(4, "the town of Orsk"), (5, "Twice 10.0.0.1"), (6, "Twice 10.0.0.1")]
+    others = [(4, "the town of Orsk"), (5, "Twice once 10.0.0.1"), (6, "twice: 10.0.0.1")]
     others += [(number, "the baker of it" if number < 34 else "the rest of it") for number in range(7, 301)]
     found = {row.doc_id: row for row in sanitise(documents(spark, named + others)).collect()}
     assert [found[doc_id].sanitised for doc_id in range(1, 7)] == [
@@ -90,8 +90,8 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark, as_on_a_c
         "[EMAIL] is the baker  of [NAME]",
         "[NAME] 😀 baker [EMAIL] , seldom",
         "the town of Orsk",
-        "Twice [IP]",
-        "Twice [IP]",
+        " once [IP]",
+        ": [IP]",
     ]
     assert [tuple(span) for span in found[3].spans] == [("term", 0, 4), ("email", 13, 26), ("term", 27, 39)]
     assert all(row.sanitised == row.text for doc_id, row in found.items() if doc_id > 6)
