@@ -18,7 +18,7 @@ from ledgerloom.schemas import AMOUNT, BTC_BLOCK, BTC_TX_META, BTC_VOUT, TOTAL,
 from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.keyed_table import Changes, KeyedTable
-from ledgerloom.sources.merging import accumulate, keep_first, replace_groups, touched_groups
+from ledgerloom.sources.merging import keep_first, replace_groups, touched_groups
 from ledgerloom.streaming.recall import RecallingJob
 from ledgerloom.streaming.runner import Records, StreamJob, for_each_batch
 
@@ -46,6 +46,8 @@ ADDRESS_TOTALS = table(
     new_outputs="bigint",
     new_received=TOTAL,
 )
+# A log: an address has a row in every commit that changed its figures.
+ADDRESS_DELTAS = ADDRESS_TOTALS.extended("address_deltas")
 STORED_OUTPUTS = table("stored_outputs", OUTPUT, txid="string", vout_n="int")
 HEAVY_ADDRESSES = table("heavy_addresses", ["addr"], addr="string", estimate="bigint", total="bigint")
 
@@ -145,15 +147,21 @@ class BlockCompleteness(RecallingJob):
 
 
 class AddressTotals(RecallingJob):
-    """What each address has received: the outputs stored when the job was first made, plus the other live ones."""
+    """What each address has received: the outputs stored when the job was first made, plus the other live ones.
+
+    One query turns messages into changes per address. A second adds those up in the state store and
+    overwrites the touched rows, so that the table of all addresses is never searched.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, stored_outputs: DataFrame) -> None:
         super().__init__(spark, folder, [RecordFormat(BTC_VOUT)])
         self.stored_outputs = self.table(STORED_OUTPUTS)
         self.new_outputs = self.first_records(BTC_VOUT)
+        self.deltas = self.table(ADDRESS_DELTAS)
         self.totals = self.table(ADDRESS_TOTALS)
+        self._summing: StreamingQuery | None = None
         history = self._sums(stored_outputs.withColumn("sign", F.lit(1)))
-        self.totals.seed(history.selectExpr("*", "0 as new_outputs", "0 as new_received"))
+        self.deltas.seed(history.selectExpr("*", "0 as new_outputs", "0 as new_received"))
         self.stored_outputs.seed(stored_outputs)
         self.note_stored(self.stored_outputs.read().select(self.subject()))
 
@@ -167,11 +175,33 @@ class AddressTotals(RecallingJob):
             outputs = firsts.join(self.stored_outputs.lookup(firsts), OUTPUT, "left_anti")
         if changes := keep_first(self.recalled(self.new_outputs), outputs, label):
             deltas = self._sums(changes.signed()).selectExpr("*", "outputs as new_outputs", "received as new_received")
-            accumulate(self.totals, deltas, label, count="outputs")
+            self.deltas.commit(label, added=deltas)
+
+    def finish(self, messages: DataFrame, label: str) -> None:
+        if self._summing is not None and (failure := self._summing.exception()):
+            raise failure
+
+    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
+        """When live, the two queries run side by side and the first stands for both. Otherwise they take turns."""
+        self._summing = self._start_summing(live) if live else None
+        consuming = super().start(stream, live)
+        if live:
+            return consuming
+        consuming.awaitTermination()
+        return self._start_summing(live)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
+    def _start_summing(self, live: bool) -> StreamingQuery:
+        figures = [F.sum(name).alias(name) for name in ADDRESS_TOTALS.columns if name != "addr"]
+        sums = self.deltas.additions().groupBy("addr").agg(*figures)
+        return for_each_batch(sums, f"{self.folder}/sums_checkpoint", live, self._overwrite, mode="update")
+
+    def _overwrite(self, sums: DataFrame, label: str) -> None:
+        sums = stage(sums)
+        self.totals.commit(label, added=sums.where("outputs != 0"), removed=None if self.totals.is_blank() else sums)
+
     @staticmethod
     def _sums(signed_outputs: DataFrame) -> DataFrame:
         by_address = addressed(signed_outputs).groupBy("addr")

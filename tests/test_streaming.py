@@ -220,6 +220,20 @@ def test_a_batch_reads_only_the_commits_that_hold_its_transactions(spark, tmp_pa
     assert ledger[BTC_TX_META].read().count() == 5003
 
 
+def test_live_address_totals_follow_the_topic(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerloom.streaming.runner.BATCH_SECONDS", 1)
+    data = Dataset(spark, write_tables(tmp_path / "in", btc_vout=[("s", 2, "a", 0)], topic_messages=payment(1, "t", 0)))
+    job = totals.AddressTotals(spark, str(tmp_path / "out"), data.outputs)
+    try:
+        # Twice, since a query that is just finishing an idle trigger reports that it has caught up.
+        for query in (job.start(data.stream(TOPIC_MESSAGES)), *spark.streams.active * 2):
+            query.processAllAvailable()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    assert_rows(job.result(), [("a", 2, 3, 1, 1)])
+
+
 def test_a_time_that_no_window_can_hold_is_rejected(spark, tmp_path):
     add_file(tmp_path, TOPIC_MESSAGES, [block_message(1, "s1", 2**63 - 1, "A", 0), block_message(2, "s2", 0, "A", 0)])
     job = monitor.Monitor(spark, str(tmp_path / "out"))
