@@ -5,7 +5,9 @@ An assistant's text holds its calls, and a tool's text holds results, in any ord
     <tool_call>{"id": "b", "name": "fetch", "arguments": {"url": "..."}, "depends_on": ["a"]}</tool_call>
     <tool_response>{"id": "b", "content": ...}</tool_response>
 
-No step gathers a conversation in one row or task, so one may be of any length.
+Linking and ordering work on an outline of ids and dependencies. The texts are read a second time and
+shuffled once, to meet their positions, and only then validated and serialised. No step gathers a
+conversation in one row or task, so one may be of any length.
 """
 
 from __future__ import annotations
@@ -22,8 +24,12 @@ from ledgerloom.operators.keyed import attach
 from ledgerloom.operators.ordered import row_number, scan
 
 # A tag that is never closed, as in a cut-off message, runs to the end of the text.
-_CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
-_RESULT = r"(?s)<tool_response>(.*?)(?:</tool_response>|\z)"
+_TAG_BY_ROLE = {
+    role: f"<{tag}>([^<]*+(?:<(?!/{tag}>)[^<]*+)*+)(?:</{tag}>)?"
+    for role, tag in {"assistant": "tool_call", "tool": "tool_response"}.items()
+}
+# Calls on or behind a cycle come after all others of their message.
+_LAST_LEVEL = 2**31 - 1
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -39,113 +45,123 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     (no call of this or an earlier message has the id), missing_result and orphan_result.
 
     A null text is empty, a null role is left out of the JSON, a null `conv_id` is a conversation of its own
-    and a repeated row counts once. Different messages in one turn are ordered by a hash.
+    and a repeated row counts once. Different messages in one turn are told apart and ordered by a 64-bit hash.
     """
-    distinct = messages.select("conv_id", "turn", "role", whole_text().alias("text")).distinct()
-    message = F.struct("turn", F.xxhash64("role", "text").alias("hash")).alias("message")
-    lines = distinct.select("conv_id", message, F.inline(F.concat(_prose(), _calls(tools), _results())))
-    lines = step(lines.withColumns({"place": F.struct("message", "level", "index"), "link": _link(F.col("call_id"))}))
+    message = F.struct("conv_id", "turn", F.xxhash64("role", whole_text()).alias("hash")).alias("message")
+    texts = messages.select(message, "role", whole_text().alias("text"))
 
-    def first(kind: str) -> Column:
-        return F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(f"first_{kind}")
+    outline = texts.select("message", _outline().alias("lines")).dropDuplicates(["message"])
+    linked = _link(step(outline.select("message", F.inline("lines"))))
+    ordered = scan(step(linked), ["conv_id"], ["place", "kind"], number=row_number())
+    verdict = F.struct("index", (F.col("number") - 1).alias("position"), "kind", "problems")
+    verdicts = ordered.groupBy("message").agg(F.collect_list(verdict).alias("verdicts"))
 
-    links = step(lines.where("call_id is not null").groupBy("link").agg(first("call"), first("result")))
-    links = links.hint("shuffle_hash")
-    needs = lines.select("conv_id", "place", F.explode("depends_on").alias("needed"))
-    needs = needs.withColumn("link", _link(F.col("needed"))).join(links, "link", "left")
-    unmet = needs.where("first_call is null or first_call.message > place.message")
-    unmet = unmet.select(F.struct("conv_id", "place").alias("line"), F.lit(True).alias("is_unmet")).distinct()
+    judged = texts.dropDuplicates(["message"]).join(verdicts, "message")
+    lines = judged.select("message.conv_id", "message.turn", F.inline(_rendered(F.col("verdicts"), tools)))
+    return lines.select("conv_id", "position", "turn", "kind", "call_id", "problems", "json")
 
-    linked = lines.join(links, "link", "left").withColumn("line", F.struct("conv_id", "place"))
-    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
-    is_first = F.col("place") == F.when(is_call, F.col("first_call")).otherwise(F.col("first_result"))
-    problems = _named(
-        duplicate_id=~is_first,
-        unmet_dependency=F.col("is_unmet"),
-        missing_result=is_call & is_first & F.col("first_result").isNull(),
-        orphan_result=is_result & is_first & F.col("first_call").isNull(),
-    )
-    judged = attach(linked, unmet, ["line"], "left").select(
-        "conv_id",
-        F.coalesce(F.when(is_result & is_first, F.col("first_call")), "place").alias("place"),
-        "message.turn",
-        "kind",
-        "call_id",
-        F.concat("problems", problems).alias("problems"),
-        "json",
-    )
-    ordered = scan(step(judged), ["conv_id"], ["place", "kind"], number=row_number())
-    return ordered.selectExpr("conv_id", "number - 1 as position", "turn", "kind", "call_id", "problems", "json")
 
+def _outline() -> Column:
+    """A message's lines without their contents. `needs` are the ids that a call awaits from other messages."""
 
-def _link(call_id: Column) -> Column:
-    return F.struct("conv_id", call_id.alias("call_id"))
+    def line(kind: str, index: Column, level: Column, call_id: Column, needs: Column) -> Column:
+        return _record(kind=F.lit(kind), index=index, level=level, call_id=call_id, needs=needs)
 
+    def calls(ids: Column, dependencies: Column) -> Column:
+        def with_levels(waits: Column, levels: Column) -> Column:
+            def call(call_id: Column, i: Column) -> Column:
+                return line("call", i, levels[i], call_id, F.filter(dependencies[i], lambda _, n: waits[i][n] < 0))
 
-def _named(**conditions: Column) -> Column:
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
+            return F.transform(ids, call)
 
+        found = F.transform(dependencies, lambda needs: F.transform(needs, lambda n: F.array_position(ids, n) - 1))
+        return bind(found, lambda waits: bind(_levels(waits), lambda levels: with_levels(waits, levels)))
 
-def _canonical(**fields: Column) -> Column:
-    """A JSON object without its null fields. Variants keep their own keys sorted, at every depth."""
-    return F.to_json(F.struct(*[fields[name].alias(name) for name in sorted(fields)]), {"ignoreNullFields": "true"})
-
+    def tagged(tags: Column) -> Column:
+        as_calls = bind(tags["id"], lambda ids: bind(F.transform(tags, _dependencies), lambda needs: calls(ids, needs)))
+        as_results = F.transform(tags, lambda tag, i: line("result", i, first, tag["id"], nothing))
+        return F.when(F.col("role") == "assistant", as_calls).otherwise(as_results)
 
-def _line(kind: str, json: Column, **fields: Column) -> Column:
-    nothing = F.array().cast("array<string>")
-    defaults = {"level": F.lit(-1), "index": F.lit(-1), "call_id": F.lit(None).cast("string")}
-    fields = {"kind": F.lit(kind), "json": json, **defaults, "depends_on": nothing, "problems": nothing, **fields}
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+    first, nothing = F.lit(-1), F.array().cast("array<string>")
+    has_prose = bind(_prose(), lambda prose: (prose == F.col("text")) | prose.rlike(r"\S"))
+    prose_line = F.when(has_prose, line("message", first, first, F.lit(None).cast("string"), nothing))
+    return F.concat(F.array_compact(F.array(prose_line)), bind(_tags(), tagged))
 
 
-def _tagged(role: str, pattern: str) -> Column:
-    """The `raw` text in each of a role's tags, its `fields` if it is a JSON object, and the `id` among them."""
+def _levels(waits: Column) -> Column:
+    """Kahn's order, given the indexes that each call `waits` for: 0 if it has none, and null on or behind a cycle.
 
-    def parse(raw: Column) -> Column:
-        fields = F.try_variant_get(F.try_parse_json(raw), "$", "map<string, variant>")
-        return bind(fields, lambda f: F.struct(raw.alias("raw"), f.alias("fields"), _string(f["id"]).alias("id")))
+    A negative index stands for a call of another message and holds nothing up.
+    """
 
-    found = F.when(F.col("role") == role, F.regexp_extract_all("text", F.lit(pattern), 1))
-    return F.transform(F.coalesce(found, F.array()), parse)
+    def advance(levels: Column) -> Column:
+        def level(awaited: Column) -> Column:
+            earlier = F.transform(awaited, lambda i: F.when(i < 0, -1).otherwise(levels[i]))
+            highest = F.coalesce(F.array_max(earlier), F.lit(-1))
+            return F.when(F.forall(earlier, lambda each: each.isNotNull()), highest + 1)
 
+        further = F.zip_with(levels, waits, lambda known, awaited: F.coalesce(known, level(awaited)))
+        return bind(further, lambda new: _record(levels=new, has_moved=new != levels))
 
-def _string(value: Column) -> Column:
-    return value.try_cast("string")
+    start = _record(levels=F.array_repeat(F.lit(None).cast("int"), F.size(waits)), has_moved=F.lit(True))
+    settled = F.aggregate(waits, start, lambda s, _: F.when(s["has_moved"], advance(s["levels"])).otherwise(s))
+    return settled["levels"]
 
 
-def _reading_problems(tag: Column) -> Column:
-    return _named(unreadable=tag["fields"].isNull(), missing_id=tag["fields"].isNotNull() & tag["id"].isNull())
+def _link(lines: DataFrame) -> DataFrame:
+    """Give the outline's lines the `problems` of their links, and a `place`; a result takes that of its call."""
 
+    def link(call_id: str) -> Column:
+        return F.struct("message.conv_id", F.col(call_id).alias("call_id"))
 
-def _unreadable_text(tag: Column) -> Column:
-    return F.when(tag["fields"].isNull(), tag["raw"])
+    def first(kind: str) -> Column:
+        return F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(f"first_{kind}")
 
+    place = F.struct("message", F.coalesce("level", F.lit(_LAST_LEVEL)).alias("level"), "index")
+    lines = lines.withColumns({"place": place, "link": link("call_id")})
+    links = step(lines.where("call_id is not null").groupBy("link").agg(first("call"), first("result")))
+    links = links.hint("shuffle_hash")
 
-def _prose() -> Column:
-    """The message without its tags; nothing if it has tags and only white space besides."""
-    role, text = F.col("role"), F.col("text")
-    rest = F.when(role == "assistant", F.regexp_replace(text, _CALL, ""))
-    rest = rest.when(role == "tool", F.regexp_replace(text, _RESULT, "")).otherwise(text)
+    needs = lines.select("message", "place", F.explode("needs").alias("needed")).withColumn("link", link("needed"))
+    unmet = needs.join(links, "link", "left").where("first_call is null or first_call.message > message")
+    unmet = step(unmet.select("place", F.lit(True).alias("is_unmet")).distinct())
 
-    def lines(content: Column) -> Column:
-        line = _line("message", _canonical(role=role, content=content))
-        return F.array_compact(F.array(F.when((content == text) | content.rlike(r"\S"), line)))
+    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
+    is_first = F.col("place") == F.when(is_call, F.col("first_call")).otherwise(F.col("first_result"))
+    problems = _named(
+        cyclic_dependency=F.col("place.level") == _LAST_LEVEL,
+        duplicate_id=~is_first,
+        unmet_dependency=F.col("is_unmet"),
+        missing_result=is_call & is_first & F.col("first_result").isNull(),
+        orphan_result=is_result & is_first & F.col("first_call").isNull(),
+    )
+    return attach(lines.join(links, "link", "left"), unmet, ["place"], "left").select(
+        "place.message.conv_id",
+        "place.message",
+        "place.index",
+        "kind",
+        F.coalesce(F.when(is_result & is_first, F.col("first_call")), "place").alias("place"),
+        problems.alias("problems"),
+    )
 
-    return bind(rest, lines)
 
+def _rendered(verdicts: Column, tools: Mapping[str, Schema]) -> Column:
+    """For each of a message's verdicts, the line with its JSON and all its problems."""
 
-def _results() -> Column:
-    def line(tag: Column, index: Column) -> Column:
-        content = tag["fields"]["content"]
-        json = _canonical(role=F.lit("tool"), tool_call_id=tag["id"], content=content, raw=_unreadable_text(tag))
-        return _line("result", json, index=index, call_id=tag["id"], problems=_reading_problems(tag))
+    def line(verdict: Column, tag: Column) -> Column:
+        prose = _record(json=_canonical(role=F.col("role"), content=_prose()), problems=F.array())
+        content = F.when(verdict["kind"] == "call", _call(tag, tools)).when(verdict["kind"] == "result", _result(tag))
+        placed = {"position": verdict["position"], "kind": verdict["kind"], "call_id": tag["id"]}
+        return bind(
+            content.otherwise(prose),
+            lambda own: _record(**placed, problems=F.concat(own["problems"], verdict["problems"]), json=own["json"]),
+        )
 
-    return F.transform(_tagged("tool", _RESULT), line)
+    return bind(_tags(), lambda tags: F.transform(verdicts, lambda each: line(each, F.get(tags, each["index"]))))
 
 
-def _calls(tools: Mapping[str, Schema]) -> Column:
-    def line(tag: Column, index: Column, level: Column, arguments: Column) -> Column:
-        name, needs = _string(tag["fields"]["name"]), _dependencies(tag)
+def _call(tag: Column, tools: Mapping[str, Schema]) -> Column:
+    def with_arguments(name: Column, arguments: Column) -> Column:
         checks = [F.when(name == tool, violations(arguments, schema)) for tool, schema in tools.items()]
         invalid = F.coalesce(*checks, _named(unknown_tool=tag["fields"].isNotNull()))
         json = _canonical(
@@ -153,17 +169,38 @@ def _calls(tools: Mapping[str, Schema]) -> Column:
             tool_call_id=tag["id"],
             name=name,
             arguments=F.when(tag["fields"].isNotNull(), arguments),
-            depends_on=F.when(F.size(needs) > 0, needs),
+            depends_on=bind(_dependencies(tag), lambda needs: F.when(F.size(needs) > 0, needs)),
             raw=_unreadable_text(tag),
         )
-        problems = F.concat(_reading_problems(tag), invalid, _named(cyclic_dependency=level.isNull()))
-        level = F.coalesce(level, F.lit(2**31 - 1))
-        return _line("call", json, level=level, index=index, call_id=tag["id"], depends_on=needs, problems=problems)
+        return _record(json=json, problems=F.concat(_reading_problems(tag), invalid))
+
+    name = _string(tag["fields"]["name"])
+    return bind(name, lambda tool: bind(_arguments(tag), lambda given: with_arguments(tool, given)))
 
-    def lines(tags: Column, levels: Column) -> Column:
-        return F.transform(tags, lambda tag, i: bind(_arguments(tag), lambda given: line(tag, i, levels[i], given)))
 
-    return bind(_tagged("assistant", _CALL), lambda tags: bind(_levels(tags), lambda levels: lines(tags, levels)))
+def _result(tag: Column) -> Column:
+    content = tag["fields"]["content"]
+    json = _canonical(role=F.lit("tool"), tool_call_id=tag["id"], content=content, raw=_unreadable_text(tag))
+    return _record(json=json, problems=_reading_problems(tag))
+
+
+def _prose() -> Column:
+    """The message without its role's tags."""
+    rests = [F.when(F.col("role") == role, F.regexp_replace("text", tag, "")) for role, tag in _TAG_BY_ROLE.items()]
+    return F.coalesce(*rests, "text")
+
+
+def _tags() -> Column:
+    """The `raw` text in each of the role's tags, its `fields` if it is a JSON object, and the `id` among them."""
+
+    def parse(raw: Column) -> Column:
+        fields = F.try_variant_get(F.try_parse_json(raw), "$", "map<string, variant>")
+        return bind(fields, lambda parsed: _record(raw=raw, fields=parsed, id=_string(parsed["id"])))
+
+    def inside(role: str) -> Column:
+        return F.when(F.col("role") == role, F.regexp_extract_all("text", F.lit(_TAG_BY_ROLE[role]), 1))
+
+    return F.transform(F.coalesce(*map(inside, _TAG_BY_ROLE), F.array()), parse)
 
 
 def _arguments(tag: Column) -> Column:
@@ -179,19 +216,26 @@ def _dependencies(tag: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(listed)))
 
 
-def _levels(tags: Column) -> Column:
-    """Kahn's order among one message's calls: 0 for one that waits for none, and null on or behind a cycle."""
+def _reading_problems(tag: Column) -> Column:
+    return _named(unreadable=tag["fields"].isNull(), missing_id=tag["fields"].isNotNull() & tag["id"].isNull())
+
+
+def _unreadable_text(tag: Column) -> Column:
+    return F.when(tag["fields"].isNull(), tag["raw"])
+
+
+def _string(value: Column) -> Column:
+    return value.try_cast("string")
 
-    def waits_for(tag: Column, ids: Column) -> Column:
-        return F.array_remove(F.transform(_dependencies(tag), lambda need: F.array_position(ids, need) - 1), -1)
 
-    def settle(waits: Column, levels: Column) -> Column:
-        def level(earlier: Column) -> Column:
-            highest = F.coalesce(F.array_max(F.transform(earlier, lambda i: levels[i])), F.lit(-1))
-            return F.when(F.forall(earlier, lambda i: levels[i].isNotNull()), highest + 1)
+def _record(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-        return F.when(F.exists(levels, lambda each: each.isNull()), F.transform(waits, level)).otherwise(levels)
 
-    unknown = F.array_repeat(F.lit(None).cast("int"), F.size(tags))
-    waits = bind(tags["id"], lambda ids: F.transform(tags, lambda tag: waits_for(tag, ids)))
-    return bind(waits, lambda w: F.aggregate(w, unknown, lambda levels, _: settle(w, levels)))
+def _named(**conditions: Column) -> Column:
+    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
+
+
+def _canonical(**fields: Column) -> Column:
+    """A JSON object without its null fields. Variants keep their own keys sorted, at every depth."""
+    return F.to_json(_record(**{name: fields[name] for name in sorted(fields)}), {"ignoreNullFields": "true"})

@@ -92,6 +92,15 @@ def test_random_dependencies_in_a_long_conversation(spark, as_on_a_cluster):
     assert all(at["result", need] < at["call", ident] for ident in needs for need in needs[ident])
 
 
+def test_a_message_of_thousands_of_calls_and_a_result_full_of_brackets(spark):
+    markup = "<b></tool_call>" * 50_000
+    calls = call("loop", "loop") + "".join(call(str(number), "root") for number in range(3000)) + call("root")
+    lines = lines_of(spark, [(1, 0, "assistant", calls), (1, 1, "tool", result("root", markup))])
+    assert [line.call_id for line in lines] == ["root", "root", *map(str, range(3000)), "loop"]
+    assert json.loads(lines[1].json)["content"] == markup
+    assert lines[-1].problems == ["cyclic_dependency", "missing_result"]
+
+
 def test_odd_rows(spark):
     long = "x" * 500_000
     rows = [(None, 1, "tool", result("a", long)), (None, None, "assistant", call("a")), *[(1, 0, None, None)] * 2]
