@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +23,10 @@ _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
 # The text whose distinct words are encoded together, and the text whose pieces go back to Spark together.
-_VOCABULARY_BYTES = 2**26
+_VOCABULARY_BYTES = 2**24
 _PORTION_BYTES = 2**20
+# The words and ids that a worker remembers. Frequent words come early; those that find no room are encoded again.
+_LEXICON_BYTES = 40 * 2**20
 _WORDS_PER_CALL = 128
 # A word that parts the others when several are encoded as one text.
 _SEPARATOR = b"\0"
@@ -37,20 +40,19 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, b
     and a repeated row gives its pieces again.
 
     `tokenizer_file` is a JSON file of the tokenizers library; only the submitting process reads it. Set
-    `by_word` if the tokenizer drops white space and no token spans it: each distinct word of a batch
-    is then encoded once, which gives the same ids several times faster.
+    `by_word` if the tokenizer drops white space and no token spans it: a worker then encodes a word once
+    and looks it up from there on, which gives the same ids several times faster.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     ending, piece_bytes = np.array([end_id], ID).tobytes(), window * ID.itemsize
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = _encode_by_word if by_word else _encode_whole
+        # A Python worker keeps its copy of a broadcast value from task to task, and with it this encoder.
+        if (encode := shared.value.get("encode")) is None:
+            encode = shared.value["encode"] = _encoder(shared.value["definition"], by_word)
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for portion in encode(tokenizer, batch["text"]):
+            for portion in encode(batch["text"]):
                 rows = []
                 for encoded in portion:
                     doc_id, ids = next(doc_ids), encoded + ending
@@ -63,6 +65,45 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, b
     return texts.mapInArrow(pieces, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 
+class Lexicon:
+    """Encodes texts word by word, and keeps up to `capacity` bytes of words and their ids for the next texts."""
+
+    def __init__(self, tokenizer: Tokenizer, capacity: int = _LEXICON_BYTES) -> None:
+        self._tokenizer, self._capacity = tokenizer, capacity
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> Iterator[list[bytes]]:
+        """The ids of each text, a portion of the texts at a time."""
+        for start, size in portion_bounds(texts, _VOCABULARY_BYTES):
+            together = texts.slice(start, size)
+            bounds, words = _split(together)
+            word_ids = self._ids_of(words.dictionary.cast(pa.binary()))
+            for first, count in portion_bounds(together, _PORTION_BYTES):
+                ends = bounds[first : first + count + 1]
+                ids = word_ids.take(words.indices[ends[0] : ends[-1]])
+                yield pc.binary_join(pa.ListArray.from_arrays(ends - ends[0], ids), b"").to_pylist()
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # Arrow builds its hash table from the second argument, which soon is the smaller one this way round.
+        wanted = pc.index_in(self._words, distinct)
+        at = np.full(len(distinct), -1)
+        at[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        is_new, ids = at < 0, self._ids
+        at = np.where(is_new, len(ids) + np.cumsum(is_new) - 1, at)
+        if len(new := distinct.filter(is_new)):
+            ids = pa.concat_arrays([ids, _encode_each(self._tokenizer, new)])
+            if self._words.nbytes + new.nbytes + ids.nbytes <= self._capacity:
+                self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(at)
+
+
+def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Iterator[list[bytes]]]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return Lexicon(tokenizer).encode if by_word else partial(_encode_whole, tokenizer)
+
+
 def _encode(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     # A batch of one skips the offsets, and leaves it to Spark to keep the cores busy.
     (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
@@ -74,17 +115,6 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[bytes]
         yield [_encode(tokenizer, text).tobytes() for text in portion]
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[bytes]]:
-    for start, size in portion_bounds(texts, _VOCABULARY_BYTES):
-        together = texts.slice(start, size)
-        bounds, words = _split(together)
-        word_ids = _encode_each(tokenizer, words.dictionary.cast(pa.binary()))
-        for first, count in portion_bounds(together, _PORTION_BYTES):
-            ends = bounds[first : first + count + 1]
-            ids = word_ids.take(words.indices[ends[0] : ends[-1]])
-            yield pc.binary_join(pa.ListArray.from_arrays(ends - ends[0], ids), b"").to_pylist()
-
-
 def _split(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """The words of all texts, and the index of each text's first."""
     words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm.packing import assemble, nonnegative_least_squares, pack, plan_sequences
 from ledgerloom.llm.queries import TOKENIZER_FILE, packed_pieces
-from ledgerloom.llm.tokens import cut_pieces
+from ledgerloom.llm.tokens import Lexicon, cut_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows
 from tests.support import assert_rows, frame
 
@@ -83,6 +84,16 @@ def test_round_trip_through_sequences(spark, as_on_a_cluster, name, by_word):
     assert all(sequences[p.sequence_id][4 * p.offset :].startswith(p.ids) for p in pieces)
 
 
+@pytest.mark.parametrize("capacity", [0, 3000, 2**20])
+def test_ids_do_not_depend_on_what_the_lexicon_remembers(capacity):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    lexicon = Lexicon(tokenizer, capacity)
+    for texts in [prose(1, 50)], [""], ODD_TEXTS[1:], [prose(1, 50)], [prose(2, 900), prose(1, 70)]:
+        found = [ids for portion in lexicon.encode(pa.array(texts, pa.binary())) for ids in portion]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
 def test_only_a_power_of_two_goes_unpadded(spark):
     ids = [np.array(each, "<u4").tobytes() for each in ([5, 6], [7], [8, 9], [5, 6, 7, 300, 300, 300])]
     rows = [(0, 2, 1, ids[1]), (0, 0, 2, ids[0]), (1, 0, 2, ids[2])]
