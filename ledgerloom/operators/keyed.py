@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 # A sieve has this many words of 64 bits, however many keys it is made from.
 _SIEVE_WORDS = 2**21
+# A key sets this many bits of one word.
+_SIEVE_BITS = 3
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,11 +50,17 @@ def distinct_among(documents: DataFrame, wanted: DataFrame, key: str) -> DataFra
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose key is wanted and few others, without a shuffle: a Bloom filter of fixed size and one hash."""
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    """All rows whose key is wanted and few others, without a shuffle: a blocked Bloom filter of fixed size.
+
+    About one other row in a hundred gets through at ten million wanted keys, and one in eight at thirty million.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6 * _SIEVE_BITS), F.lit(_SIEVE_WORDS))
+    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_SIEVE_BITS)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), bits)).alias("_bits"))
+    are_set = reduce(operator.and_, [F.col("_bits").bitwiseAND(bit) != 0 for bit in bits])
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & are_set, "left_semi")
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
