@@ -112,6 +112,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def result_only(job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job that ends in `stage`, and remove all that it staged on the way. The result lasts as any other does."""
+    with scratch_scope():
+        result = job()
+        _scope.get().remove(_folder_of[result])
+    _scope.get(_until_exit).append(_folder_of[result])
+    return result
+
+
 @atexit.register
 def _remove_remaining() -> None:
     # The JVM can be gone by now; what is left then falls to the checkpoint folder's retention.
