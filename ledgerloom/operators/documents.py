@@ -19,6 +19,11 @@ from ledgerloom.functions.strict_json import (
 )
 from ledgerloom.schemas import AMOUNT, RAW_BLOCKS, RAW_TRANSACTIONS, TableSpec, json_name
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# Reading an absurd exponent as a decimal would take minutes, even from a string. Keeping just the groups
+# of this pattern leaves field names whole, empties the other strings and drops such exponents.
+_NO_AMOUNT = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|[eE][+-]?0*+[0-9]{{5,}}+'
+
 
 def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
@@ -89,10 +94,8 @@ def _input(item: Column) -> Column:
 
 
 def _outputs(items: Column, text: Column) -> Column:
-    values = items["value"]
-    # Reading an absurd exponent as a decimal would take minutes, so every value must be a plain or a rounded number.
-    is_safe = F.forall(values, lambda v: v.isNull() | was_rounded(v) | ~F.schema_of_variant(v).isin("DOUBLE", "STRING"))
-    exact = F.when(F.exists(values, was_rounded) & is_safe, F.from_json(text, f"vout array<struct<value: {AMOUNT}>>"))
+    numbers = F.regexp_replace(text, _NO_AMOUNT, "$1$2$3")
+    exact = F.when(F.exists(items["value"], was_rounded), F.from_json(numbers, f"vout array<struct<value: {AMOUNT}>>"))
     amounts = exact["vout"]["value"]
     return once(amounts, lambda reread: F.transform(items, lambda item, n: _output(item, F.get(reread, n))))
 

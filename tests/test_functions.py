@@ -129,6 +129,14 @@ def test_amounts_in_documents_are_exact_in_any_notation(spark):
     assert decoded.select("vout.value").first()[0] == [Decimal("90071992.54740993"), None, 2, None, None]
 
 
+def test_an_amount_stays_exact_beside_strings_and_absurd_exponents(spark):
+    # Made up for the test: all values but the last two are deliberately corrupted.
+    values = ['"1e-99999999"', r'"a\": \\"', "1e-99999999", "1E+99999999", "9.007199254740993e7", "25e-000000001"]
+    text = '{"vout": [' + ", ".join(rf'{{"value" : {value}}}' for value in values) + "]}"
+    decoded = decode_transactions(frame(spark, "text string", [(text,)]), F.col("text"))
+    assert decoded.select("vout.value").first()[0] == [None, None, 0, None, Decimal("90071992.54740993"), 2.5]
+
+
 def test_only_ledger_tables_are_encoded(spark):
     with pytest.raises(ValueError, match="not a ledger table"):
         encode(frame(spark, BTC_VOUT, []), "monitor_data")
