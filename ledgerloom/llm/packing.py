@@ -1,18 +1,20 @@
 """Packing pieces into training sequences by non-negative least squares on their histogram (Krell et al., 2021).
 
 A recipe is a few lengths that fill a window exactly. How often to repeat each is solved against the
-histogram of all pieces' lengths and rounded, and what that leaves is packed greedily. The histogram and
+histogram of all pieces' lengths and rounded, and what that leaves is packed greedily. Only the least
+squares see lengths rounded up to a few hundred sizes; the greedy step goes by exact ones. The histogram and
 the plan have a size that depends on the window alone; Spark counts the pieces and deals them to their slots.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import step
@@ -29,27 +31,26 @@ def pack(pieces: DataFrame, window: int = 2048, depth: int = 3) -> DataFrame:
     """Add `sequence_id`, counted from 0, and the `offset` there, to pieces whose `length` is 1 to `window`.
 
     Every row is placed once and whole, repeats too, and a sequence's pieces lie without gaps from offset 0.
-    Recipes have up to `depth` pieces. Pieces of about equal length take their slots in the order of a hash of
+    Recipes have up to `depth` pieces. Pieces of equal length take their slots in the order of a hash of
     their `doc_id` and `start`, which also shuffles the documents. Any other length, or null, is refused.
     """
-    grain = next(grain for grain in range(-(-window // MAX_SIZES), window + 1) if window % grain == 0)
     pieces = pieces.drop("sequence_id", "offset")
     draw, number = F.xxhash64("doc_id", "start", "length"), F.monotonically_increasing_id()
     stored = step(pieces.select(F.struct("*").alias("piece"), draw.alias("draw"), number.alias("number")))
-    sized = stored.select("draw", "number", F.col("piece.length").alias("length"))
-    sized = sized.withColumn("size", F.when(F.col("length").between(1, window), F.ceil(F.col("length") / grain)))
+    length = F.col("piece.length")
+    sized = stored.select("draw", "number", F.when(length.between(1, window), length).alias("length"))
 
-    counts = dict(sized.groupBy("size").count().collect())
+    counts = dict(sized.groupBy("length").count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {window}")
-    histogram = np.array([counts.get(size, 0) for size in range(window // grain + 1)])
+    histogram = np.array([counts.get(length, 0) for length in range(window + 1)])
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, depth)))
 
-    ranked = scan(sized, ["size"], ["draw", "number"], rank=row_number())
-    dealt = ranked.join(F.broadcast(slots), "size").where("rank > taken and rank <= taken + repeats")
-    dealt = dealt.withColumn("sequence_id", F.expr("first_sequence + rank - taken - 1"))
-    before = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    places = dealt.select("number", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    ranked = scan(sized, ["length"], ["draw", "number"], rank=row_number())
+    dealt = ranked.join(F.broadcast(slots), "length").withColumn("nth", F.expr("rank - taken - 1"))
+    places = dealt.where("nth >= 0 and nth < repeats * times").selectExpr(
+        "number", "first_sequence + nth div times as sequence_id", "first_offset + nth % times * length as offset"
+    )
     return stored.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
@@ -67,25 +68,28 @@ def assemble(placed: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFram
     return members.select("sequence_id", F.col("members.offset").alias("offsets"), "n_tokens", ids.alias("ids"))
 
 
-def plan_sequences(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
-    """How many sequences to make of which sizes, using exactly `histogram[size]` pieces. The last size fills one."""
-    capacity = len(histogram) - 1
-    recipes = list(_recipes(capacity, capacity, depth))
-    usage = np.zeros((len(recipes), capacity + 1))
-    for row, recipe in zip(usage, recipes):
-        np.add.at(row, list(recipe), 1)
-    repeats = nonnegative_least_squares(usage.T, histogram.astype(float))
+def plan_sequences(histogram: np.ndarray, depth: int, max_sizes: int = MAX_SIZES) -> Counter[Recipe]:
+    """How many sequences to make of which lengths, using exactly `histogram[length]` pieces. The last fills one."""
+    window = len(histogram) - 1
+    grain = next(grain for grain in range(-(-window // max_sizes), window + 1) if window % grain == 0)
+    sizes = window // grain
+    recipes = list(_recipes(sizes, sizes, depth))
+    usage = np.array([np.bincount(recipe, minlength=sizes + 1)[1:] for recipe in recipes], float)
+    repeats = nonnegative_least_squares(usage.T, histogram[1:].reshape(sizes, grain).sum(axis=1, dtype=float))
 
     plan: Counter[Recipe] = Counter()
     left = histogram.tolist()
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        needs = Counter(recipes[index])
+        wanted = round(repeats[index])
         # Least squares can ask for pieces that don't exist, whose slots would be padding.
-        if count := min(round(repeats[index]), *(left[size] // times for size, times in needs.items())):
-            plan[recipes[index]] = count
-            for size, times in needs.items():
-                left[size] -= count * times
-    return plan + _best_fit(left)
+        while wanted and (lengths := _longest_left(recipes[index], grain, left)):
+            needs = Counter(lengths)
+            count = min(wanted, *(left[length] // times for length, times in needs.items()))
+            plan[lengths] += count
+            wanted -= count
+            for length, times in needs.items():
+                left[length] -= count * times
+    return _best_fit(plan, left)
 
 
 def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -123,35 +127,47 @@ def _recipes(total: int, largest: int, depth: int) -> Iterator[Recipe]:
             yield from ((size, *rest) for rest in _recipes(total - size, size, depth - 1))
 
 
-def _best_fit(histogram: list[int]) -> Counter[Recipe]:
-    """Put the largest pieces first, each where it leaves the least room. Equal sequences are filled together."""
-    capacity = len(histogram) - 1
-    by_room: defaultdict[int, list[tuple[Recipe, int]]] = defaultdict(list)
-    for size in range(capacity, 0, -1):
-        left = histogram[size]
+def _longest_left(sizes: Recipe, grain: int, left: list[int]) -> Recipe:
+    """For each size, the longest piece that is left and rounds up to it. Nothing if some size has none."""
+    chosen: Recipe = ()
+    for size in sizes:
+        lengths = range(size * grain, (size - 1) * grain, -1)
+        if not (longest := next((length for length in lengths if left[length] > chosen.count(length)), 0)):
+            return ()
+        chosen += (longest,)
+    return chosen
+
+
+def _best_fit(plan: Counter[Recipe], histogram: list[int]) -> Counter[Recipe]:
+    """Add pieces to a plan, longest first, each where it leaves the least room. Equal sequences are filled together."""
+    window = len(histogram) - 1
+    by_room = sorted((window - sum(recipe), recipe, count) for recipe, count in plan.items())
+    for length in range(window, 0, -1):
+        left = histogram[length]
         while left:
-            room = next((room for room in range(size, capacity) if by_room[room]), capacity)
-            recipe, count = by_room[room].pop() if room < capacity else ((), left)
-            each = min(room // size, left)
+            at = bisect_left(by_room, (length,))
+            room, recipe, count = by_room.pop(at) if at < len(by_room) else (window, (), left)
+            each = min(room // length, left)
             filled = min(count, left // each)
-            by_room[room - each * size].append((recipe + (size,) * each, filled))
+            insort(by_room, (room - each * length, recipe + (length,) * each, filled))
             if recipe and filled < count:
-                by_room[room].append((recipe, count - filled))
+                insort(by_room, (room, recipe, count - filled))
             left -= filled * each
-    plan: Counter[Recipe] = Counter()
-    for sequences in by_room.values():
-        for recipe, count in sequences:
-            plan[recipe] += count
-    return plan
+    whole: Counter[Recipe] = Counter()
+    for _, recipe, count in by_room:
+        whole[recipe] += count
+    return whole
 
 
 def _slots(plan: Counter[Recipe]) -> pa.Table:
-    """Per recipe and slot: it takes the `repeats` pieces of its size that follow the `taken` ones."""
+    """Per recipe and length in it: `repeats` sequences each take `times` of the pieces that follow the `taken` ones."""
     rows, taken, sequences = [], Counter(), 0
     for recipe, repeats in sorted(plan.items(), reverse=True):
-        for slot, size in enumerate(recipe):
-            rows.append((size, taken[size], repeats, sequences, slot))
-            taken[size] += repeats
+        offset = 0
+        for length, times in Counter(recipe).items():
+            rows.append((length, taken[length], repeats, times, sequences, offset))
+            taken[length] += repeats * times
+            offset += length * times
         sequences += repeats
-    columns = np.array(rows, np.int64).reshape(-1, 5).T
-    return pa.table(list(columns), ["size", "taken", "repeats", "first_sequence", "slot"])
+    names = ["length", "taken", "repeats", "times", "first_sequence", "first_offset"]
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)

@@ -54,11 +54,12 @@ def test_least_squares_meets_the_conditions_for_an_optimum(seed):
     assert solution.min() >= 0 and gains.max() < 1e-5 and np.abs(gains[solution > 0]).max(initial=0) < 1e-5
 
 
+@pytest.mark.parametrize("max_sizes", [4, 24])
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**11]), min_size=1, max_size=24), st.integers(1, 4))
 @settings(deadline=None)
-def test_a_plan_uses_every_piece_once(counts, depth):
+def test_a_plan_uses_every_piece_once(max_sizes, counts, depth):
     used = Counter()
-    for recipe, repeats in plan_sequences(np.array([0, *counts]), depth).items():
+    for recipe, repeats in plan_sequences(np.array([0, *counts]), depth, max_sizes).items():
         assert 0 < sum(recipe) <= len(counts) and repeats > 0
         for size in recipe:
             used[size] += repeats
@@ -71,6 +72,11 @@ def test_least_squares_beats_greedy_packing():
     assert plan_sequences(histogram, 1).total() == 700
 
 
+def test_short_pieces_lose_nothing_to_rounded_sizes():
+    histogram = np.bincount(np.random.default_rng(0).integers(1, 40, 200_000), minlength=2049)
+    assert plan_sequences(histogram, 3).total() * 2048 <= 1.001 * (histogram @ np.arange(2049))
+
+
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_round_trip_through_sequences(spark, as_on_a_cluster, name, by_word):
     tricky = "it's <|endoftext|>x ́a ΟΔΟΣ a b \u0085 !.. 12"
