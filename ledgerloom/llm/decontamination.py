@@ -5,6 +5,9 @@ of them, so the prefix that must match is a single shingle, and the rarest in th
 fewest candidates. Its offset says where the window would start. Candidates that fit the document's
 length from there are then compared with the window word for word, so hash collisions change nothing.
 A matching shingle takes the few words around it along, so that no text has to be fetched again for that.
+
+The corpus's shingles pass a Bloom filter of fixed size where they lie, so that hardly any but the
+benchmark's are stored or shuffled. The few others find no partner in the join.
 """
 
 from __future__ import annotations
@@ -16,24 +19,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import KEY, annotate, key_columns, step, whole_text
 from ledgerloom.llm.expressions import below, bind, matches, phrase, span, union_of
-from ledgerloom.operators.keyed import attach
+from ledgerloom.operators.keyed import attach, sieve
 
 # Runs of anything but the ASCII characters that are no letter or digit. Java looks single characters up in
 # a table, whereas it would try ranges one after the other.
 WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle_words: int = 5, broadcast_rows: int = 2**21
-) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle_words: int = 5) -> DataFrame:
     """Add `n_words`, `hits`, the maximal spans of words inside benchmark windows, and those windows' `item_ids`.
 
     A-Z are lower-cased, and words are runs of ASCII letters, digits and non-ASCII characters. A window is
     `window` consecutive words of an item's `text`, or all of a shorter item. Null texts have no words, on
     either side. An item with a null `item_id` hits but isn't listed; one that repeats is listed once.
-    Up to `broadcast_rows` distinct benchmark shingles are broadcast, and more are joined by a shuffle.
     """
-    found = _occurrences(docs, benchmark, window, shingle_words, broadcast_rows).groupBy(*KEY)
+    found = _occurrences(docs, benchmark, window, shingle_words).groupBy(*KEY)
     found = found.agg(
         union_of(F.collect_set(span(F.col("start"), F.col("start") + F.col("length")))).alias("hits"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -49,15 +49,15 @@ def drop_contaminated(
 
     The keys of up to `broadcast_rows` contaminated documents are broadcast, which spares the texts a shuffle.
     """
-    found = _occurrences(docs, benchmark, window, shingle_words, broadcast_rows)
-    return annotate(docs, _shared(found.select(*KEY), broadcast_rows), "left_anti")
+    found = step(_occurrences(docs, benchmark, window, shingle_words).select(*KEY).distinct())
+    return annotate(docs, F.broadcast(found) if found.count() <= broadcast_rows else found, "left_anti")
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, shingle_words: int, broadcast: int) -> DataFrame:
+def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, shingle_words: int) -> DataFrame:
     """One row per occurrence of a window and item that has it: the document's key, `start`, `length`, `item_id`."""
     windows = step(_windows(benchmark, window))
     tokens = step(_window_shingles(windows, shingle_words))
-    postings = step(_postings(docs, tokens, window, broadcast))
+    postings = step(_postings(docs, tokens, window))
 
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
     ranked = attach(tokens, frequencies, ["shingle"], "left").fillna(0, ["frequency"])
@@ -94,8 +94,8 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return spread.withColumn("shingle", _shingle(F.split("phrase", " "), F.col("offset"), F.col("width")))
 
 
-def _postings(docs: DataFrame, tokens: DataFrame, window: int, broadcast: int) -> DataFrame:
-    """Where in the documents the benchmark's shingles occur, with the `context` that a window there could reach."""
+def _postings(docs: DataFrame, tokens: DataFrame, window: int) -> DataFrame:
+    """Where the benchmark's shingles and a few others occur, with the `context` that a window there could reach."""
     widths = tokens.agg(F.collect_set("width")).first()[0]
     words, width, position = F.col("words"), F.col("width"), F.col("position")
     context_start = F.greatest(position - (window - width), F.lit(0))
@@ -112,10 +112,4 @@ def _postings(docs: DataFrame, tokens: DataFrame, window: int, broadcast: int) -
             F.slice(words, context_start + 1, position + window - context_start).alias("context"),
         )
     )
-    return spread.join(_shared(tokens.select("shingle"), broadcast), "shingle", "left_semi")
-
-
-def _shared(keys: DataFrame, broadcast: int) -> DataFrame:
-    """The distinct keys, marked for broadcast if there are at most so many."""
-    distinct = step(keys.distinct())
-    return F.broadcast(distinct) if distinct.count() <= broadcast else distinct
+    return sieve(spread, tokens, "shingle")

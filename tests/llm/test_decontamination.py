@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import drop_contaminated, find_contamination
 from ledgerloom.llm.queries import benchmark_overlap
 from tests.llm.corpus import BENCHMARK, ODD_TEXTS, documents, patchwork, prose, read_rows, sha256, write_corpus
@@ -34,9 +35,9 @@ def expected_report(rows, benchmark):
 def test_worked_example_without_a_broadcast(spark, as_on_a_cluster):
     benchmark = frame(spark, BENCHMARK, [(1, "a b c d e"), (2, "X-y"), (3, "Éa")])
     docs = documents(spark, [(1, "A, b; c d q b c d e"), (2, "b c a d e x"), (3, "x_y éa"), (4, "b c d")])
-    found = find_contamination(docs, benchmark, window=4, shingle_words=2, broadcast_rows=0).drop("text")
+    found = find_contamination(docs, benchmark, window=4, shingle_words=2).drop("text")
     assert_rows(found, [(1, 9, [(0, 4), (5, 9)], [1]), (2, 6, [], []), (3, 3, [(0, 2)], [2]), (4, 3, [], [])])
-    assert_rows(drop_contaminated(docs, benchmark, window=4).select("doc_id"), [(2,), (4,)])
+    assert_rows(drop_contaminated(docs, benchmark, window=4, broadcast_rows=0).select("doc_id"), [(2,), (4,)])
 
 
 def test_items_of_every_length_and_odd_rows(spark, tmp_path):
@@ -48,6 +49,14 @@ def test_items_of_every_length_and_odd_rows(spark, tmp_path):
     assert_rows(benchmark_overlap(spark, folder), expected_report(rows, benchmark))
 
 
+def test_a_filter_that_lets_every_shingle_through_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decontamination, "sieve", lambda rows, wanted, key: rows)
+    texts = patchwork(5, 80, 16)
+    benchmark, rows = list(enumerate(texts[:20])), list(enumerate(texts[15:]))
+    folder = write_corpus(tmp_path, rows, benchmark=benchmark)
+    assert_rows(benchmark_overlap(spark, folder), expected_report(rows, benchmark))
+
+
 def test_an_empty_benchmark_hits_nothing(spark, tmp_path):
     assert_rows(benchmark_overlap(spark, write_corpus(tmp_path, [(1, "a b")])), [(1, 2, 0, 0, sha256(""), False)])
 
