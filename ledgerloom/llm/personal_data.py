@@ -28,10 +28,14 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
 class Kind(NamedTuple):
-    """Leftmost non-overlapping matches of `pattern` are entities if they are `valid`."""
+    """Leftmost non-overlapping matches of `pattern` are entities if they are `valid`.
+
+    Every match holds one of `clue`, which is much quicker to search for.
+    """
 
     name: str
     pattern: str
+    clue: str
     valid: Callable[[Column], Column]
 
 
@@ -58,11 +62,12 @@ KINDS = (
     Kind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        r"@[A-Za-z0-9-]++\.",
         lambda value: F.lit(True),
     ),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", _is_card),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"\.[0-9]++\.[0-9]++\.[0-9]", _is_address),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", r"[0-9](?:[\x20-]?[0-9]){11}", _is_card),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
 )
 
 
@@ -80,7 +85,7 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 1.0
     A text without an entity, such as a null or empty one, has no spans and stays as it is. A repeated row
     counts as another document and gets the same result.
     """
-    is_suspect = whole_text().rlike("[0-9@]")
+    is_suspect = whole_text().rlike("[0-9@]") & whole_text().rlike("|".join(kind.clue for kind in KINDS))
     suspects = step(docs.where(is_suspect).toDF(*slots(docs))).toDF(*docs.columns)
     distinct = suspects.groupBy(*key_columns()).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     marked = step(distinct.withColumn("entities", _entities(F.col("text")))).where(F.size("entities") > 0)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from ledgerloom.llm import personal_data
+from ledgerloom.llm.documents import step
 from ledgerloom.llm.personal_data import sanitise
 from ledgerloom.llm.queries import personal_data_spans
 from tests.llm.corpus import ODD_TEXTS, documents, read_rows, sha256, write_corpus
@@ -74,6 +76,15 @@ def test_overlapping_entities_are_all_masked(spark):
     assert_rows(sanitise(documents(spark, rows)).drop("text"), expected)
 
 
+def test_texts_with_everyday_numbers_are_never_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(personal_data, "step", lambda rows: stored.append(step(rows)) or stored[-1])
+    rows = [(1, "In 1999, 3 + 4 cost $12.50 @ stall 7 (v1.2.3)."), (2, "Since 2001: a@example.com")]
+    sanitised = sanitise(documents(spark, rows)).select("doc_id", "sanitised")
+    assert_rows(sanitised, [rows[0], (2, "Since 2001: [EMAIL]")])
+    assert_rows(stored[0], rows[1:])
+
+
 def test_terms_are_removed_or_generalised_by_what_they_disclose(spark, as_on_a_cluster):
     # Of 300 documents three name the address. "Quillfeather" occurs only there and discloses all of it.
     # "Orsk" occurs once more: 1 - log(4/3) / log(100) = 0.94. "Baker" occurs in 30: 1 - log(10) / log(100) = 0.5.
