@@ -20,6 +20,7 @@ from ledgerloom.llm.packing import assemble, pack
 from ledgerloom.llm.personal_data import sanitise
 from ledgerloom.llm.queries import SEQUENCE_TOKENS, trained_ranker, training_pieces
 from ledgerloom.llm.simhash import drop_near_duplicates
+from ledgerloom.scratch import result_only
 from ledgerloom.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -63,10 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
+    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again.
+
+    A finished stage leaves only its result there, so the folder never holds more than two versions of the corpus.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        docs = step(apply_stage(spark, docs, sf_dir))
+        docs = result_only(lambda: step(apply_stage(spark, docs, sf_dir), replacing=docs))
     return docs
 
 

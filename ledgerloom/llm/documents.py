@@ -29,10 +29,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def step(rows: DataFrame) -> DataFrame:
-    """Write one step's result to the shared folder, free its shuffle files, and return a scan of it."""
+def step(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Write one step's result to the shared folder, free its shuffle files, and return a scan of it.
+
+    If `replacing` is the result of an earlier step, its table is then removed.
+    """
     with configured(rows.sparkSession, _STEP_SETTINGS):
-        return stage(rows)
+        return stage(rows, replacing)
 
 
 def whole_text() -> Column:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from ledgerloom.files import Folder
 from ledgerloom.llm.documents import read_table, step
+from ledgerloom.scratch import shared_folder
 from tests.llm.corpus import prose, write_corpus
 from tests.llm.test_packing import tokenizer_path
 
@@ -35,7 +37,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert {row.doc_id: (row.text, row.n_chars) for row in results[3]} == {n: (t, len(t)) for n, t in texts.items()}
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
+    scratch = Folder(spark, f"{shared_folder(spark)}/ledgerloom")
+    tables_before = len(scratch.names())
     pieces = sorted(run(spark, folder).collect(), key=lambda piece: piece.start)
+    assert len(scratch.names()) == tables_before + 1
     for doc_id, text in texts.items():
         packed = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4")
         assert packed.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
