@@ -60,6 +60,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, b
                         piece = ids[at : at + piece_bytes]
                         rows.append((doc_id, *(size // ID.itemsize for size in (at, len(piece), len(ids))), piece))
                 yield pa.record_batch([list(column) for column in zip(*rows)], _PIECES)
+        # An executor keeps several idle workers, and Arrow would let each hold on to its freed buffers.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     return texts.mapInArrow(pieces, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
