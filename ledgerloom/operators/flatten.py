@@ -4,10 +4,14 @@ The documents must be distinct. Each function returns its table's columns and `r
 null for a row to store, 'missing_field' for one that holds a null, and 'duplicate_key' for one
 that loses to a lesser row with its key. Inputs and outputs can only clash within one document,
 so they are settled there, without a shuffle.
+
+`batch` names columns that tell separate offers apart. They are kept, and rows clash only within one batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,29 +30,30 @@ def listed_transactions(blocks: DataFrame, *carried: str) -> DataFrame:
     return blocks.select("hash", "height", "time", "ntx", *carried, entries)
 
 
-def block_rows(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
+def block_rows(blocks: DataFrame, transactions: DataFrame, *batch: str) -> DataFrame:
     """btc_block: one row per listed coinbase whose first output has an address."""
-    coinbases = transactions.where(is_coinbase()).select("txid", F.col("blockhash").alias("hash"), miner(), rewards())
-    paid = listed_transactions(blocks).drop("hash").join(coinbases.where("miner is not null"), "txid")
-    rows = stage(_checked(paid.select(*BTC_BLOCK.columns).distinct(), BTC_BLOCK))
+    coinbases = transactions.where(is_coinbase())
+    coinbases = coinbases.select("txid", *batch, F.col("blockhash").alias("hash"), miner(), rewards())
+    paid = listed_transactions(blocks, *batch).drop("hash").join(coinbases.where("miner is not null"), ["txid", *batch])
+    rows = stage(_checked(paid.select(*BTC_BLOCK.columns, *batch).distinct(), BTC_BLOCK, batch))
     row = F.struct(*BTC_BLOCK.columns)
-    complete = with_group_totals(accepted(rows), BTC_BLOCK.key, least=F.min(row))
-    return _checked(complete, BTC_BLOCK, row != F.col("least")).unionByName(rows.where("reason is not null"))
+    complete = with_group_totals(accepted(rows), [*BTC_BLOCK.key, *batch], least=F.min(row))
+    return _checked(complete, BTC_BLOCK, batch, row != F.col("least")).unionByName(rows.where("reason is not null"))
 
 
-def transaction_rows(transactions: DataFrame) -> DataFrame:
+def transaction_rows(transactions: DataFrame, *batch: str) -> DataFrame:
     """btc_tx_meta: one row per transaction, coinbases included."""
-    return _checked(transactions, BTC_TX_META)
+    return _checked(transactions, BTC_TX_META, batch)
 
 
-def input_rows(transactions: DataFrame) -> DataFrame:
+def input_rows(transactions: DataFrame, *batch: str) -> DataFrame:
     """btc_vin: one row per output that a non-coinbase spends. `vin_n` is the index of that output."""
     spent = F.transform("vin", lambda item: F.struct(item["txid"].alias("vin_txid"), item["vout"].alias("vin_n")))
-    rows = _entries(transactions, spent, ["vin_txid", "vin_n"])
-    return _checked(rows, BTC_VIN, F.col("repeated"))
+    rows = _entries(transactions, spent, ["vin_txid", "vin_n"], batch)
+    return _checked(rows, BTC_VIN, batch, F.col("repeated"))
 
 
-def output_rows(transactions: DataFrame) -> DataFrame:
+def output_rows(transactions: DataFrame, *batch: str) -> DataFrame:
     """btc_vout: one row per output of a non-coinbase."""
 
     def entry(item: Column) -> Column:
@@ -59,17 +64,17 @@ def output_rows(transactions: DataFrame) -> DataFrame:
             booked_address(item).alias("addr"),
         )
 
-    rows = _entries(transactions, F.transform("vout", entry), ["vout_n"])
-    return _checked(rows, BTC_VOUT, F.col("repeated"))
+    rows = _entries(transactions, F.transform("vout", entry), ["vout_n"], batch)
+    return _checked(rows, BTC_VOUT, batch, F.col("repeated"))
 
 
-def ledger_rows(blocks: DataFrame, transactions: DataFrame) -> dict[TableSpec, DataFrame]:
+def ledger_rows(blocks: DataFrame, transactions: DataFrame, *batch: str) -> dict[TableSpec, DataFrame]:
     """The rows that blocks and their transactions offer to each ledger table."""
     return {
-        BTC_BLOCK: block_rows(blocks, transactions),
-        BTC_TX_META: transaction_rows(transactions),
-        BTC_VIN: input_rows(transactions),
-        BTC_VOUT: output_rows(transactions),
+        BTC_BLOCK: block_rows(blocks, transactions, *batch),
+        BTC_TX_META: transaction_rows(transactions, *batch),
+        BTC_VIN: input_rows(transactions, *batch),
+        BTC_VOUT: output_rows(transactions, *batch),
     }
 
 
@@ -78,7 +83,7 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where("reason is null").drop("reason")
 
 
-def _entries(transactions: DataFrame, entries: Column, key: list[str]) -> DataFrame:
+def _entries(transactions: DataFrame, entries: Column, key: list[str], batch: Sequence[str]) -> DataFrame:
     """One row per entry of each non-coinbase; `repeated` marks all but the least with the same key."""
 
     def marked(entry: Column, index: Column) -> Column:
@@ -86,12 +91,12 @@ def _entries(transactions: DataFrame, entries: Column, key: list[str]) -> DataFr
         same_key = F.struct(*[entry[field] for field in key]) == F.struct(*[before[field] for field in key])
         return entry.withField("repeated", same_key)
 
-    in_order = transactions.where(~is_coinbase()).select("txid", F.sort_array(entries).alias("entries"))
-    return in_order.select("txid", F.inline(F.transform("entries", marked)))
+    in_order = transactions.where(~is_coinbase()).select("txid", *batch, F.sort_array(entries).alias("entries"))
+    return in_order.select("txid", *batch, F.inline(F.transform("entries", marked)))
 
 
-def _checked(rows: DataFrame, spec: TableSpec, outranked: Column | None = None) -> DataFrame:
+def _checked(rows: DataFrame, spec: TableSpec, batch: Sequence[str], outranked: Column | None = None) -> DataFrame:
     reason = F.when(F.expr(" or ".join(f"{column} is null" for column in spec.columns)), MISSING_FIELD)
     if outranked is not None:
         reason = reason.when(outranked, DUPLICATE_KEY)
-    return rows.select(*spec.columns, reason.alias("reason"))
+    return rows.select(*spec.columns, *batch, reason.alias("reason"))

@@ -35,7 +35,7 @@ def completeness(transactions: str) -> Column:
     return F.when(found == announced, "complete").when(found < announced, "short").otherwise("over")
 
 
-def as_rejected(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """A table's rows, each with a `reason`, in the columns of rejected_rows."""
+def as_rejected(rows: DataFrame, spec: TableSpec, *carried: str) -> DataFrame:
+    """A table's rows, each with a `reason`, in the columns of rejected_rows and the carried ones."""
     record = F.to_json(F.struct(*spec.columns), {"ignoreNullFields": "false"})
-    return rows.select(F.lit(spec.name).alias("table_name"), record.alias("record"), "reason")
+    return rows.select(F.lit(spec.name).alias("table_name"), record.alias("record"), "reason", *carried)

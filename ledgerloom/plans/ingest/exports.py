@@ -1,7 +1,7 @@
 """Batch loads of a node's export: from scratch, from where the ledger ends, or over what is stored.
 
-A load reads the export once and then commits its heights in ascending rounds, so that a late failure
-costs the writes of one round.
+A load reads the export and compares it with the ledger once. It then commits its heights in ascending
+rounds, so that a late failure costs the writes of one round.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from ledgerloom.operators.chain import DEFAULT_HEIGHT_LIMIT, HEIGHTS_PER_FETCH,
 from ledgerloom.operators.flatten import MISSING_FIELD, accepted
 from ledgerloom.operators.keyed import stack
 from ledgerloom.plans.ingest.load import HELD_BACK, assemble, block_contents, store
+from ledgerloom.plans.ingest.rounds import Rounds
 from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, LEDGER_TABLES, REJECTED_ROWS, table
 from ledgerloom.scratch import scratch_scope, stage
 from ledgerloom.session import side_by_side
@@ -90,11 +91,12 @@ def backfill(
     with scratch_scope():
         wanted = _unless_loaded(index, F.col("round_no").isin(done), ledger)
         delivery = assemble(wanted, export.raw_blocks, export.raw_transactions)
+        rounds = Rounds(delivery, ledger, least_block_wins)
         for round_no, loaded, held in _outcomes(delivery.heights):
             if round_no in done and not loaded:
                 continue
             name = f"round-from-{bounds(round_no)[0]}"
-            store(delivery.of_round(round_no), ledger, new_label(name), topics, least_block_wins)
+            rounds.store(round_no, new_label(name), topics)
             figures = (round_no, *bounds(round_no), sizes[round_no] - held, held)
             record = _rows_added(ledger, name).select(*[F.lit(figure).cast("bigint") for figure in figures], "*")
             upsert(progress, record.toDF(*LOAD_ROUNDS.columns), new_label(name))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import least_per_key
@@ -52,6 +52,20 @@ def keep_least(table: KeyedTable, own_keys: KeyedTable, rows: DataFrame, label:
     return keep_first(table, rows, label, order=[name for name in table.spec.columns if name not in table.spec.key])
 
 
+def changes_by_round(table: KeyedTable, rows: DataFrame, winner: Callable[[str], Column]) -> DataFrame:
+    """What merging one round after another would change, as rows for `commit_marked` with their `round_no`.
+
+    `rows` has one row per key and round and is read more than once. Nothing is written. `winner` picks among a
+    key's rows so far, the stored one first: `F.first` inserts absent keys, `F.last` upserts, `F.min` keeps the least.
+    """
+    key, row = table.spec.key, F.struct(*table.spec.columns).alias("row")
+    stored = table.lookup(rows).select(*key, row)
+    offers = rows.select(*key, row, "round_no").unionByName(stored, allowMissingColumns=True)
+    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_first("round_no"))
+    old, new = (winner("row").over(in_order.rowsBetween(Window.unboundedPreceding, end)) for end in (-1, 0))
+    return _differences(offers.withColumns({"old": old, "new": new}).where("round_no is not null"), "round_no")
+
+
 def accumulate(table: KeyedTable, deltas: DataFrame, label: str, count: str) -> Changes:
     """Add signed deltas, one per key, to the stored figures. A row whose `count` reaches 0 is removed."""
     if table.is_blank():
@@ -97,6 +111,10 @@ def _with_stored(table: KeyedTable, rows: DataFrame) -> DataFrame:
 
 def _commit_pairs(table: KeyedTable, pairs: DataFrame, label: str) -> Changes:
     """Replace each `old` by its `new` where they differ. Either can be null."""
+    return table.commit_marked(label, _differences(pairs))
+
+
+def _differences(pairs: DataFrame, *carried: str) -> DataFrame:
     both = f"inline(array(struct('{REMOVED}' as change, old as row), struct('{ADDED}' as change, new as row)))"
-    marked = pairs.where("not (old <=> new)").selectExpr(both)
-    return table.commit_marked(label, marked.where("row is not null").select("row.*", "change"))
+    marked = pairs.where("not (old <=> new)").selectExpr(both, *carried)
+    return marked.where("row is not null").select("row.*", "change", *carried)

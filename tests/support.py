@@ -10,6 +10,7 @@ from decimal import Decimal
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -114,6 +115,21 @@ def stopping_at(table_name: str, committed: bool = False) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, the metrics of the stages that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages += map(scheduler.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; the final one, if the rows have been collected."""
     with redirect_stdout(StringIO()) as text:
