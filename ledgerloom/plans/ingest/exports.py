@@ -18,7 +18,7 @@ from ledgerloom.functions.arithmetic import floor_div, or_zero
 from ledgerloom.operators.chain import DEFAULT_HEIGHT_LIMIT, HEIGHTS_PER_FETCH, greatest_height, height_between
 from ledgerloom.operators.flatten import MISSING_FIELD, accepted
 from ledgerloom.operators.keyed import stack
-from ledgerloom.plans.ingest.load import HELD_BACK, assemble, block_contents, store
+from ledgerloom.plans.ingest.load import HELD_BACK, assemble, block_contents
 from ledgerloom.plans.ingest.rounds import Rounds
 from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, LEDGER_TABLES, REJECTED_ROWS, table
 from ledgerloom.scratch import scratch_scope, stage
@@ -125,8 +125,10 @@ def resume(
     report = delivery.heights.join(contents.select("hash", "round_no", *counts, "moved"), ["hash", "round_no"], "left")
     report = report.fillna(0, counts).withColumn("moved", or_zero("moved"))
     report = stage(report.select("height", "hash", "status", *counts, "moved"))
-    for round_no, _, _ in _outcomes(delivery.heights):
-        store(delivery.of_round(round_no), ledger, new_label("resume"), topics, least_block_wins=True)
+    with scratch_scope():
+        rounds = Rounds(delivery, ledger, least_block_wins=True)
+        for round_no, _, _ in _outcomes(delivery.heights):
+            rounds.store(round_no, new_label("resume"), topics)
     if topics is not None:
         ledger.publish(topics)
 

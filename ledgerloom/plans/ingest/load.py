@@ -48,10 +48,6 @@ class Delivery:
         """The rows that a delivery of one round offers to each ledger table."""
         return ledger_rows(self.blocks, self.transactions)
 
-    def of_round(self, round_no: int) -> Delivery:
-        """The part that belongs to one round."""
-        return Delivery(*(rows.where(F.col("round_no") == round_no) for rows in vars(self).values()))
-
 
 def assemble(wanted: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFrame) -> Delivery:
     """Look up the documents for the wanted (height, hash) pairs, which are one round unless they have a `round_no`.
