@@ -63,7 +63,7 @@ def assemble(wanted: DataFrame, raw_blocks: DataFrame, raw_transactions: DataFra
     listed = listed_transactions(found, "round_no")
     likely = sieve(raw_transactions.drop("vsize"), listed, "txid")
     documents = attach(likely, listed.select(*_IN_ROUND).distinct(), ["txid"])
-    documents = stage(documents.dropDuplicates(_IN_ROUND).sortWithinPartitions("round_no"))
+    documents = stage(documents.dropDuplicates(_IN_ROUND))
     lacking = listed.join(documents, "txid", "left_anti")
     faults = [
         lacking.selectExpr("hash", "'missing_transactions' as fault"),

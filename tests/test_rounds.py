@@ -36,7 +36,7 @@ def spaced_chain(folder, spacing):
     )
 
 
-@pytest.mark.parametrize("job", ["ledger_sink", "ledger_resume", "fanout_sink"])
+@pytest.mark.parametrize("job", ["ledger_sink", "ledger_resume", "fanout_sink", "ledger_backfill"])
 def test_more_rounds_do_not_read_more_rows(spark, tmp_path, job):
     results, records = [], []
     for spacing in (1, 10_000):
