@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -86,7 +87,8 @@ def backfill(
 
     # These hold one entry per round.
     sizes = dict(index.groupBy("round_no").count().collect())
-    recorded = {(r.first_height, r.last_height): r.loaded_blocks + r.held_blocks for r in progress.read().collect()}
+    records = {record.first_height: record for record in progress.read().collect()}
+    recorded = {(r.first_height, r.last_height): r.loaded_blocks + r.held_blocks for r in records.values()}
     done = [round_no for round_no, size in sizes.items() if recorded.get(bounds(round_no)) == size]
     with scratch_scope():
         wanted = _unless_loaded(index, F.col("round_no").isin(done), ledger)
@@ -98,8 +100,9 @@ def backfill(
             name = f"round-from-{bounds(round_no)[0]}"
             rounds.store(round_no, new_label(name), topics)
             figures = (round_no, *bounds(round_no), sizes[round_no] - held, held)
-            record = _rows_added(ledger, name).select(*[F.lit(figure).cast("bigint") for figure in figures], "*")
-            upsert(progress, record.toDF(*LOAD_ROUNDS.columns), new_label(name))
+            record, earlier = _as_record(figures, _rows_added(ledger, name)), records.get(bounds(round_no)[0])
+            replaced = _as_record(earlier, ledger.spark.range(1).select()) if earlier else None
+            progress.commit(new_label(name), added=record, removed=replaced)
 
 
 def resume(
@@ -185,6 +188,11 @@ def _rows_added(ledger: Ledger, name: str) -> DataFrame:
     return stack(parts).selectExpr(*sums)
 
 
+def _as_record(figures: Sequence[int], others: DataFrame) -> DataFrame:
+    """A row of `load_rounds`, from its first figures and one row with the others."""
+    return others.selectExpr(*[f"bigint({figure})" for figure in figures], "*").toDF(*LOAD_ROUNDS.columns)
+
+
 def _merge(table: KeyedTable, offered: DataFrame, label: str) -> DataFrame:
     """Insert the absent keys into one table and return its report row."""
     key, row = table.spec.key, F.struct(*table.spec.columns)

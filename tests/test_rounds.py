@@ -11,6 +11,7 @@ from ledgerloom.plans.ingest import exports
 from ledgerloom.plans.ingest.load import HELD_BACK, LOADED_HASHES, Delivery, assemble, store
 from ledgerloom.schemas import BTC_BLOCK, LEDGER_TABLES, REJECTED_ROWS
 from ledgerloom.sources.dataset import Dataset
+from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.ledger import Ledger
 from tests.support import assert_rows, rows_of, stages_run, write_tables
 from tests.tangled import tangled_tables
@@ -81,3 +82,17 @@ def test_a_later_round_replaces_a_block_row_only_if_the_least_wins(spark, tmp_pa
     exports.backfill(Dataset(spark, folder), ledger, heights_per_round=1, least_block_wins=least_block_wins)
     assert_rows(ledger[BTC_BLOCK].changes_between(0, 3).signed().select("height", "sign"), changes)
     assert_rows(ledger.rows().select("table_name"), [("btc_block",), ("btc_tx_meta",)])
+
+
+def test_recording_a_round_does_not_read_the_earlier_records(spark, tmp_path, monkeypatch):
+    opened, scan = [], KeyedTable._scan
+
+    def noting(table, paths):
+        opened.extend(paths if table.spec is exports.LOAD_ROUNDS else [])
+        return scan(table, paths)
+
+    monkeypatch.setattr(KeyedTable, "_scan", noting)
+    report = JOBS["ledger_load_rounds"](spark, spaced_chain(tmp_path, 10_000))
+    so_far = [(n, n * (TRANSFERS + 1)) for n in range(1, BLOCKS + 1)]
+    assert_rows(report.select("round_no", "transactions_so_far"), so_far)
+    assert len(opened) == BLOCKS
