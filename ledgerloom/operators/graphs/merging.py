@@ -41,14 +41,16 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     Modularity discounts links that size alone explains, so a hub doesn't swallow everything it
     touches. The passes stop when one gains no more than `min_gain`.
     """
-    arcs = stage(_add_weights(both_ways(edges)))
-    volumes, all_weight, modularity = _measure(arcs)
+    links = stage(_add_weights(edges))
+    volumes, all_weight, modularity = _measure(both_ways(links))
     passes = [volumes.selectExpr("node", "node as label")]
     while all_weight:
         sized = (
-            arcs.where("src != dst")
+            links.where("src != dst")
             .join(volumes.selectExpr("node as src", "volume as src_volume"), "src")
             .join(volumes.selectExpr("node as dst", "volume as dst_volume"), "dst")
+            .selectExpr("weight", "stack(2, src, dst, src_volume, dst_volume, dst, src, dst_volume, src_volume)")
+            .toDF("weight", "src", "dst", "src_volume", "dst_volume")
         )
         gain = F.col("weight") - F.col("src_volume") / all_weight * F.col("dst_volume")
         is_larger = F.expr("dst_volume > src_volume or (dst_volume = src_volume and dst > src)")
@@ -57,8 +59,8 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
         label = F.expr("if(choice.gain > 0 and choice.is_larger, choice.dst, src)")
         moves = stage(choices.select(F.col("src").alias("node"), label.alias("label")))
 
-        arcs, before = stage(_add_weights(_relabel(arcs, moves)), replacing=arcs), modularity
-        volumes, _, modularity = _measure(arcs)
+        links, before = stage(_add_weights(_relabel(links, moves)), replacing=links), modularity
+        volumes, _, modularity = _measure(both_ways(links))
         if modularity > before:
             passes.append(moves)
         if modularity - before <= min_gain:
@@ -72,8 +74,10 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) as (src, dst)", *others)
 
 
-def _add_weights(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+def _add_weights(edges: DataFrame) -> DataFrame:
+    """One edge per pair of nodes, with the weight of both directions."""
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    return edges.groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
 def _measure(arcs: DataFrame) -> tuple[DataFrame, int, float]:

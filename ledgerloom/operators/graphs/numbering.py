@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.scratch import stage
 
 
-def number_nodes(rows: DataFrame, name: str) -> DataFrame:
-    """The distinct values of a column, each with its own non-negative `node`. Staging fixes the numbers."""
-    return stage(rows.select(name).distinct().withColumn("node", F.monotonically_increasing_id()))
+def number_nodes(rows: DataFrame, name: str, in_order: bool = False) -> DataFrame:
+    """The distinct values of a column, each with its own non-negative `node`. Staging fixes the numbers.
+
+    With `in_order`, which takes a sort, the numbers compare as the values do.
+    """
+    values = rows.select(name).distinct()
+    return stage((values.orderBy(name) if in_order else values).withColumn("node", F.monotonically_increasing_id()))
+
+
+def packed(name: str) -> Column:
+    """A text as bytes that are equal just where the texts are. Lower-case hex, such as a hash, takes half the room."""
+    halved, plain = F.unhex(name), F.col(name).cast("binary")
+    is_hex = F.lower(F.hex(halved)) == F.col(name)
+    return F.when(is_hex, F.concat(halved, F.lit(b"\x00"))).otherwise(F.concat(plain, F.lit(b"\x01"))).alias(name)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import share, total
-from ledgerloom.operators.graphs.merging import both_ways, communities
-from ledgerloom.operators.graphs.numbering import number_nodes
+from ledgerloom.operators.graphs.merging import communities
+from ledgerloom.operators.graphs.numbering import number_nodes, packed
 from ledgerloom.operators.graphs.page_rank import page_rank
+from ledgerloom.operators.graphs.sizing import sized_for
 from ledgerloom.operators.keyed import attach, stack
 from ledgerloom.operators.spends import addressed, resolve
 from ledgerloom.plans.graph.ownership import named_groups
@@ -33,22 +34,34 @@ def payment_communities(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     A transaction links its main payer, the one that puts in most, to each of its other parties.
     `links` counts an address's links, and `inside_share` is the part of them within its community.
     """
-    paid = addressed(outputs)
-    payers = resolve(inputs, paid).select("txid", "addr", "val")
-    parties = stack([payers, paid.select("txid", "addr")]).groupBy("txid", "addr")
-    parties = stage(parties.agg(F.when(F.count("val") > 0, total("val")).alias("put_in")))
-    main_payer = F.max(F.struct("put_in", "addr"))["addr"]
-    main_payers = parties.where("put_in is not null").groupBy("txid").agg(main_payer.alias("src"))
-    links = attach(parties, main_payers, ["txid"]).where("src != addr").groupBy("src", F.col("addr").alias("dst"))
-    links = stage(links.agg(F.count("*").alias("weight")))
-
-    members = stage(named_groups(paid, communities(links)).toDF("addr", "community_id", "community_size"))
-    inside = F.when(F.col("own") == F.col("other"), F.col("weight")).otherwise(0)
-    ties = (
-        both_ways(links)
-        .join(members.selectExpr("addr as dst", "community_id as other"), "dst")
-        .join(members.selectExpr("addr as src", "community_id as own"), "src")
-        .groupBy(F.col("src").alias("addr"))
-        .agg(F.sum("weight").alias("links"), share(F.sum(inside), F.sum("weight")).alias("inside_share"))
-    )
-    return members.join(ties, "addr", "left").fillna({"links": 0})
+    with sized_for(outputs.sparkSession, inputs.count() + outputs.count()):
+        # Ties and names go by the order of the addresses, so their numbers must keep it.
+        nodes = number_nodes(addressed(outputs), "addr", in_order=True)
+        payers, payees = _parties(inputs, outputs, nodes, "val")
+        parties = stack([payers, payees]).groupBy("txid", "node")
+        parties = stage(parties.agg(F.when(F.count("val") > 0, total("val")).alias("put_in")))
+        main_payer = F.max(F.struct("put_in", "node"))["node"]
+        main_payers = parties.where("put_in is not null").groupBy("txid").agg(main_payer.alias("src"))
+        links = attach(parties, main_payers, ["txid"]).where("src != node").groupBy("src", F.col("node").alias("dst"))
+        links = stage(links.agg(F.count("*").alias("weight")), replacing=parties)
+
+        members = named_groups(nodes.selectExpr("node as addr"), communities(links))
+        members = stage(members.toDF("node", "community", "community_size"))
+        ties = stage(
+            links.join(members.selectExpr("node as dst", "community as other"), "dst")
+            .join(members.selectExpr("node as src", "community as own"), "src")
+            .selectExpr("explode(array(src, dst)) as node", "weight", "if(own = other, weight, 0) as inside")
+            .groupBy("node")
+            .agg(F.sum("weight").alias("links"), share(F.sum("inside"), F.sum("weight")).alias("inside_share"))
+        )
+    names = nodes.selectExpr("node as community", "addr as community_id")
+    named = members.join(names, "community").join(nodes, "node").join(ties, "node", "left")
+    return named.select("addr", "community_id", "community_size", "links", "inside_share").fillna({"links": 0})
+
+
+def _parties(inputs: DataFrame, outputs: DataFrame, nodes: DataFrame, *spent: str) -> tuple[DataFrame, DataFrame]:
+    """A packed `txid` and a `node` for each resolved input, with the `spent` output's columns, and for each output."""
+    paid = addressed(outputs).select(packed("txid"), "vout_n", "addr", *spent)
+    numbered = stage(paid.join(nodes, "addr").drop("addr"))
+    payers = resolve(inputs.select(packed("txid"), packed("vin_txid"), "vin_n"), numbered)
+    return payers.select("txid", "node", *spent), numbered.select("txid", "node")

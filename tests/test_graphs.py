@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.graphs import page_rank as ranking
 from ledgerloom.operators.graphs.merging import connected_components
+from ledgerloom.operators.graphs.numbering import number_nodes, packed
 from ledgerloom.operators.graphs.paths import climb, fewest_hops, longest_paths
+from ledgerloom.operators.graphs.sizing import ROWS_PER_TASK, sized_for
 from ledgerloom.plans.graph.payments import payment_communities
 from ledgerloom.plans.graph.tracing import peeling, taint
 from ledgerloom.schemas import BTC_VIN, BTC_VOUT, KNOWN_ADDRESSES
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stages_run
 
 
 def random_edges(seed: int, nodes: int, edges: int) -> set[tuple[int, int]]:
@@ -150,3 +152,38 @@ def test_planted_communities_are_found_despite_a_hub_that_everyone_pays(spark):
     homes = [Counter(by_address[f"{club}-{n}"].community_id for n in range(size)).most_common(1)[0] for club in clubs]
     assert len({community for community, _ in homes}) == len(clubs)
     assert sum(members for _, members in homes) >= 0.95 * len(clubs) * size
+
+
+def test_communities_move_hashes_and_addresses_only_a_few_times(spark, as_on_a_cluster):
+    # The hashes and addresses are made up.
+    rng = random.Random(7)
+    txids, addresses = ([rng.randbytes(size).hex() for _ in range(count)] for size, count in ((32, 4000), (30, 8000)))
+    outputs = [(txid, Decimal(1), rng.choice(addresses), n) for txid in txids for n in range(3)]
+    inputs = [(rng.choice(txids), txid, n) for txid in txids for n in range(2)]
+    with stages_run(spark) as stages:
+        found = payment_communities(frame(spark, BTC_VIN, inputs), frame(spark, BTC_VOUT, outputs)).collect()
+    assert sorted(row.addr for row in found) == sorted({addr for _, _, addr, _ in outputs})
+    groups = groups_of((row.addr, row.community_id) for row in found)
+    assert {(row.community_id, row.community_size) for row in found} == {(min(group), len(group)) for group in groups}
+    text_bytes = 124 * len(outputs) + 128 * len(inputs)
+    assert sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < 8 * text_bytes
+
+
+def test_ordered_numbers_compare_as_their_values(spark, as_on_a_cluster):
+    names = [str(number) for number in range(500)] + ["", "A", "a", "é", "Ａ", "\U0001f600"]
+    numbered = number_nodes(frame(spark, "name string", zip(names * 2)), "name", in_order=True)
+    assert [row.name for row in numbered.orderBy("node").collect()] == sorted(names)
+
+
+def test_packing_keeps_unlike_texts_apart(spark):
+    texts = ["", "0", "00", "a", "0a", "0A", "61", "ab", "AB", "ab ", "\x00", "\x01", "01", "é", "c3a9"]
+    keys = [key for (key,) in frame(spark, "text string", zip([*texts, None])).select(packed("text")).collect()]
+    assert len(set(keys)) == len(texts) + 1 and None in keys
+
+
+def test_more_rows_make_more_tasks_and_finer_settings_stay(spark, as_on_a_cluster):
+    before = spark.conf.getAll
+    with sized_for(spark, 40 * ROWS_PER_TASK):
+        assert spark.range(9).repartition("id").rdd.getNumPartitions() >= 40
+        assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert spark.conf.getAll == before
