@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graphs.numbering import number_nodes
+from ledgerloom.operators.graphs.sizing import sized_for, task_count
 from ledgerloom.operators.keyed import attach, present_in, stack
 from ledgerloom.scratch import stage
 
@@ -20,6 +21,9 @@ _STEPS_PER_JOB = 5
 # Where both sides of a join can repeat a key, a task pairs about this many left rows with the key's right ones.
 _ROWS_PER_SALT = 64
 
+# Under this number, which no node or hub has, a walk holds its total over all nodes.
+_TOTAL = -(2**63)
+
 
 def page_rank(
     nodes: DataFrame, senders: DataFrame, receivers: DataFrame, iterations: int = 20, damping: float = 0.85
@@ -29,35 +33,35 @@ def page_rank(
     An iteration spreads the damped scores along the edges and shares what is missing from 1
     equally among all nodes. Every score is therefore a weighted sum of the walks w0 = 1,
     w1 = spread(w0), w2 = spread(w1) and so on, with weights that follow from the walks' totals.
-    The walks need no global figure in between, so several run in one job.
+    The walks need no global figure in between, so several run in one job. They are kept only for the
+    nodes that hand something on; spreading their weighted sum once more reaches all the others.
     """
-    hubs, edges = route_through_hubs(senders, receivers)
-    fan_out = edges.groupBy("src").agg(F.sum("weight").alias("reach"))
-    channels = hubs.selectExpr("node", "explode(array(node, hub)) as src")
-    outgoing = attach(channels, fan_out, ["src"]).groupBy("node").agg(F.sum("reach").alias("outgoing"))
-    outgoing = stage(outgoing.where("outgoing > 0").join(hubs, "node").withColumn("share", damping / F.col("outgoing")))
-    transitions = stage(_transitions(edges, outgoing))
-
-    gathered = outgoing.groupBy(F.col("hub").alias("node")).agg(F.sum("share").alias("value"))
-    stretches = [stage(stack([nodes.selectExpr("node", "1D as value"), gathered]).withColumn("steps", F.lit(0)))]
-    for done in range(0, iterations, _STEPS_PER_JOB):
-        walk, longer = stretches[-1].where(F.col("steps") == done), []
-        for steps in range(done + 1, min(done + _STEPS_PER_JOB, iterations) + 1):
-            walk = _spread(walk, transitions)
-            longer.append(walk.withColumn("steps", F.lit(steps)))
-        stretches.append(stage(stack(longer)))
-    walks = stack(stretches).where("node >= 0")
-
-    totals = dict(walks.groupBy("steps").sum("value").collect())
-    weights: list[float] = []
-    for _ in range(iterations + 1):
-        handed_on = sum(weight * totals.get(steps, 0) for steps, weight in enumerate(weights, start=1))
-        weights.insert(0, (1 - handed_on) / totals.get(0, 1))
-
-    scores = walks.groupBy("node").agg(F.sum(F.col("value") * F.get(F.lit(weights), "steps")).alias("score"))
-    incoming = _spread(channels.groupBy("src").count().toDF("node", "value"), edges).toDF("node", "incoming")
-    ranked = nodes.join(scores, "node").join(incoming, "node", "left").join(outgoing, "node", "left")
-    return ranked.drop("hub", "share").fillna(0, ["incoming", "outgoing"])
+    spark, size = nodes.sparkSession, nodes.count()
+    with sized_for(spark, senders.count() + receivers.count()):
+        hubs, edges = route_through_hubs(senders, receivers)
+    with sized_for(spark, size + edges.count()):
+        fan_out = edges.groupBy("src").agg(F.sum("weight").alias("reach"))
+        channels = hubs.selectExpr("node", "explode(array(node, hub)) as src")
+        outgoing = attach(channels, fan_out, ["src"]).groupBy("node").agg(F.sum("reach").alias("outgoing"))
+        outgoing = outgoing.where("outgoing > 0").join(hubs, "node")
+        outgoing = stage(outgoing.withColumn("share", damping / F.col("outgoing")))
+        transitions = stage(_transitions(edges, outgoing))
+
+        gathered = outgoing.groupBy(F.col("hub").alias("node")).agg(F.sum("share").alias("value"))
+        walks = _walks(stack([nodes.selectExpr("node", "1D as value"), gathered]), transitions, iterations)
+        totals = dict(walks.where(F.col("node") == _TOTAL).select("steps", "value").collect())
+        weights: list[float] = []
+        for _ in range(iterations + 1):
+            handed_on = sum(weight * totals.get(steps, 0) for steps, weight in enumerate(weights, start=1))
+            weights.insert(0, (1 - handed_on) / max(size, 1))
+
+        weighted = F.sum(F.col("value") * F.get(F.lit(weights), F.col("steps") + 1)).alias("value")
+        handed = _spread(walks.where(F.col("steps") < iterations).groupBy("node").agg(weighted), transitions)
+        incoming = _spread(channels.groupBy("src").count().toDF("node", "value"), edges).toDF("node", "incoming")
+        figures = stack([handed, incoming, outgoing.select("node", "outgoing")]).where("node >= 0")
+        figures = figures.groupBy("node").agg(*[F.sum(name).alias(name) for name in ("value", "incoming", "outgoing")])
+        ranked = nodes.join(figures, "node", "left").fillna(0, ["value", "incoming", "outgoing"])
+        return stage(ranked.withColumn("value", F.col("value") + weights[0]).withColumnRenamed("value", "score"))
 
 
 def route_through_hubs(senders: DataFrame, receivers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,6 +96,21 @@ def _transitions(edges: DataFrame, outgoing: DataFrame) -> DataFrame:
     return both.where("dst is not null").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
+def _walks(start: DataFrame, transitions: DataFrame, iterations: int) -> DataFrame:
+    """The start's `value` after each number of `steps`, at the nodes that transitions leave and at `_TOTAL`."""
+    to_total = transitions.groupBy("src").agg(F.expr("sum(if(dst >= 0, weight, 0))").alias("weight"))
+    onward = present_in(transitions, transitions.selectExpr("src as dst"), ["dst"])
+    moves = stage(stack([onward, to_total.withColumn("dst", F.lit(_TOTAL))]))
+    stretches = [stage(start.withColumn("steps", F.lit(0)))]
+    for done in range(0, iterations, _STEPS_PER_JOB):
+        walk, longer = stretches[-1].where(F.col("steps") == done), []
+        for steps in range(done + 1, min(done + _STEPS_PER_JOB, iterations) + 1):
+            walk = _spread(walk, moves)
+            longer.append(walk.withColumn("steps", F.lit(steps)))
+        stretches.append(stage(stack(longer)))
+    return stack(stretches)
+
+
 def _spread(values: DataFrame, edges: DataFrame) -> DataFrame:
     """Send each node's value along its weighted edges, and add up what arrives."""
     # `dst` is never null. Unless Spark knows, the next step pushes a null check into this one, which
@@ -103,7 +122,12 @@ def _spread(values: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _salted_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Join two sides that both repeat keys. Adaptive execution can't split that, as it sees only the small inputs."""
-    salts = stage(left.groupBy(*on).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts")))
+    counts = left.groupBy(*on).agg(F.count("*").alias("lefts")).join(right.groupBy(*on).count(), on)
+    counts = stage(counts.selectExpr(*on, f"ceil(lefts / {_ROWS_PER_SALT}) as salts", "lefts * count as pairs"))
+    salts, pairs = counts.drop("pairs"), counts.agg(F.sum("pairs")).first()[0] or 0
     dealt = left.join(salts, on).withColumn("salt", F.pmod(F.xxhash64(*left.columns), F.col("salts")))
     copied = right.join(salts, on).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return dealt.drop("salts").join(copied.drop("salts").hint("merge"), [*on, "salt"]).drop("salt")
+    # A stated number of partitions is never coalesced, which would put the salts back into one task.
+    tasks = max(task_count(pairs), left.sparkSession.sparkContext.defaultParallelism)
+    dealt, copied = (side.drop("salts").repartition(tasks, *on, "salt") for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), [*on, "salt"]).drop("salt")

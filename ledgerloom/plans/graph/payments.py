@@ -18,12 +18,11 @@ from ledgerloom.scratch import stage
 
 def centrality(inputs: DataFrame, outputs: DataFrame, iterations: int = 20) -> DataFrame:
     """Each address's PageRank `score`, with the numbers of other addresses that pay it and that it pays."""
-    paid = addressed(outputs)
-    nodes = number_nodes(paid, "addr")
-    numbered = stage(paid.join(nodes, "addr").select("txid", "vout_n", "node"))
-    payers = resolve(inputs, numbered).selectExpr("txid as group", "node", "true as pays")
-    payees = numbered.selectExpr("txid as group", "node", "false as pays")
-    parties = stage(payers.union(payees).distinct())
+    with sized_for(outputs.sparkSession, inputs.count() + outputs.count()):
+        nodes = number_nodes(addressed(outputs), "addr")
+        payers, payees = _parties(inputs, outputs, nodes)
+        parties = payers.withColumn("pays", F.lit(True)).union(payees.withColumn("pays", F.lit(False)))
+        parties = stage(parties.withColumnRenamed("txid", "group").distinct())
     ranked = page_rank(nodes, parties.where("pays"), parties.where("not pays"), iterations)
     return ranked.selectExpr("addr", "score", "incoming as payers", "outgoing as payees")
 

@@ -187,3 +187,10 @@ def test_more_rows_make_more_tasks_and_finer_settings_stay(spark, as_on_a_cluste
         assert spark.range(9).repartition("id").rdd.getNumPartitions() >= 40
         assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
     assert spark.conf.getAll == before
+
+
+def test_the_pairs_of_a_wide_group_are_shared_between_tasks(spark):
+    left, right = (spark.range(2000).selectExpr("id div 2000 as hub", f"id as {end}") for end in ("src", "dst"))
+    tasks = ranking._salted_join(left, right, ["hub"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(pairs for _, pairs in tasks) == 2000**2
+    assert max(pairs for _, pairs in tasks) < 4 * ROWS_PER_TASK
