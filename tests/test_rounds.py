@@ -95,4 +95,5 @@ def test_recording_a_round_does_not_read_the_earlier_records(spark, tmp_path, mo
     report = JOBS["ledger_load_rounds"](spark, spaced_chain(tmp_path, 10_000))
     so_far = [(n, n * (TRANSFERS + 1)) for n in range(1, BLOCKS + 1)]
     assert_rows(report.select("round_no", "transactions_so_far"), so_far)
-    assert len(opened) == BLOCKS
+    # A record is opened by its own commit and by the report.
+    assert len(opened) == 2 * BLOCKS
