@@ -1,17 +1,19 @@
 """Batch loads of a node's export: from scratch, from where the ledger ends, or over what is stored.
 
-A load reads the export and compares it with the ledger once. It then commits its heights in ascending
-rounds, so that a late failure costs the writes of one round.
+A load reads the export, compares it with the ledger and writes the new files in one pass. It then commits
+its heights in ascending rounds, so that a run after a late failure can skip the finished ones.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, LEDGER_TABLES, REJECTED_R
 from ledgerloom.scratch import scratch_scope, stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.keyed_table import KeyedTable, new_label
+from ledgerloom.sources.keyed_table import ADDED, REMOVED, KeyedTable, Prepared, new_label
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.merging import upsert
 from ledgerloom.sources.topics import Topics
@@ -94,15 +96,20 @@ def backfill(
         wanted = _unless_loaded(index, F.col("round_no").isin(done), ledger)
         delivery = assemble(wanted, export.raw_blocks, export.raw_transactions)
         rounds = Rounds(delivery, ledger, least_block_wins)
-        for round_no, loaded, held in _outcomes(delivery.heights):
-            if round_no in done and not loaded:
-                continue
-            name = f"round-from-{bounds(round_no)[0]}"
+        due = {n: held for n, loaded, held in _outcomes(delivery.heights) if loaded or n not in done}
+        if not due:
+            return
+        names = {round_no: f"round-from-{bounds(round_no)[0]}" for round_no in due}
+        added, marked = _rows_added(ledger, rounds, names), []
+        for round_no, held in due.items():
+            counts = [added[round_no, spec.name] for spec in LEDGER_TABLES]
+            marked.append((round_no, *bounds(round_no), sizes[round_no] - held, held, *counts, ADDED, round_no))
+            if earlier := records.get(bounds(round_no)[0]):
+                marked.append((*earlier, REMOVED, round_no))
+        new_records = _prepare_records(progress, marked)
+        for round_no, name in names.items():
             rounds.store(round_no, new_label(name), topics)
-            figures = (round_no, *bounds(round_no), sizes[round_no] - held, held)
-            record, earlier = _as_record(figures, _rows_added(ledger, name)), records.get(bounds(round_no)[0])
-            replaced = _as_record(earlier, ledger.spark.range(1).select()) if earlier else None
-            progress.commit(new_label(name), added=record, removed=replaced)
+            progress.commit_marked(new_label(name), new_records.folders[round_no])
 
 
 def resume(
@@ -178,19 +185,22 @@ def _outcomes(heights: DataFrame) -> list[tuple[int, int, int]]:
     return sorted(heights.groupBy("round_no").agg(F.count_if(is_loaded), F.count_if(~is_loaded)).collect())
 
 
-def _rows_added(ledger: Ledger, name: str) -> DataFrame:
-    """One row with the keys that all attempts at a round added to each ledger table."""
-    parts = [ledger.spark.range(0).selectExpr("'' as table_name", "0 as sign")]
+def _rows_added(ledger: Ledger, rounds: Rounds, names: Mapping[int, str]) -> Counter[tuple[int, str]]:
+    """By round and ledger table, the keys that the coming attempt and all earlier ones under its name add."""
+    parts = [rounds.signs()]
     for spec in LEDGER_TABLES:
-        attempts = [ledger[spec].changes(label) for label in ledger[spec].labels() if f"{name}-" in label]
-        parts += [changes.signed().select(F.lit(spec.name).alias("table_name"), "sign") for changes in attempts]
-    sums = [f"coalesce(sum(sign) filter (where table_name = '{s.name}'), 0) as {s.name}" for s in LEDGER_TABLES]
-    return stack(parts).selectExpr(*sums)
-
-
-def _as_record(figures: Sequence[int], others: DataFrame) -> DataFrame:
-    """A row of `load_rounds`, from its first figures and one row with the others."""
-    return others.selectExpr(*[f"bigint({figure})" for figure in figures], "*").toDF(*LOAD_ROUNDS.columns)
+        attempts = [(n, label) for label in ledger[spec].labels() for n, name in names.items() if f"{name}-" in label]
+        for round_no, label in attempts:
+            signed = ledger[spec].changes(label).signed()
+            parts.append(signed.selectExpr(f"bigint({round_no}) as round_no", f"'{spec.name}' as table_name", "sign"))
+    sums = stack(parts).groupBy("round_no", "table_name").sum("sign").collect()
+    return Counter({(round_no, table_name): keys for round_no, table_name, keys in sums})
+
+
+def _prepare_records(progress: KeyedTable, marked: Sequence[tuple]) -> Prepared:
+    """Write rows of `load_rounds`, each followed by its change and the round that is to commit it."""
+    rows = pa.table([list(values) for values in zip(*marked)], names=[*LOAD_ROUNDS.columns, "change", "in_round"])
+    return progress.prepare(progress.spark.createDataFrame(rows), "in_round")
 
 
 def _merge(table: KeyedTable, offered: DataFrame, label: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Storing a delivery of many rounds, each at the cost of its own rows.
 
 Keys are hashes, so a round that looked its keys up by itself would read the whole ledger. Instead
-one pass settles what every round changes, given the stored rows and the rounds before it.
+one pass settles what every round changes, given the stored rows and the rounds before it. That pass
+also writes the final files, since a single round has too few rows to keep a cluster busy.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from ledgerloom.operators.flatten import accepted, ledger_rows
 from ledgerloom.operators.keyed import sieve, stack
 from ledgerloom.operators.records import as_rejected
 from ledgerloom.plans.ingest.load import HELD_BACK, LOADED_HASHES, Delivery
-from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, BTC_VIN, BTC_VOUT, REJECTED_ROWS, TableSpec
-from ledgerloom.scratch import Parts, stage
+from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, BTC_VIN, BTC_VOUT, LEDGER_TABLES, REJECTED_ROWS, TableSpec
+from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.keyed_table import ADDED, REMOVED
+from ledgerloom.sources.keyed_table import ADDED, REMOVED, Prepared
 from ledgerloom.sources.ledger import Ledger, outgoing
 from ledgerloom.sources.merging import changes_by_round
 from ledgerloom.sources.topics import Topics
@@ -44,12 +45,19 @@ class Rounds:
             HELD_BACK: changes_by_round(ledger[HELD_BACK], held, F.last),
         }
         released = ledger[HELD_BACK].read().join(loaded.select("height", "round_no").distinct(), "height")
-        marked = [*changes.values(), released.withColumn("change", F.lit(REMOVED))]
-        *parts, self._released = side_by_side(ledger.spark, [partial(Parts, rows, "round_no") for rows in marked])
-        self._changes = dict(zip(changes, parts))
+        marked = [*changes.items(), (HELD_BACK, released.withColumn("change", F.lit(REMOVED)))]
+        writes = [partial(ledger[spec].prepare, rows, "round_no") for spec, rows in marked]
+        *prepared, self._released = side_by_side(ledger.spark, writes)
+        self._changes = dict(zip(changes, prepared))
+
+    def signs(self) -> DataFrame:
+        """`round_no`, `table_name` and `sign` of every change to the four tables. Use it before storing a round."""
+        sign = f"if(change = '{ADDED}', 1, -1) as sign"
+        tables = {spec.name: self._changes[spec].read(self._ledger.spark) for spec in LEDGER_TABLES}
+        return stack(rows.selectExpr("round_no", f"'{name}' as table_name", sign) for name, rows in tables.items())
 
     def store(self, round_no: int, label: str, topics: Topics | None = None) -> None:
-        """Write one round's changes to the ledger, and publish what is written.
+        """Commit one round's changes to the ledger, and publish what is written.
 
         btc_block tells a restarted ingest where to go on, so it is written after the other tables, and
         a height leaves `held_back` only after that. A stop at any point therefore loses nothing.
@@ -57,9 +65,9 @@ class Rounds:
         if topics is not None:
             label = outgoing(label)
 
-        def commit(spec: TableSpec, parts: Parts, label: str) -> None:
-            if round_no in parts:
-                self._ledger[spec].commit_marked(label, parts[round_no])
+        def commit(spec: TableSpec, parts: Prepared, label: str) -> None:
+            if round_no in parts.folders:
+                self._ledger[spec].commit_marked(label, parts.folders[round_no])
 
         others = [partial(commit, spec, parts, label) for spec, parts in self._changes.items() if spec is not BTC_BLOCK]
         side_by_side(self._ledger.spark, others)

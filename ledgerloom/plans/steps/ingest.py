@@ -17,7 +17,7 @@ from ledgerloom.operators.chain import (
     pending_heights,
 )
 from ledgerloom.operators.keyed import attach, stack
-from ledgerloom.operators.messages import valid_records
+from ledgerloom.operators.messages import LEDGER_FORMATS, valid_records
 from ledgerloom.operators.records import mixed_rows
 from ledgerloom.plans.ingest.exports import backfill
 from ledgerloom.plans.ingest.load import assemble
@@ -130,7 +130,7 @@ def fanout_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Load the export into new tables and topics at once, and return what each `sink` received."""
     ledger, topics = Ledger(spark, new_folder(spark, "ledger")), FolderTopics(spark, new_folder(spark, "topics"))
     backfill(Dataset(spark, folder), ledger, topics=topics)
-    published = valid_records(stack(topics.read(spec.name) for spec in LEDGER_TABLES))
+    published = stack(valid_records(topics.read(fmt.topic), [fmt]) for fmt in LEDGER_FORMATS)
     stored = ledger.rows().selectExpr("'table' as sink", "*")
     return stored.unionByName(published.selectExpr("'topic' as sink", "topic as table_name", *LEDGER_TYPES))
 

@@ -16,7 +16,6 @@ from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.files import OwnFolder
@@ -59,13 +58,17 @@ _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 _folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
-def _scratch_folder(spark: SparkSession) -> OwnFolder:
-    """An unused path in the shared folder, which is removed when the current `scratch_scope` ends."""
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/ledgerloom/staged")
+def scoped_folder(spark: SparkSession, prefix: str) -> OwnFolder:
+    """An unused path that starts with `prefix`, and is removed when the current `scratch_scope` ends."""
+    folder = OwnFolder(spark, prefix)
     _scope.get(_until_exit).append(folder)
     return folder
 
 
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
+    return scoped_folder(spark, f"{shared_folder(spark)}/ledgerloom/staged")
+
+
 def stage(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute the rows now, write them to the shared folder and return a scan of them.
 
@@ -100,23 +103,6 @@ class Pile:
         return self._spark.read.schema(schema).parquet(self._folder.path, recursiveFileLookup=True)
 
 
-class Parts:
-    """A staged table with a folder per value of an integer column, so that reading one part costs only its rows."""
-
-    def __init__(self, rows: DataFrame, by: str) -> None:
-        self._spark, self._by, self._schema = rows.sparkSession, by, rows.drop(by).schema
-        self._folder = _scratch_folder(self._spark)
-        # Rebalancing gives a small part one file, and splits a large one between tasks.
-        rows.hint("rebalance", F.col(by)).write.partitionBy(by).parquet(self._folder.path)
-        self._names = set(self._folder.names())
-
-    def __contains__(self, value: int) -> bool:
-        return f"{self._by}={value}" in self._names
-
-    def __getitem__(self, value: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{self._by}={value}")
-
-
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables staged inside the block when it ends. Others last until the process exits."""

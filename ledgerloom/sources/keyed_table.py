@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerloom.files import BATCH_BYTES, Folder, OwnFolder, literal_glob
 from ledgerloom.operators.keyed import key_filter, stack
 from ledgerloom.schemas import TableSpec
+from ledgerloom.scratch import scoped_folder
 
 ADDED = "added"
 REMOVED = "removed"
@@ -66,6 +67,20 @@ class Commit(NamedTuple):
     path: str
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """Commits that are written but not made yet: a folder for each by its number, all under `path`."""
+
+    folders: dict[int, Folder]
+    path: str
+    ddl: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The marked rows of them all. Use the result before the first is committed."""
+        reader = spark.read.schema(self.ddl).option("basePath", self.path)
+        return reader.parquet(*[folder.path for folder in self.folders.values()])
+
+
 class KeyedTable:
     """The table described by `spec`, in a subfolder of `folder` that is named after it."""
 
@@ -140,8 +155,21 @@ class KeyedTable:
         """Remove current rows and add rows whose keys are then free, in one atomic step."""
         return self.commit_marked(label, self._marked(added, removed))
 
-    def commit_marked(self, label: str, rows: DataFrame) -> Changes:
-        """Commit rows whose column `change` says 'added' or 'removed'.
+    def prepare(self, rows: DataFrame, by: str) -> Prepared:
+        """Write the marked rows of many commits in one job. A further integer column, `by`, tells them apart.
+
+        Readers see none of them until `commit_marked` takes its folder, which is then a rename and no Spark job.
+        Those that are left when the current `scratch_scope` ends are removed.
+        """
+        pending = scoped_folder(self.spark, f"{self.path}/_pending")
+        # Rebalancing gives a small commit one file, and splits a large one between tasks.
+        self._save(rows.hint("rebalance", F.col(by)), pending, by)
+        numbers = [int(name.removeprefix(f"{by}=")) for name in pending.names() if name.startswith(f"{by}=")]
+        folders = {number: Folder(self.spark, f"{pending.path}/{by}={number}") for number in numbers}
+        return Prepared(folders, pending.path, f"{self.spec.ddl}, `{by}` bigint, change string")
+
+    def commit_marked(self, label: str, rows: DataFrame | Folder) -> Changes:
+        """Commit rows whose column `change` says 'added' or 'removed', or a folder of them from `prepare`.
 
         If the label is committed already, nothing is computed and its changes are returned again.
         """
@@ -173,15 +201,17 @@ class KeyedTable:
         given = {change: rows for change, rows in ((ADDED, added), (REMOVED, removed)) if rows is not None}
         return stack(rows.select(*self.spec.columns, F.lit(change).alias("change")) for change, rows in given.items())
 
-    def _write(self, number: int, label: str, rows: DataFrame, even_if_empty: bool) -> list[Commit]:
+    def _write(self, number: int, label: str, rows: DataFrame | Folder, even_if_empty: bool) -> list[Commit]:
         name = f"commit={number:010d}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
-        declared = [f"cast(`{column}` as {sql_type}) as `{column}`" for column, sql_type in self.spec.types.items()]
-        rows = rows.selectExpr(*declared, "change").sortWithinPartitions("change", *self.spec.key)
+        commit = Commit(number, label, f"{self.path}/{name}")
+        if isinstance(rows, Folder):
+            rows.rename(Folder(self.spark, commit.path))
+            return [commit]
         pending = OwnFolder(self.spark, f"{self.path}/_pending")
-        rows.write.partitionBy("change").parquet(pending.path)
-        commit, contents = Commit(number, label, f"{self.path}/{name}"), pending.names()
+        self._save(rows, pending)
+        contents = pending.names()
         if not (even_if_empty or any(entry.startswith("change=") for entry in contents)):
             pending.remove()
             return []
@@ -189,6 +219,11 @@ class KeyedTable:
         self._contents[commit] = contents
         return [commit]
 
+    def _save(self, rows: DataFrame, folder: Folder, *by: str) -> None:
+        declared = [f"cast(`{column}` as {sql_type}) as `{column}`" for column, sql_type in self.spec.types.items()]
+        rows = rows.selectExpr(*declared, *by, "change").sortWithinPartitions(*by, "change", *self.spec.key)
+        rows.write.partitionBy(*by, "change").parquet(folder.path)
+
     def _surviving(
         self, rows: DataFrame, removals: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +63,16 @@ class FolderTopics:
     def _log(self, topic: str) -> KeyedTable:
         return KeyedTable(self.spark, self.folder, TOPIC_MESSAGES.extended(topic))
 
-    @staticmethod
-    def _next_id(log: KeyedTable) -> int:
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        """A session that takes a maximum from the footers of Parquet files instead of reading their rows."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session
+
+    def _next_id(self, log: KeyedTable) -> int:
+        log = KeyedTable(self._footer_session, self.folder, log.spec)
         for label in reversed(log.labels()):
             if batch := log.changes(label):
                 return batch.added.agg(F.max("message_id")).first()[0] + 1

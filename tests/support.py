@@ -127,7 +127,9 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     scheduler = context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    stages += map(scheduler.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    # In a long session Spark forgets skipped stages first. They never ran, so they have no metrics.
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages += map(scheduler.statusStore().lastStageAttempt, known)
 
 
 def plan_of(rows: DataFrame) -> str:

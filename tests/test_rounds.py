@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -9,11 +10,12 @@ import pytest
 from ledgerloom.catalog import JOBS
 from ledgerloom.plans.ingest import exports
 from ledgerloom.plans.ingest.load import HELD_BACK, LOADED_HASHES, Delivery, assemble, store
-from ledgerloom.schemas import BTC_BLOCK, LEDGER_TABLES, REJECTED_ROWS
+from ledgerloom.schemas import BTC_BLOCK, LEDGER_TABLES, REJECTED_ROWS, json_name
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.ledger import Ledger
-from tests.support import assert_rows, rows_of, stages_run, write_tables
+from ledgerloom.sources.topics import FolderTopics
+from tests.support import assert_rows, plan_of, rows_of, stages_run, stopping_at, write_tables
 from tests.tangled import tangled_tables
 
 BLOCKS, TRANSFERS, STORED = 5, 200, 3000
@@ -97,3 +99,42 @@ def test_recording_a_round_does_not_read_the_earlier_records(spark, tmp_path, mo
     assert_rows(report.select("round_no", "transactions_so_far"), so_far)
     # A record is opened by its own commit and by the report.
     assert len(opened) == 2 * BLOCKS
+
+
+def test_committing_and_recording_a_round_takes_no_spark_job(spark, tmp_path, monkeypatch):
+    commits, commit = [], KeyedTable.commit_marked
+
+    def noting(table, label, rows):
+        with stages_run(spark) as stages:
+            changes = commit(table, label, rows)
+        commits.append((table.spec.name, len(stages)))
+        return changes
+
+    monkeypatch.setattr(KeyedTable, "commit_marked", noting)
+    exports.backfill(Dataset(spark, spaced_chain(tmp_path, 10_000)), Ledger(spark, str(tmp_path / "ledger")))
+    assert_rows(commits, [(spec.name, 0) for spec in (*LEDGER_TABLES, LOADED_HASHES, exports.LOAD_ROUNDS)] * BLOCKS)
+
+
+def test_a_stopped_load_shows_nothing_of_its_later_rounds_and_the_next_fills_both_sinks(spark, tmp_path):
+    export = Dataset(spark, spaced_chain(tmp_path / "export", 10_000))
+    ledger, topics = Ledger(spark, str(tmp_path / "ledger")), FolderTopics(spark, str(tmp_path / "topics"))
+    per_round = (1, TRANSFERS + 1, TRANSFERS, TRANSFERS)
+
+    def counts():
+        return [(ledger[spec].read().count(), topics.read(spec.name).count()) for spec in LEDGER_TABLES]
+
+    with stopping_at("load_rounds"):
+        exports.backfill(export, ledger, topics=topics)
+    assert counts() == [(rows, rows) for rows in per_round]
+    assert not list(tmp_path.glob("ledger/*/_pending*"))
+    exports.backfill(export, ledger, topics=topics)
+    assert counts() == [(BLOCKS * rows, BLOCKS * rows) for rows in per_round]
+    records = ledger[exports.LOAD_ROUNDS].read()
+    assert_rows(records.select("block_rows", "meta_rows", "vin_rows", "vout_rows"), [per_round] * BLOCKS)
+
+
+def test_each_topic_is_parsed_for_the_fields_of_its_own_table(spark, tmp_path):
+    plan = plan_of(JOBS["fanout_sink"](spark, spaced_chain(tmp_path, 1)))
+    parsers = re.findall(r"from_json\(StructField\(items(.*?)__end_of_text", plan)
+    fields = [re.findall(r"StructField\((\w+),VariantType", parser) for parser in parsers]
+    assert sorted(fields) == sorted([json_name(column) for column in spec.columns] for spec in LEDGER_TABLES)
