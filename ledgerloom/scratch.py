@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from uuid import uuid4
@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.files import OwnFolder
+from ledgerloom.session import configured
+
+# With a file open for each part of a staged table, a task needn't sort its rows by part first.
+_UNSORTED_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,14 +73,20 @@ def _scratch_folder(spark: SparkSession) -> OwnFolder:
     return scoped_folder(spark, f"{shared_folder(spark)}/ledgerloom/staged")
 
 
-def stage(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+def stage(rows: DataFrame, replacing: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows now, write them to the shared folder and return a scan of them.
 
     `replacing` is an earlier result of `stage` that is no longer needed once these rows are written.
+    `by` names columns with few values, none of them an empty text. They come last in the result, and a
+    filter on them reads only the rows that it keeps.
     """
     spark = rows.sparkSession
     folder = _scratch_folder(spark)
-    rows.write.parquet(folder.path)
+    if by:
+        with configured(spark, _UNSORTED_PARTS):
+            rows.write.partitionBy(*by).parquet(folder.path)
+    else:
+        rows.write.parquet(folder.path)
     staged = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[staged] = folder
     if replacing is not None and replacing in _folder_of:

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.functions.strict_json import utf8_text
+from ledgerloom.operators.documents import with_json
 from ledgerloom.operators.keyed import least_per_key
-from ledgerloom.operators.messages import LEDGER_FORMATS, valid_records
+from ledgerloom.operators.messages import LEDGER_FORMATS, on_topics, valid_records
 from ledgerloom.operators.records import mixed_rows
-from ledgerloom.schemas import LEDGER_TABLES, LEDGER_TYPES, TableSpec, table
+from ledgerloom.schemas import BTC_BLOCK, LEDGER_TABLES, LEDGER_TYPES, TableSpec, table
 from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.ledger import Ledger, versions_in
@@ -42,6 +44,12 @@ class LedgerWriter(RecallingJob):
     def subject(self) -> Column:
         return F.coalesce("txid", "hash")
 
+    def subjects_in(self, messages: DataFrame) -> DataFrame:
+        # Spark computes each branch of a stream separately. This one reads just the id, so records are decoded once.
+        parsed = with_json(on_topics(messages, self.formats), utf8_text(F.col("value")), ["hash", "txid"])
+        named = F.when(F.col("topic") == BTC_BLOCK.name, F.col("json.hash")).otherwise(F.col("json.txid"))
+        return parsed.select(named.try_cast("string").alias("id")).dropna()
+
     def apply(self, records: Records, label: str) -> None:
         side_by_side(self.spark, [partial(self._append, spec, records[spec], label) for spec in records])
 

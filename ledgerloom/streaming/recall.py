@@ -36,6 +36,10 @@ class RecallingJob(TopicJob):
     def subject(self) -> Column:
         """What a record is about. Only batches with such a record may change a recalled table's rows about it."""
 
+    def subjects_in(self, messages: DataFrame) -> DataFrame:
+        """The subject of every valid message, as `id`. Further ones only make a batch read more than it needs."""
+        return self._decode(messages).where("reason is null").select(self.subject().alias("id"))
+
     def note_stored(self, subjects: DataFrame, label: str = "seed") -> None:
         """Before the first start, give the subjects of stored history, as one column."""
         hashed = subjects.select(F.xxhash64(*subjects.columns).alias("subject"))
@@ -59,7 +63,7 @@ class RecallingJob(TopicJob):
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         decoded, now = self._decode(stream), F.unix_millis(F.current_timestamp())
         mentions = [
-            decoded.where("reason is null").select(F.xxhash64(self.subject()).alias("subject"), now.alias("batch")),
+            self.subjects_in(stream).select(F.xxhash64("id").alias("subject"), now.alias("batch")),
             # All of these must be in the state by the time that the first message is.
             self.table(STORED_SUBJECTS).additions(sys.maxsize).withColumn("batch", F.lit(_STORED)),
         ]
@@ -69,8 +73,11 @@ class RecallingJob(TopicJob):
         return for_each_batch(both, f"{self.folder}/checkpoint", live, self._recall_and_process, mode="update")
 
     def _recall_and_process(self, batch: DataFrame, label: str) -> None:
-        batch = stage(batch)
+        # Each topic's records, the rejects and the rows of `seen_in`, which have no topic, are read separately.
+        batch = stage(batch, by=["topic", "reason"])
+        # A valid message always brings a row of `seen_in`, so only an empty batch has nothing but records.
+        notes = batch.where("topic is null or reason is not null")
         # At most one row per earlier micro-batch.
-        if found := batch.select("batch", "seen_in").distinct().collect():
+        if found := notes.select("batch", "seen_in").distinct().collect():
             self._query_id, self._seen_in = label.partition(".")[0], {row.seen_in for row in found}
             self._process(batch.where("seen_in is null").drop("batch", "seen_in"), f"{label}.{found[0].batch}")

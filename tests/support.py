@@ -132,6 +132,11 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     stages += map(scheduler.statusStore().lastStageAttempt, known)
 
 
+def rows_read(stages: Iterable) -> int:
+    """How many rows the stages of `stages_run` took from files."""
+    return sum(stage.inputRecords() for stage in stages)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; the final one, if the rows have been collected."""
     with redirect_stdout(StringIO()) as text:

@@ -22,7 +22,7 @@ from ledgerloom.sources.ledger import Ledger
 from ledgerloom.streaming import alerts, monitor, sql, totals
 from ledgerloom.streaming.ledger import LedgerWriter, LiveFeed
 from ledgerloom.streaming.reorgs import ReorgFollower
-from tests.support import add_file, assert_rows, frame, run_sql, stopping_at, write_tables
+from tests.support import add_file, assert_rows, frame, rows_read, run_sql, stages_run, stopping_at, write_tables
 from tests.tangled import EPOCH, tangled_tables
 
 # How to make each job, the SQL for what it must end up with, and a table whose commit it is stopped after.
@@ -220,6 +220,41 @@ def test_a_batch_reads_only_the_commits_that_hold_its_transactions(spark, tmp_pa
     assert ledger[BTC_TX_META].read().count() == 5003
 
 
+def test_the_ledger_writer_decodes_once_and_reads_each_topic_apart(spark, tmp_path):
+    messages = [message for n in range(500) for message in payment(n, "t", 0, vout_n=n)]
+    messages += [record(0, "btc_vin", vin_txid="s", txid="t", vin_n=0), record(0, "btc_block")]
+    data = Dataset(spark, write_tables(tmp_path / "in", topic_messages=messages))
+    job = LedgerWriter(Ledger(spark, str(tmp_path / "out")))
+    with stages_run(spark) as stages:
+        query = job.start(data.stream(TOPIC_MESSAGES), live=False)
+        query.awaitTermination()
+    assert (job.result().count(), job.rejects.read().count()) == (502, 1)
+    # Two passes over the topics, one over the decoded batch and one over the appended half.
+    assert 3 * len(messages) < rows_read(stages) < 4 * len(messages)
+    assert sum("wrong_type" in step for step in query._jsq.explainInternal(False).splitlines()) == 1
+
+
+def test_the_ledger_writer_finds_stored_keys_in_odd_messages(spark, tmp_path):
+    def deliver(*values):
+        add_file(data.folder, TOPIC_MESSAGES, [(next(ids), None, value, topic, EPOCH) for topic, value in values])
+        return job.catch_up(data.stream(TOPIC_MESSAGES)).select("table_name", "txid", "time")
+
+    def meta(fields):
+        return "btc_tx_meta", b'{"blockhash": "b", "time": 1, %s}' % fields
+
+    stored = {"btc_tx_meta": [("s", "b", 5), ("s", "b", 5), (None, "b", 5)], "btc_block": [("b", 1, 5, 1, "A", 1)]}
+    data, ids = Dataset(spark, write_tables(tmp_path / "in", **stored)), iter(range(100))
+    job = LedgerWriter(Ledger.copy_of(data, str(tmp_path / "out")))
+    # All messages are made up for the test, and those of the first batch are deliberately damaged.
+    assert_rows(deliver(("btc_vin", None), ("btc_vout", b"\xff"), meta(b'"txid": null'), (None, b"{}")), [])
+    block = b'{"txid": "other", "hash": "b", "height": 1, "time": 1, "nTx": 1, "miner": "B", "rewards": 2}'
+    assert_rows(deliver(("btc_block", block)), [])
+    named_twice = meta(rb'"txid": "other", "txid": "\u0073"')
+    assert_rows(deliver(named_twice, meta(b'"txid": ""'), meta(b'"txid": "", "time": 2')), [("btc_tx_meta", "", 1)])
+    rejects = [(0, "btc_vin", "unreadable"), (1, "btc_vout", "unreadable"), (2, "btc_tx_meta", "missing_field")]
+    assert_rows(job.rejects.read().select("message_id", "topic", "reason"), rejects)
+
+
 def test_live_address_totals_follow_the_topic(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ledgerloom.streaming.runner.BATCH_SECONDS", 1)
     data = Dataset(spark, write_tables(tmp_path / "in", btc_vout=[("s", 2, "a", 0)], topic_messages=payment(1, "t", 0)))
