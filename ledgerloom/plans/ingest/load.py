follow_chain: judge blocks on txids and join their documents once

Symptom: Each micro-batch carried whole transaction documents through five shuffles, and joined the same listing to the complete blocks three times.
Evidence: At ten times sf0.1, 24 MB of input made 395 MB of shuffle. Attaching the documents to their blocks took 105 MB and picking out the loadable ones another 93 MB.
Fix: Completeness and each document's destination are settled on txids alone. One join then fetches the documents and stages them as loadable or waiting, and the block summary carries an address only for coinbases.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1037 -> 948 s, shuffle 3.99 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.65 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2617 -> 1940 s, shuffle 23.81 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 29.96 -> 20.86 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 277 -> 369 MB; with hot keys, at 1 GB of input CPU 928 -> 996 s, shuffle 3.93 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.60 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -141,7 +141,7 @@ def block_contents(delivery: Delivery, stored_transactions: DataFrame | None = N
     facts = delivery.transactions.select(
         *_IN_ROUND,
         is_coinbase().alias("is_coinbase"),
-        miner(),
+        F.when(is_coinbase(), miner()).alias("miner"),
         rewards(),
         F.size("vin").alias("inputs"),
         F.size("vout").alias("outputs"),

@@ -27,6 +27,7 @@ from ledgerloom.schemas import (
     AMOUNT,
     BLOCK_INDEX,
     BTC_BLOCK,
+    LEDGER_TABLES,
     RAW_BLOCKS,
     RAW_TRANSACTIONS,
     REJECTED_ROWS,
@@ -151,19 +152,22 @@ class ChainFollower(StreamJob):
             bad_lines = pieces.where("bad_line is not null").select("bad_line.*").distinct()
             upsert(self.ledger[REJECTED_ROWS], bad_lines, label)
         since = F.when(~F.col("is_shared"), label)
-        documents = pieces.where("document is not null").select("document.txid", "document", since.alias("since"))
+        documents = pieces.select("document.txid", "document", since.alias("since")).where("txid is not null")
         touched = stage(self._touched(pieces, documents))
         blocks = touched.where("block is not null").select("block.*")
         kept = self.pending.lookup(blocks, ["height", "hash"])
-        at_hand = stack([documents.withColumn("is_new", F.lit(True)), kept.select(*documents.columns)])
-        at_hand = least_per_key(at_hand, ["txid"], ["is_new", "since"]).drop("is_new")
-        listed = stage(attach(listed_transactions(blocks).select("height", "hash", "txid"), at_hand, ["txid"], "left"))
-        current = stage(self._judged(touched, listed))
+        # The state hands out each document once per batch, so only kept ones can repeat a txid.
+        at_hand = documents
+        if not self.pending.is_blank():
+            kept = stage(kept)
+            at_hand = stack([documents.withColumn("is_new", F.lit(True)), kept.select(*documents.columns)])
+            at_hand = least_per_key(at_hand, ["txid"], ["is_new", "since"]).drop("is_new")
+        current = stage(self._judged(touched, at_hand))
 
         complete = current.where("status = 'committed'")
-        loadable = listed.join(complete, "hash", "left_semi")
+        placed = stage(self._placed(current, at_hand), by=["is_loadable"])
+        loadable, unloaded = placed.where("is_loadable"), placed.where("not is_loadable")
         delivery = self._delivery(current, loadable)
-        unloaded = listed.where("document is not null").join(complete, "hash", "left_anti")
         writes = [
             partial(store, delivery, self._recalled(loadable, label), label, self.topics, least_block_wins=True),
             partial(upsert, self.committed, block_contents(delivery).select(*COMMITTED_BLOCKS.columns), label),
@@ -175,6 +179,8 @@ class ChainFollower(StreamJob):
 
     def _recalled(self, loadable: DataFrame, label: str) -> Ledger:
         """The ledger without the commits that can't hold any of these transactions."""
+        if all(self.ledger[spec].is_blank() for spec in LEDGER_TABLES):
+            return self.ledger
         own_batch = rf"{label.partition('.')[0]}\.([0-9]+)-"
         numbers = F.coalesce(F.regexp_extract("since", own_batch, 1).try_cast("bigint"), F.lit(-1))
         (earliest,) = loadable.agg(F.coalesce(F.min(numbers), F.lit(sys.maxsize))).first()
@@ -206,11 +212,14 @@ class ChainFollower(StreamJob):
         )
         return merged.where("status is distinct from 'committed'").drop("status")
 
-    def _judged(self, touched: DataFrame, listed: DataFrame) -> DataFrame:
+    def _judged(self, touched: DataFrame, at_hand: DataFrame) -> DataFrame:
+        """The new status row of each touched hash. This takes the txids of the documents, not their contents."""
+        arrived = at_hand.selectExpr("txid", "true as has_arrived")
+        listed = attach(listed_transactions(touched.select("block.*")), arrived, ["txid"], "left")
         tallies = listed.groupBy("hash").agg(
-            F.count("document.txid").alias("received"),
+            F.count("has_arrived").alias("received"),
             F.count("*").alias("entries"),
-            F.sort_array(F.collect_list(F.when(F.col("document.txid").isNull(), F.col("txid")))).alias("missing"),
+            F.sort_array(F.collect_list(F.when(F.col("has_arrived").isNull(), F.col("txid")))).alias("missing"),
         )
         status = (
             F.when(F.col("block").isNull(), "no_block")
@@ -225,6 +234,17 @@ class ChainFollower(StreamJob):
         filled = {"received": F.coalesce("received", F.lit(0)), "missing": F.coalesce("missing", F.array())}
         return placed.withColumns({"status": status, **filled}).select(*BLOCK_STATUS.columns)
 
+    @staticmethod
+    def _placed(current: DataFrame, at_hand: DataFrame) -> DataFrame:
+        """Each document once if any complete block lists it (`is_loadable`), and once for every other block that does.
+
+        Only the latter have a `height` and `hash`. All this is settled on txids, so the documents meet a single join.
+        """
+        blocks = current.selectExpr("block.*", "status = 'committed' as is_loadable")
+        waiting_in = [F.when(~F.col("is_loadable"), F.col(column)).alias(column) for column in ("height", "hash")]
+        places = listed_transactions(blocks, "is_loadable").select("txid", "is_loadable", *waiting_in).distinct()
+        return attach(places, at_hand, ["txid"])
+
     @staticmethod
     def _delivery(current: DataFrame, loadable: DataFrame) -> Delivery:
         tried = current.where(F.col("status").isin("committed", *_HELD_BACK_AS))
@@ -233,6 +253,6 @@ class ChainFollower(StreamJob):
         parts = (
             heights.replace(_HELD_BACK_AS, subset="reason"),
             current.where("status = 'committed'").select("block.*"),
-            stage(loadable.dropDuplicates(["txid"]).select("document.*")),
+            loadable.select("document.*"),
         )
         return Delivery(*(part.withColumn("round_no", F.lit(1)) for part in parts))

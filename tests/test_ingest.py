@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from contextlib import nullcontext
 from decimal import Decimal
 
@@ -35,7 +36,16 @@ from ledgerloom.streaming.end_to_end import monitor_export
 from ledgerloom.streaming.follower import ChainFollower, arrivals
 from ledgerloom.streaming.monitor import LedgerMonitor
 from ledgerloom.streaming.sql import STREAM_LEDGER_ASSEMBLY_SQL
-from tests.support import add_file, assert_matches_sql, assert_rows, frame, rows_of, stopping_at, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    rows_of,
+    stages_run,
+    stopping_at,
+    write_tables,
+)
 from tests.tangled import tangled_tables
 from tests.worked_chain import B100, B101, B102, LEDGER, SERIES, TRANSACTIONS, T, deliver, write_export
 
@@ -179,6 +189,37 @@ def test_a_transaction_that_another_block_loaded_meanwhile_is_stored_once(spark,
     assert_holds_the_chain(ledger)
 
 
+def test_the_follower_shuffles_a_document_into_the_state_and_to_its_block_only(spark, tmp_path, as_on_a_cluster):
+    # Made-up addresses, so long and random that the shuffled bytes count the copies of the documents.
+    addresses = {f"t{n}": random.Random(n).randbytes(10_000).hex() for n in range(100)}
+    documents = [(txid, "b", T, [(None, "p", 0)], [(1, 0, ([addr],))], 1) for txid, addr in addresses.items()]
+    block = ("b", 1, T, 100, list(addresses), None, 1.0)
+    folder = write_tables(tmp_path, block_index=[(1, "b")], raw_blocks=[block], raw_transactions=documents)
+    with stages_run(spark) as stages:
+        assert_rows(JOBS["follow_chain"](spark, folder).select("transactions", "outputs"), [(100, 100)])
+    copies = sum(stage.shuffleWriteBytes() for stage in stages) / sum(map(len, addresses.values()))
+    assert 1 < copies < 2.5
+
+
+def test_the_follower_places_documents_of_null_empty_repeated_and_shared_entries(spark, tmp_path, ledger):
+    lists = {"a": ["t1", "t1", "t2"], "b": ["t1"], "c": ["t1", "t3", "late"], "d": ["t2", None], "e": [], "f": None}
+    blocks = [(name, height, T, 1, tx, None, 1.0) for height, (name, tx) in enumerate([*lists.items(), (None, ["t4"])])]
+    documents = [(txid, "a", T, [], [], 1) for txid in ("late", "t1", "t2", "t3", "t4", None)]
+    tables = {"block_index": enumerate(lists), "raw_blocks": blocks * 2, "raw_transactions": documents[1:] * 2}
+    export, follower = Dataset(spark, write_tables(tmp_path / "export", **tables)), ChainFollower(ledger, None)
+
+    assert_rows(follower.catch_up(arrivals(export)).select("hash", "transactions"), [("a", 2), ("b", 1), ("e", 0)])
+    waiting = [("c", 2, "waiting", 2, ["late"]), ("d", 3, "waiting", 1, []), ("f", 5, "no_list", 0, [])]
+    assert_rows(follower.progress().where("status != 'committed'"), waiting)
+    assert_rows(follower.pending.read().select("hash", "document.txid"), [("c", "t1"), ("c", "t3"), ("d", "t2")])
+    assert_rows(ledger.rows().select("txid"), [("t1",), ("t2",)])
+
+    add_file(export.folder, RAW_TRANSACTIONS, documents)
+    follower.catch_up(arrivals(export))
+    assert_rows(follower.pending.read().select("height", "hash", "txid"), [(3, "d", "t2")])
+    assert_rows(ledger.rows().select("txid"), [("t1",), ("t2",), ("t3",), ("late",)])
+
+
 def test_following_has_no_limit_unless_given_and_a_higher_one_loads_the_rest(spark, tmp_path):
     blocks = [{**block, "height": block["height"] + 999_900} for block in (B100, B102)]
     add_file(tmp_path / "export", BLOCK_INDEX, [(block["height"], block["hash"]) for block in blocks])
