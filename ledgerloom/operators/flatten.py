stream_ledger_assembly: drop the scans that yield nothing new

Symptom: Each input stream was scanned three times per micro-batch, all documents were flattened again to find a few rejects, and the btc_block rows were settled anew for each of three uses.
Evidence: At ten times sf0.1 the stream read 450,975 rows for 150,325 rows of input. Finding the rejects took three more scans of 99,831 documents, and each use of the block rows read 62,901 rows and repeated a join.
Fix: Each branch of the stream scans only the sources it uses. One pass picks out the flawed documents before rejects are flattened, and the settled block rows are staged once. follow_chain and node_log_ingest share the storing code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 934 -> 873 s, shuffle 3.99 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.17 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2145 -> 1689 s, shuffle 23.81 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 27.11 -> 18.00 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1022 -> 776 s, shuffle 3.93 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -10,7 +10,7 @@ so they are settled there, without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,19 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where("reason is null").drop("reason")
 
 
+def flawed(transactions: DataFrame) -> DataFrame:
+    """The documents that offer btc_tx_meta, btc_vin or btc_vout a row with a `reason`, without flattening them."""
+
+    def lacks_or_repeats(entries: str, key: Callable[[Column], Column]) -> Column:
+        return F.size(F.array_distinct(F.array_compact(F.transform(entries, key)))) < F.size(entries)
+
+    bad_header = F.expr(" or ".join(f"{column} is null" for column in BTC_TX_META.columns))
+    # The key is a text because Spark hashes those, whereas it compares structs pair by pair.
+    bad_input = lacks_or_repeats("vin", lambda item: F.concat(item["txid"], F.lit(":"), item["vout"]))
+    bad_output = lacks_or_repeats("vout", lambda item: F.when(item["value"].isNotNull(), item["n"]))
+    return transactions.where(bad_header | (~is_coinbase() & (bad_input | bad_output)))
+
+
 def _entries(transactions: DataFrame, entries: Column, key: list[str], batch: Sequence[str]) -> DataFrame:
     """One row per entry of each non-coinbase; `repeated` marks all but the least with the same key."""
 

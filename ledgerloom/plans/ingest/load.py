@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import array_total, total
 from ledgerloom.functions.documents import first_address, is_coinbase, miner, rewards
-from ledgerloom.operators.flatten import accepted, ledger_rows, listed_transactions
+from ledgerloom.operators.flatten import (
+    accepted,
+    flawed,
+    input_rows,
+    ledger_rows,
+    listed_transactions,
+    output_rows,
+    transaction_rows,
+)
 from ledgerloom.operators.keyed import attach, distinct_among, present_in, sieve, stack
 from ledgerloom.operators.records import as_rejected
-from ledgerloom.schemas import BTC_BLOCK, REJECTED_ROWS, TableSpec, table
+from ledgerloom.schemas import BTC_BLOCK, BTC_TX_META, BTC_VIN, BTC_VOUT, REJECTED_ROWS, TableSpec, table
 from ledgerloom.scratch import stage
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.ledger import Ledger, outgoing
@@ -105,6 +113,8 @@ def store(
     if topics is not None:
         label = outgoing(label)
     offered = delivery.rows()
+    # Settling rival btc_block rows takes a join, and the outcome is read several times.
+    offered[BTC_BLOCK] = stage(offered[BTC_BLOCK])
     held_back = ledger[HELD_BACK]
     retrying = not held_back.is_blank()
 
@@ -115,7 +125,7 @@ def store(
         ledger.spark,
         [
             *(partial(insert, spec) for spec in offered if spec is not BTC_BLOCK),
-            partial(_note_rejects, ledger, offered, label),
+            partial(_note_rejects, ledger, offered[BTC_BLOCK], delivery.transactions, label),
             partial(upsert, held_back, delivery.heights.where("status != 'loaded'"), label),
         ],
     )
@@ -169,6 +179,14 @@ def block_contents(delivery: Delivery, stored_transactions: DataFrame | None = N
     return contents.withColumns({"miner": paid["miner"], "rewards": paid["rewards"]}).drop("coinbase")
 
 
-def _note_rejects(ledger: Ledger, offered: dict[TableSpec, DataFrame], label: str) -> None:
+def _note_rejects(ledger: Ledger, offered_blocks: DataFrame, transactions: DataFrame, label: str) -> None:
+    # One pass finds the documents with a rejected row, so that only they are flattened a second time.
+    damaged = stage(flawed(transactions))
+    offered = {
+        BTC_BLOCK: offered_blocks,
+        BTC_TX_META: transaction_rows(damaged),
+        BTC_VIN: input_rows(damaged),
+        BTC_VOUT: output_rows(damaged),
+    }
     rejects = stack(as_rejected(rows.where("reason is not null"), spec) for spec, rows in offered.items())
     upsert(ledger[REJECTED_ROWS], rejects.distinct(), label)

@@ -35,7 +35,7 @@ from ledgerloom.schemas import (
     table,
 )
 from ledgerloom.scratch import scratch_scope, stage
-from ledgerloom.session import side_by_side
+from ledgerloom.session import configured, side_by_side
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.keyed_table import Commit, new_label
 from ledgerloom.sources.ledger import Ledger, versions_in
@@ -88,6 +88,9 @@ PENDING_DOCUMENTS = table(
 STORED_TXIDS = table("stored_txids", ["txid"], txid="string")
 
 _HELD_BACK_AS = {"no_list": "no_transaction_list", "waiting": "missing_transactions"}
+# Lets Spark skip the sources that a branch of `arrivals` filters out whole. By default it scans them all, lest
+# it drop a watermark or a stateful step with one, and `arrivals` has neither.
+_SKIP_UNUSED_SOURCES = {"spark.sql.optimizer.pruneFiltersCanPruneStreamingSubplan": "true"}
 
 
 def arrivals(export: Dataset, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -125,16 +128,18 @@ class ChainFollower(StreamJob):
         if not self._released().isEmpty():
             with scratch_scope():
                 self._process(self.ledger.spark.createDataFrame([], _PIECES), "released")
+        blocks = stream.where("block is not null").select("block.*")
         mentions = [
             stream.select("document.txid", "document"),
-            listed_transactions(stream.select("block.*")).selectExpr("txid", "hash as claimed_by"),
+            listed_transactions(blocks).selectExpr("txid", "hash as claimed_by"),
             self.ledger[STORED_TXIDS].additions(sys.maxsize).selectExpr("txid", "'the ledger' as claimed_by"),
         ]
         by_txid = stack(mentions).where("txid is not null").groupBy("txid")
         is_shared = F.min("claimed_by") != F.max("claimed_by")
         documents = by_txid.agg(F.first("document", ignorenulls=True).alias("document"), is_shared.alias("is_shared"))
         pieces = stack([stream.where("document is null"), documents.where("document is not null").drop("txid")])
-        return for_each_batch(pieces, f"{self.folder}/follower_checkpoint", live, self._process, mode="update")
+        with configured(stream.sparkSession, _SKIP_UNUSED_SOURCES):
+            return for_each_batch(pieces, f"{self.folder}/follower_checkpoint", live, self._process, mode="update")
 
     def result(self) -> DataFrame:
         """One row per block committed so far."""

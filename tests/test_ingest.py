@@ -42,6 +42,7 @@ from tests.support import (
     assert_rows,
     frame,
     rows_of,
+    rows_read,
     stages_run,
     stopping_at,
     write_tables,
@@ -220,6 +221,40 @@ def test_the_follower_places_documents_of_null_empty_repeated_and_shared_entries
     assert_rows(ledger.rows().select("txid"), [("t1",), ("t2",), ("t3",), ("late",)])
 
 
+def test_the_follower_scans_only_the_streams_that_a_step_needs(spark, tmp_path, ledger):
+    txids = [f"t{n}" for n in range(500)]
+    documents = [(txid, "b", T, [(None, "p", 0)], [(1, 0, (["A"],))], 1) for txid in txids]
+    block = ("b", 1, T, 500, txids, None, 1.0)
+    folder = write_tables(tmp_path / "export", block_index=[(1, "b")], raw_blocks=[block], raw_transactions=documents)
+    with stages_run(spark) as stages:
+        query = ChainFollower(ledger, None).start(arrivals(Dataset(spark, folder)), live=False)
+        query.awaitTermination()
+    assert ledger.rows().count() == 3 * len(txids)
+    # The index and the transactions once; the block once for its list and once as a whole.
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 1 + len(txids) + 2
+    # The stream, the statuses, the join, three tables, the rejects, the coinbases and the block's figures.
+    assert 0 < rows_read(stages) < 9.5 * len(txids)
+
+
+def test_the_follower_rejects_the_same_rows_as_a_backfill(spark, tmp_path, ledger):
+    spend, payment = (None, "p", 0), (1, 0, (["A"],))
+    # Made up and deliberately damaged, each document in one way.
+    inputs = [None, [], [None], [spend, spend], [spend, ("00", "p", 0)], [(None, None, 0)], [(None, "p", None)]]
+    outputs = [None, [], [None], [payment, (2, 0, None)], [(None, 0, None)], [(1, None, None)]]
+    contents = [(None, T, [spend], [payment]), ("b", None, [("00", None, None)], [payment, payment])]
+    contents += [("b", T, vin, [payment]) for vin in inputs] + [("b", T, [spend], vout) for vout in outputs]
+    documents = [(f"odd{n}", *content, 1) for n, content in enumerate(contents)]
+    tables = tangled_tables(seed=3)
+    tables["block_index"].append((400, "b"))
+    tables["raw_blocks"].append(("b", 400, T, 1, [document[0] for document in documents], None, 1.0))
+    export, loaded = Dataset(spark, write_tables(tmp_path / "in", **tables)), Ledger(spark, str(tmp_path / "loaded"))
+    add_file(export.folder, RAW_TRANSACTIONS, documents * 2)
+    exports.backfill(export, loaded)
+    ChainFollower(ledger, None).catch_up(arrivals(export))
+    assert_rows(ledger[REJECTED_ROWS].read(), loaded[REJECTED_ROWS].read())
+    assert ledger[REJECTED_ROWS].read().where("record like '%odd%'").count() == 11
+
+
 def test_following_has_no_limit_unless_given_and_a_higher_one_loads_the_rest(spark, tmp_path):
     blocks = [{**block, "height": block["height"] + 999_900} for block in (B100, B102)]
     add_file(tmp_path / "export", BLOCK_INDEX, [(block["height"], block["hash"]) for block in blocks])
